@@ -141,7 +141,7 @@ def prorated_owner_cost(itemised: DataFrame, links: DataFrame, calendar: Calenda
     shares = (
         split_by_month(merge_spans(spans, ["product_imei", "entity_id"]), calendar)
         .groupBy(*device, "entity_id")
-        .agg(F.expr("double(sum(seconds)) AS held"))
+        .agg(F.expr("double(sum(micros)) AS held"))
         .withColumn("share", F.col("held") / F.sum("held").over(Window.partitionBy(*device)))
     )
     return (

@@ -184,7 +184,7 @@ def audit_line_sample(lines: InvoiceLines, interval: int = 50, first_point: int
     window = SplitWindow(charged, ["supplier"], ["line_id"])
 
     def points_up_to(amount: str) -> str:
-        return f"({amount} + {interval - first_point}) DIV {interval}"
+        return f"(bigint({amount}) + {interval - first_point}) DIV {interval}"
 
     return (
         window.running_sum(charged, "running_total", "billed")

@@ -6,6 +6,8 @@ attributed charges once and call the underlying functions on them instead.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from simcost.analytics import costs, identity, invoice_audits, ownership, registry_audits, sims, sketches, states
@@ -21,7 +23,7 @@ from simcost.sources.tables import Tables
 
 
 def _stateless(spark: SparkSession, data_dir: str) -> Costing:
-    return Costing(Tables(spark, data_dir)).without_states()
+    return Costing(Tables(spark, data_dir), with_states=False)
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def eseye_tariff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_owner_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each owner's cost would change with the three quirks of the default rules off."""
     reported = _stateless(spark, data_dir)
-    restated = reported.without_states(Rules(keep_last_resort=True, clean_first=True, keep_null_keys=True))
+    rules = Rules(keep_last_resort=True, clean_first=True, keep_null_keys=True)
+    restated = replace(reported, rules=rules, saved_catalog=reported.catalog)
     return invoice_audits.restated_owner_costs(reported.summary, restated.summary)
 
 
@@ -75,7 +78,7 @@ def audit_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def unbilled_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owned devices with a fitted SIM that no invoice charges for."""
     tables = Tables(spark, data_dir)
-    costing = Costing(tables, snapshot=stage(Costing(tables).snapshot))
+    costing = Costing(tables, saved_snapshot=stage(Costing(tables).snapshot))
     return registry_audits.unbilled_devices(costing.snapshot, costing.itemised)
 
 

@@ -246,8 +246,8 @@ def eseye_price_list(eseye_lines: DataFrame) -> DataFrame:
 
 def _exact_product(quantity: str, price: str) -> str:
     """Spark rounds a product of decimals this wide, so multiply whole and fraction apart."""
-    fraction = f"CAST({quantity} % 1 AS decimal(6,6))"
-    return f"CAST(({quantity} - {fraction}) * {price} AS decimal(34,12)) + {fraction} * {price}"
+    fraction = f"CAST({quantity} - floor({quantity}) AS decimal(6,6))"
+    return f"CAST(floor({quantity}) * {price} AS decimal(34,12)) + {fraction} * {price}"
 
 
 def cheapest_eseye_package(eseye_lines: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def time_in_state(states: DataFrame, names: DataFrame, calendar: Calendar) -> Da
         split_by_month(stays, calendar)
         .groupBy("month", "current_state_type", "product_imei")
         # A device's month fits a bigint of microseconds; the whole fleet's does not.
-        .agg(F.expr("sum(bigint(seconds * 1000000)) AS micros"))
+        .agg(F.expr("sum(micros) AS micros"))
         .groupBy("month", "current_state_type")
         .agg(
             F.expr("count(*) AS devices"),

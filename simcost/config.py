@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -51,7 +52,7 @@ class Calendar:
         return [_first_day(i) for i in range(self.first_index, self.last_index + 1)]
 
     @classmethod
-    def spanning(cls, months: list[date]) -> Calendar:
+    def spanning(cls, months: Sequence[date]) -> Calendar:
         """The shortest calendar that holds all of `months`."""
         return cls(min(months), _first_day(_index(max(months)) + 1))
 

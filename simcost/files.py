@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,10 +15,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:
@@ -31,21 +35,25 @@ class Folder:
         return len(self._fs.globStatus(self._child(pattern)) or [])
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all; fail if it is already there."""
+        with self._draft(name) as draft, closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+
+    def create_copy(self, name: str, source: Folder, source_name: str) -> None:
+        """Like `create_text`, with the content of a file in another folder."""
+        with self._draft(name) as draft:
+            original = (source._fs, source._child(source_name))
+            self._hadoop.FileUtil.copy(*original, self._fs, draft, False, self._fs.getConf())
+
+    @contextmanager
+    def _draft(self, name: str) -> Iterator[JavaObject]:
         target = self._child(name)
         draft = self._new_path(target.getParent(), f".draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        yield draft
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 

@@ -35,11 +35,6 @@ def just_before(moment: Column | str) -> Column:
     return as_column(moment) - F.expr("INTERVAL 1 MICROSECOND")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """The exact length of a stretch of time, in seconds."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
-
-
 def parse_timestamp(text: Column | str, default: date | None = None) -> Column:
     """ISO text as a timestamp without zone; a trailing `Z` shifts nothing.
 

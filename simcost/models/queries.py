@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simcost.analytics.costs import owner_monthly_totals
 from simcost.config import DEFAULT_CALENDAR
-from simcost.models import forecasts, supplier_guess, tariffs, usage
+from simcost.models import forecasts, misuse, supplier_guess, tariffs, usage
 from simcost.plans.costing import Costing, build_catalog
 from simcost.session import stage
 from simcost.sources.tables import Tables
@@ -25,7 +25,7 @@ def fleet_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months of forecast cost per owner, beside what was then billed."""
-    itemised = Costing(Tables(spark, data_dir)).without_states().itemised
+    itemised = Costing(Tables(spark, data_dir), with_states=False).itemised
     return forecasts.owner_cost_forecast(owner_monthly_totals(itemised, DEFAULT_CALENDAR), FORECAST_ORIGIN)
 
 
@@ -70,4 +70,4 @@ def sim_dormancy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sim_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each SIM's monthly traffic stands out among like devices."""
-    return usage.sim_misuse_scores(Costing(Tables(spark, data_dir)).itemised)
+    return misuse.sim_misuse_scores(Costing(Tables(spark, data_dir)).itemised)

@@ -1,4 +1,4 @@
-"""Models of how SIMs are used: their profiles, their going quiet, and their misuse."""
+"""Models of how SIMs are used: their profiles, and their going quiet."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simcost.functions.dates import month_index
-from simcost.functions.money import money_sums
-from simcost.operators.skew import broadcast_if_small
 from simcost.session import stage
 
 # What the dormancy model sees. `before` is last month's usage and `usual` the recent mean.
@@ -26,13 +24,6 @@ _DORMANCY_FEATURES = {
     "idle_share": "coalesce(idle_share, 0)",
 }
 
-# Whom a SIM is compared with, from the most alike to the broadest.
-_PEER_LEVELS = {
-    "product, state and tariff": ("product", "state", "tariff"),
-    "product and state": ("product", "state"),
-    "supplier": (),
-}
-
 
 def sim_usage_segments(wl_lines: DataFrame, segments: int = 4) -> DataFrame:
     """Cluster SIMs by k-means on their logged monthly data and SMS. Segment 0 uses least data."""
@@ -106,60 +97,3 @@ def sim_dormancy_risk(wl_lines: DataFrame, score_from: date) -> DataFrame:
     else:
         risk = F.expr("1 / (1 + exp(-features[0]))")
     return cases.where(f"month >= DATE '{score_from}'").withColumn("risk", risk).drop("features")
-
-
-def sim_misuse_scores(itemised: DataFrame, min_peers: int = 20, threshold: float = 3.5) -> DataFrame:
-    """Score each fitted SIM's monthly traffic charges against those of like devices.
-
-    `score` is the distance above the peers' median on a log scale, in robust standard deviations,
-    so a few stolen cards cannot hide each other. Peers are the same supplier's SIMs of that month,
-    at the closest of the `_PEER_LEVELS` that has `min_peers` of them.
-    """
-    invoice, labels = ["supplier", "month"], ["product", "state", "tariff"]
-    shown = [*invoice, "currency", "sim_key", "product_imei", "entity", *labels]
-    charges = stage(
-        itemised.where("product_imei IS NOT NULL")
-        .withColumn("traffic", F.expr("coalesce(data, 0) + coalesce(sms, 0)"))
-        .groupBy(*shown)
-        .agg(*money_sums("traffic"))
-    )
-    groups = [
-        f"struct('{name}' AS level, "
-        + ", ".join(f"{c if c in (*invoice, *kept) else 'string(NULL)'} AS {c}" for c in invoice + labels)
-        + ")"
-        for name, kept in _PEER_LEVELS.items()
-    ]
-    norms = stage(
-        charges.selectExpr("traffic", f"explode(array({', '.join(groups)})) AS peer_group")
-        .groupBy("peer_group")
-        .agg(
-            F.expr("count(*) AS peers"),
-            F.percentile_approx("traffic", [0.25, 0.5, 0.75]).alias("quartiles"),
-        )
-        .where(f"peers >= {min_peers} OR peer_group.level = 'supplier'")
-    )
-    for i, group in enumerate(groups):
-        norm = norms.selectExpr("peer_group", f"struct(peer_group.level, peers, quartiles) AS norm{i}")
-        charges = charges.withColumn("peer_group", F.expr(group)).join(
-            broadcast_if_small(norm), "peer_group", "left"
-        )
-
-    def logged(amount: str) -> str:
-        return f"ln(0.1 + greatest({amount}, 0))"
-
-    # A normal distribution's quartiles are 1.349 deviations apart. The floor keeps a group of
-    # silent SIMs from turning any traffic at all into an alarm.
-    spread = f"greatest(({logged('norm.quartiles[2]')} - {logged('norm.quartiles[0]')}) / 1.349, 0.75)"
-    closest = f"coalesce({', '.join(f'norm{i}' for i in range(len(groups)))})"
-    return (
-        charges.withColumn("norm", F.expr(closest))
-        .selectExpr(
-            *shown,
-            "traffic",
-            "norm.level AS compared_by",
-            "norm.peers",
-            "norm.quartiles[1] AS peer_median",
-            f"({logged('traffic')} - {logged('norm.quartiles[1]')}) / {spread} AS score",
-        )
-        .withColumn("is_suspect", F.col("score") > threshold)
-    )

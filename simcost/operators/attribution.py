@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,16 @@ from simcost.operators.skew import salted_left_join
 from simcost.suppliers import Labels, Supplier
 
 
+class Devices(NamedTuple):
+    """Month-end snapshots, and the identifiers, such as a row of zeros, that very many share.
+
+    With any such identifier the snapshot is read twice, so it should be a saved one.
+    """
+
+    snapshot: DataFrame
+    hot_identifiers: Sequence[str] = ()
+
+
 def _may_bill(supplier: Supplier) -> Column:
     return F.col("sim") == supplier.name if supplier.own_devices_only else F.lit(True)
 
@@ -28,26 +39,21 @@ def supplier_slice(snapshot: DataFrame, suppliers: Sequence[Supplier]) -> DataFr
     return snapshot.select("*", F.inline(F.array(*routes))).where("match_key IS NOT NULL")
 
 
-def attribute_charges(
-    charges: DataFrame,
-    snapshot: DataFrame,
-    suppliers: Sequence[Supplier],
-    hot_identifiers: Sequence[str] = (),
-) -> DataFrame:
+def attribute_charges(charges: DataFrame, devices: Devices, suppliers: Sequence[Supplier]) -> DataFrame:
     """Pair each charge with every device that had its identifier that month, if there is any.
 
     One join serves all `suppliers`. Devices that share an identifier each carry the full charge.
     The snapshot's own identifiers come back as `device_imsi` and `device_iccid`.
-    `hot_identifiers` are those that very many devices share, such as a row of zeros.
     """
-    devices = supplier_slice(snapshot, suppliers).withColumnsRenamed(
+    matchable = supplier_slice(devices.snapshot, suppliers).withColumnsRenamed(
         {"imsi": "device_imsi", "iccid": "device_iccid"}
     )
     keyed = charges.withColumn(
         "match_key", translate_value("supplier", {s.name: F.col(s.matched_by) for s in suppliers})
     )
     keys = ["month", "supplier", "match_key"]
-    return salted_left_join(keyed, devices, keys, hot_identifiers).drop("match_key")
+    joined = salted_left_join(keyed, matchable, keys, devices.hot_identifiers, "product_imei")
+    return joined.drop("match_key")
 
 
 def label_unmatched(attributed: DataFrame, suppliers: Sequence[Supplier]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simcost.config import Calendar, Rules
-from simcost.functions.dates import just_before, midnight, month_index
+from simcost.functions.dates import just_before, midnight, month_at, month_index
 from simcost.functions.text import is_not_in, translate_value
 from simcost.operators.registry import sims_per_device
 from simcost.operators.skew import salted_left_join
@@ -22,24 +22,30 @@ from simcost.operators.temporal import expand_months
 # The end of a link that was never closed.
 OPEN_END = date(2100, 12, 31)
 
+# The number of months that one bigint holds as bits.
+_BLOCK = 60
+
 
 def exclude_entities(links: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop links to the named owners. Links whose owner has no name stay."""
     return links.where(is_not_in("entity", names))
 
 
+def _with_active_range(links: DataFrame) -> DataFrame:
+    """Add the index of the `first` and `last` month whose end lies strictly inside each link."""
+    removed = F.coalesce("date_removed", midnight(OPEN_END))
+    return links.where("product_imei IS NOT NULL AND date_added IS NOT NULL").withColumns(
+        {"first": month_index("date_added"), "last": month_index(just_before(removed)) - 1}
+    )
+
+
 def links_active_at(links: DataFrame, calendar: Calendar) -> DataFrame:
     """Repeat each link for every `month` whose end lies strictly inside it.
 
     A handover exactly at a month end therefore leaves that month without an owner.
     """
-    removed = F.coalesce("date_removed", midnight(OPEN_END))
-    return expand_months(
-        links.where("product_imei IS NOT NULL AND date_added IS NOT NULL"),
-        month_index("date_added"),
-        month_index(just_before(removed)) - 1,
-        calendar,
-    )
+    ranges = _with_active_range(links)
+    return expand_months(ranges, F.col("first"), F.col("last"), calendar).drop("first", "last")
 
 
 def link_candidates(
@@ -71,28 +77,66 @@ def multi_owner_devices(active_links: DataFrame, sim_parts: DataFrame) -> DataFr
     )
 
 
-def resolve_owner(active_links: DataFrame, sim_parts: DataFrame, rules: Rules) -> DataFrame:
+def _with_month_bits(links: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each link once per `block` of the calendar it touches, its active `months` as set bits."""
+    return (
+        _with_active_range(links)
+        .selectExpr(
+            "* EXCEPT (first, last)",
+            f"greatest(first, {calendar.first_index}) - {calendar.first_index} AS first",
+            f"least(last, {calendar.last_index}) - {calendar.first_index} AS last",
+        )
+        .selectExpr(
+            "*",
+            f"explode(IF(first <= last, sequence(first - first % {_BLOCK}, last, {_BLOCK}), NULL)) AS block",
+        )
+        .selectExpr(
+            "* EXCEPT (first, last)",
+            f"(1L << least(last + 1 - block, {_BLOCK})) - (1L << greatest(first - block, 0)) AS months",
+        )
+    )
+
+
+def resolve_owner(links: DataFrame, sim_parts: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
     """At most one (`entity`, `sim`) per month and device.
 
     The business rule removes the low-priority owners in turn for as long as several candidates
-    remain, then takes the newest link. Ranking owners into tiers turns that into one aggregation:
-    a weaker tier always goes while a stronger one is there, so only the strongest matters. If that
-    is itself a low-priority tier with several candidates, they all go and the device has no row,
-    unless `rules.keep_last_resort` is set.
+    remain, then takes the newest link. Equivalently, links rank by their owner's tier and then by
+    age, and each wins the months that no better one has taken. A low-priority tier with several
+    candidates removes itself and leaves no owner, unless `rules.keep_last_resort` is set.
+
+    Months are bits until the winners are known, so only links are shuffled, not links times
+    months. Links that are active in the same months collapse first, so the calendar bounds a
+    device's window however many links it has.
     """
     tiers = {name: tier for tier, name in enumerate(dict.fromkeys(rules.low_priority_owners))}
     ordinary = len(tiers)
     tier = F.coalesce(translate_value("entity", tiers), F.lit(ordinary)) if tiers else F.lit(0)
-    # The complement reverses the order of ids without overflow, and leaves null the least.
-    strongest = F.expr("max(struct(tier, date_added, ~entity_id AS id_rank, entity)) AS best")
-    per_tier = F.array(*(F.expr(f"count_if(tier = {t})") for t in range(ordinary + 1)))
-    owners = (
-        active_links.withColumn("tier", tier)
-        .groupBy("month", "product_imei")
-        .agg(strongest, per_tier.alias("links"))
-        .selectExpr("month", "product_imei", "best.entity", "best.tier", "links[best.tier] AS links")
+    claims = (
+        _with_month_bits(links.withColumn("tier", tier), calendar)
+        .groupBy("product_imei", "block", "tier", "months")
+        .agg(
+            F.expr("count(*) AS links"),
+            # The complement reverses the order of ids without overflow, and null stays the least.
+            F.expr("max(struct(date_added, ~entity_id AS id_rank, entity)) AS newest"),
+        )
+        .repartition("product_imei")
         .join(sims_per_device(sim_parts), "product_imei", "left")
     )
+
+    ranked = "PARTITION BY product_imei, block ORDER BY tier DESC, newest DESC, months"
+    better = f"OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    claims = claims.withColumn("taken", F.expr(f"coalesce(bit_or(months) {better}, 0)"))
     if not rules.keep_last_resort:
-        owners = owners.where(f"tier = {ordinary} OR (links = 1 AND coalesce(fittings, 1) = 1)")
-    return owners.selectExpr("month", "product_imei", "entity", "sim")
+        # Where a tier's best link has a rival within the tier, that rival finds the month taken.
+        crowded = "IF(links > 1 OR fittings > 1, months, months & taken)"
+        forfeit = f"bit_or({crowded}) OVER (PARTITION BY product_imei, block, tier)"
+        claims = claims.withColumn("taken", F.expr(f"IF(tier < {ordinary}, {forfeit}, taken)"))
+
+    return (
+        claims.selectExpr("product_imei", "newest.entity", "sim", "block", "months & ~taken AS won")
+        .withColumn("bit", F.expr(f"explode(sequence(0, {min(_BLOCK, len(calendar.months))}))"))
+        .where("getbit(won, bit) = 1")
+        .withColumn("month", month_at(F.expr(f"{calendar.first_index} + block + bit")))
+        .selectExpr("month", "product_imei", "entity", "sim")
+    )

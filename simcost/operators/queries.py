@@ -219,9 +219,7 @@ def sim_monthly_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vodafone charges with their devices, before missing labels are filled in."""
     costing = Costing(Tables(spark, data_dir))
-    return attribution.attribute_charges(
-        costing.charges([VODAFONE]), costing.snapshot, [VODAFONE], costing.hot_identifiers
-    )
+    return attribution.attribute_charges(costing.charges([VODAFONE]), costing.devices, [VODAFONE])
 
 
 def cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ from simcost.session import stage
 
 HOT_KEY_ROWS = "spark.simcost.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-MAX_BROADCAST_BYTES = 8 << 20
+SMALL_TABLE_BYTES = "spark.simcost.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 8 << 20
 
 _SAMPLES_PER_SLICE = 20
-_MAX_SALTED_VALUES = 200
+_MAX_HOT_GROUPS = 2_000
 _SALTS = 256
 _RANGE_CHUNK = 10_000
 
@@ -36,47 +37,70 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the files behind `df` are few enough bytes for any one task to take them all."""
+    limit = int(df.sparkSession.conf.get(SMALL_TABLE_BYTES, str(DEFAULT_SMALL_TABLE_BYTES)))
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark `df` for broadcast if the files behind it are small; otherwise it is shuffled."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if int(size) <= MAX_BROADCAST_BYTES else df
+    """Mark a scan for broadcast if it `is_small`; otherwise its join shuffles."""
+    return F.broadcast(df) if is_small(df) else df
 
 
-def hot_values(df: DataFrame, *columns: str) -> list:
-    """The commonest values of `columns`, as far as they fill more than `hot_key_rows` rows."""
+def hot_values(df: DataFrame, *columns: str, per: Sequence[str] = ()) -> list:
+    """The values of `columns` that fill more than `hot_key_rows` rows of some group of `per`.
+
+    Only the commonest are named; the others are joined in the ordinary way.
+    """
+    if is_small(df):
+        return []
     rows = hot_key_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_SLICE / rows)
     counts = (
         df.sample(fraction, seed=0)
-        .select(F.explode(F.array(*columns)).alias("value"))
-        .groupBy("value")
+        .select(*per, F.explode(F.array(*columns)).alias("value"))
+        .groupBy(*per, "value")
         .count()
         .where(f"value IS NOT NULL AND count >= {rows * fraction}")
     )
-    return [row.value for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_VALUES)]
+    return sorted({row.value for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)})
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """A left join in which `right` may have very many rows for the `hot` values of the last key.
 
-    Those rows are dealt into salted shards. A left row is copied only to shards that hold rows for
+    Those rows are dealt into shards by `spread_by`, a column that tells them apart; without one
+    they are staged with a row number. A left row is copied only to the shards that hold rows for
     its key, so no copy comes back unmatched and the result is that of a plain left join.
     """
     keys = list(keys)
-    if not hot:
-        return left.join(right, keys, "left")
-
-    is_hot = F.col(keys[-1]).isin(list(hot))
-    # Staging pins the salts, so a task that is run again sees the same ones.
-    salted = stage(right.where(is_hot).withColumn("_salt", (F.rand(0) * _SALTS).cast("int")))
-    shards = stage(salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt")))
-    copies = left.join(broadcast_if_small(shards), keys, "left").withColumn(
-        "_salt", F.expr("explode(coalesce(_salt, array(0)))")
+    if hot:
+        if spread_by is None:
+            spread_by = "_row"
+            right = stage(right.withColumn(spread_by, F.monotonically_increasing_id()))
+        is_hot = F.col(keys[-1]).isin(list(hot))
+        salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
+        right = right.withColumn("_salt", salt)
+        shards = stage(right.where(is_hot).groupBy(*keys).agg(F.collect_set("_salt").alias("_salt")))
+        left = left.join(broadcast_if_small(shards), keys, "left").withColumn(
+            "_salt", F.expr("explode(coalesce(_salt, array(0)))")
+        )
+        keys.append("_salt")
+
+    # Spark sorts by the first eight bytes of the first key before it compares whole rows. Months
+    # and identifiers hardly differ there, so leading with a hash halves the cost of the join.
+    hashed = F.hash(*keys)
+    joined = left.withColumn("_hash", hashed).join(
+        right.withColumn("_hash", hashed), ["_hash", *keys], "left"
     )
-    right = right.where(~is_hot).withColumn("_salt", F.lit(0)).unionByName(salted)
-    return copies.join(right, [*keys, "_salt"], "left").drop("_salt")
+    return joined.drop("_hash", "_salt", "_row")
 
 
 def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
@@ -102,14 +126,14 @@ class SplitWindow:
         self._keys = list(keys)
         self._order = list(order)
         key_hash = F.xxhash64(*keys)
-        point = F.struct(key_hash.alias("_key"), *order)
-        cuts = _split_points(like, point)
-        self.is_split = bool(cuts)
-        if cuts:
-            point_type = like.select(point).schema[0].dataType
-            sorted_cuts = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(point_type)))
-            self._is_hot = key_hash.isin(sorted({cut["_key"] for cut in cuts}))
-            self._slice = F.when(self._is_hot, _count_up_to(point, sorted_cuts, len(cuts)))
+        self._point = F.struct(key_hash.alias("_key"), *order)
+        self._cuts = _split_points(like, self._point)
+        self._is_hot = key_hash.isin(sorted({cut["_key"] for cut in self._cuts}))
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any key is hot. If so, every method reads its input twice."""
+        return bool(self._cuts)
 
     def running_sum(self, df: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add the sum of `value` over the key's rows up to and including this one."""
@@ -162,7 +186,7 @@ class SplitWindow:
         if not self.is_split:
             return df.withColumn(name, inside(Window.partitionBy(*keys).orderBy(*self._order)))
 
-        sliced = df.withColumn("_slice", self._slice)
+        sliced = self._with_slice(df)
         # Joining on a struct lets null keys find their carry too.
         slice_id = F.struct(*keys, "_slice")
         carries = (
@@ -183,6 +207,16 @@ class SplitWindow:
             .drop("_slice", "_carried")
         )
 
+    def _with_slice(self, df: DataFrame) -> DataFrame:
+        """Number the slices by a binary search of the cuts, unrolled so that it is compiled."""
+        df = df.withColumns({"_point": F.when(self._is_hot, self._point), "_slice": F.lit(0)})
+        cuts_type = ArrayType(df.schema["_point"].dataType)
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), cuts_type))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            reached = F.get(cuts, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_point")
+            df = df.withColumn("_slice", F.col("_slice") + F.when(reached, 2**bit).otherwise(0))
+        return df.drop("_point")
+
 
 def _split_points(df: DataFrame, point: Column) -> list[dict]:
     """Evenly spaced values of `point`, kept for the keys that hold more than one of them."""
@@ -198,14 +232,3 @@ def _split_points(df: DataFrame, point: Column) -> list[dict]:
     cuts = json.loads(as_json)
     per_key = Counter(cut["_key"] for cut in cuts)
     return [cut for cut in cuts if per_key[cut["_key"]] > 1]
-
-
-def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.get(ascending, count + stride - 1) <= value
-        return F.when(reached, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simcost.config import Calendar
-from simcost.functions.dates import just_before, month_at, month_index, seconds_between
+from simcost.functions.dates import just_before, month_at, month_index
 from simcost.operators.skew import SplitWindow
 from simcost.session import stage
 
@@ -53,16 +53,18 @@ def expand_months(df: DataFrame, first: Column, last: Column, calendar: Calendar
 
 
 def split_by_month(spans: DataFrame, calendar: Calendar) -> DataFrame:
-    """Cut spans (`start`, `end`; null is open) at month ends, giving `month` and `seconds`."""
+    """Cut spans (`start`, `end`; null is open) at month ends, giving `month` and `micros`."""
     pieces = expand_months(
         spans.where("end IS NULL OR end > start"),
         month_index("start"),
         month_index(just_before("end")),
         calendar,
     )
-    start = F.expr("greatest(start, CAST(month AS timestamp_ntz))")
-    end = F.expr("least(end, CAST(add_months(month, 1) AS timestamp_ntz))")
-    return pieces.withColumn("seconds", seconds_between(start, end)).drop("start", "end")
+    start = "greatest(start, CAST(month AS timestamp_ntz))"
+    end = "least(end, CAST(add_months(month, 1) AS timestamp_ntz))"
+    return pieces.selectExpr(
+        "* EXCEPT (start, end)", f"({end} - {start}) DIV INTERVAL 1 MICROSECOND AS micros"
+    )
 
 
 def with_covered_until(spans: DataFrame, keys: Sequence[str], window: SplitWindow) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -67,25 +67,22 @@ def pending_reports(
 
 
 def write_itemised(
-    costing: Costing, supplier: Supplier, folder: str, months: Sequence[date] | None = None
-) -> DataFrame:
-    """Write a supplier's itemised reports and return them as written.
+    costing: Costing, folder: str, months: Mapping[Supplier, Sequence[date]]
+) -> dict[Supplier, DataFrame]:
+    """Write each supplier's itemised report for each of its `months`, and return them as written.
 
-    Each of `months` gets a report, be it empty; by default every month with charges gets one.
     Vodafone lines whose charge is no number are listed beside the reports.
     """
-    spark = costing.tables.spark
-    rows = costing.itemise(supplier)
-    if months is not None:
-        rows = rows.where(among("month", months))
-    reports = Reports(spark, folder)
-    writes = [partial(reports.write_itemised, supplier, rows, months or ())]
-    if supplier == VODAFONE:
-        covered = costing.calendar.months if months is None else months
-        lines = costing.tables[supplier.layout.table].where(among("invoice_month", covered))
-        writes.append(partial(list_unreadable_charges, lines, folder, covered))
-    concurrently(spark, writes)
-    return reports.itemised(supplier, months)
+    reports = Reports(costing.tables.spark, folder)
+    writes = []
+    for supplier, wanted in months.items():
+        rows = costing.itemise(supplier).where(among("month", wanted))
+        writes.append(partial(reports.write_itemised, supplier, rows, wanted))
+        if supplier == VODAFONE:
+            lines = costing.tables[supplier.layout.table].where(among("invoice_month", wanted))
+            writes.append(partial(list_unreadable_charges, lines, folder, wanted))
+    concurrently(costing.tables.spark, writes)
+    return {supplier: reports.itemised(supplier, wanted) for supplier, wanted in months.items()}
 
 
 class BillingRun:
@@ -153,20 +150,19 @@ class BillingRun:
         invoices = tables.replace(**{layout.table: df for layout, df in self._lines.items()})
         return Costing(invoices, self._calendar, self._rules, saved["snapshot"], saved.get("catalog"))
 
-    def itemise(self, costing: Costing, pairs: Sequence[Pair]) -> list[DataFrame]:
+    def itemise(self, costing: Costing, pairs: Sequence[Pair]) -> dict[Supplier, DataFrame]:
         """Write the itemised reports of `pairs`, in place of any that a stopped run left."""
-        writes = [
-            partial(write_itemised, costing, supplier, self._folder, months)
-            for supplier in self.suppliers
-            if (months := [month for name, month in pairs if name == supplier.name])
-        ]
-        return concurrently(self._spark, writes)
+        months = {
+            supplier: [month for name, month in pairs if name == supplier.name]
+            for supplier in suppliers_named(name for name, _ in pairs)
+        }
+        return write_itemised(costing.spanning([month for _, month in pairs]), self._folder, months)
 
     def report(self, costing: Costing, pairs: Sequence[Pair]) -> None:
         """Write both reports of `pairs`. Summaries are added up from the itemised files."""
         log.info("%d reports are outstanding", len(pairs))
         if pairs:
-            itemised = union_all(self.itemise(costing, pairs))
+            itemised = union_all(self.itemise(costing, pairs).values())
             self.reports.write_summaries(cost_summary(itemised, self._rules.keep_null_keys), pairs)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from simcost.config import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
 from simcost.functions.money import COSTS, currency_of
 from simcost.operators import aeris, eseye, vodafone, wl
-from simcost.operators.attribution import attribute_charges, label_unmatched
+from simcost.operators.attribution import Devices, attribute_charges, label_unmatched
 from simcost.operators.catalog import attach_tariff, catalog_by_supplier, sim_tariff_catalog
 from simcost.operators.ownership import exclude_entities, links_active_at, resolve_owner
 from simcost.operators.registry import device_sim_parts, with_name
@@ -58,25 +60,23 @@ def build_catalog(responses: DataFrame) -> DataFrame:
     return catalog_by_supplier(cards)
 
 
+@dataclass(frozen=True, eq=False)
 class Costing:
     """The steps of cost attribution over one set of tables. A step reads only what it needs.
 
-    Pass a saved `snapshot` or `catalog` to use it in place of one built from the tables.
+    Attributes:
+        saved_snapshot: Month-end snapshots to use in place of building them from the registry.
+        saved_catalog: A SIM catalog to use in place of building it from the responses.
+        with_states: If false, no device gets a state, which spares reading the largest table
+            for results that ignore states.
     """
 
-    def __init__(
-        self,
-        tables: Tables,
-        calendar: Calendar = DEFAULT_CALENDAR,
-        rules: Rules = DEFAULT_RULES,
-        snapshot: DataFrame | None = None,
-        catalog: DataFrame | None = None,
-    ) -> None:
-        self.tables = tables
-        self.calendar = calendar
-        self.rules = rules
-        self._saved_snapshot = snapshot
-        self._saved_catalog = catalog
+    tables: Tables
+    calendar: Calendar = DEFAULT_CALENDAR
+    rules: Rules = DEFAULT_RULES
+    saved_snapshot: DataFrame | None = None
+    saved_catalog: DataFrame | None = None
+    with_states: bool = True
 
     @cached_property
     def sim_parts(self) -> DataFrame:
@@ -101,31 +101,34 @@ class Costing:
 
     @cached_property
     def owners(self) -> DataFrame:
-        return resolve_owner(self.active_links, self.sim_parts, self.rules)
+        return resolve_owner(self.owner_links, self.sim_parts, self.calendar, self.rules)
 
     @cached_property
     def owned_devices(self) -> DataFrame:
-        """The snapshot without `state`, which spares reading the largest table."""
         return enrich_devices(self.owners, self.tables["products"], self.tables["registry_names"])
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        if self._saved_snapshot is not None:
-            return self._saved_snapshot
+        if self.saved_snapshot is not None:
+            return self.saved_snapshot
+        if not self.with_states:
+            return self.owned_devices.withColumn("state", F.lit(None).cast("string"))
         states, names = self.tables["product_states"], self.tables["registry_names"]
         return device_snapshot(self.owned_devices, states, names, self.calendar)
 
     @cached_property
     def catalog(self) -> DataFrame:
-        if self._saved_catalog is not None:
-            return self._saved_catalog
+        if self.saved_catalog is not None:
+            return self.saved_catalog
         return stage(build_catalog(self.tables["api_responses"]))
 
     @cached_property
-    def hot_identifiers(self) -> list[str]:
-        """The IMSIs and ICCIDs that very many devices share."""
-        saved = self._saved_snapshot
-        return hot_values(self.tables["products"] if saved is None else saved, "imsi", "iccid")
+    def devices(self) -> Devices:
+        """The snapshot made ready for attribution."""
+        if self.saved_snapshot is not None:
+            return Devices(self.snapshot, hot_values(self.snapshot, "imsi", "iccid", per=["month"]))
+        hot = hot_values(self.tables["products"], "imsi", "iccid")
+        return Devices(stage(self.snapshot) if hot else self.snapshot, hot)
 
     def charges(self, suppliers: Sequence[Supplier] = SUPPLIERS) -> DataFrame:
         """What `suppliers` billed in the calendar's months, with tariff and identifiers."""
@@ -135,7 +138,7 @@ class Costing:
 
     def attribute(self, charges: DataFrame, suppliers: Sequence[Supplier]) -> DataFrame:
         """Add device, owner, product and state to the `charges` of `suppliers`."""
-        attributed = attribute_charges(charges, self.snapshot, suppliers, self.hot_identifiers)
+        attributed = attribute_charges(charges, self.devices, suppliers)
         if VODAFONE in suppliers:
             # Its invoices name no card, so its reports show the device's.
             invoiced = "iccid" if "iccid" in charges.columns else "NULL"
@@ -158,12 +161,12 @@ class Costing:
     def summary(self) -> DataFrame:
         return cost_summary(self.itemised, self.rules.keep_null_keys)
 
-    def without_states(self, rules: Rules | None = None) -> Costing:
-        """A cheaper costing, in which no device has a state, for results that ignore states."""
-        stateless = Costing(self.tables, self.calendar, rules or self.rules, catalog=self.catalog)
-        stateless.hot_identifiers = self.hot_identifiers
-        stateless.snapshot = stateless.owned_devices.withColumn("state", F.expr("string(NULL)"))
-        return stateless
+    def spanning(self, months: Sequence[date]) -> Costing:
+        """The same costing, narrowed to the stretch of the calendar that holds `months`."""
+        calendar = Calendar.spanning(months) if months else self.calendar
+        saved = self.saved_snapshot
+        narrowed = None if saved is None else saved.where(within(calendar))
+        return replace(self, calendar=calendar, saved_snapshot=narrowed)
 
     def _charges(self, layout: Layout, suppliers: list[str]) -> DataFrame:
         lines = self.tables[layout.table].where(within(self.calendar, "invoice_month"))

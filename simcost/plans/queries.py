@@ -54,7 +54,8 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _itemise(spark: SparkSession, data_dir: str, supplier: Supplier) -> DataFrame:
-    return write_itemised(Costing(Tables(spark, data_dir)), supplier, work_folder(spark, "reports"))
+    costing, folder = Costing(Tables(spark, data_dir)), work_folder(spark, "reports")
+    return write_itemised(costing, folder, {supplier: DEFAULT_CALENDAR.months})[supplier]
 
 
 def itemise_wl(spark: SparkSession, data_dir: str) -> DataFrame:

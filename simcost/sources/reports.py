@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from simcost.files import Folder
+from simcost.functions.dates import file_names
 from simcost.functions.money import MONEY, currency_of, money_sum
 from simcost.operators.relational import order_report, union_all
 from simcost.operators.skew import task_count
@@ -68,6 +70,24 @@ class Reports:
     def summaries(self, version_column: str | None = None) -> DataFrame:
         return self.summary_table.read(version_column).drop(_SUPPLIER, _MONTH)
 
+    def publish_summaries(self, target: str) -> list[str]:
+        """Copy the summaries to `<target>/<supplier>/` under their customary names.
+
+        A file that is already there is left alone. Returns the names of those added.
+        """
+        folders = self.summary_table.partitions()
+        named = small_frame(self._spark, sorted(folders), "supplier string, month date").select(
+            "supplier", "month", file_names("month", "supplier")["summary_name"]
+        )
+        destination, added = Folder(self._spark, target), []
+        for supplier, month, file_name in named.collect():
+            if not destination.exists(name := f"{supplier}/{file_name}"):
+                source = Folder(self._spark, folders[supplier, month])
+                (part,) = source.glob("*.csv")
+                destination.create_copy(name, source, part)
+                added.append(name)
+        return added
+
     def describe(self) -> DataFrame:
         """Per finished pair: the rows and total of both reports, counted in the written files.
 

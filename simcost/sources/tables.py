@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simcost.schemas import TABLES
+from simcost.schemas import REGISTRY, TABLES
+from simcost.session import small_frame
 from simcost.suppliers import LAYOUTS, InvoiceLines, Layout
 
+# A table, or a function that fetches it if and when it is needed.
+Source = DataFrame | Callable[[], DataFrame]
+
 
 class Tables:
     """Input tables by name, each opened on first use.
 
-    A table is the frame passed under its name or else `<folder>/<name>.parquet`, which may be a
-    file or a folder of files. `simcost.schemas.TABLES` lists the names and columns.
+    A table comes from the source passed under its name, or else from `<folder>/<name>.parquet`,
+    which may be a file or a folder of files. `simcost.schemas.TABLES` lists names and columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> None:
-        if unknown := sorted(set(frames) - set(TABLES)):
+    def __init__(self, spark: SparkSession, folder: str | None = None, **sources: Source) -> None:
+        if unknown := sorted(set(sources) - set(TABLES)):
             raise ValueError(f"Unknown table: {', '.join(unknown)}")
         self.spark = spark
         self._folder = folder
-        self._frames = frames
+        self._sources = sources
+
+    @classmethod
+    def without_invoices(cls, spark: SparkSession) -> Tables:
+        """No stored lines and no responses, for a run that takes all its invoices from files."""
+        empty = {name: small_frame(spark, [], TABLES[name]) for name in TABLES.keys() - REGISTRY}
+        return cls(spark, **empty)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
+        source = self._sources.get(name)
+        if source is None:
             if self._folder is None:
                 raise KeyError(f"Table {name} is needed, but neither it nor a folder was given")
-            reader = self.spark.read.schema(TABLES[name])
-            self._frames[name] = reader.parquet(f"{self._folder}/{name}.parquet")
-        return self._frames[name]
+            source = self.spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+        elif not isinstance(source, DataFrame):
+            source = source()
+        self._sources[name] = source
+        return source
 
-    def replace(self, **frames: DataFrame) -> Tables:
+    def replace(self, **sources: Source) -> Tables:
         """The same inputs with some tables swapped for others."""
-        return Tables(self.spark, self._folder, **{**self._frames, **frames})
+        return Tables(self.spark, self._folder, **{**self._sources, **sources})
 
     def lines(self, layout: Layout) -> DataFrame:
         """A line table, with a `supplier` column even where only one supplier uses the layout."""

@@ -104,7 +104,7 @@ class VodafoneSummary(StreamJob):
     ) -> None:
         super().__init__(tables.spark, folder)
         snapshot = update_snapshots(tables, folder, calendar, rules).read()
-        self._costing = Costing(tables, calendar, rules, snapshot)
+        self._costing = Costing(tables, calendar, rules, saved_snapshot=snapshot)
         self._items = BatchTable(self.spark, f"{folder}/items", vodafone.consolidate_by_usage)
         self.reports = Reports(self.spark, folder)
 
@@ -115,7 +115,7 @@ class VodafoneSummary(StreamJob):
         saved = self._items.write(vodafone.consolidate_by_usage(batch), batch_id)
         months = distinct_dates(saved, "month")
         charges = vodafone.pivot_usage_charges(self._items.read(among("month", months)))
-        itemised = self._costing.attribute(
+        itemised = self._costing.spanning(months).attribute(
             charges.withColumn("supplier", F.lit(VODAFONE.name)), [VODAFONE]
         )
         self.reports.write_summaries(
