@@ -20,6 +20,10 @@ from simcost.plans.costing import Costing
 from simcost.session import stage
 from simcost.sources.responses import eseye_sim_list, wl_sim_list
 from simcost.sources.tables import Tables
+from simcost.suppliers import AERIS_LAYOUT, ESEYE_LAYOUT, VODAFONE_LAYOUT
+
+# The layouts whose lines name a tariff, and are filtered and consolidated before they are reported.
+_CONSOLIDATED = (AERIS_LAYOUT, ESEYE_LAYOUT, VODAFONE_LAYOUT)
 
 
 def _stateless(spark: SparkSession, data_dir: str) -> Costing:
@@ -35,7 +39,7 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed money that the itemising rules leave out, by reason."""
-    return invoice_audits.dropped_charges(Tables(spark, data_dir).all_lines())
+    return invoice_audits.dropped_charges(Tables(spark, data_dir).all_lines(_CONSOLIDATED))
 
 
 def duplicate_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,8 @@ def duplicate_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billed_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose total is not the sum of their own charges."""
-    return invoice_audits.billed_total_mismatches(Tables(spark, data_dir).all_lines())
+    lines = Tables(spark, data_dir).all_lines(invoice_audits.CHARGE_TERMS)
+    return invoice_audits.billed_total_mismatches(lines)
 
 
 def double_charged_sims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +166,8 @@ def roaming_cost_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SIM's changes of tariff, with its cost before and after."""
-    return sims.tariff_changes(consolidated_charges(Tables(spark, data_dir).all_lines()))
+    lines = Tables(spark, data_dir).all_lines(_CONSOLIDATED)
+    return sims.tariff_changes(consolidated_charges(lines))
 
 
 def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

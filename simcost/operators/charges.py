@@ -9,6 +9,8 @@ from simcost.functions.money import COSTS, currency_of, money_sum, plain_number
 from simcost.functions.text import unwrap_apostrophes, unwrap_formula
 from simcost.operators import aeris, eseye, vodafone, wl
 from simcost.operators.relational import union_all
+from simcost.operators.skew import SplitWindow, broadcast_if_small
+from simcost.session import stage
 from simcost.suppliers import (
     AERIS,
     AERIS_LAYOUT,
@@ -72,22 +74,49 @@ def invoice_totals(lines: InvoiceLines) -> DataFrame:
     )
 
 
+def with_line_ids(lines: InvoiceLines, part: str, place: str) -> InvoiceLines:
+    """Shape lines that came in parts, such as files or pages, like the line tables.
+
+    Within each invoice, `line_id` rises with `part` and then with the `place` in it, from 1.
+    """
+    invoice = ["supplier", "invoice_month"]
+    lengths = stage(
+        union_all(df.selectExpr(*invoice, part, place) for df in lines.values())
+        .groupBy(*invoice, part)
+        .agg(F.max(place).alias("length"))
+    )
+    ends = stage(SplitWindow(lengths, invoice, [part]).running_sum(lengths, "last_id", "length"))
+    line_id = f"last_id - length + {place} AS line_id"
+    return {
+        layout: df.join(broadcast_if_small(ends), [*invoice, part]).selectExpr(
+            line_id, *invoice, *(cell.name for cell in layout.cells)
+        )
+        for layout, df in lines.items()
+    }
+
+
 def consolidated_charges(lines: InvoiceLines) -> DataFrame:
     """One row per supplier, month and `sim_key`, with `tariff` where the invoice names one."""
-    per_supplier = {
-        AERIS: aeris.sim_charges(lines[AERIS_LAYOUT]),
-        ESEYE: eseye.sim_charges(lines[ESEYE_LAYOUT]),
-        VODAFONE: vodafone.sim_charges(lines[VODAFONE_LAYOUT]),
+    dialects = {
+        AERIS_LAYOUT: (AERIS, aeris),
+        ESEYE_LAYOUT: (ESEYE, eseye),
+        VODAFONE_LAYOUT: (VODAFONE, vodafone),
     }
-    amounts = [f"coalesce({name}, 0) AS {name}" for name in COSTS]
-    frames = [
-        df.withColumn("supplier", F.lit(s.name)).selectExpr(
-            "supplier", "month", f"{s.billed_by} AS sim_key", "tariff", *amounts
+
+    def common(layout: Layout) -> DataFrame:
+        if layout == WL_LAYOUT:
+            by_number = wl.sim_charges(lines[layout])
+            return by_number.selectExpr("supplier", "month", "ctn AS sim_key", *COSTS)
+        supplier, dialect = dialects[layout]
+        return dialect.sim_charges(lines[layout]).selectExpr(
+            f"'{supplier.name}' AS supplier",
+            "month",
+            f"{supplier.billed_by} AS sim_key",
+            "tariff",
+            *(f"coalesce({name}, 0) AS {name}" for name in COSTS),
         )
-        for s, df in per_supplier.items()
-    ]
-    by_number = wl.sim_charges(lines[WL_LAYOUT])
-    return union_all([*frames, by_number.selectExpr("supplier", "month", "ctn AS sim_key", *COSTS)])
+
+    return union_all(map(common, lines))
 
 
 def sim_monthly_charges(lines: InvoiceLines) -> DataFrame:

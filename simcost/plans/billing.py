@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from simcost.config import DEFAULT_RULES, Calendar, Rules
 from simcost.functions.dates import file_names
-from simcost.operators.charges import invoice_months
+from simcost.operators.charges import invoice_months, with_line_ids
 from simcost.operators.relational import union_all
 from simcost.operators.summary import cost_summary
 from simcost.operators.temporal import among, month_spine, within
@@ -20,7 +20,6 @@ from simcost.plans.costing import Costing
 from simcost.plans.invoices import delivered_lines, land_new_invoices, list_unreadable_charges, pairs_frame
 from simcost.plans.refresh import eseye_sims, sim_catalog, update_snapshots
 from simcost.session import concurrently
-from simcost.sources.invoice_files import as_stored_lines
 from simcost.sources.reports import Pair, Reports
 from simcost.sources.tables import Tables
 from simcost.suppliers import (
@@ -114,8 +113,8 @@ class BillingRun:
     def land(self) -> None:
         """Add the invoices that suppliers list but the line tables lack."""
         if WL_LAYOUT in self._lines:
-            landed = land_new_invoices(self._tables, self._folder)
-            further = as_stored_lines(landed, WL_LAYOUT, "response_id", "position")
+            landed = {WL_LAYOUT: land_new_invoices(self._tables, self._folder)}
+            further = with_line_ids(landed, "response_id", "position")[WL_LAYOUT]
             self._lines[WL_LAYOUT] = self._lines[WL_LAYOUT].unionByName(further)
 
     def receive(self, inbox: DataFrame) -> None:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from simcost.functions.money import MONEY
 from simcost.operators.catalog import new_invoices
-from simcost.operators.charges import invoice_months, invoice_totals
+from simcost.operators.charges import invoice_months, invoice_totals, with_line_ids
 from simcost.operators.relational import align_cost_components
 from simcost.operators.vodafone import unreadable_charges
 from simcost.plans.refresh import set_aside
 from simcost.session import cached, concurrently, small_frame
 from simcost.sources.invoice_files import (
-    as_stored_lines,
     bad_lines,
     check_headers,
     check_lines,
@@ -51,14 +50,12 @@ def land_new_invoices(tables: Tables, folder: str) -> DataFrame:
     landed = SavedTable(spark, f"{folder}/landed", INVOICE_KEYS)
     stored = invoice_months({WL_LAYOUT: tables.lines(WL_LAYOUT)})
     held = stored.unionByName(pairs_frame(spark, landed.partitions()))
-    lines = invoice_body_lines(responses, new_invoices(listed_invoices(responses), held))
-    concurrently(
-        spark,
-        [
-            partial(set_aside, responses, folder, "invoice_list", "invoice_body"),
-            partial(landed.replace, by_invoice(lines)),
-        ],
-    )
+    wanted = new_invoices(listed_invoices(responses), held).collect()
+
+    writes = [partial(set_aside, responses, folder, "invoice_list", "invoice_body")]
+    if wanted or not landed.exists():
+        writes.append(partial(landed.replace, by_invoice(invoice_body_lines(responses, wanted))))
+    concurrently(spark, writes)
     return landed.read()
 
 
@@ -117,10 +114,7 @@ def load_delivery(
 
 def delivered_lines(inbox: DataFrame, folder: str) -> InvoiceLines:
     """The good lines of a delivery, shaped like the line tables."""
-    return {
-        layout: as_stored_lines(lines, layout, "file_path", "line_no")
-        for layout, lines in load_delivery(inbox, folder).items()
-    }
+    return with_line_ids(load_delivery(inbox, folder), "file_path", "line_no")
 
 
 class InvoiceStore:

@@ -19,7 +19,6 @@ _INVOICE_NAME = (
     rf"(?:\A|/)(?!0000)([0-9]{{4}})(0[1-9]|1[0-2])_invoice_({'|'.join(SUPPLIER_NAMES)})\.csv\z"
 )
 _BYTE_ORDER_MARK = "\ufeff"
-_LINES_PER_PART = 1 << 38
 
 
 def with_split_positions(text: DataFrame) -> DataFrame:
@@ -223,19 +222,3 @@ def count_lines(headers: DataFrame, checked: DataFrame) -> DataFrame:
         "coalesce(lines - bad, 0) AS good_lines",
         "coalesce(bad, 0) AS bad_lines",
     )
-
-
-def as_stored_lines(lines: DataFrame, layout: Layout, part: str, place: str) -> DataFrame:
-    """Shape lines that came in parts (files or pages) like a line table.
-
-    `line_id` rises with `part`, then `place`, within each invoice.
-    """
-    keys = ["supplier", "invoice_month", part]
-    in_order = Window.partitionBy("supplier", "invoice_month").orderBy(part)
-    parts = lines.select(*keys).distinct().withColumn("rank", F.row_number().over(in_order))
-    return lines.join(parts, keys).selectExpr(
-        f"(rank - 1) * {_LINES_PER_PART} + {place} AS line_id",
-        "supplier",
-        "invoice_month",
-        *(cell.name for cell in layout.cells),
-    )

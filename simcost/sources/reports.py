@@ -81,11 +81,13 @@ class Reports:
         )
         destination, added = Folder(self._spark, target), []
         for supplier, month, file_name in named.collect():
-            if not destination.exists(name := f"{supplier}/{file_name}"):
-                source = Folder(self._spark, folders[supplier, month])
-                (part,) = source.glob("*.csv")
-                destination.create_copy(name, source, part)
-                added.append(name)
+            source = Folder(self._spark, folders[supplier, month])
+            for number, part in enumerate(source.glob("*.csv"), 1):
+                ending = f" (part {number}).csv" if number > 1 else ".csv"
+                name = f"{supplier}/{file_name.removesuffix('.csv')}{ending}"
+                if not destination.exists(name):
+                    destination.create_copy(name, source, part)
+                    added.append(name)
         return added
 
     def describe(self) -> DataFrame:

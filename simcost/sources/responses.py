@@ -7,7 +7,8 @@ Every reader takes rows of `api_responses` and gives one row per object in a bod
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from simcost.functions.documents import (
 )
 from simcost.functions.money import plain_number
 from simcost.functions.sims import extract_tariff
+from simcost.session import small_frame
 from simcost.suppliers import TEXT, WL_LAYOUT
 
 # Where each endpoint keeps its array within a body.
@@ -125,14 +127,17 @@ def listed_invoices(responses: DataFrame) -> DataFrame:
     return listed.withColumn("month", billing_month("invoice_date"))
 
 
-def invoice_body_lines(responses: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The typed lines of `invoices`, which has one `invref` per `supplier` and `month`.
+def invoice_body_lines(responses: DataFrame, invoices: Sequence[tuple[str, date, str]]) -> DataFrame:
+    """The typed lines of `invoices`, each given as supplier, month and `invref`.
 
-    Pages of other invoices are not parsed. A cell that is not a plain number is null.
+    The scan skips the pages of other invoices. A cell that is not a plain number is null.
     """
-    wanted = invoices.selectExpr("supplier", "invref", "month AS invoice_month")
-    pages = responses.join(F.broadcast(wanted), ["supplier", "invref"]).withColumn(
-        "body", quote_numbers("body")
+    schema = "supplier string, invoice_month date, invref string"
+    wanted = F.broadcast(small_frame(responses.sparkSession, invoices, schema))
+    pages = (
+        responses.where(F.col("invref").isin([invref for _, _, invref in invoices]))
+        .join(wanted, ["supplier", "invref"])
+        .withColumn("body", quote_numbers("body"))
     )
     numbers = {c.name: plain_number(c.name, c.type) for c in WL_LAYOUT.cells if c.type != TEXT}
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,5 +57,5 @@ class Tables:
             return lines
         return lines.withColumn("supplier", F.lit(layout.suppliers[0]))
 
-    def all_lines(self) -> InvoiceLines:
-        return {layout: self.lines(layout) for layout in LAYOUTS}
+    def all_lines(self, layouts: Iterable[Layout] = LAYOUTS) -> InvoiceLines:
+        return {layout: self.lines(layout) for layout in layouts}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,9 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampNTZType
 
+from simcost.operators.skew import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from simcost.schemas import TABLES
 from simcost.sources.tables import Tables
 
+EVERYTHING_IS_LARGE = {
+    HOT_KEY_ROWS: "8",
+    SMALL_TABLE_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+# Text that file formats tend to mangle.
+AWKWARD_TEXTS = [None, "", " ", " 007 ", "a,b", '"', '="1"', "\\", 'a\\"', "a\nb", "a\r\n", "#", "null", "灯😀"]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
