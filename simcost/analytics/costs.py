@@ -41,8 +41,12 @@ def owner_monthly_totals(itemised: DataFrame, calendar: Calendar) -> DataFrame:
         .agg(*money_sums("total"))
         .withColumn("billed_next", F.lead("billed_in").over(by_month))
     )
-    months = expand_months(billed, month_index("billed_in"), month_index("billed_next") - 1, calendar)
-    return months.selectExpr("entity", "currency", "month", "IF(month = billed_in, total, 0) AS total")
+    months = expand_months(
+        billed, month_index("billed_in"), month_index("billed_next") - 1, calendar
+    )
+    return months.selectExpr(
+        "entity", "currency", "month", "IF(month = billed_in, total, 0) AS total"
+    )
 
 
 def owner_cost_trend(itemised: DataFrame, calendar: Calendar) -> DataFrame:

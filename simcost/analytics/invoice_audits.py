@@ -92,7 +92,9 @@ def duplicate_invoice_lines(lines: InvoiceLines) -> DataFrame:
     return union_all(map(repeats, lines))
 
 
-def billed_total_mismatches(lines: InvoiceLines, tolerance: Decimal = Decimal("0.005")) -> DataFrame:
+def billed_total_mismatches(
+    lines: InvoiceLines, tolerance: Decimal = Decimal("0.005")
+) -> DataFrame:
     """Lines whose billed total is more than `tolerance` away from the sum of their charges."""
 
     def compared(layout: Layout) -> DataFrame:

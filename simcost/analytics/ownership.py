@@ -104,8 +104,10 @@ def ownership_overlaps(links: DataFrame, as_of: date) -> DataFrame:
     # Ends sort before starts, so a handover at one instant is no overlap.
     sweep = SplitWindow(edges(spans), ["product_imei"], ["moment", "is_start", "entity_id"])
     holdings = merge_spans(spans, ["product_imei", "entity_id"])
+    if sweep.is_split:
+        holdings = stage(holdings)
     numbered = stage(
-        sweep.running_sum(edges(stage(holdings) if sweep.is_split else holdings), "starts", "is_start")
+        sweep.running_sum(edges(holdings), "starts", "is_start")
         .groupBy("product_imei", "entity_id", "start", "end")
         .agg(F.expr("min(starts) AS number"), F.expr("max(starts) AS last_overlapping"))
     )

@@ -10,7 +10,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simcost.analytics import costs, identity, invoice_audits, ownership, registry_audits, sims, sketches, states
+from simcost.analytics import (
+    costs,
+    identity,
+    invoice_audits,
+    ownership,
+    registry_audits,
+    sims,
+    sketches,
+    states,
+)
 from simcost.config import DEFAULT_CALENDAR, Rules
 from simcost.operators import aeris
 from simcost.operators.charges import billed_lines, consolidated_charges, sim_monthly_charges
@@ -177,12 +186,16 @@ def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots compressed to one row per unchanged stretch of a device's life."""
-    return ownership.device_history_periods(Costing(Tables(spark, data_dir)).snapshot, DEFAULT_CALENDAR)
+    return ownership.device_history_periods(
+        Costing(Tables(spark, data_dir)).snapshot, DEFAULT_CALENDAR
+    )
 
 
 def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many devices changed hands, entered or left the fleet each month."""
-    return ownership.ownership_transfers(Costing(Tables(spark, data_dir)).owned_devices, DEFAULT_CALENDAR)
+    return ownership.ownership_transfers(
+        Costing(Tables(spark, data_dir)).owned_devices, DEFAULT_CALENDAR
+    )
 
 
 def ownership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +212,9 @@ def ownership_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the fleet spent in each state each month."""
     tables = Tables(spark, data_dir)
-    return states.time_in_state(tables["product_states"], tables["registry_names"], DEFAULT_CALENDAR)
+    return states.time_in_state(
+        tables["product_states"], tables["registry_names"], DEFAULT_CALENDAR
+    )
 
 
 def late_state_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +226,11 @@ def sim_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped by entangled identifiers, so that each group can be corrected together."""
     tables = Tables(spark, data_dir)
     responses = tables["api_responses"]
-    records = [wl_sim_list(responses), eseye_sim_list(responses), aeris.sim_charges(tables["aeris_lines"])]
+    records = [
+        wl_sim_list(responses),
+        eseye_sim_list(responses),
+        aeris.sim_charges(tables["aeris_lines"]),
+    ]
     return identity.sim_identity_clusters(tables["products"], records)
 
 
@@ -222,7 +241,9 @@ def approx_billed_sims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail of cost per SIM on each invoice."""
-    return sketches.approx_charge_quantiles(sim_monthly_charges(Tables(spark, data_dir).all_lines()))
+    return sketches.approx_charge_quantiles(
+        sim_monthly_charges(Tables(spark, data_dir).all_lines())
+    )
 
 
 def approx_noisy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,4 +253,6 @@ def approx_noisy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reporting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many devices reported on each day, and in the 30 days up to it."""
-    return sketches.approx_reporting_devices(Tables(spark, data_dir)["product_states"], DEFAULT_CALENDAR)
+    return sketches.approx_reporting_devices(
+        Tables(spark, data_dir)["product_states"], DEFAULT_CALENDAR
+    )

@@ -37,7 +37,8 @@ def profile_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
                        count(DISTINCT {column}) AS distinct_count)"""
             for column in frames[table].columns
         )
-        return frames[table].selectExpr(f"array({per_column}) AS columns").select(F.inline("columns"))
+        counted = frames[table].selectExpr(f"array({per_column}) AS columns")
+        return counted.select(F.inline("columns"))
 
     return union_all(map(profile, frames))
 
@@ -101,6 +102,8 @@ def unbilled_devices(snapshot: DataFrame, itemised: DataFrame) -> DataFrame:
     return (
         snapshot.join(invoiced, ["month", "sim"], "left_semi")
         .join(charged, ["month", "product_imei"], "left_anti")
-        .withColumn("reason", F.when(is_placeholder(identifier), "no_identifier").otherwise("no_charge"))
+        .withColumn(
+            "reason", F.when(is_placeholder(identifier), "no_identifier").otherwise("no_charge")
+        )
         .selectExpr("month", "product_imei", "sim", "entity", "product", "state", "reason")
     )

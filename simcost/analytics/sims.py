@@ -172,7 +172,10 @@ def tariff_changes(consolidated: DataFrame) -> DataFrame:
             "month",
             "tariff",
             "total",
-            *(f"lag({c}) OVER ({_SIM_HISTORY}) AS previous_{c}" for c in ("month", "tariff", "total")),
+            *(
+                f"lag({c}) OVER ({_SIM_HISTORY}) AS previous_{c}"
+                for c in ("month", "tariff", "total")
+            ),
             "min(month) OVER (PARTITION BY supplier, sim_key, tariff) < month AS is_return",
         )
         .where("tariff != previous_tariff")
@@ -195,7 +198,9 @@ def trial_conversion(aeris_lines: DataFrame) -> DataFrame:
         .where("cohort_month IS NOT NULL")
         .withColumn("paid", F.expr("IF(month > cohort_month, payable, NULL)"))
         .groupBy("imsi", "cohort_month")
-        .agg(F.expr("min(month) FILTER (WHERE paid IS NOT NULL) AS first_paid"), *money_sums("paid"))
+        .agg(
+            F.expr("min(month) FILTER (WHERE paid IS NOT NULL) AS first_paid"), *money_sums("paid")
+        )
     )
     return sims.groupBy("cohort_month").agg(
         F.expr("count(*) AS trial_sims"),
@@ -277,7 +282,9 @@ def cheapest_eseye_package(eseye_lines: DataFrame) -> DataFrame:
         .join(broadcast_if_small(offers), "month")
         .where("array_contains(offers.tariff, tariff)")
         .withColumn("quotes", F.expr(f"transform(offers, o -> {quote})"))
-        .selectExpr("*", "filter(quotes, q -> NOT q.is_other)[0] AS own", "array_min(quotes) AS best")
+        .selectExpr(
+            "*", "filter(quotes, q -> NOT q.is_other)[0] AS own", "array_min(quotes) AS best"
+        )
         .selectExpr(
             "month",
             "iccid",

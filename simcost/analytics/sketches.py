@@ -76,7 +76,9 @@ def approx_noisy_devices(states: DataFrame, share: float = 0.0015) -> DataFrame:
             F.expr("sum(changes) AS month_changes"),
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_DEVICES}) AS sketch"),
         )
-        .selectExpr("month", "month_changes", f"inline(approx_top_k_estimate(sketch, {candidates}))")
+        .selectExpr(
+            "month", "month_changes", f"inline(approx_top_k_estimate(sketch, {candidates}))"
+        )
         .where(F.col("count") > share * F.col("month_changes"))
         .selectExpr("month", "item AS product_imei", "count AS changes", "month_changes")
     )

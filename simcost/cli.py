@@ -7,9 +7,10 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from simcost.config import DEFAULT_CALENDAR, DEFAULT_RULES, Rules
 from simcost.plans.billing import run_billing
@@ -18,7 +19,6 @@ from simcost.queries import PACKAGES, all_queries, package_queries
 from simcost.schemas import REGISTRY
 from simcost.session import get_session
 from simcost.sources.database import Database
-from simcost.sources.invoice_files import read_inbox
 from simcost.sources.reports import Pair
 from simcost.sources.responses import read_response_files
 from simcost.sources.tables import Tables
@@ -52,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--keep-sim-lists", action="store_true", help="reuse the saved SIM lists")
     rules = bill.add_argument_group("attribution rules")
     rules.add_argument("--excluded-owners", nargs="*", default=DEFAULT_RULES.excluded_owners)
-    rules.add_argument("--low-priority-owners", nargs="*", default=DEFAULT_RULES.low_priority_owners)
+    rules.add_argument(
+        "--low-priority-owners", nargs="*", default=DEFAULT_RULES.low_priority_owners
+    )
     for option in ("--keep-last-resort", "--clean-first", "--keep-null-keys"):
         rules.add_argument(option, action="store_true")
     outputs = bill.add_argument_group("outputs")
@@ -77,10 +79,11 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.database:
         database = Database(**json.loads(args.database.read_text()))
 
-        def puller(name: str):
-            return lambda: pull_registry(spark, database, args.out, {name: None})[name]
+        def pull(name: str) -> DataFrame:
+            return pull_registry(spark, database, args.out, {name: None})[name]
 
-        tables = tables.replace(**{name: puller(name) for name in REGISTRY})
+        # The database is read only if a snapshot has to be built.
+        tables = tables.replace(**{name: partial(pull, name) for name in REGISTRY})
     return tables
 
 
@@ -99,7 +102,7 @@ def _bill(args: argparse.Namespace) -> None:
             clean_first=args.clean_first,
             keep_null_keys=args.keep_null_keys,
         ),
-        inbox=read_inbox(spark, args.invoices) if args.invoices else None,
+        inbox=args.invoices,
         refresh_sims=not args.keep_sim_lists,
         redo=args.redo,
     )

@@ -14,7 +14,9 @@ from pathlib import Path
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {
+        path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")
+    }
 
 
 def _listed(statement: str, keyword: str) -> list[str]:

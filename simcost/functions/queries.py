@@ -53,6 +53,8 @@ def billing_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each invoiced month is written in reports and file names."""
-    labels = {f"{style}_label": dates.month_label("month", style) for style in ("summary", "snapshot")}
+    labels = {
+        f"{style}_label": dates.month_label("month", style) for style in ("summary", "snapshot")
+    }
     invoiced = invoice_months(Tables(spark, data_dir).all_lines())
     return invoiced.withColumns({**labels, **dates.file_names("month", "supplier")})

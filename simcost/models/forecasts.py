@@ -50,40 +50,46 @@ def owner_cost_forecast(totals: DataFrame, origin: date, horizon: int = 3) -> Da
     )
 
 
-def fleet_state_projection(snapshot: DataFrame, calendar: Calendar, steps: int = 24) -> DataFrame:
-    """Expected devices per state for each of the next `steps` months, as a Markov chain.
-
-    One pass counts the month-to-month moves. The chain is then stepped within a single row, whose
-    size depends only on the number of state names.
-    """
+def _observed_moves(snapshot: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per state: its `devices` in the last month, and how its `departures` divide into `moves`."""
     history = "PARTITION BY product_imei ORDER BY month"
     follows = f"lead(month) OVER ({history}) = add_months(month, 1)"
-    states = (
+    moves = "collect_list(struct(target, n)) FILTER (WHERE target IS NOT NULL)"
+    return (
         snapshot.selectExpr("month", "product_imei", f"coalesce(state, '{NO_STATE}') AS state")
-        .selectExpr("month", "state", f"IF({follows}, lead(state) OVER ({history}), NULL) AS target")
+        .withColumn("target", F.expr(f"IF({follows}, lead(state) OVER ({history}), NULL)"))
         .groupBy("state", "target")
-        .agg(F.expr("count(target) AS moves"), F.expr(f"count_if(month = DATE '{calendar.last}') AS now"))
+        .agg(
+            F.expr("count(target) AS n"),
+            F.expr(f"count_if(month = DATE '{calendar.last}') AS devices"),
+        )
         .groupBy("state")
         .agg(
-            F.expr("double(sum(now)) AS devices"),
-            F.expr("sum(moves) AS departures"),
-            F.expr("map_from_entries(collect_list(IF(moves > 0, struct(target, moves), NULL))) AS moves"),
+            F.expr("double(sum(devices)) AS devices"),
+            F.expr("sum(n) AS departures"),
+            F.expr(f"map_from_entries({moves}) AS moves"),
         )
     )
+
+
+def fleet_state_projection(snapshot: DataFrame, calendar: Calendar, steps: int = 24) -> DataFrame:
+    """Expected devices per state for each of the next `steps` months, as a Markov chain.
+
+    One pass counts the month-to-month moves. The chain is then stepped within a single row, whose
+    size depends only on the number of state names.
+    """
     chance = """IF(source.departures = 0, double(source.state = target.state),
                    coalesce(try_element_at(source.moves, target.state), 0) / source.departures)"""
     next_mix = """transform(inflows, chances ->
                     aggregate(zip_with(element_at(mixes, -1), chances, (n, p) -> n * p),
                               0D, (total, part) -> total + part))"""
+    all_mixes = f"""aggregate(array_repeat(0, {steps}), array(chain.devices),
+                              (mixes, unused) -> concat(mixes, array({next_mix})))"""
+    inflows = f"transform(chain, target -> transform(chain, source -> {chance}))"
     return (
-        states.agg(F.expr("collect_list(struct(state, devices, departures, moves)) AS chain"))
-        .selectExpr("array_sort(chain, (a, b) -> int(a.state > b.state) - int(a.state < b.state)) AS chain")
-        .selectExpr("chain", f"transform(chain, target -> transform(chain, source -> {chance})) AS inflows")
-        .selectExpr(
-            "chain.state AS state",
-            f"""posexplode(aggregate(array_repeat(0, {steps}), array(chain.devices),
-                                     (mixes, unused) -> concat(mixes, array({next_mix}))))
-                AS (step, devices)""",
-        )
+        _observed_moves(snapshot, calendar)
+        .agg(F.expr("collect_list(struct(state, devices, departures, moves)) AS chain"))
+        .selectExpr("chain", f"{inflows} AS inflows")
+        .selectExpr("chain.state AS state", f"posexplode({all_mixes}) AS (step, devices)")
         .selectExpr("step", "inline(arrays_zip(state, devices))")
     )

@@ -40,7 +40,11 @@ def _norms(histogram: DataFrame, level: str, min_peers: int) -> DataFrame:
     return (
         histogram.groupBy(*group, "band")
         .agg(F.expr("sum(count) AS n"))
-        .selectExpr("*", f"sum(n) OVER ({members} ORDER BY band) AS place", f"sum(n) OVER ({members}) AS peers")
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({members} ORDER BY band) AS place",
+            f"sum(n) OVER ({members}) AS peers",
+        )
         .where(F.col("peers") >= (min_peers if PEER_LEVELS[level] else 1))
         .groupBy(*group)
         .agg(
@@ -53,7 +57,9 @@ def _norms(histogram: DataFrame, level: str, min_peers: int) -> DataFrame:
     )
 
 
-def sim_misuse_scores(itemised: DataFrame, min_peers: int = 20, threshold: float = 3.5) -> DataFrame:
+def sim_misuse_scores(
+    itemised: DataFrame, min_peers: int = 20, threshold: float = 3.5
+) -> DataFrame:
     """Score each fitted SIM's monthly data and SMS charges against those of its peers.
 
     `score` is the distance above the peers' median in robust standard deviations, so a few stolen

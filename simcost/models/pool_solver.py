@@ -8,7 +8,9 @@ import pandas as pd
 _PRICE_STEPS = 150
 
 
-def pooled_bill(fixed: np.ndarray, excess: np.ndarray, rates: np.ndarray, choice: np.ndarray) -> float:
+def pooled_bill(
+    fixed: np.ndarray, excess: np.ndarray, rates: np.ndarray, choice: np.ndarray
+) -> float:
     """The bill if class `c` takes tariff `choice[c]`.
 
     `fixed[c, t]` is the class's fees and SMS cost on tariff `t`, and `excess[c, t]` its megabytes
@@ -62,7 +64,9 @@ def assign_classes(classes: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
     fixed = np.outer(classes.sims, prices.fee) + np.outer(classes.messages, prices.per_sms)
     excess = classes.mb.to_numpy()[:, None] - np.outer(classes.sims, prices.allowance)
     rates = prices.per_mb.to_numpy()
-    best = cheapest_choice(fixed, excess, rates, pd.Index(prices.tariff).get_indexer(classes.tariff))
+    best = cheapest_choice(
+        fixed, excess, rates, pd.Index(prices.tariff).get_indexer(classes.tariff)
+    )
 
     overage = rates * np.maximum(np.bincount(best, excess[classes.index, best], len(rates)), 0)
     used = np.bincount(best, classes.mb, len(rates))

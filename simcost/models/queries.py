@@ -20,13 +20,17 @@ FIRST_DORMANCY_MONTH = date(2015, 5, 1)
 
 def fleet_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's expected mix of states over the next two years."""
-    return forecasts.fleet_state_projection(Costing(Tables(spark, data_dir)).snapshot, DEFAULT_CALENDAR)
+    return forecasts.fleet_state_projection(
+        Costing(Tables(spark, data_dir)).snapshot, DEFAULT_CALENDAR
+    )
 
 
 def owner_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months of forecast cost per owner, beside what was then billed."""
     itemised = Costing(Tables(spark, data_dir), with_states=False).itemised
-    return forecasts.owner_cost_forecast(owner_monthly_totals(itemised, DEFAULT_CALENDAR), FORECAST_ORIGIN)
+    return forecasts.owner_cost_forecast(
+        owner_monthly_totals(itemised, DEFAULT_CALENDAR), FORECAST_ORIGIN
+    )
 
 
 def guess_sim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

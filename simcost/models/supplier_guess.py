@@ -38,7 +38,9 @@ def guess_sim_supplier(products: DataFrame, sim_parts: DataFrame) -> DataFrame:
     totals = dict(counts.dropna().groupBy("label").sum("count").collect())
     shown = ["product_imei", "known_sim", "held_out"]
     if not totals:
-        return devices.selectExpr(*shown, "string(NULL) AS guessed_sim", "double(NULL) AS confidence")
+        return devices.selectExpr(
+            *shown, "string(NULL) AS guessed_sim", "double(NULL) AS confidence"
+        )
 
     trained = sum(totals.values())
     priors = F.create_map(*(F.lit(x) for sim, n in totals.items() for x in (sim, n / trained)))

@@ -29,9 +29,15 @@ def tariff_price_fit(wl_lines: DataFrame, catalog: DataFrame, min_lines: int = 3
     The normal equations are solved from centred moments, which one aggregation gives for all
     tariffs. The figures are null where the fit is not unique.
     """
-    tariffs = stage(catalog.selectExpr("supplier", "ctn", "tariff_name AS tariff").dropna().distinct())
+    tariffs = stage(
+        catalog.selectExpr("supplier", "ctn", "tariff_name AS tariff").dropna().distinct()
+    )
     points = wl_lines.selectExpr(
-        "supplier", "ctn", "double(gprs_usage) AS x", "double(sms_usage) AS z", "double(nettotal) AS y"
+        "supplier",
+        "ctn",
+        "double(gprs_usage) AS x",
+        "double(sms_usage) AS z",
+        "double(nettotal) AS y",
     ).where("x IS NOT NULL AND z IS NOT NULL AND y IS NOT NULL")
     moments = [
         "count(*) AS line_count",
@@ -94,13 +100,14 @@ def price_list(usage: DataFrame, min_sims: int = 5) -> DataFrame:
     for a month only if `min_sims` SIMs show its fee and some show both unit prices.
     """
     metered = usage.where("tariff IS NOT NULL AND mb IS NOT NULL")
+    free_mb = "IF(data = 0 AND mb > 0, mb, NULL)"
     terms = stage(
         metered.where("rental > 0")
         .groupBy(*_TARIFF)
         .agg(
             F.expr("count(*) AS sims"),
             F.expr("double(percentile_approx(rental, 0.5)) AS fee"),
-            F.expr("double(coalesce(percentile_approx(IF(data = 0 AND mb > 0, mb, NULL), 0.9), 0)) AS allowance"),
+            F.expr(f"double(coalesce(percentile_approx({free_mb}, 0.9), 0)) AS allowance"),
         )
         .where(F.col("sims") >= min_sims)
     )

@@ -31,7 +31,9 @@ def sim_usage_segments(wl_lines: DataFrame, segments: int = 4) -> DataFrame:
         wl_lines.where("ctn IS NOT NULL")
         .groupBy("supplier", "ctn")
         .agg(
-            F.expr("double(sum(greatest(gprs_usage, 0))) / count(DISTINCT invoice_month) AS mean_mb"),
+            F.expr(
+                "double(sum(greatest(gprs_usage, 0))) / count(DISTINCT invoice_month) AS mean_mb"
+            ),
             F.expr("sum(greatest(sms_usage, 0)) / count(DISTINCT invoice_month) AS mean_sms"),
         )
     )

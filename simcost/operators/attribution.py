@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +38,13 @@ def supplier_slice(snapshot: DataFrame, suppliers: Sequence[Supplier]) -> DataFr
         )
         for s in suppliers
     ]
-    return snapshot.select("*", F.inline(F.array(*routes))).where("match_key IS NOT NULL")
+    billable = snapshot.where(reduce(or_, map(_may_bill, suppliers)))
+    return billable.select("*", F.inline(F.array(*routes))).where("match_key IS NOT NULL")
 
 
-def attribute_charges(charges: DataFrame, devices: Devices, suppliers: Sequence[Supplier]) -> DataFrame:
+def attribute_charges(
+    charges: DataFrame, devices: Devices, suppliers: Sequence[Supplier]
+) -> DataFrame:
     """Pair each charge with every device that had its identifier that month, if there is any.
 
     One join serves all `suppliers`. Devices that share an identifier each carry the full charge.

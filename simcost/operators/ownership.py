@@ -79,6 +79,8 @@ def multi_owner_devices(active_links: DataFrame, sim_parts: DataFrame) -> DataFr
 
 def _with_month_bits(links: DataFrame, calendar: Calendar) -> DataFrame:
     """Each link once per `block` of the calendar it touches, its active `months` as set bits."""
+    blocks = f"sequence(first - first % {_BLOCK}, last, {_BLOCK})"
+    bits = f"(1L << least(last + 1 - block, {_BLOCK})) - (1L << greatest(first - block, 0))"
     return (
         _with_active_range(links)
         .selectExpr(
@@ -86,18 +88,14 @@ def _with_month_bits(links: DataFrame, calendar: Calendar) -> DataFrame:
             f"greatest(first, {calendar.first_index}) - {calendar.first_index} AS first",
             f"least(last, {calendar.last_index}) - {calendar.first_index} AS last",
         )
-        .selectExpr(
-            "*",
-            f"explode(IF(first <= last, sequence(first - first % {_BLOCK}, last, {_BLOCK}), NULL)) AS block",
-        )
-        .selectExpr(
-            "* EXCEPT (first, last)",
-            f"(1L << least(last + 1 - block, {_BLOCK})) - (1L << greatest(first - block, 0)) AS months",
-        )
+        .selectExpr("*", f"explode(IF(first <= last, {blocks}, NULL)) AS block")
+        .selectExpr("* EXCEPT (first, last)", f"{bits} AS months")
     )
 
 
-def resolve_owner(links: DataFrame, sim_parts: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
+def resolve_owner(
+    links: DataFrame, sim_parts: DataFrame, calendar: Calendar, rules: Rules
+) -> DataFrame:
     """At most one (`entity`, `sim`) per month and device.
 
     The business rule removes the low-priority owners in turn for as long as several candidates

@@ -50,7 +50,7 @@ def exclude_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every such link paired with each SIM fitting of its device."""
+    """Every ownership link paired with each SIM fitting of its device."""
     tables = Tables(spark, data_dir)
     costing = Costing(tables)
     hot_devices = hot_values(tables["part_product_linker"], "product_imei")
@@ -114,11 +114,13 @@ def supplier_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def sim_tariff_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed WL card that has details, with its tariff, network and billing number."""
     saved = Tables(spark, data_dir)["api_responses"]
-    return catalog.sim_tariff_catalog(responses.wl_sim_list(saved), responses.sim_tariff_details(saved))
+    return catalog.sim_tariff_catalog(
+        responses.wl_sim_list(saved), responses.sim_tariff_details(saved)
+    )
 
 
 def filter_network_sims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Intelligent cards among them."""
+    """The cards on the WL list that belong to the Intelligent network."""
     return catalog.filter_network_sims(sim_tariff_catalog(spark, data_dir))
 
 
@@ -156,7 +158,7 @@ def consolidate_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_item_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those items as one row per card and month, with a column per component."""
+    """Eseye items as one row per card and month, with a column per component."""
     return eseye.pivot_item_charges(consolidate_by_item(spark, data_dir))
 
 
@@ -165,7 +167,9 @@ def align_cost_components(spark: SparkSession, data_dir: str) -> DataFrame:
     items = consolidate_by_item(spark, data_dir)
     component = translate_value("item_ref", eseye.COMPONENTS)
     tables = (
-        items.where(component == name).groupBy("month", "iccid").agg(money_sum("amount").alias(name))
+        items.where(component == name).groupBy("month", "iccid").agg(
+            money_sum("amount").alias(name)
+        )
         for name in ("rental", "data", "sms")
     )
     return relational.align_cost_components(tables, ["month", "iccid"])
@@ -183,7 +187,9 @@ def drop_incomplete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vodafone lines added up per SIM, month and usage type."""
-    return vodafone.consolidate_by_usage(vodafone.clean_lines(Tables(spark, data_dir)["vodafone_lines"]))
+    return vodafone.consolidate_by_usage(
+        vodafone.clean_lines(Tables(spark, data_dir)["vodafone_lines"])
+    )
 
 
 def first_tariff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def with_name(df: DataFrame, names: DataFrame, lookup: str) -> DataFrame:
     return df.join(broadcast_if_small(table), key, "left")
 
 
-def classify_sim_parts(parts: DataFrame, names: DataFrame, category: int = SIM_CATEGORY) -> DataFrame:
+def classify_sim_parts(
+    parts: DataFrame, names: DataFrame, category: int = SIM_CATEGORY
+) -> DataFrame:
     """The parts that are SIMs, fitted or spare, with their `part_type` and supplier (`sim`)."""
     sim_types = (
         names.where(f"ref_table = 'part_type' AND part_type_category = {category}")

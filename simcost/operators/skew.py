@@ -88,19 +88,24 @@ def salted_left_join(
         is_hot = F.col(keys[-1]).isin(list(hot))
         salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
         right = right.withColumn("_salt", salt)
-        shards = stage(right.where(is_hot).groupBy(*keys).agg(F.collect_set("_salt").alias("_salt")))
+        shards = stage(
+            right.where(is_hot).groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+        )
         left = left.join(broadcast_if_small(shards), keys, "left").withColumn(
             "_salt", F.expr("explode(coalesce(_salt, array(0)))")
         )
         keys.append("_salt")
 
     # Spark sorts by the first eight bytes of the first key before it compares whole rows. Months
-    # and identifiers hardly differ there, so leading with a hash halves the cost of the join.
-    hashed = F.hash(*keys)
-    joined = left.withColumn("_hash", hashed).join(
-        right.withColumn("_hash", hashed), ["_hash", *keys], "left"
-    )
-    return joined.drop("_hash", "_salt", "_row")
+    # and identifiers hardly differ there, so leading with a hash makes both sorts much cheaper.
+    theirs = {key: f"_right_{key}" for key in keys}
+    same = [
+        F.hash(*keys) == F.hash(*theirs.values()),
+        *(F.expr(f"{a} = {b}") for a, b in theirs.items()),
+    ]
+    others = [c for c in (*left.columns, *right.columns) if c not in keys]
+    joined = left.join(right.withColumnsRenamed(theirs), same, "left")
+    return joined.selectExpr(*keys, *others).drop("_salt", "_row")
 
 
 def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

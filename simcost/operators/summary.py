@@ -6,23 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simcost.functions.dates import month_label
-from simcost.functions.money import COSTS, currency_of, money_sums
+from simcost.functions.money import COSTS, MONEY, currency_of, money_sums
 
 SUMMARY_KEYS = ("entity", "product", "state", "tariff")
-SUMMARY_COLUMNS = (
-    "entity",
-    "supplier",
-    "product",
-    "state",
-    "tariff",
-    "count",
-    "rental",
-    "sms",
-    "data",
-    "total",
-    "month",
-    "currency",
-)
+
+# The published columns in order, with their types.
+SUMMARY_COLUMNS = {
+    "entity": "string",
+    "supplier": "string",
+    "product": "string",
+    "state": "string",
+    "tariff": "string",
+    "count": "bigint",
+    "rental": MONEY,
+    "sms": MONEY,
+    "data": MONEY,
+    "total": MONEY,
+    "month": "string",
+    "currency": "string",
+}
 
 
 def is_summarised() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,13 +14,20 @@ from pyspark.sql import functions as F
 from simcost.config import DEFAULT_RULES, Calendar, Rules
 from simcost.functions.dates import file_names
 from simcost.operators.charges import invoice_months, with_line_ids
-from simcost.operators.relational import union_all
+from simcost.operators.relational import replace_by_key, union_all, without_keys
 from simcost.operators.summary import cost_summary
 from simcost.operators.temporal import among, month_spine, within
 from simcost.plans.costing import Costing
-from simcost.plans.invoices import delivered_lines, land_new_invoices, list_unreadable_charges, pairs_frame
+from simcost.plans.invoices import (
+    INVOICE_KEYS,
+    delivered_lines,
+    land_new_invoices,
+    list_unreadable_charges,
+    pairs_frame,
+)
 from simcost.plans.refresh import eseye_sims, sim_catalog, update_snapshots
 from simcost.session import concurrently
+from simcost.sources.invoice_files import files_named, read_inbox
 from simcost.sources.reports import Pair, Reports
 from simcost.sources.tables import Tables
 from simcost.suppliers import (
@@ -27,7 +35,6 @@ from simcost.suppliers import (
     SUPPLIER_NAMES,
     VODAFONE,
     WL_LAYOUT,
-    InvoiceLines,
     Supplier,
     suppliers_named,
 )
@@ -36,7 +43,10 @@ log = logging.getLogger(__name__)
 
 
 def report_worklist(
-    invoiced: DataFrame, done: DataFrame, calendar: Calendar, suppliers: Sequence[str] = SUPPLIER_NAMES
+    invoiced: DataFrame,
+    done: DataFrame,
+    calendar: Calendar,
+    suppliers: Sequence[str] = SUPPLIER_NAMES,
 ) -> DataFrame:
     """The `status` and file names of every completed month of every supplier.
 
@@ -58,7 +68,10 @@ def report_worklist(
 
 
 def pending_reports(
-    invoiced: DataFrame, done: DataFrame, calendar: Calendar, suppliers: Sequence[str] = SUPPLIER_NAMES
+    invoiced: DataFrame,
+    done: DataFrame,
+    calendar: Calendar,
+    suppliers: Sequence[str] = SUPPLIER_NAMES,
 ) -> DataFrame:
     """The (`supplier`, `month`) pairs of the calendar that have an invoice and no summary."""
     wanted = invoiced.where(within(calendar) & F.col("supplier").isin(list(suppliers)))
@@ -98,9 +111,10 @@ class BillingRun:
         suppliers: Iterable[str],
         calendar: Calendar,
         rules: Rules = DEFAULT_RULES,
+        redo: Iterable[Pair] = (),
     ) -> None:
-        self.suppliers = suppliers_named(suppliers)
-        if not self.suppliers:
+        billed = suppliers_named(suppliers)
+        if not billed:
             raise ValueError("Name at least one supplier.")
         self.reports = Reports(tables.spark, folder)
         self._spark = tables.spark
@@ -108,7 +122,9 @@ class BillingRun:
         self._folder = folder
         self._calendar = calendar
         self._rules = rules
-        self._lines: InvoiceLines = {s.layout: tables.lines(s.layout) for s in self.suppliers}
+        self._redo = set(redo)
+        self._names = [supplier.name for supplier in billed]
+        self._lines = tables.all_lines(supplier.layout for supplier in billed)
 
     def land(self) -> None:
         """Add the invoices that suppliers list but the line tables lack."""
@@ -117,45 +133,57 @@ class BillingRun:
             further = with_line_ids(landed, "response_id", "position")[WL_LAYOUT]
             self._lines[WL_LAYOUT] = self._lines[WL_LAYOUT].unionByName(further)
 
-    def receive(self, inbox: DataFrame) -> None:
-        """Add the delivered invoices of pairs that have no lines yet; corrections are ignored."""
-        delivered = delivered_lines(inbox, self._folder)
-        held = pairs_frame(self._spark, map(tuple, invoice_months(self._lines).collect()))
-        held = F.broadcast(held.withColumnRenamed("month", "invoice_month"))
+    def receive(self, inbox: DataFrame | str) -> None:
+        """Take the delivered invoices of pairs that have none yet or are to be redone.
+
+        `inbox` is a table of text lines or a folder of files. Other invoices in it are not parsed.
+        """
+        held = without_keys(invoice_months(self._lines), pairs_frame(self._spark, self._redo))
+        worklist = report_worklist(held, self._done(), self._calendar, self._names)
+        wanted = [row.invoice_name for row in worklist.where("status = 'no_invoice'").collect()]
+        if not wanted:
+            return
+        if isinstance(inbox, str):
+            delivered = delivered_lines(read_inbox(self._spark, inbox, wanted), self._folder)
+        else:
+            delivered = delivered_lines(files_named(inbox, wanted), self._folder)
+
+        pairs = pairs_frame(self._spark, map(tuple, invoice_months(delivered).collect()))
+        replaced = F.broadcast(pairs.toDF(*INVOICE_KEYS))
         for layout, lines in self._lines.items():
-            late = delivered[layout].join(held, ["supplier", "invoice_month"], "left_anti")
-            self._lines[layout] = lines.unionByName(late)
+            self._lines[layout] = replace_by_key(lines, replaced, delivered[layout])
 
-    def outstanding(self, redo: Iterable[Pair] = ()) -> list[Pair]:
-        done = pairs_frame(self._spark, self.reports.done() - set(redo))
-        names = [supplier.name for supplier in self.suppliers]
-        pending = pending_reports(invoice_months(self._lines), done, self._calendar, names)
+    def outstanding(self) -> list[Pair]:
+        """The pairs that have lines and are either not done or to be redone."""
+        invoiced = invoice_months(self._lines)
+        pending = pending_reports(invoiced, self._done(), self._calendar, self._names)
         return sorted(map(tuple, pending.collect()))
 
     def prepare(self, refresh_sims: bool = True) -> Costing:
-        """Bring the saved SIM lists and snapshots up to date, and cost the invoices with them."""
+        """Bring the saved snapshots and SIM lists up to date, and return a costing on them."""
         tables, folder = self._tables, self._folder
 
-        def snapshot() -> DataFrame | None:
+        def snapshots() -> DataFrame | None:
             saved = update_snapshots(tables, folder, self._calendar, self._rules)
             return saved.read() if saved.exists() else None
 
-        steps = {"snapshot": snapshot}
-        if WL_LAYOUT in self._lines:
-            steps["catalog"] = partial(sim_catalog, tables, folder, refresh_sims)
-        if ESEYE in self.suppliers:
-            steps["eseye"] = partial(eseye_sims, tables, folder, refresh_sims)
-        saved = dict(zip(steps, concurrently(self._spark, list(steps.values())), strict=True))
-        invoices = tables.replace(**{layout.table: df for layout, df in self._lines.items()})
-        return Costing(invoices, self._calendar, self._rules, saved["snapshot"], saved.get("catalog"))
+        def sim_lists() -> DataFrame | None:
+            if ESEYE.name in self._names:
+                eseye_sims(tables, folder, refresh_sims)
+            return sim_catalog(tables, folder, refresh_sims) if WL_LAYOUT in self._lines else None
+
+        snapshot, catalog = concurrently(self._spark, [snapshots, sim_lists])
+        return Costing(tables, self._calendar, self._rules, snapshot, catalog)
 
     def itemise(self, costing: Costing, pairs: Sequence[Pair]) -> dict[Supplier, DataFrame]:
         """Write the itemised reports of `pairs`, in place of any that a stopped run left."""
+        invoices = self._tables.with_lines(self._lines)
+        costing = replace(costing, tables=invoices).spanning([month for _, month in pairs])
         months = {
             supplier: [month for name, month in pairs if name == supplier.name]
             for supplier in suppliers_named(name for name, _ in pairs)
         }
-        return write_itemised(costing.spanning([month for _, month in pairs]), self._folder, months)
+        return write_itemised(costing, self._folder, months)
 
     def report(self, costing: Costing, pairs: Sequence[Pair]) -> None:
         """Write both reports of `pairs`. Summaries are added up from the itemised files."""
@@ -164,6 +192,9 @@ class BillingRun:
             itemised = union_all(self.itemise(costing, pairs).values())
             self.reports.write_summaries(cost_summary(itemised, self._rules.keep_null_keys), pairs)
 
+    def _done(self) -> DataFrame:
+        return pairs_frame(self._spark, self.reports.done() - self._redo)
+
 
 def run_billing(
     tables: Tables,
@@ -174,7 +205,7 @@ def run_billing(
     *,
     rules: Rules = DEFAULT_RULES,
     land: bool = True,
-    inbox: DataFrame | None = None,
+    inbox: DataFrame | str | None = None,
     refresh_sims: bool = True,
     redo: Iterable[Pair] = (),
 ) -> Reports:
@@ -184,17 +215,20 @@ def run_billing(
         tables: The registry, the stored invoice lines and the suppliers' responses.
         folder: Where reports, snapshots and SIM lists are kept from run to run.
         land: Whether to first store the invoices that suppliers list but the tables lack.
-        inbox: Delivered invoice files, used for the pairs that have no lines yet.
+        inbox: Delivered invoices, as a table or a folder, for the pairs that have no lines yet.
         refresh_sims: Whether to rebuild the SIM lists even if there are saved ones.
-        redo: Finished pairs to report again.
+        redo: Finished pairs to report again, from their delivered invoice if there is one.
     """
-    run = BillingRun(tables, folder, suppliers, Calendar(start, as_of), rules)
-    if land:
-        run.land()
-    if inbox is not None:
-        run.receive(inbox)
-    costing, pairs = concurrently(
-        tables.spark, [partial(run.prepare, refresh_sims), partial(run.outstanding, redo)]
-    )
+    run = BillingRun(tables, folder, suppliers, Calendar(start, as_of), rules, redo)
+
+    def take_in_invoices() -> list[Pair]:
+        if land:
+            run.land()
+        if inbox is not None:
+            run.receive(inbox)
+        return run.outstanding()
+
+    prepare = partial(run.prepare, refresh_sims)
+    pairs, costing = concurrently(tables.spark, [take_in_invoices, prepare])
     run.report(costing, pairs)
     return run.reports

@@ -59,7 +59,9 @@ def land_new_invoices(tables: Tables, folder: str) -> DataFrame:
     return landed.read()
 
 
-def list_unreadable_charges(lines: DataFrame, folder: str, months: Iterable[date] = ()) -> SavedTable:
+def list_unreadable_charges(
+    lines: DataFrame, folder: str, months: Iterable[date] = ()
+) -> SavedTable:
     """Save, by month, the Vodafone lines that count as zero because their charge is no number.
 
     Any of `months` without such lines is cleared of those listed earlier.

@@ -106,5 +106,6 @@ def update_snapshots(
     if missing := [month for month in calendar.months if month not in saved]:
         snapshot = Costing(tables, Calendar.spanning(missing), rules).snapshot
         wanted = snapshot.where(among("month", missing)).hint("rebalance", "month")
-        table.replace(wanted, [(month,) for month in missing])
+        # In this order a supplier's report can skip the other suppliers' devices.
+        table.replace(wanted.sortWithinPartitions("month", "sim"), [(month,) for month in missing])
     return table

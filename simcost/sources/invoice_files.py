@@ -6,6 +6,8 @@ file is read by its own header, which Spark's CSV source cannot do for files sca
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +52,15 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder` as an inbox."""
-    return number_lines(with_split_positions(spark.read.text(folder, recursiveFileLookup=True)))
+def files_named(inbox: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines of the files that have one of `names`, in whichever folder."""
+    return inbox.where(F.substring_index("file_path", "/", -1).isin(list(names)))
+
+
+def read_inbox(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The files under `folder` as an inbox. Given `names`, no other file is opened."""
+    scanned = with_split_positions(spark.read.text(folder, recursiveFileLookup=True))
+    return number_lines(scanned if names is None else files_named(scanned, names))
 
 
 def with_invoice_name(files: DataFrame) -> DataFrame:
@@ -164,11 +172,12 @@ def check_lines(inbox: DataFrame, headers: DataFrame) -> DataFrame:
     def malformed(places: str, data_type: str) -> Column:
         return F.exists(places, lambda i: ~F.get("cells", i).rlike(PLAIN_NUMBER[data_type]))
 
+    surplus = F.expr("array_join(slice(fields, width + 1, size(fields)), '')")
     reason = (
         F.when(F.expr("NOT header_ok"), "bad_header")
         .when(F.expr("fields IS NULL"), "open_quote")
         .when(F.expr("size(fields) < width"), "too_few_fields")
-        .when(F.expr("array_join(slice(fields, width + 1, size(fields)), '') != ''"), "surplus_field")
+        .when(surplus != "", "surplus_field")
         .when(malformed("amount_cells", AMOUNT) | malformed("count_cells", COUNT), "not_a_number")
     )
     return (

@@ -22,13 +22,16 @@ from simcost.suppliers import AERIS_LAYOUT, ESEYE_LAYOUT, VODAFONE_LAYOUT, WL_LA
 def registry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export devices, states, ownership and names as JSON, and profile what loads back."""
     names = ["products", "product_states", "product_entity_linker", "registry_names"]
-    return profile_tables(extract_registry(Tables(spark, data_dir), work_folder(spark, "extract"), names))
+    return profile_tables(
+        extract_registry(Tables(spark, data_dir), work_folder(spark, "extract"), names)
+    )
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ownership links as headed CSV, and return them as they load back."""
     name = "product_entity_linker"
-    return extract_registry(Tables(spark, data_dir), work_folder(spark, "extract"), [name], "csv")[name]
+    folder = work_folder(spark, "extract")
+    return extract_registry(Tables(spark, data_dir), folder, [name], "csv")[name]
 
 
 def wl_sim_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,9 @@ def eseye_sim_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that suppliers offer, marking the one that counts for each month."""
-    return catalog.invoice_catalog(responses.listed_invoices(Tables(spark, data_dir)["api_responses"]))
+    return catalog.invoice_catalog(
+        responses.listed_invoices(Tables(spark, data_dir)["api_responses"])
+    )
 
 
 def discover_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,9 @@ def discover_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered invoice against its layout, quarantining what cannot be loaded."""
-    return validate_delivery(Tables(spark, data_dir)["invoice_inbox"], work_folder(spark, "delivery"))
+    return validate_delivery(
+        Tables(spark, data_dir)["invoice_inbox"], work_folder(spark, "delivery")
+    )
 
 
 def _load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

@@ -13,7 +13,7 @@ from simcost.functions.dates import file_names
 from simcost.functions.money import MONEY, currency_of, money_sum
 from simcost.operators.relational import order_report, union_all
 from simcost.operators.skew import task_count
-from simcost.operators.summary import SUMMARY_KEYS, tag_report
+from simcost.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS, tag_report
 from simcost.operators.temporal import among
 from simcost.session import small_frame
 from simcost.sources.store import SavedTable
@@ -41,7 +41,9 @@ class Reports:
         """The pairs that have a summary, be it an empty one."""
         return set(self.summary_table.partitions())
 
-    def write_itemised(self, supplier: Supplier, rows: DataFrame, months: Iterable[date] = ()) -> None:
+    def write_itemised(
+        self, supplier: Supplier, rows: DataFrame, months: Iterable[date] = ()
+    ) -> None:
         """Write a report for each month of `rows`, and an empty one for any other of `months`."""
         arranged = rows.withColumn(_MONTH, F.col("month")).hint("rebalance", _MONTH)
         self.itemised_table(supplier).replace(arranged, [(month,) for month in months])
@@ -68,6 +70,10 @@ class Reports:
         return rows.drop(_MONTH)
 
     def summaries(self, version_column: str | None = None) -> DataFrame:
+        """All summaries as written. `version_column` numbers the run that wrote each."""
+        if not self.summary_table.exists():
+            types = SUMMARY_COLUMNS | ({version_column: "int"} if version_column else {})
+            return small_frame(self._spark, [], ", ".join(map(" ".join, types.items())))
         return self.summary_table.read(version_column).drop(_SUPPLIER, _MONTH)
 
     def publish_summaries(self, target: str) -> list[str]:
@@ -138,7 +144,9 @@ def read_with_positions(export: SavedTable) -> DataFrame:
     rows = export.read(file_column="file").drop(_MONTH)
     in_name_order = Window.partitionBy("month").orderBy("file")
     earlier = F.sum("count").over(in_name_order) - F.col("count")
-    offsets = rows.groupBy("month", "file").count().select("month", "file", earlier.alias("earlier"))
+    offsets = rows.groupBy("month", "file").count().select(
+        "month", "file", earlier.alias("earlier")
+    )
     place = F.row_number().over(Window.partitionBy("month", "file").orderBy("product_imei"))
     return (
         rows.join(offsets, ["month", "file"])

@@ -127,7 +127,9 @@ def listed_invoices(responses: DataFrame) -> DataFrame:
     return listed.withColumn("month", billing_month("invoice_date"))
 
 
-def invoice_body_lines(responses: DataFrame, invoices: Sequence[tuple[str, date, str]]) -> DataFrame:
+def invoice_body_lines(
+    responses: DataFrame, invoices: Sequence[tuple[str, date, str]]
+) -> DataFrame:
     """The typed lines of `invoices`, each given as supplier, month and `invref`.
 
     The scan skips the pages of other invoices. A cell that is not a plain number is null.

@@ -39,7 +39,9 @@ class Manifests:
     def latest(self) -> dict:
         """The current manifest; its `version` is 0 if nothing was ever saved."""
         version = self._folder.count("_manifests/[0-9]*.json")
-        return json.loads(self._folder.read_text(self._name(version))) if version else {"version": 0}
+        if not version:
+            return {"version": 0}
+        return json.loads(self._folder.read_text(self._name(version)))
 
     def commit(self, manifest: dict) -> None:
         self._folder.create_text(self._name(manifest["version"]), json.dumps(manifest, indent=1))
@@ -134,9 +136,12 @@ class SavedTable:
             columns.append(f"version AS {version_column}")
         schema = schema.add("version", "integer").add("attempt", "string")
 
-        folders = [self._path(entry) for entry in manifest["partitions"].values() if entry["folder"]]
+        folders = [
+            self._path(entry) for entry in manifest["partitions"].values() if entry["folder"]
+        ]
         if file_column:
-            columns.append(f"{'_metadata.file_name' if folders else 'string(NULL)'} AS {file_column}")
+            file_name = "_metadata.file_name" if folders else "string(NULL)"
+            columns.append(f"{file_name} AS {file_column}")
         if folders:
             reader = self._spark.read.format(self._format).options(**READ_OPTIONS[self._format])
             rows = reader.schema(schema).option("basePath", self._folder.path).load(folders)

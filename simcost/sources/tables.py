@@ -50,6 +50,10 @@ class Tables:
         """The same inputs with some tables swapped for others."""
         return Tables(self.spark, self._folder, **{**self._sources, **sources})
 
+    def with_lines(self, lines: InvoiceLines) -> Tables:
+        """The same inputs with other invoice lines, such as those of an `InvoiceStore`."""
+        return self.replace(**{layout.table: df for layout, df in lines.items()})
+
     def lines(self, layout: Layout) -> DataFrame:
         """A line table, with a `supplier` column even where only one supplier uses the layout."""
         lines = self[layout.table]

@@ -14,7 +14,7 @@ DELIVERIES = 3
 
 
 def in_order_of(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """Cut rows into ranges of about equal size, in rising order of an integer that is never null."""
+    """Cut rows into ranges of about equal size, in rising order of a non-null integer."""
     quantiles = rows.approxQuantile(column, [i / parts for i in range(1, parts)], 0.01)
     bounds = [None, *sorted({int(quantile) for quantile in quantiles}), None]
 

@@ -34,7 +34,9 @@ from simcost.streaming.job import BatchTable, StreamJob
 from simcost.suppliers import LAYOUTS, VODAFONE
 
 
-def watch_invoice_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_invoice_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The text of the files that appear under `folder`, as a stream for `InvoiceIngest`.
 
     Files must be moved into the folder once complete, not written in place.
@@ -73,7 +75,9 @@ class InvoiceIngest(StreamJob):
         """Per supplier and month: files seen and refused, lines loaded and quarantined."""
 
         def tagged(table: BatchTable, kind: str) -> DataFrame:
-            return table.read().selectExpr("supplier", "invoice_month AS month", f"'{kind}' AS kind")
+            return table.read().selectExpr(
+                "supplier", "invoice_month AS month", f"'{kind}' AS kind"
+            )
 
         parts = [
             self.files.read().select("supplier", "month", "header_ok"),
@@ -135,7 +139,9 @@ class SpendAlerts(StreamJob):
 
     _SIM = ("month", "imsi")
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Sequence[int] = (5, 20, 100)) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, limits: Sequence[int] = (5, 20, 100)
+    ) -> None:
         super().__init__(spark, folder)
         self._limits = list(limits)
         self._balances = BatchTable(spark, f"{folder}/balances", self._subtotal)
@@ -174,4 +180,6 @@ class SpendAlerts(StreamJob):
         return self.alerts.read()
 
     def _subtotal(self, lines: DataFrame) -> DataFrame:
-        return lines.groupBy(*self._SIM).agg(F.expr("max(line_id) AS line_id"), *money_sums("amount"))
+        return lines.groupBy(*self._SIM).agg(
+            F.expr("max(line_id) AS line_id"), *money_sums("amount")
+        )

@@ -53,7 +53,9 @@ class BatchTable:
         manifest = self._manifests.latest()
         version, parts = manifest["version"] + 1, manifest.get("parts", [])
         if parts and batch_id < parts[-1][BATCH]:
-            raise ValueError(f"{self._folder.path} is ahead of the stream; was its checkpoint lost?")
+            raise ValueError(
+                f"{self._folder.path} is ahead of the stream; was its checkpoint lost?"
+            )
 
         def save(rows: DataFrame, number: int) -> dict:
             folder = Manifests.new_attempt(version)
@@ -66,7 +68,11 @@ class BatchTable:
         if self._merge and len(parts) >= self._compact_after:
             parts = [save(self._merge(self._scan(manifest, parts)), parts[-1][BATCH])]
         parts.append(save(df, batch_id))
-        manifest = {"version": version, "schema": df.schema.toNullable().jsonValue(), "parts": parts}
+        manifest = {
+            "version": version,
+            "schema": df.schema.toNullable().jsonValue(),
+            "parts": parts,
+        }
         self._manifests.commit(manifest)
         return self._scan(manifest, parts[-1:]).drop(BATCH)
 

@@ -42,7 +42,13 @@ PART_TYPES = [
 ]
 
 _FLEET = 24
-_MONTHS = [date(2013, 12, 1), date(2014, 1, 1), date(2014, 3, 1), date(2014, 12, 1), date(2016, 1, 1)]
+_MONTHS = [
+    date(2013, 12, 1),
+    date(2014, 1, 1),
+    date(2014, 3, 1),
+    date(2014, 12, 1),
+    date(2016, 1, 1),
+]
 _MONTHS += [date(2015, month, 1) for month in (1, 2, 3, 4, 5, 6, 7, 8, 12)]
 _LATE_MONTHS = ["201405", "201510", "201503", "201601"]
 
@@ -57,8 +63,28 @@ _TEXTS = {
     "currency": ["USD", "EUR"],
     "tariff_name": ["T1", "T2", "T2 ", 'T "3"'],
     "product": ["Access", "Data, extra"],
-    "usage_type_desc": ["Recurring Charge", "Non Recurring Charge", "Packet Data Usage", "SMS MO", "Ad hoc", "é"],
-    "net_charge": ["1.5", "0.000001", "12", "-7.25", "60", "TRUE", "(0.42)", "1e3", "1.", " 2", "3\n", "+1"],
+    "usage_type_desc": [
+        "Recurring Charge",
+        "Non Recurring Charge",
+        "Packet Data Usage",
+        "SMS MO",
+        "Ad hoc",
+        "é",
+    ],
+    "net_charge": [
+        "1.5",
+        "0.000001",
+        "12",
+        "-7.25",
+        "60",
+        "TRUE",
+        "(0.42)",
+        "1e3",
+        "1.",
+        " 2",
+        "3\n",
+        "+1",
+    ],
 }
 
 
@@ -99,10 +125,15 @@ class _Fleet:
 
     def lines(self, layout: Layout) -> list[dict]:
         def line() -> dict:
-            named = {"supplier": self.random.choice(layout.suppliers)} if layout == WL_LAYOUT else {}
+            named = {}
+            if layout == WL_LAYOUT:
+                named["supplier"] = self.random.choice(layout.suppliers)
             return {**named, "invoice_month": self.random.choice(_MONTHS), **self.cells(layout)}
 
         lines = self.with_repeats([line() for _ in range(400)])
+        if layout == WL_LAYOUT:
+            silent = {"gprs_usage": "0", "sms_usage": None}
+            lines += [line() | silent | {"ctn": f"08{n % 3}"} for n in range(120)]
         ids = self.random.sample(range(-100, 10**12), len(lines))
         return [{"line_id": line_id, **line} for line_id, line in zip(ids, lines, strict=True)]
 
@@ -127,13 +158,22 @@ class _Fleet:
             }
 
         def invoice() -> dict:
-            days = ["2014-06-30", "2014-06-01", "2015-11-02", "2015-02-03", "2015-02-30", "2015-3-1"]
+            days = [
+                "2014-06-30",
+                "2014-06-01",
+                "2015-11-02",
+                "2015-02-03",
+                "2015-02-30",
+                "2015-3-1",
+            ]
             return {"invref": self.pick(["A/1", "A/2", "A-1"]), "date": self.pick(days)}
 
         def page(entry, template: str) -> str | None:
             entries = [self.pick([entry()] * 12 + [7, "text", []]) for _ in range(5)]
             body = template % json.dumps(entries)
-            return self.pick([body] * 14 + [body[:-3], f"{body} x", '{"error": 1}', template % "[]"])
+            return self.pick(
+                [body] * 14 + [body[:-3], f"{body} x", '{"error": 1}', template % "[]"]
+            )
 
         kinds = [
             ("sim_list", ["WL"], card, '{"sims": %s}'),
@@ -143,7 +183,14 @@ class _Fleet:
             ("invoice_body", WL_LAYOUT.suppliers, lambda: self.cells(WL_LAYOUT), "%s"),
         ]
         return [
-            (n, self.random.choice(suppliers), endpoint, self.pick(["A-1", "A-2"]), "2016-01-14", page(entry, template))
+            (
+                n,
+                self.random.choice(suppliers),
+                endpoint,
+                self.pick(["A-1", "A-2"]),
+                "2016-01-14",
+                page(entry, template),
+            )
             for n, (endpoint, suppliers, entry, template) in enumerate(kinds * 12)
         ]
 
@@ -152,23 +199,37 @@ class _Fleet:
             texts = ["" if value is None else str(value).strip("\n") for value in values]
             quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
             return ",".join(
-                q if "," in t or self.random.random() < 0.2 else t for t, q in zip(texts, quoted, strict=True)
+                q if "," in t or self.random.random() < 0.2 else t
+                for t, q in zip(texts, quoted, strict=True)
             )
 
         rows = []
         for n, supplier in enumerate(SUPPLIERS * 6):
             columns = [(c.name, c.header) for c in supplier.layout.cells]
-            columns = self.random.choice([columns] * 5 + [[*columns, ("x", "")], columns[1:], columns * 2])
+            columns = self.random.choice(
+                [columns] * 5 + [[*columns, ("x", "")], columns[1:], columns * 2]
+            )
             self.random.shuffle(columns)
             text = ["title,,"] * (supplier.layout.header_line - 1)
-            text.append(self.random.choice(["", "\ufeff"]) + record([header for _, header in columns]))
+            text.append(
+                self.random.choice(["", "\ufeff"]) + record([header for _, header in columns])
+            )
             for _ in range(self.random.choice([0, 8, 8, 20])):
                 cells = self.cells(supplier.layout)
                 line = record([cells.get(name) for name, _ in columns])
-                faults = ["", f"{line},,", f"{line},x", f'{line},"cut', line[:9], line.replace("0", "o")]
+                faults = [
+                    "",
+                    f"{line},,",
+                    f"{line},x",
+                    f'{line},"cut',
+                    line[:9],
+                    line.replace("0", "o"),
+                ]
                 text.append(self.random.choice([line] * 12 + faults))
             name = f"{self.random.choice(_LATE_MONTHS)}_invoice_{supplier.name}.csv"
-            name = self.random.choice([name] * 12 + [f"old_{name}", f"201513{name[6:]}", f"{name}.bak"])
+            name = self.random.choice(
+                [name] * 12 + [f"old_{name}", f"201513{name[6:]}", f"{name}.bak"]
+            )
             rows += [(f"in/{n}/{name}", number, line) for number, line in enumerate(text, 1)]
         return [*rows, ("in/title/201405_invoice_Eseye.csv", 1, "only a title")]
 
@@ -197,7 +258,10 @@ def odd_fleet(seed: int) -> dict[str, list]:
             for state_id in [-(2**63), 2**63 - 1, *fleet.random.sample(range(10**6), 600)]
         ],
         "product_entity_linker": fleet.with_repeats(
-            [(identifier("35"), some_id(OWNERS), moment(), pick([moment(), moment(), None])) for _ in range(150)]
+            [
+                (identifier("35"), some_id(OWNERS), moment(), pick([moment(), moment(), None]))
+                for _ in range(150)
+            ]
         ),
         "part_records": [(n, some_id(PART_TYPES)) for n in range(60)],
         "part_product_linker": fleet.with_repeats(

@@ -28,7 +28,22 @@ EVERYTHING_IS_LARGE = {
 }
 
 # Text that file formats tend to mangle.
-AWKWARD_TEXTS = [None, "", " ", " 007 ", "a,b", '"', '="1"', "\\", 'a\\"', "a\nb", "a\r\n", "#", "null", "灯😀"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    " 007 ",
+    "a,b",
+    '"',
+    '="1"',
+    "\\",
+    'a\\"',
+    "a\nb",
+    "a\r\n",
+    "#",
+    "null",
+    "灯😀",
+]
 
 
 @contextmanager
@@ -68,8 +83,12 @@ def _typed(value, data_type: DataType):
 def arrow_table(schema: str, records: Iterable[tuple | dict]) -> pa.Table:
     """Rows given as tuples or dicts. Missing cells are null; dates and amounts may be plain."""
     struct = StructType.fromDDL(schema)
-    named = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=False)) for r in records]
-    typed = [{name: _typed(value, struct[name].dataType) for name, value in r.items()} for r in named]
+    named = [
+        r if isinstance(r, dict) else dict(zip(struct.names, r, strict=False)) for r in records
+    ]
+    typed = [
+        {name: _typed(value, struct[name].dataType) for name, value in r.items()} for r in named
+    ]
     return pa.Table.from_pylist(typed, to_arrow_schema(struct))
 
 
@@ -93,7 +112,10 @@ def tables_of(spark: SparkSession, folder: Path, **records: Iterable[tuple | dic
 
 def _sorted(records: Iterable[tuple]) -> list[tuple]:
     def key(record: tuple) -> tuple:
-        exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in record]
+        exact = [
+            (value is None, 0 if value is None or isinstance(value, float) else value)
+            for value in record
+        ]
         return exact, [value for value in record if isinstance(value, float)]
 
     return sorted(records, key=key)
@@ -130,7 +152,9 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
 
 def files_under(folder: Path | str) -> dict[str, int]:
     """Every file under `folder` with the time it was last written."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    return {
+        str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()
+    }
 
 
 def physical_plan(df: DataFrame) -> str:

@@ -18,7 +18,9 @@ def test_long_chains_and_large_stars_are_one_cluster_each(spark):
     star = [(f"star {n:04d}", "7", f"2{n}") for n in range(3000)]
     apart = [("zeros a", "000", ""), ("zeros b", "000", None), ("card 7", None, "7")]
 
-    clusters = identity.sim_identity_clusters(frame(spark, "products", chain + star + apart), [links])
+    clusters = identity.sim_identity_clusters(
+        frame(spark, "products", chain + star + apart), [links]
+    )
     assert rows(clusters.groupBy("cluster_id", "cluster_devices").count()) == [
         ("card 7", 1, 1),
         ("chain 000", 600, 600),
@@ -55,14 +57,24 @@ def test_a_gap_counts_the_month_ends_on_its_edges(spark):
 
 def test_a_sampling_point_belongs_to_the_line_that_reaches_it(spark):
     amounts = ["24.999999", "0.000001", "-5", "49.999999", "100.000001"]
-    lines = [{"line_id": n, "supplier": "WL", "nettotal": amount} for n, amount in enumerate(amounts)]
+    lines = [
+        {"line_id": n, "supplier": "WL", "nettotal": amount} for n, amount in enumerate(amounts)
+    ]
     sample = invoice_audits.audit_line_sample({WL_LAYOUT: frame(spark, "wl_lines", lines)})
     assert rows(sample, "line_id", "running_total", "hits") == [(1, 25, 1), (4, 175, 3)]
 
 
 def test_package_costs_are_added_before_they_are_rounded_even_for_huge_quantities(spark):
     huge = "999999999999.2"
-    items = [("Service", 1, 1), ("Data", huge, "0.000001"), ("Data", huge, "0.000001"), ("SMS", "0.1", "0.000001")]
-    lines = [(n, "2015-01", item, "89", "P", quantity, "USD", rate) for n, (item, quantity, rate) in enumerate(items)]
+    items = [
+        ("Service", 1, 1),
+        ("Data", huge, "0.000001"),
+        ("Data", huge, "0.000001"),
+        ("SMS", "0.1", "0.000001"),
+    ]
+    lines = [
+        (n, "2015-01", item, "89", "P", quantity, "USD", rate)
+        for n, (item, quantity, rate) in enumerate(items)
+    ]
     repriced = sims.cheapest_eseye_package(frame(spark, "eseye_lines", lines))
     assert rows(repriced, "current_cost") == [(Decimal("2000000.999999"),)]

@@ -42,8 +42,12 @@ def out(tmp_path):
 
 
 def delivery(spark, charges):
-    files = {f"{month:%Y%m}_invoice_Vodafone.csv": f"001,T,P,SMS MO,{n}" for month, n in charges.items()}
-    lines = [(path, n, text) for path, line in files.items() for n, text in enumerate([HEADER, line], 1)]
+    files = {
+        f"{month:%Y%m}_invoice_Vodafone.csv": f"001,T,P,SMS MO,{n}" for month, n in charges.items()
+    }
+    lines = [
+        (path, n, text) for path, line in files.items() for n, text in enumerate([HEADER, line], 1)
+    ]
     return frame(spark, "invoice_inbox", lines)
 
 
@@ -53,7 +57,9 @@ def responses(spark, *records):
 
 
 def totals(reports):
-    return rows(reports.describe(), "supplier", "month", "written_by", "itemised_rows", "summary_total")
+    return rows(
+        reports.describe(), "supplier", "month", "written_by", "itemised_rows", "summary_total"
+    )
 
 
 def stop(*_):
@@ -97,11 +103,11 @@ def test_a_run_that_dies_before_its_summaries_is_finished_by_the_next(tables, ou
 
 def test_late_invoices_are_billed_and_corrections_only_on_request(spark, tables, out):
     run_billing(tables, out, ["Vodafone"], START, MAY)
-    reports = run_billing(tables, out, ["Vodafone"], START, MAY, inbox=delivery(spark, {MARCH: 10, APRIL: 20}))
+    inbox = delivery(spark, {MARCH: 10, APRIL: 20})
+    reports = run_billing(tables, out, ["Vodafone"], START, MAY, inbox=inbox)
     assert totals(reports) == [("Vodafone", MARCH, 1, 1, 1), ("Vodafone", APRIL, 2, 1, 20)]
 
-    corrected = tables.replace(vodafone_lines=tables["vodafone_lines"].replace("TRUE", "9"))
-    run_billing(corrected, out, ["Vodafone"], START, MAY, redo=[("Vodafone", MARCH)])
+    run_billing(tables, out, ["Vodafone"], START, MAY, inbox=inbox, redo=[("Vodafone", MARCH)])
     assert totals(reports) == [("Vodafone", MARCH, 3, 1, 10), ("Vodafone", APRIL, 2, 1, 20)]
     assert SavedTable(spark, f"{out}/quarantine/charges", ["invoice_month"]).read().isEmpty()
 
@@ -114,7 +120,11 @@ def test_saved_snapshots_are_rebuilt_only_on_request(spark, tables, out, monkeyp
         update_snapshots(renamed, out, Calendar(START, JUNE))
 
     saved = update_snapshots(renamed, out, Calendar(START, JUNE), refresh=[MARCH])
-    assert rows(saved.read("run"), "month", "entity", "run") == [(MARCH, "B", 2), (APRIL, "A", 1), (MAY, "B", 2)]
+    assert rows(saved.read("run"), "month", "entity", "run") == [
+        (MARCH, "B", 2),
+        (APRIL, "A", 1),
+        (MAY, "B", 2),
+    ]
     assert saved.versions()[START,] == 1
     assert update_snapshots(Tables(spark), out, Calendar(START, JUNE)).version() == 2
     with pytest.raises(ValueError, match="not a completed month"):
@@ -124,7 +134,9 @@ def test_saved_snapshots_are_rebuilt_only_on_request(spark, tables, out, monkeyp
 def test_a_saved_sim_list_is_reused_unless_refreshed(spark, out):
     def pages(iccid):
         body = json.dumps({"data": {"sims": [{"iccid": iccid}]}})
-        saved = responses(spark, ("Eseye", "sim_page", None, body), ("Eseye", "sim_page", None, body[:-1]))
+        saved = responses(
+            spark, ("Eseye", "sim_page", None, body), ("Eseye", "sim_page", None, body[:-1])
+        )
         return Tables(spark, api_responses=saved)
 
     eseye_sims(pages("1"), out)
@@ -138,7 +150,10 @@ def test_an_invoice_lands_once_and_only_when_a_page_is_readable(spark, tables, o
     stored = frame(spark, "wl_lines", [(1, "WL", MARCH), (2, "Intelligent", APRIL)])
 
     def land(bodies):
-        pages = [("WL", "invoice_body", f"A-{n}", body) for n, body in zip((3, 4, 5), bodies, strict=True)]
+        pages = [
+            ("WL", "invoice_body", f"A-{n}", body)
+            for n, body in zip((3, 4, 5), bodies, strict=True)
+        ]
         saved = responses(spark, ("WL", "invoice_list", None, listed), *pages)
         landed = land_new_invoices(tables.replace(wl_lines=stored, api_responses=saved), out)
         return rows(landed, "invoice_month", "ctn")

@@ -41,7 +41,9 @@ def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
 
 
-@pytest.mark.parametrize("wrong", [["--suppliers", "Nimbus"], ["--redo", "WL:2018"], ["--as-of", "soon"]])
+@pytest.mark.parametrize(
+    "wrong", [["--suppliers", "Nimbus"], ["--redo", "WL:2018"], ["--as-of", "soon"]]
+)
 def test_wrong_arguments_are_refused(wrong, tmp_path):
     with pytest.raises(SystemExit):
         main(["bill", "--out", str(tmp_path), *wrong])

@@ -37,19 +37,42 @@ def test_first_digit_run(spark):
 
 
 def test_wrappers_come_off_one_kind_at_a_time(spark):
-    expected = {'="002"': "002", '==""a=b""=': "a=b", '"=a"': "=a", '="': "", " a": " a", None: None}
+    expected = {
+        '="002"': "002",
+        '==""a=b""=': "a=b",
+        '"=a"': "=a",
+        '="': "",
+        " a": " a",
+        None: None,
+    }
     check(spark, text.unwrap_formula, expected)
     check(spark, text.unwrap_apostrophes, {"'0'1": "0'1", "''": ""})
 
 
 def test_placeholders(spark):
-    check(spark, text.is_placeholder, {None: True, "": True, "000": True, "010": False, "0 ": False})
+    check(
+        spark, text.is_placeholder, {None: True, "": True, "000": True, "010": False, "0 ": False}
+    )
 
 
 def test_only_plain_numbers_are_read(spark):
     widest = "999999999999.999999"
     numbers = {"-0.5": Decimal("-0.5"), "007": 7, widest: Decimal(widest)}
-    others = ["TRUE", "(0.42)", "1e3", "+1", " 1", "1\n", "1.", ".5", "1,0", "1.0000000", "1" * 13, "١", None]
+    others = [
+        "TRUE",
+        "(0.42)",
+        "1e3",
+        "+1",
+        " 1",
+        "1\n",
+        "1.",
+        ".5",
+        "1,0",
+        "1.0000000",
+        "1" * 13,
+        "١",
+        None,
+    ]
     check(spark, money.plain_number, numbers | dict.fromkeys(others))
     check(spark, lambda c: money.plain_number(c, COUNT), {"12": 12, "12.0": None})
 
@@ -70,13 +93,21 @@ def test_timestamps_are_parsed_without_a_shift(spark):
 
 
 def test_an_invoice_covers_the_month_before_its_date(spark):
-    expected = {"2018-01-31": day("2017-12"), "2016-02-29": day("2016-01"), "2018-04-01": day("2018-03")}
+    expected = {
+        "2018-01-31": day("2017-12"),
+        "2016-02-29": day("2016-01"),
+        "2018-04-01": day("2018-03"),
+    }
     drafts = ["2015-02-29", "0000-00-00", "2018-1-1", "2018-01-01 ", "2018-01-01T00:00", None]
-    check(spark, lambda c: dates.billing_month(dates.parse_day(c)), expected | dict.fromkeys(drafts))
+    check(
+        spark, lambda c: dates.billing_month(dates.parse_day(c)), expected | dict.fromkeys(drafts)
+    )
 
 
 def test_file_names(spark):
-    named = frame(spark, "month date", [("2014-03",)]).withColumns(dates.file_names("month", F.lit("WL")))
+    named = frame(spark, "month date", [("2014-03",)]).withColumns(
+        dates.file_names("month", F.lit("WL"))
+    )
     assert tuple(named.drop("month").first()) == (
         "201403_invoice_WL.csv",
         "2014-03 (Mar) WL Itemised Report.csv",
@@ -117,7 +148,9 @@ def test_records_with_open_quotes_are_refused(spark):
 
 
 def test_very_long_records_and_bodies_do_not_exhaust_the_stack(spark):
-    (fields,) = apply(spark, documents.split_record, ['"' + 'a""' * 100_000 + '"' + ',"b"' * 50_000])
+    (fields,) = apply(
+        spark, documents.split_record, ['"' + 'a""' * 100_000 + '"' + ',"b"' * 50_000]
+    )
     assert fields == ['a"' * 100_000, *["b"] * 50_000]
     words = '"a\\"1",' * 100_000
     assert apply(spark, documents.quote_numbers, [f"[{words}1.50]"]) == [f'[{words}"1.50"]']

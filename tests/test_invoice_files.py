@@ -41,7 +41,10 @@ def test_only_exact_names_are_invoices(spark):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "a/201501_invoice_Vodafone.csv": [BYTE_ORDER_MARK + VODAFONE_HEADER, '001,"T, ""1""","", U ,TRUE'],
+        "a/201501_invoice_Vodafone.csv": [
+            BYTE_ORDER_MARK + VODAFONE_HEADER,
+            '001,"T, ""1""","", U ,TRUE',
+        ],
         "b/201501_invoice_Vodafone.csv": [
             ',NET CHARGE,"USAGE TYPE DESC",Extra,PRODUCT,TARIFF NAME,IMSI',
             '0,TRUE, U ,x,,"T, ""1""",001',
@@ -90,7 +93,10 @@ def test_bad_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
 
 def test_line_ids_follow_file_name_then_line(spark, tmp_path):
     files = {
-        f"{folder}/201501_invoice_Vodafone.csv": [VODAFONE_HEADER, *(f"{folder}{n},,,," for n in range(3))]
+        f"{folder}/201501_invoice_Vodafone.csv": [
+            VODAFONE_HEADER,
+            *(f"{folder}{n},,,," for n in range(3)),
+        ]
         for folder in "bZa"
     }
     lines = delivered_lines(inbox_of(spark, files), str(tmp_path))[VODAFONE_LAYOUT]
@@ -105,13 +111,25 @@ def test_files_on_disk_are_numbered_across_splits(spark, tmp_path):
     (folder / "201501_invoice_Eseye.csv").write_text("\r\n".join(text), "utf-8-sig")
     (folder / "notes.txt").write_text("no invoice\n")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}
+    ):
         inbox = read_inbox(spark, str(tmp_path))
-    assert rows(inbox.where("file_path LIKE '%.csv'"), "line_no", "line_text") == list(enumerate(text, 1))
+    invoice = inbox.where("file_path LIKE '%.csv'")
+    assert rows(invoice, "line_no", "line_text") == list(enumerate(text, 1))
 
     loaded = load_delivery(inbox, str(tmp_path / "_out"), [ESEYE_LAYOUT])[ESEYE_LAYOUT]
     assert rows(loaded, "count(*)", "sum(amount)") == [(1997, Decimal("998.5"))]
     assert rows(discover_invoices(spark, str(folder))) == [
         (f"file:{folder}/201501_invoice_Eseye.csv", "Eseye", day("2015-01"))
     ]
-    assert rows(loaded, "max(file_path)") == rows(discover_invoices(spark, str(folder)), "file_path")
+    assert rows(loaded, "max(file_path)") == rows(
+        discover_invoices(spark, str(folder)), "file_path"
+    )
+
+
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    (tmp_path / "wanted.csv").write_text("a\nb\n")
+    (tmp_path / "other.csv.gz").write_text("this is no gzip file, so reading it would fail")
+    inbox = read_inbox(spark, str(tmp_path), ["wanted.csv"])
+    assert rows(inbox, "line_no", "line_text") == [(1, "a"), (2, "b")]

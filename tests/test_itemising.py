@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from simcost.config import Calendar, Rules
+from simcost.functions.money import COSTS
 from simcost.operators import aeris, eseye, vodafone
 from simcost.operators.summary import cost_summary, tag_report
 from simcost.plans.costing import Costing
@@ -13,14 +14,22 @@ from simcost.suppliers import AERIS, ESEYE, INTELLIGENT, VODAFONE, WL
 from tests.support import day, frame, rows
 
 APRIL = Calendar(day("2018-04"), day("2018-05"))
-SNAPSHOT = "month date, product_imei string, sim string, imsi string, iccid string, entity string, product string, state string"
-CATALOG = "supplier string, ctn string, imsi string, iccid string, tariff_name string, status string, mno_account string"
+SNAPSHOT = (
+    "month date, product_imei string, sim string, imsi string, iccid string, "
+    "entity string, product string, state string"
+)
+CATALOG = (
+    "supplier string, ctn string, imsi string, iccid string, "
+    "tariff_name string, status string, mno_account string"
+)
 
 
 def lines_of(spark, supplier, lines):
     """April's lines in the order given, spread over partitions in another."""
     named = {"supplier": supplier.name} if len(supplier.layout.suppliers) > 1 else {}
-    numbered = [{"line_id": n, "invoice_month": "2018-04", **named, **line} for n, line in enumerate(lines)]
+    numbered = [
+        {"line_id": n, "invoice_month": "2018-04", **named, **line} for n, line in enumerate(lines)
+    ]
     return frame(spark, supplier.layout.table, reversed(numbered))
 
 
@@ -52,7 +61,10 @@ def test_devices_that_share_an_imsi_each_carry_the_charge(spark):
 
 
 def test_intelligent_matches_by_card_and_fills_labels_on_matched_rows_too(spark):
-    devices = [("by card", "Intelligent", "002", "89", "A"), ("by imsi", "Intelligent", "001", "88")]
+    devices = [
+        ("by card", "Intelligent", "002", "89", "A"),
+        ("by imsi", "Intelligent", "001", "88"),
+    ]
     cards = [("Intelligent", "07", "001", "89", "T"), ("WL", "07", "001", "88", "other")]
     itemised = itemise(spark, INTELLIGENT, [{"ctn": "07"}], devices, cards)
     assert rows(itemised, "product_imei", "tariff", "entity", "product", "state") == [
@@ -79,20 +91,31 @@ def test_each_aeris_label_takes_its_own_first_value(spark):
         {"imsi": "001", "iccid": "88", "home_zone": "Z1"},
     ]
     charges = aeris.sim_charges(lines_of(spark, AERIS, lines))
-    assert rows(charges, "iccid", "home_zone", "pool_name", "zone_name") == [("89", "Z2", "P2", None)]
+    labels = rows(charges, "iccid", "home_zone", "pool_name", "zone_name")
+    assert labels == [("89", "Z2", "P2", None)]
 
 
 def test_eseye_items_become_components(spark):
-    items = [("1", "Service", 1), ("1", "Data", 2), ("1", "SMS", 3), ("1", "APISMSMT", 4), ("1", "Other", 9)]
+    items = [
+        ("1", "Service", 1),
+        ("1", "Data", 2),
+        ("1", "SMS", 3),
+        ("1", "APISMSMT", 4),
+        ("1", "Other", 9),
+    ]
     items += [("2", "Data", 2), ("3", "Other", 9), ("4", "Service", None)]
-    lines = [{"iccid": f"'{card}'", "item_ref": item, "amount": n, "package_id": "'P"} for card, item, n in items]
-    assert rows(itemise(spark, ESEYE, lines), "iccid", "item_ref", "tariff", "rental", "data", "sms", "total") == [
+    lines = [
+        {"iccid": f"'{card}'", "item_ref": item, "amount": n, "package_id": "'P"}
+        for card, item, n in items
+    ]
+    assert rows(itemise(spark, ESEYE, lines), "iccid", "item_ref", "tariff", *COSTS) == [
         ("1", "Service", "P", 1, 2, 7, 10),
         ("2", None, "SMS", None, 2, None, 2),
         ("4", "Service", "P", 0, None, None, 0),
     ]
     cleaned = eseye.clean_lines(lines_of(spark, ESEYE, lines))
-    assert rows(eseye.pivot_item_charges(eseye.consolidate_by_item(cleaned))) == rows(eseye.pivot_item_charges(cleaned))
+    from_items = eseye.pivot_item_charges(eseye.consolidate_by_item(cleaned))
+    assert rows(from_items) == rows(eseye.pivot_item_charges(cleaned))
 
 
 def vodafone_lines(*lines):
@@ -110,12 +133,13 @@ def test_the_vodafone_tariff_follows_the_usage_type_that_sorts_first(spark):
         ("3", "Credit", None, "-1"),
         ("3", "SMS MO", "T1", "1"),
     )
-    assert rows(itemise(spark, VODAFONE, lines), "imsi", "tariff", "rental", "data", "sms", "total") == [
+    assert rows(itemise(spark, VODAFONE, lines), "imsi", "tariff", *COSTS) == [
         ("1", "T3", 3, 2, None, 5),
         ("2", "T1", None, None, None, 0),
         ("3", "<deleted>", None, None, 1, 1),
     ]
-    assert rows(vodafone.unreadable_charges(lines_of(spark, VODAFONE, lines)), "net_charge") == [("TRUE",)]
+    unreadable = vodafone.unreadable_charges(lines_of(spark, VODAFONE, lines))
+    assert rows(unreadable, "net_charge") == [("TRUE",)]
 
 
 def test_vodafone_matches_whichever_sim_the_registry_records(spark):
@@ -126,7 +150,9 @@ def test_vodafone_matches_whichever_sim_the_registry_records(spark):
 
 def test_the_summary_counts_totals_and_adds_nulls_as_zero(spark):
     lines = [{"ctn": "07", "nettotal": 5}, {"ctn": "07"}]
-    itemised = itemise(spark, WL, lines, [("a", "WL", "1", "8", "A", "Lamp", "On")], [("WL", "07", "1", "8", "T")])
+    itemised = itemise(
+        spark, WL, lines, [("a", "WL", "1", "8", "A", "Lamp", "On")], [("WL", "07", "1", "8", "T")]
+    )
     assert rows(tag_report(cost_summary(itemised))) == [
         ("A", "WL", "Lamp", "On", "T", 1, 0, 0, 0, 5, "04-2018", "GBP")
     ]

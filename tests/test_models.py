@@ -20,7 +20,8 @@ from tests.support import data_dir, day, duck, frame, rows
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 @pytest.mark.parametrize(
@@ -41,9 +42,13 @@ def test_every_row_gets_a_valid_answer(spark, any_fleet, name, valid):
 def test_supplier_guesses_beat_the_commonest_supplier_of_the_product_type(spark):
     folder = data_dir("sf0.1")
     guesses = queries.guess_sim_supplier(spark, folder).toPandas()
-    devices = guesses.merge(pd.read_parquet(f"{folder}/products.parquet"), how="right", validate="1:1")
+    devices = guesses.merge(
+        pd.read_parquet(f"{folder}/products.parquet"), how="right", validate="1:1"
+    )
     devices["kind"] = devices.product_type_id.fillna(-1)
-    training, held_out = devices[~devices.held_out].dropna(subset="known_sim"), devices[devices.held_out]
+    training, held_out = devices[~devices.held_out].dropna(
+        subset="known_sim"
+    ), devices[devices.held_out]
     commonest = training.groupby("kind").known_sim.agg(lambda sims: sims.mode()[0])
 
     accuracy = (held_out.guessed_sim == held_out.known_sim).mean()
@@ -52,12 +57,16 @@ def test_supplier_guesses_beat_the_commonest_supplier_of_the_product_type(spark)
 
 
 def test_held_out_suppliers_are_never_learned(spark):
-    products = frame(spark, "products", [(imei, None, None, 1) for imei in ("10", "11", "12", "13")])
+    products = frame(
+        spark, "products", [(imei, None, None, 1) for imei in ("10", "11", "12", "13")]
+    )
     fittings = [("10", "Aeris"), ("11", "Aeris"), ("13", "Aeris"), ("13", "Eseye")]
 
     def guesses(records):
         sim_parts = frame(spark, "product_imei string, sim string", records)
-        return rows(supplier_guess.guess_sim_supplier(products, sim_parts), "guessed_sim", "confidence")
+        return rows(
+            supplier_guess.guess_sim_supplier(products, sim_parts), "guessed_sim", "confidence"
+        )
 
     assert guesses(fittings) == [(None, None)] * 4
     assert guesses([*fittings, ("12", "WL"), ("12", "WL")]) == [("WL", 1.0)] * 4
@@ -78,8 +87,13 @@ def test_price_fits_agree_with_least_squares_and_refuse_ambiguous_data(spark):
         for name, columns in cases.items()
         for x, z, y in zip(*columns, strict=False)
     ]
-    catalog = frame(spark, "supplier string, ctn string, tariff_name string", [("WL", n, n) for n in cases] * 2)
-    fits = {row[1]: row[2:] for row in rows(tariffs.tariff_price_fit(frame(spark, "wl_lines", lines), catalog))}
+    catalog = frame(
+        spark, "supplier string, ctn string, tariff_name string", [("WL", n, n) for n in cases] * 2
+    )
+    fits = {
+        row[1]: row[2:]
+        for row in rows(tariffs.tariff_price_fit(frame(spark, "wl_lines", lines), catalog))
+    }
 
     totals = cases["noisy"][2]
     weights, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(40), mb, messages]), totals)
@@ -96,27 +110,43 @@ def test_forecasts_keep_up_with_naive_ones_and_cannot_see_ahead(spark, scale):
     history = duck(data_dir(scale)).execute(
         f"SELECT entity, currency, month, total FROM ({definition('owner_cost_trend')})"
     )
-    totals = frame(spark, "entity string, currency string, month date, total decimal(28,6)", history.fetchall())
+    totals = frame(
+        spark, "entity string, currency string, month date, total decimal(28,6)", history.fetchall()
+    )
     origin = day("2015-07")
     result = forecasts.owner_cost_forecast(totals, origin)
 
-    past = totals.toPandas().astype({"total": float}).pivot(index=["entity", "currency"], columns="month").total
+    past = totals.toPandas().set_index(["entity", "currency", "month"]).total
+    past = past.astype(float).unstack()
     scored = result.toPandas().astype({"actual": float}).set_index(["entity", "currency"])
-    scored = scored.assign(latest=past[origin], usual=past.loc[:, day("2015-02") : origin].mean(axis=1))
-    errors = scored[["forecast", "latest", "usual"]].sub(scored.actual, axis=0).abs().groupby("currency").sum()
+    scored = scored.assign(
+        latest=past[origin], usual=past.loc[:, day("2015-02") : origin].mean(axis=1)
+    )
+    misses = scored[["forecast", "latest", "usual"]].sub(scored.actual, axis=0)
+    errors = misses.abs().groupby("currency").sum()
     assert len(scored) == 3 * past[origin].count()
     assert (errors.forecast <= errors[["latest", "usual"]].max(axis=1)).all(), errors
 
     other_future = totals.withColumn("total", F.expr(f"IF(month > DATE '{origin}', 0, total)"))
-    assert rows(forecasts.owner_cost_forecast(other_future, origin).drop("actual")) == rows(result.drop("actual"))
+    again = forecasts.owner_cost_forecast(other_future, origin)
+    assert rows(again.drop("actual")) == rows(result.drop("actual"))
 
 
 def test_a_state_that_nothing_has_left_keeps_its_devices(spark):
     months = [("a", "On", "Off"), ("b", "On", "On")]
-    records = [(m, device, s) for device, *states in months for m, s in zip(("2015-01", "2015-02"), states, strict=True)]
-    snapshot = frame(spark, "month date, product_imei string, state string", [*records, ("2015-01", "c", None)])
-    projected = forecasts.fleet_state_projection(snapshot, Calendar(day("2015-01"), day("2015-03")), steps=2)
-    assert rows(projected.where("step = 2"), "state", "devices") == [("<none>", 0), ("Off", 1.75), ("On", 0.25)]
+    records = [
+        (m, device, s)
+        for device, *states in months
+        for m, s in zip(("2015-01", "2015-02"), states, strict=True)
+    ]
+    snapshot = frame(
+        spark, "month date, product_imei string, state string", [*records, ("2015-01", "c", None)]
+    )
+    projected = forecasts.fleet_state_projection(
+        snapshot, Calendar(day("2015-01"), day("2015-03")), steps=2
+    )
+    last_step = rows(projected.where("step = 2"), "state", "devices")
+    assert last_step == [("<none>", 0), ("Off", 1.75), ("On", 0.25)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -146,19 +176,24 @@ def test_dormancy_risk_ranks_as_well_as_the_fall_in_usage_and_cannot_see_ahead(s
            )
            SELECT n.mb <= 0 AS went_idle, coalesce(p.mb / m.mb, 1) AS fall
            FROM monthly m
-           JOIN monthly n ON n.supplier = m.supplier AND n.ctn = m.ctn AND n.month = m.month + INTERVAL 1 MONTH
-           LEFT JOIN monthly p ON p.supplier = m.supplier AND p.ctn = m.ctn AND p.month = m.month - INTERVAL 1 MONTH
+           JOIN monthly n ON n.supplier = m.supplier AND n.ctn = m.ctn
+                         AND n.month = m.month + INTERVAL 1 MONTH
+           LEFT JOIN monthly p ON p.supplier = m.supplier AND p.ctn = m.ctn
+                              AND p.month = m.month - INTERVAL 1 MONTH
            WHERE m.mb > 0 AND m.month >= ? ORDER BY m.supplier, m.ctn, m.month""",
         [first],
     ).df()
     result = queries.sim_dormancy_risk(spark, folder)
     risks = pd.DataFrame(rows(result), columns=result.columns)
     assert list(risks.went_idle) == list(cases.went_idle)
-    assert area_under_curve(risks.risk, risks.went_idle) > area_under_curve(cases.fall, cases.went_idle) - 0.01
+    baseline = area_under_curve(cases.fall, cases.went_idle)
+    assert area_under_curve(risks.risk, risks.went_idle) > baseline - 0.01
 
-    known_then = Tables(spark, folder)["wl_lines"].where(F.col("invoice_month") <= first).repartition(3)
+    lines = Tables(spark, folder)["wl_lines"]
+    known_then = lines.where(F.col("invoice_month") <= first).repartition(3)
     predicted_then = usage.sim_dormancy_risk(known_then, first).drop("went_idle")
-    assert set(rows(result.where(F.col("month") == first).drop("went_idle"))) <= set(rows(predicted_then))
+    with_hindsight = result.where(F.col("month") == first).drop("went_idle")
+    assert set(rows(with_hindsight)) <= set(rows(predicted_then))
 
 
 def test_stolen_cards_stand_out_among_their_own_kind(spark):
@@ -186,10 +221,16 @@ def test_the_pool_search_comes_close_to_exhaustive_search():
     for _ in range(60):
         mb, current = rng.lognormal(1, 1, 7), rng.integers(0, 3, 7)
         fees, allowances = np.sort(rng.uniform(0.2, 2, 3)), np.sort(rng.uniform(0, 8, 3))
-        problem = (np.tile(fees, (7, 1)), mb[:, None] - allowances, np.sort(rng.uniform(0.05, 0.5, 3))[::-1])
+        problem = (
+            np.tile(fees, (7, 1)),
+            mb[:, None] - allowances,
+            np.sort(rng.uniform(0.05, 0.5, 3))[::-1],
+        )
         found = pooled_bill(*problem, cheapest_choice(*problem, current))
         assert found <= pooled_bill(*problem, current)
-        gaps.append(found / min(pooled_bill(*problem, np.array(c)) for c in product(range(3), repeat=7)) - 1)
+        gaps.append(
+            found / min(pooled_bill(*problem, np.array(c)) for c in product(range(3), repeat=7)) - 1
+        )
     assert np.mean(gaps) < 0.005 and max(gaps) < 0.05
 
 
@@ -199,7 +240,9 @@ def test_prices_are_recovered_and_a_light_user_is_pooled_with_a_heavy_one(spark)
     )
 
     def on_one_invoice(records):
-        return frame(spark, schema, records).selectExpr("*", "'WL' AS supplier", "DATE '2015-01-01' AS month")
+        return frame(spark, schema, records).selectExpr(
+            "*", "'WL' AS supplier", "DATE '2015-01-01' AS month"
+        )
 
     terms = {"small": (1, 0, 1), "large": (3, 10, 1)}
     billed = [
@@ -208,9 +251,15 @@ def test_prices_are_recovered_and_a_light_user_is_pooled_with_a_heavy_one(spark)
         for mb in (0, 5, 10, 15, 20, 25)
     ]
     prices = tariffs.price_list(on_one_invoice(billed))
-    assert {row[2]: row[3:] for row in rows(prices)} == {name: (*t, 0.5) for name, t in terms.items()}
+    assert {row[2]: row[3:] for row in rows(prices)} == {
+        name: (*t, 0.5) for name, t in terms.items()
+    }
 
-    sims = [("heavy", "small", 20, 0), ("light", "small", 0, 0), ("unpriced", "other", 5, 0, 0, 0, 0, 7)]
+    sims = [
+        ("heavy", "small", 20, 0),
+        ("light", "small", 0, 0),
+        ("unpriced", "other", 5, 0, 0, 0, 0, 7),
+    ]
     plan = tariffs.pooled_tariff_optimisation(on_one_invoice(sims), prices)
     assert rows(plan, "sim_key", "best_tariff", "current_cost", "pooled_cost") == [
         ("heavy", "large", 21, 3),

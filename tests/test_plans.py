@@ -15,7 +15,10 @@ from tests.support import data_dir, physical_plan, settings
 
 @pytest.fixture
 def tables(spark):
-    unabridged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    unabridged = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, unabridged):
         yield Tables(spark, data_dir("sf0.001"))
 
@@ -26,7 +29,13 @@ def scans(df, table: str) -> list[str]:
 
 def test_the_summary_reads_each_large_table_once(tables):
     summary = Costing(tables).summary
-    for table in ("product_states", "products", "product_entity_linker", "wl_lines", "vodafone_lines"):
+    for table in (
+        "product_states",
+        "products",
+        "product_entity_linker",
+        "wl_lines",
+        "vodafone_lines",
+    ):
         assert len(scans(summary, table)) == 1
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", physical_plan(summary))
 

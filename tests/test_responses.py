@@ -16,7 +16,10 @@ def saved(spark, **bodies):
     return frame(
         spark,
         "api_responses",
-        [(n, "WL", endpoint, "A-1", "2016-01-14", body) for n, (endpoint, body) in enumerate(records)],
+        [
+            (n, "WL", endpoint, "A-1", "2016-01-14", body)
+            for n, (endpoint, body) in enumerate(records)
+        ],
     )
 
 
@@ -29,9 +32,11 @@ def details(iccid, tariff, network):
 
 
 def test_only_objects_give_rows_but_every_element_has_a_position(spark):
-    body = """ {"sims": [7, null, "{}", [], {"id": 5, "iccid": 89000240520000157600, "imsi": " 001"},
+    body = """ {"sims": [7, null, "{}", [],
+                         {"id": 5, "iccid": 89000240520000157600, "imsi": " 001"},
                          {"id": "5", "iccid": null, "ICCID": "x"}, {}]} """
-    assert rows(responses.wl_sim_list(saved(spark, sim_list=[body])), "position", "id", "iccid", "imsi") == [
+    cards = responses.wl_sim_list(saved(spark, sim_list=[body]))
+    assert rows(cards, "position", "id", "iccid", "imsi") == [
         (5, 5, "89000240520000157600", " 001"),
         (6, None, None, None),
         (7, None, None, None),
@@ -55,7 +60,8 @@ def test_unreadable_bodies_give_no_rows_and_are_listed(spark):
     }
     table = saved(spark, sim_list=[*reasons, '{"sims": []}'])
     assert responses.wl_sim_list(table).isEmpty()
-    assert dict(rows(responses.unreadable_responses(table, ["sim_list"]), "body", "reason")) == reasons
+    unreadable = responses.unreadable_responses(table, ["sim_list"])
+    assert dict(rows(unreadable, "body", "reason")) == reasons
 
 
 def test_a_broken_path_makes_a_card_inactive_but_a_null_name_does_not(spark):
@@ -81,7 +87,9 @@ def test_the_network_decides_billing_number_and_supplier(spark):
         details("2", "T", "Vodafone Global") | {"active_connection": None},
         details("3", "T", "intelligent"),
     ]
-    table = saved(spark, sim_list=[json.dumps({"sims": listed})], sim_details=[json.dumps(detailed)])
+    table = saved(
+        spark, sim_list=[json.dumps({"sims": listed})], sim_details=[json.dumps(detailed)]
+    )
     assert rows(build_catalog(table), "iccid", "supplier", "ctn") == [
         ("1", "WL", "imsi"),
         ("2", "WL", "phone"),

@@ -48,10 +48,13 @@ def test_reporting_devices(spark, any_fleet):
         """SELECT CAST(d AS DATE), count(DISTINCT product_imei) FILTER (created_at >= d),
                   count(DISTINCT product_imei)
            FROM generate_series(DATE '2014-01-01', DATE '2015-12-31', INTERVAL 1 DAY) days(d)
-           LEFT JOIN product_states ON created_at >= d - INTERVAL 29 DAY AND created_at < d + INTERVAL 1 DAY
+           LEFT JOIN product_states
+             ON created_at >= d - INTERVAL 29 DAY AND created_at < d + INTERVAL 1 DAY
            GROUP BY d ORDER BY d"""
     )
-    for got, expected in zip(rows(queries.approx_reporting_devices(spark, any_fleet)), exact.fetchall(), strict=True):
+    for got, expected in zip(
+        rows(queries.approx_reporting_devices(spark, any_fleet)), exact.fetchall(), strict=True
+    ):
         assert got[0] == expected[0] and all(map(is_close, got[1:], expected[1:]))
 
 
@@ -65,7 +68,8 @@ def check_noisy_devices(states):
         .selectExpr("*", "sum(count) OVER (PARTITION BY month) AS n")
     )
     allowed = {row[:2]: row[2:] for row in rows(exact.where("count >= 0.001 * n"))}
-    assert {key for key, (count, n) in allowed.items() if count > 0.002 * n} <= set(found) <= set(allowed)
+    required = {key for key, (count, n) in allowed.items() if count > 0.002 * n}
+    assert required <= set(found) <= set(allowed)
     for key, (estimate, n) in found.items():
         assert n == allowed[key][1] and abs(estimate - allowed[key][0]) <= 0.001 * n
     return found

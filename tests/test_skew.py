@@ -37,14 +37,20 @@ def largest_share(df):
     ("method", "arguments", "plain"),
     [
         ("running_sum", ["value"], "sum(value) OVER ({})"),
-        ("max_before", ["value"], "max(value) OVER ({} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"),
+        (
+            "max_before",
+            ["value"],
+            "max(value) OVER ({} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        ),
         ("next_value", [], "lead(moment) OVER ({})"),
     ],
 )
 def test_a_split_window_equals_a_plain_one(skewed, at_scale, method, arguments, plain):
     window = SplitWindow(skewed, ["key"], ["moment", "id"])
     assert window.is_split
-    expected = skewed.withColumn("result", F.expr(plain.format("PARTITION BY key ORDER BY moment, id")))
+    expected = skewed.withColumn(
+        "result", F.expr(plain.format("PARTITION BY key ORDER BY moment, id"))
+    )
     assert rows(getattr(window, method)(skewed, "result", *arguments)) == rows(expected)
 
 
@@ -62,7 +68,9 @@ def test_without_a_hot_key_the_window_is_a_plain_one(spark, at_scale):
 
 
 @pytest.mark.parametrize("spread_by", ["id", None])
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed, at_scale, spread_by):
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(
+    spark, skewed, at_scale, spread_by
+):
     right = skewed.selectExpr("IF(id = 0, 2, 1) AS month", "key", "id")
     keys = [(1, "hot"), (1, "hot"), (2, "hot"), (3, "hot"), (1, "1"), (1, "absent"), (1, None)]
     left = frame(spark, "month int, key string", keys)
@@ -78,7 +86,9 @@ def test_only_small_tables_are_broadcast(spark):
     large = spark.range(10**8)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in physical_plan(large.join(broadcast_if_small(spark.range(9)), "id"))
-        assert "Broadcast" not in physical_plan(large.join(broadcast_if_small(spark.range(10**7)), "id"))
+        assert "Broadcast" not in physical_plan(
+            large.join(broadcast_if_small(spark.range(10**7)), "id")
+        )
 
 
 def test_ranges_of_any_length_are_exploded_whole(spark):
@@ -97,10 +107,14 @@ def test_keys_can_be_replaced_by_any_number_of_rows(spark):
     schema = "key string, value int"
     base = frame(spark, schema, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)])
     keys = frame(spark, "key string", [("a",), ("b",), (None,)])
-    assert rows(replace_by_key(base, keys, frame(spark, schema, [("a", 9)]))) == [("a", 9), ("c", 4)]
+    replaced = replace_by_key(base, keys, frame(spark, schema, [("a", 9)]))
+    assert rows(replaced) == [("a", 9), ("c", 4)]
 
 
 def test_components_align_on_all_keys_or_on_the_first_table(spark):
-    parts = [frame(spark, "key string, rental int", [("a", 1)]), frame(spark, "key string, sms int", [("b", 2)])]
+    parts = [
+        frame(spark, "key string, rental int", [("a", 1)]),
+        frame(spark, "key string, sms int", [("b", 2)]),
+    ]
     assert rows(align_cost_components(parts, ["key"])) == [("a", 1, None), ("b", None, 2)]
     assert rows(align_cost_components(parts, ["key"], "left")) == [("a", 1, None)]

@@ -15,7 +15,10 @@ from simcost.plans.costing import Costing
 from tests.support import day, frame, rows, tables_of
 
 APRIL = Calendar(day("2018-04"), day("2018-05"))
-LINKS = "product_imei string, entity_id bigint, entity string, date_added timestamp_ntz, date_removed timestamp_ntz"
+LINKS = (
+    "product_imei string, entity_id bigint, entity string, "
+    "date_added timestamp_ntz, date_removed timestamp_ntz"
+)
 FITTINGS = "product_imei string, sim string"
 WEAKEST, WEAK, STRONG, STRONGEST = DEFAULT_RULES.low_priority_owners
 
@@ -51,7 +54,8 @@ def test_contested_devices(spark):
         for n, name in enumerate(names, 1)
     ]
     fittings = frame(spark, FITTINGS, [("two sims", "WL"), ("two sims", "Aeris")])
-    assert rows(resolve_owner(frame(spark, LINKS, links), fittings, APRIL, Rules()), "product_imei", "entity") == [
+    resolved = resolve_owner(frame(spark, LINKS, links), fittings, APRIL, Rules())
+    assert rows(resolved, "product_imei", "entity") == [
         ("newest wins", "B"),
         ("ordinary beats newer", "A"),
         ("stronger stays", STRONG),
@@ -60,13 +64,26 @@ def test_contested_devices(spark):
 
 
 @pytest.mark.parametrize(
-    "rules", [Rules(), Rules(keep_last_resort=True), Rules(low_priority_owners=())], ids=["default", "last resort", "no tiers"]
+    "rules",
+    [Rules(), Rules(keep_last_resort=True), Rules(low_priority_owners=())],
+    ids=["default", "last resort", "no tiers"],
 )
 def test_owners_follow_the_rule_over_a_calendar_of_twelve_years(spark, rules):
     rng = random.Random(0)
     calendar = Calendar(day("2010-01"), day("2022-01"))
-    names = {None: None, -(2**63): "A", 2**63 - 1: "B", 0: WEAKEST, 1: WEAK, 2: STRONG, 3: STRONG, 4: STRONGEST}
-    moments = [datetime(year, month, 1) for year, month in product((2009, 2012, 2015, 2020), (1, 2))]
+    names = {
+        None: None,
+        -(2**63): "A",
+        2**63 - 1: "B",
+        0: WEAKEST,
+        1: WEAK,
+        2: STRONG,
+        3: STRONG,
+        4: STRONGEST,
+    }
+    moments = [
+        datetime(year, month, 1) for year, month in product((2009, 2012, 2015, 2020), (1, 2))
+    ]
     moments += [moment - timedelta(microseconds=1) for moment in moments]
     links, fittings, expected = [], [], []
     for device in map(str, range(300)):
@@ -84,7 +101,9 @@ def test_owners_follow_the_rule_over_a_calendar_of_twelve_years(spark, rules):
             if owner := owner_by_the_letter(candidates, rules):
                 expected.append((month, device, *owner))
 
-    got = resolve_owner(frame(spark, LINKS, links), frame(spark, FITTINGS, fittings), calendar, rules)
+    got = resolve_owner(
+        frame(spark, LINKS, links), frame(spark, FITTINGS, fittings), calendar, rules
+    )
     assert rows(got) == sorted(expected, key=lambda row: row[:2])
 
 
@@ -104,8 +123,15 @@ def test_links_and_fittings_of_one_device_are_counted_not_paired(spark):
 
 
 def test_states_are_cut_off_by_time_but_ranked_by_id(spark):
-    states = [(9, "d", 1, "2017-03-01"), (7, "d", 2, "2018-04-20"), (12, "d", None, "2018-05-01"), (99, "d", 3)]
-    monthly = month_end_states(frame(spark, "product_states", states), Calendar(day("2018-03"), day("2018-07")))
+    states = [
+        (9, "d", 1, "2017-03-01"),
+        (7, "d", 2, "2018-04-20"),
+        (12, "d", None, "2018-05-01"),
+        (99, "d", 3),
+    ]
+    monthly = month_end_states(
+        frame(spark, "product_states", states), Calendar(day("2018-03"), day("2018-07"))
+    )
     assert rows(monthly, "month(month)", "state_id", "current_state_type") == [
         (3, 9, 1),
         (4, 9, 1),
@@ -118,15 +144,25 @@ def test_the_snapshot_drops_umbrella_links_and_unknown_devices_only(spark, tmp_p
     tables = tables_of(
         spark,
         tmp_path,
-        registry_names=[("entity", 1, "Group"), ("product_type", 1, "Lamp"), ("state_type", 1, "On")],
+        registry_names=[
+            ("entity", 1, "Group"),
+            ("product_type", 1, "Lamp"),
+            ("state_type", 1, "On"),
+        ],
         products=[("named", "001", "89", 1), ("nameless", None, None, 5), ("umbrella",)],
         product_entity_linker=[
             (device, entity_id, "2018-01-01")
-            for device, entity_id in [("named", 2), ("nameless", None), ("umbrella", 1), ("deleted", 2)]
+            for device, entity_id in [
+                ("named", 2),
+                ("nameless", None),
+                ("umbrella", 1),
+                ("deleted", 2),
+            ]
         ],
         product_states=[(1, "named", 1, "2018-04-30")],
     )
-    assert rows(Costing(tables, APRIL, Rules(excluded_owners=("Group",))).snapshot.drop("month")) == [
+    snapshot = Costing(tables, APRIL, Rules(excluded_owners=("Group",))).snapshot
+    assert rows(snapshot.drop("month")) == [
         ("named", None, None, "001", "89", "Lamp", "On"),
         ("nameless", None, None, None, None, None, None),
     ]

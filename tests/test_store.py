@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from simcost.files import Folder
+from simcost.functions.money import COSTS, MONEY
+from simcost.operators.summary import SUMMARY_KEYS
 from simcost.schemas import REGISTRY
 from simcost.sources.extracts import export_table, scan_extract
 from simcost.sources.reports import Reports, export_snapshot, read_with_positions
@@ -54,7 +56,9 @@ def test_a_write_that_fails_changes_nothing(spark, tmp_path):
     table = SavedTable(spark, str(tmp_path), ["month"]).replace(monthly(spark, (JANUARY, "old")))
     update = monthly(spark, (JANUARY, "new"), (FEBRUARY, "fails")).repartition(2)
     with pytest.raises(Exception, match="made up"):
-        table.replace(update.withColumn("value", F.expr("IF(value = 'fails', raise_error('made up'), value)")))
+        table.replace(
+            update.withColumn("value", F.expr("IF(value = 'fails', raise_error('made up'), value)"))
+        )
     assert rows(table.read()) == [(*JANUARY, "old")]
     assert rows(table.replace(update).read()) == rows(update)
 
@@ -63,7 +67,10 @@ def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     table = SavedTable(spark, str(tmp_path), ["month"])
     with pytest.raises(FileNotFoundError):
         table.read()
-    assert table.replace(monthly(spark), [MARCH]).read().dtypes == [("month", "date"), ("value", "string")]
+    assert table.replace(monthly(spark), [MARCH]).read().dtypes == [
+        ("month", "date"),
+        ("value", "string"),
+    ]
     assert table.partitions() == {MARCH: None}
 
 
@@ -78,26 +85,39 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
 @pytest.mark.parametrize("fmt", ["json", "csv"])
 def test_extracts_lose_only_fractions_of_a_second(spark, tmp_path, fmt):
     ids = [-(2**63), 2**63 - 1, None]
-    records = [(ids[n % 3], text, n, "2014-03-09 02:30:59.999999") for n, text in enumerate(AWKWARD_TEXTS)]
+    records = [
+        (ids[n % 3], text, n, "2014-03-09 02:30:59.999999") for n, text in enumerate(AWKWARD_TEXTS)
+    ]
     states = frame(spark, "product_states", [*records, records[0], (None,) * 4])
     export_table(states.limit(1), str(tmp_path), fmt)
-    loaded = scan_extract(spark, export_table(states, str(tmp_path), fmt), REGISTRY["product_states"], fmt)
+    loaded = scan_extract(
+        spark, export_table(states, str(tmp_path), fmt), REGISTRY["product_states"], fmt
+    )
     assert loaded.dtypes == states.dtypes
-    assert rows(loaded) == [(*row[:3], row[3] and row[3].replace(microsecond=0)) for row in rows(states)]
+    assert rows(loaded) == [
+        (*row[:3], row[3] and row[3].replace(microsecond=0)) for row in rows(states)
+    ]
 
 
 @pytest.mark.parametrize("indent", [None, 2])
 def test_an_extract_may_be_one_json_array(spark, tmp_path, indent):
-    records = [{"state_id": 1, "product_imei": 350000, "created_at": "2015-01-01T00:00:01Z"}, {"other": 1}]
+    records = [
+        {"state_id": 1, "product_imei": 350000, "created_at": "2015-01-01T00:00:01Z"},
+        {"other": 1},
+    ]
     (tmp_path / "state.json").write_text(json.dumps(records, indent=indent))
     loaded = scan_extract(spark, str(tmp_path), REGISTRY["product_states"], array=bool(indent))
     assert rows(loaded) == [(1, "350000", None, datetime(2015, 1, 1, 0, 0, 1)), (None,) * 4]
 
 
 def test_a_summary_is_one_sorted_file_that_names_its_supplier_and_month(spark, tmp_path):
-    amounts = ", ".join(f"{name} decimal(28,6)" for name in ("rental", "data", "sms", "total"))
-    schema = f"month date, supplier string, entity string, product string, state string, tariff string, count bigint, {amounts}"
-    summary = frame(spark, schema, [("2015-03", "Eseye", entity, "P", "S", "T", 1, 1, 2, 3, 6) for entity in "bCa"])
+    labels = [f"{name} string" for name in ("supplier", *SUMMARY_KEYS)]
+    schema = ", ".join(["month date", *labels, "count bigint", *(f"{c} {MONEY}" for c in COSTS)])
+    summary = frame(
+        spark,
+        schema,
+        [("2015-03", "Eseye", entity, "P", "S", "T", 1, 1, 2, 3, 6) for entity in "bCa"],
+    )
     reports = Reports(spark, str(tmp_path))
     reports.write_summaries(summary, [("WL", *MARCH)])
 
@@ -106,7 +126,10 @@ def test_a_summary_is_one_sorted_file_that_names_its_supplier_and_month(spark, t
         "WL/2015-03 (Mar) - WL - Summary Report.csv",
     ]
     header = "entity,supplier,product,state,tariff,count,rental,sms,data,total,month,currency"
-    lines = [f"{entity},Eseye,P,S,T,1,1.000000,3.000000,2.000000,6.000000,03-2015,USD" for entity in "Cab"]
+    lines = [
+        f"{entity},Eseye,P,S,T,1,1.000000,3.000000,2.000000,6.000000,03-2015,USD"
+        for entity in "Cab"
+    ]
     published = sorted(tmp_path.glob("shared/*/2015*.csv"))
     assert [path.read_text().splitlines() for path in published] == [[header, *lines], [header]]
     assert reports.publish_summaries(f"{tmp_path}/shared") == []
@@ -115,7 +138,9 @@ def test_a_summary_is_one_sorted_file_that_names_its_supplier_and_month(spark, t
 def test_positions_are_those_of_the_exported_files(spark, tmp_path):
     devices = [f"{n * 7919 % 500:04d}" for n in range(500)] + ["é", "Z", "a"]
     records = [(month, device) for (month,) in (JANUARY, MARCH) for device in devices]
-    export = export_snapshot(frame(spark, "month date, product_imei string", records), str(tmp_path))
+    export = export_snapshot(
+        frame(spark, "month date, product_imei string", records), str(tmp_path)
+    )
 
     expected = []
     for (month,), folder in sorted(export.partitions().items()):

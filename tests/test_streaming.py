@@ -12,7 +12,12 @@ from simcost.definitions import definition
 from simcost.sources.tables import Tables
 from simcost.streaming.backfill import backfill, in_order_of, keeping_together
 from simcost.streaming.catalog import SimCatalog
-from simcost.streaming.invoices import InvoiceIngest, SpendAlerts, VodafoneSummary, watch_invoice_folder
+from simcost.streaming.invoices import (
+    InvoiceIngest,
+    SpendAlerts,
+    VodafoneSummary,
+    watch_invoice_folder,
+)
 from simcost.streaming.job import BatchTable
 from simcost.streaming.states import CurrentState, DailyStateCounts, StateBursts
 from simcost.suppliers import VODAFONE_LAYOUT
@@ -83,7 +88,10 @@ def test_an_alert_is_raised_in_its_own_batch_and_never_again(spark, tmp_path):
     job = SpendAlerts(spark, str(tmp_path))
 
     def alerts_after(batch_id, *charges):
-        lines = [(10 * batch_id + n, "2015-01", "001", "T", "P", "U", text) for n, text in enumerate(charges)]
+        lines = [
+            (10 * batch_id + n, "2015-01", "001", "T", "P", "U", text)
+            for n, text in enumerate(charges)
+        ]
         job.process(job.prepare(frame(spark, "vodafone_lines", lines)), batch_id)
         return rows(job.result(), "spend_limit", "line_id", "running_total")
 
