@@ -22,6 +22,10 @@ cloudpickle.register_pickle_by_value(pool_solver)
 _COLLINEAR = 1e-12
 _TARIFF = ["supplier", "month", "tariff"]
 
+# Logarithmic bands of usage, about 6% wide for data and coarser for SMS, which costs less.
+_MB_BAND = "int(16 * log1p(mb)) AS mb_band"
+_SMS_BAND = "int(2 * log1p(messages)) AS sms_band"
+
 
 def tariff_price_fit(wl_lines: DataFrame, catalog: DataFrame, min_lines: int = 30) -> DataFrame:
     """Per tariff, the least-squares fit of nettotal = base_fee + per_mb * MB + per_sms * messages.
@@ -93,33 +97,42 @@ def sim_usage(lines: InvoiceLines, catalog: DataFrame) -> DataFrame:
     return union_all(frames).selectExpr(*_TARIFF, "sim_key", *COSTS, *volumes)
 
 
+def _allowances(metered: DataFrame) -> DataFrame:
+    """Per tariff, the usage that best separates SIMs with a data charge from those without."""
+    so_far = f"PARTITION BY {', '.join(_TARIFF)} ORDER BY mb_band"
+    return (
+        metered.where("mb > 0")
+        .groupBy(*_TARIFF, F.expr(_MB_BAND))
+        .agg(
+            F.expr("count_if(data = 0) - count_if(data > 0) AS votes"),
+            F.expr("double(max(mb) FILTER (WHERE data = 0)) AS free_mb"),
+        )
+        .withColumn("support", F.expr(f"sum(votes) OVER ({so_far})"))
+        .groupBy(*_TARIFF)
+        .agg(F.expr("max(struct(support, -mb_band, free_mb)) AS best"))
+        .selectExpr(*_TARIFF, "IF(best.support > 0, best.free_mb, 0) AS allowance")
+    )
+
+
 def price_list(usage: DataFrame, min_sims: int = 5) -> DataFrame:
     """Each tariff's monthly `fee`, data `allowance`, `per_mb` beyond it and `per_sms`.
 
-    Quantiles keep part months, credits and roaming from distorting the prices. A tariff is listed
+    Medians keep part months, credits and roaming from distorting the prices. A tariff is listed
     for a month only if `min_sims` SIMs show its fee and some show both unit prices.
     """
     metered = usage.where("tariff IS NOT NULL AND mb IS NOT NULL")
-    free_mb = "IF(data = 0 AND mb > 0, mb, NULL)"
-    terms = stage(
-        metered.where("rental > 0")
-        .groupBy(*_TARIFF)
-        .agg(
-            F.expr("count(*) AS sims"),
-            F.expr("double(percentile_approx(rental, 0.5)) AS fee"),
-            F.expr(f"double(coalesce(percentile_approx({free_mb}, 0.9), 0)) AS allowance"),
-        )
-        .where(F.col("sims") >= min_sims)
-    )
-    per_mb = "IF(data > 0 AND mb > allowance, data / (mb - allowance), NULL)"
-    per_sms = "IF(sms >= 0 AND messages > 0, double(sms) / messages, NULL)"
+    samples = {
+        "fee": "IF(rental > 0, double(rental), NULL)",
+        "per_mb": "IF(data > 0 AND mb > allowance, data / (mb - allowance), NULL)",
+        "per_sms": "IF(sms >= 0 AND messages > 0, double(sms) / messages, NULL)",
+    }
+    medians = [F.expr(f"percentile_approx({sql}, 0.5) AS {name}") for name, sql in samples.items()]
     return (
-        metered.join(broadcast_if_small(terms), _TARIFF)
-        .groupBy(*_TARIFF, "fee", "allowance")
-        .agg(
-            F.expr(f"percentile_approx({per_mb}, 0.5) AS per_mb"),
-            F.expr(f"percentile_approx({per_sms}, 0.5) AS per_sms"),
-        )
+        metered.join(broadcast_if_small(stage(_allowances(metered))), _TARIFF)
+        .groupBy(*_TARIFF, "allowance")
+        .agg(F.expr("count_if(rental > 0) AS sims"), *medians)
+        .where(F.col("sims") >= min_sims)
+        .selectExpr(*_TARIFF, "fee", "allowance", "per_mb", "per_sms")
         .dropna()
     )
 
@@ -137,9 +150,8 @@ def pooled_tariff_optimisation(usage: DataFrame, prices: DataFrame) -> DataFrame
     Both inputs are read twice, so pass saved ones.
     """
     bands = ["mb_band", "sms_band"]
-    banded = usage.join(broadcast_if_small(prices), _TARIFF, "left").selectExpr(
-        "*", "int(16 * log1p(mb)) AS mb_band", "int(2 * log1p(messages)) AS sms_band"
-    )
+    priced = usage.join(broadcast_if_small(prices), _TARIFF, "left")
+    banded = priced.selectExpr("*", _MB_BAND, _SMS_BAND)
     classes = (
         banded.where("fee IS NOT NULL")
         .groupBy(*_TARIFF, *bands)

@@ -250,7 +250,8 @@ def test_prices_are_recovered_and_a_light_user_is_pooled_with_a_heavy_one(spark)
         for name, (fee, allowance, per_mb) in terms.items()
         for mb in (0, 5, 10, 15, 20, 25)
     ]
-    prices = tariffs.price_list(on_one_invoice(billed))
+    charge_missing = ("stray", "small", 30, 0, 1, 0, 0)
+    prices = tariffs.price_list(on_one_invoice([*billed, charge_missing]))
     assert {row[2]: row[3:] for row in rows(prices)} == {
         name: (*t, 0.5) for name, t in terms.items()
     }
