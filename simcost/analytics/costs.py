@@ -151,7 +151,8 @@ def prorated_owner_cost(itemised: DataFrame, links: DataFrame, calendar: Calenda
     return (
         itemised.groupBy(*device, "currency")
         .agg(*money_sums("total"))
-        .join(shares, device, "left")
+        # Spark sizes the shares by the links, not by their months, and might broadcast them.
+        .join(shares.hint("merge"), device, "left")
         .groupBy("month", "currency", "entity_id")
         .agg(F.expr("sum(double(total) * coalesce(share, 1)) AS cost"))
     )

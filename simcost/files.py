@@ -64,3 +64,12 @@ class Folder:
         if temporary:
             self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """A subfolder with a fresh name that goes when the block ends."""
+        path = self.new_child(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._new_path(path), True)

@@ -122,13 +122,15 @@ def resolve_owner(
         .join(sims_per_device(sim_parts), "product_imei", "left")
     )
 
-    ranked = "PARTITION BY product_imei, block ORDER BY tier DESC, newest DESC, months"
+    # A device has one `sim`; naming it here lets a filter on the supplier pass the windows.
+    device = "PARTITION BY product_imei, sim, block"
+    ranked = f"{device} ORDER BY tier DESC, newest DESC, months"
     better = f"OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     claims = claims.withColumn("taken", F.expr(f"coalesce(bit_or(months) {better}, 0)"))
     if not rules.keep_last_resort:
         # Where a tier's best link has a rival within the tier, that rival finds the month taken.
         crowded = "IF(links > 1 OR fittings > 1, months, months & taken)"
-        forfeit = f"bit_or({crowded}) OVER (PARTITION BY product_imei, block, tier)"
+        forfeit = f"bit_or({crowded}) OVER ({device}, tier)"
         claims = claims.withColumn("taken", F.expr(f"IF(tier < {ordinary}, {forfeit}, taken)"))
 
     return (

@@ -19,13 +19,16 @@ LOOKUPS = {
 }
 
 
+def _lookup(names: DataFrame, lookup: str, *more: str) -> DataFrame:
+    key, label = LOOKUPS[lookup]
+    rows = broadcast_if_small(names).where(f"ref_table = '{lookup}'")
+    return rows.selectExpr(f"ref_id AS {key}", f"ref_name AS {label}", *more)
+
+
 def with_name(df: DataFrame, names: DataFrame, lookup: str) -> DataFrame:
     """Add the name that one of the `LOOKUPS` gives each row's id; null if it has none."""
-    key, label = LOOKUPS[lookup]
-    table = names.where(f"ref_table = '{lookup}'").selectExpr(
-        f"ref_id AS {key}", f"ref_name AS {label}"
-    )
-    return df.join(broadcast_if_small(table), key, "left")
+    key, _ = LOOKUPS[lookup]
+    return df.join(_lookup(names, lookup), key, "left")
 
 
 def classify_sim_parts(
@@ -33,11 +36,11 @@ def classify_sim_parts(
 ) -> DataFrame:
     """The parts that are SIMs, fitted or spare, with their `part_type` and supplier (`sim`)."""
     sim_types = (
-        names.where(f"ref_table = 'part_type' AND part_type_category = {category}")
-        .selectExpr("ref_id AS part_type_id", "ref_name AS part_type")
+        _lookup(names, "part_type", "part_type_category")
+        .where(F.col("part_type_category") == category)
         .withColumn("sim", classify_sim_supplier("part_type"))
     )
-    return parts.join(broadcast_if_small(sim_types), "part_type_id").drop("part_type_id")
+    return parts.join(sim_types, "part_type_id").selectExpr("part_id", "part_type", "sim")
 
 
 def device_sim_parts(part_links: DataFrame, parts: DataFrame, names: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 SMALL_TABLE_BYTES = "spark.simcost.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 8 << 20
 
+_SMALL_TABLE_ROWS = 500_000
 _SAMPLES_PER_SLICE = 20
 _MAX_HOT_GROUPS = 2_000
 _SALTS = 256
@@ -37,15 +39,19 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the files behind `df` are few enough bytes for any one task to take them all."""
-    limit = int(df.sparkSession.conf.get(SMALL_TABLE_BYTES, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
+@lru_cache(maxsize=16)
+def _row_count(df: DataFrame) -> int:
+    return df.count()
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a scan for broadcast if it `is_small`; otherwise its join shuffles."""
-    return F.broadcast(df) if is_small(df) else df
+    """Mark a scan for broadcast if it has few bytes and few rows; otherwise its join shuffles.
+
+    Bytes alone would not do, as repeated rows take up next to none in Parquet.
+    """
+    limit = int(df.sparkSession.conf.get(SMALL_TABLE_BYTES, str(DEFAULT_SMALL_TABLE_BYTES)))
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size < limit and _row_count(df) <= _SMALL_TABLE_ROWS else df
 
 
 def hot_values(df: DataFrame, *columns: str, per: Sequence[str] = ()) -> list:
@@ -53,8 +59,6 @@ def hot_values(df: DataFrame, *columns: str, per: Sequence[str] = ()) -> list:
 
     Only the commonest are named; the others are joined in the ordinary way.
     """
-    if is_small(df):
-        return []
     rows = hot_key_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_SLICE / rows)
     counts = (
@@ -88,10 +92,8 @@ def salted_left_join(
         is_hot = F.col(keys[-1]).isin(list(hot))
         salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
         right = right.withColumn("_salt", salt)
-        shards = stage(
-            right.where(is_hot).groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-        )
-        left = left.join(broadcast_if_small(shards), keys, "left").withColumn(
+        shards = right.where(is_hot).groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+        left = left.join(broadcast_if_small(stage(shards)), keys, "left").withColumn(
             "_salt", F.expr("explode(coalesce(_salt, array(0)))")
         )
         keys.append("_salt")

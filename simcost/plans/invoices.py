@@ -44,12 +44,14 @@ def by_invoice(lines: DataFrame) -> DataFrame:
 def land_new_invoices(tables: Tables, folder: str) -> DataFrame:
     """Store the WL and Intelligent invoices that are listed but not yet held.
 
-    Returns all lines landed so far. An invoice without a readable page stays outstanding.
+    Returns the lines landed so far. An invoice without a readable page stays outstanding, and one
+    that has since reached the line table is let go, or it would be billed twice.
     """
     spark, responses = tables.spark, tables["api_responses"]
     landed = SavedTable(spark, f"{folder}/landed", INVOICE_KEYS)
-    stored = invoice_months({WL_LAYOUT: tables.lines(WL_LAYOUT)})
-    held = stored.unionByName(pairs_frame(spark, landed.partitions()))
+    stored = invoice_months(tables.all_lines([WL_LAYOUT])).collect()
+    landed.withdraw(stored)
+    held = pairs_frame(spark, [*stored, *landed.partitions()])
     wanted = new_invoices(listed_invoices(responses), held).collect()
 
     writes = [partial(set_aside, responses, folder, "invoice_list", "invoice_body")]
@@ -72,13 +74,22 @@ def list_unreadable_charges(
 
 
 def _quarantine(headers: DataFrame, checked: DataFrame, folder: str) -> list[partial]:
-    """The writes that set a delivery's refused files and bad lines aside."""
-    spark = headers.sparkSession
+    """The writes that set a delivery's refused files and bad lines aside.
+
+    They take the place of what earlier deliveries of the same invoices left, and of nothing else.
+    """
+    pairs = headers.select("supplier", "month").distinct().collect()
     refused = file_verdicts(headers).where("NOT header_ok")
-    return [
-        partial(SavedTable(spark, f"{folder}/quarantine/files").replace, refused),
-        partial(SavedTable(spark, f"{folder}/quarantine/lines").replace, bad_lines(checked)),
-    ]
+    faults = {
+        "files": refused.withColumnRenamed("month", "invoice_month"),
+        "lines": bad_lines(checked),
+    }
+
+    def save(kind: str) -> None:
+        table = SavedTable(headers.sparkSession, f"{folder}/quarantine/{kind}", INVOICE_KEYS)
+        table.replace(by_invoice(faults[kind]), pairs)
+
+    return [partial(save, kind) for kind in faults]
 
 
 def validate_delivery(inbox: DataFrame, folder: str) -> DataFrame:

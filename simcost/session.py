@@ -6,7 +6,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,6 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` out under spark-submit."""
@@ -60,14 +64,26 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of it.
 
     This cuts lineage in a way that survives the loss of executors, and gives the optimiser the
-    table's true size.
+    table's true size. The files last until the application, or the enclosing `staging`, ends.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark).new_child('stage', temporary=True)}/rows"
+    parent = _staging_folder.get() or shared_folder(spark).new_child("stage", temporary=True)
+    path = f"{parent}/{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, as a long-running job must."""
+    with shared_folder(spark).temporary_child("stage") as folder:
+        outer = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(outer)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while it feeds several writes."""
@@ -81,7 +97,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent actions together, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 

@@ -20,7 +20,7 @@ from simcost.suppliers import AMOUNT, COUNT, SUPPLIER_NAMES, SUPPLIERS, Layout
 _INVOICE_NAME = (
     rf"(?:\A|/)(?!0000)([0-9]{{4}})(0[1-9]|1[0-2])_invoice_({'|'.join(SUPPLIER_NAMES)})\.csv\z"
 )
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = r"\A\uFEFF+"
 
 
 def with_split_positions(text: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def check_headers(inbox: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.array(*top_lines).alias("top"))
     )
-    header = split_record(F.ltrim(F.expr("top[header_line - 1]"), F.lit(_BYTE_ORDER_MARK)))
+    header = split_record(F.regexp_replace(F.expr("top[header_line - 1]"), _BYTE_ORDER_MARK, ""))
     files = (
         with_invoice_name(tops)
         .join(F.broadcast(_layouts(inbox.sparkSession)), "supplier")

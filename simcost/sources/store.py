@@ -46,6 +46,12 @@ class Manifests:
     def commit(self, manifest: dict) -> None:
         self._folder.create_text(self._name(manifest["version"]), json.dumps(manifest, indent=1))
 
+    def attempts_without(self, folders: Iterable[str]) -> list[str]:
+        """The paths of the attempts that hold none of `folders`."""
+        used = {"/".join(folder.split("/")[:2]) for folder in folders}
+        attempts = self._folder.glob("version=*/attempt=*")
+        return [f"{self._folder.path}/{attempt}" for attempt in attempts if attempt not in used]
+
     @staticmethod
     def new_attempt(version: int) -> str:
         """A folder name that no earlier, failed attempt at this version has used."""
@@ -152,9 +158,8 @@ class SavedTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which may be cleared while no job uses the table."""
-        current = [folder for folder in self.partitions().values() if folder]
-        attempts = [f"{self._folder.path}/{a}" for a in self._folder.glob("version=*/attempt=*")]
-        return [a for a in attempts if not any(folder.startswith(a) for folder in current)]
+        entries = self._manifests.latest().get("partitions", {}).values()
+        return self._manifests.attempts_without(e["folder"] for e in entries if e["folder"])
 
     def _write_empty(self, folder: str, columns: list[str]) -> str | None:
         """People open CSV folders by hand, so an empty one still gets its header."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from simcost.files import Folder
 from simcost.operators.relational import latest_per_key
+from simcost.session import staging
 from simcost.sources.store import Manifests
 
 BATCH = "batch_id"
@@ -99,6 +100,11 @@ class BatchTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._merge(rows) if self._merge else rows).drop(BATCH)
 
+    def unused_folders(self) -> list[str]:
+        """Compacted, replayed and abandoned writes, which may be cleared between runs."""
+        parts = self._manifests.latest().get("parts", [])
+        return self._manifests.attempts_without(part["folder"] for part in parts)
+
     def _scan(self, manifest: dict, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"]).add(BATCH, "long")
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
@@ -121,13 +127,18 @@ class StreamJob(ABC):
         By default the job takes in what has arrived and stops, which suits a scheduler. With
         `every`, such as "1 minute", it keeps running.
         """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with staging(self.spark):
+                self.process(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(process)
             .start()
         )
 

@@ -147,9 +147,10 @@ def test_a_saved_sim_list_is_reused_unless_refreshed(spark, out):
 
 def test_an_invoice_lands_once_and_only_when_a_page_is_readable(spark, tables, out):
     listed = json.dumps([{"invref": f"A/{n}", "date": f"2018-0{n + 1}-02"} for n in (3, 4, 5)])
-    stored = frame(spark, "wl_lines", [(1, "WL", MARCH), (2, "Intelligent", APRIL)])
 
-    def land(bodies):
+    def land(bodies, *more_lines):
+        lines = [(1, "WL", MARCH), (2, "Intelligent", APRIL), *more_lines]
+        stored = frame(spark, "wl_lines", lines)
         pages = [
             ("WL", "invoice_body", f"A-{n}", body)
             for n, body in zip((3, 4, 5), bodies, strict=True)
@@ -161,6 +162,7 @@ def test_an_invoice_lands_once_and_only_when_a_page_is_readable(spark, tables, o
     first, second = '[{"ctn": "first"}]', '[{"ctn": "second"}]'
     assert land([first, first, None]) == [(APRIL, "first")]
     assert land([second, second, second]) == [(APRIL, "first"), (MAY, "second")]
+    assert land([first, first, first], (3, "WL", APRIL)) == [(MAY, "second")]
 
 
 def test_a_delivery_can_be_applied_again(spark, tables, out):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from simcost.plans.invoices import delivered_lines, load_delivery, validate_delivery
+from simcost.plans.invoices import INVOICE_KEYS, delivered_lines, load_delivery, validate_delivery
 from simcost.sources.invoice_files import discover_invoices, inbox_files, read_inbox
 from simcost.sources.store import SavedTable
 from simcost.suppliers import ESEYE_LAYOUT, VODAFONE_LAYOUT
@@ -77,19 +77,30 @@ def test_bad_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
         ("b", False, 0, 1),
         ("c", False, 0, 0),
     ]
-    assert rows(SavedTable(spark, f"{tmp_path}/quarantine/lines").read(), "line_no", "reason") == [
+    lines, refused = (
+        SavedTable(spark, f"{tmp_path}/quarantine/{kind}", INVOICE_KEYS)
+        for kind in ("lines", "files")
+    )
+    validate_delivery(
+        inbox_of(spark, {"201502_invoice_Eseye.csv": ["", ESEYE_HEADER]}), str(tmp_path)
+    )
+    assert rows(lines.read(), "line_no", "reason") == [
         (3, "bad_header"),
         (6, "surplus_field"),
         (7, "too_few_fields"),
         (8, "open_quote"),
         (9, "not_a_number"),
     ]
-    refused = SavedTable(spark, f"{tmp_path}/quarantine/files").read()
-    assert rows(refused, "missing_columns", "repeated_columns") == [
+    assert rows(refused.read(), "missing_columns", "repeated_columns") == [
         (ESEYE_HEADER.split(","), []),
         (["Rate"], ["Amount"]),
     ]
 
+    validate_delivery(
+        inbox_of(spark, {"201501_invoice_Eseye.csv": ["", ESEYE_HEADER]}), str(tmp_path)
+    )
+    assert lines.read().isEmpty() and refused.read().isEmpty()
+
 
 def test_line_ids_follow_file_name_then_line(spark, tmp_path):
     files = {

@@ -8,9 +8,9 @@ import pytest
 
 from simcost import Costing, Tables
 from simcost.operators.charges import sim_monthly_charges
-from simcost.session import CHECKPOINT_DIR, shared_folder, stage
+from simcost.session import CHECKPOINT_DIR, concurrently, shared_folder, stage, staging
 from simcost.suppliers import AERIS
-from tests.support import data_dir, physical_plan, settings
+from tests.support import data_dir, files_under, physical_plan, settings
 
 
 @pytest.fixture
@@ -68,6 +68,15 @@ def test_staged_tables_go_to_the_folder_that_the_cluster_names(spark):
     assert spark.conf.get(CHECKPOINT_DIR) in path
 
 
+def test_a_staging_block_removes_its_own_tables_and_no_others(spark):
+    kept = stage(spark.range(3))
+    before = files_under(spark.conf.get(CHECKPOINT_DIR))
+    with staging(spark):
+        (inner,) = concurrently(spark, [lambda: stage(kept)])
+        assert inner.count() == 3
+    assert files_under(spark.conf.get(CHECKPOINT_DIR)) == before
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -14,6 +14,7 @@ from simcost.operators.skew import (
     hot_values,
     salted_left_join,
 )
+from simcost.session import stage
 from tests.support import frame, physical_plan, rows, settings
 
 
@@ -91,6 +92,13 @@ def test_only_small_tables_are_broadcast(spark):
         )
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark):
+    repeated = stage(spark.range(2_000_000).selectExpr("0L AS id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(10**8).join(broadcast_if_small(repeated), "id")
+        assert "Broadcast" not in physical_plan(joined)
+
+
 def test_ranges_of_any_length_are_exploded_whole(spark):
     ranges = frame(spark, "low bigint, high bigint", [(1, 25_000), (5, 5), (7, 6)])
     exploded = explode_range(ranges, "n", F.col("low"), F.col("high"))

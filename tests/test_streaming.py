@@ -121,5 +121,9 @@ def test_compaction_and_replay_leave_a_keyed_table_as_it_was(spark, tmp_path):
     assert rows(table.read()) == [("0", 0), ("1", 0), ("2", 0), ("3", 0), ("always", 3)]
     assert rows(table.before(3).where("key = 'always'")) == [("always", 2)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.unused_folders()) == 5
+    assert not any(
+        old in path for old in table.unused_folders() for path in table.read().inputFiles()
+    )
     with pytest.raises(ValueError, match="ahead of the stream"):
         table.write(update, 0)
