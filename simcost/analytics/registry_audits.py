@@ -101,7 +101,7 @@ def unbilled_devices(snapshot: DataFrame, itemised: DataFrame) -> DataFrame:
     identifier = translate_value("sim", {s.name: F.col(s.matched_by) for s in SUPPLIERS})
     return (
         snapshot.join(invoiced, ["month", "sim"], "left_semi")
-        .join(charged, ["month", "product_imei"], "left_anti")
+        .join(charged.hint("merge"), ["month", "product_imei"], "left_anti")
         .withColumn(
             "reason", F.when(is_placeholder(identifier), "no_identifier").otherwise("no_charge")
         )

@@ -25,10 +25,14 @@ from simcost.sources.tables import Tables
 from simcost.suppliers import SUPPLIER_NAMES, suppliers_named
 
 
-def _pair(text: str) -> Pair:
-    supplier, _, month = text.partition(":")
+def month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def pair(text: str) -> Pair:
+    supplier, _, rest = text.partition(":")
     suppliers_named([supplier])
-    return supplier, date.fromisoformat(f"{month}-01")
+    return supplier, month(rest)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--suppliers", nargs="+", choices=SUPPLIER_NAMES, default=SUPPLIER_NAMES)
     scope.add_argument("--start", type=date.fromisoformat, default=DEFAULT_CALENDAR.start)
     scope.add_argument("--as-of", type=date.fromisoformat, default=date.today())
-    scope.add_argument("--redo", nargs="+", type=_pair, default=[], metavar="SUPPLIER:YYYY-MM")
+    scope.add_argument("--redo", nargs="+", type=pair, default=[], metavar="SUPPLIER:YYYY-MM")
+    scope.add_argument("--refresh-snapshots", nargs="+", type=month, default=[], metavar="YYYY-MM")
     scope.add_argument("--keep-sim-lists", action="store_true", help="reuse the saved SIM lists")
     rules = bill.add_argument_group("attribution rules")
     rules.add_argument("--excluded-owners", nargs="*", default=DEFAULT_RULES.excluded_owners)
@@ -104,6 +109,7 @@ def _bill(args: argparse.Namespace) -> None:
         ),
         inbox=args.invoices,
         refresh_sims=not args.keep_sim_lists,
+        refresh_snapshots=args.refresh_snapshots,
         redo=args.redo,
     )
     if args.publish:

@@ -159,12 +159,12 @@ class BillingRun:
         pending = pending_reports(invoiced, self._done(), self._calendar, self._names)
         return sorted(map(tuple, pending.collect()))
 
-    def prepare(self, refresh_sims: bool = True) -> Costing:
+    def prepare(self, refresh_sims: bool = True, refresh_snapshots: Iterable[date] = ()) -> Costing:
         """Bring the saved snapshots and SIM lists up to date, and return a costing on them."""
         tables, folder = self._tables, self._folder
 
         def snapshots() -> DataFrame | None:
-            saved = update_snapshots(tables, folder, self._calendar, self._rules)
+            saved = update_snapshots(tables, folder, self._calendar, self._rules, refresh_snapshots)
             return saved.read() if saved.exists() else None
 
         def sim_lists() -> DataFrame | None:
@@ -207,6 +207,7 @@ def run_billing(
     land: bool = True,
     inbox: DataFrame | str | None = None,
     refresh_sims: bool = True,
+    refresh_snapshots: Iterable[date] = (),
     redo: Iterable[Pair] = (),
 ) -> Reports:
     """Write every outstanding report for the months completed between `start` and `as_of`.
@@ -217,6 +218,7 @@ def run_billing(
         land: Whether to first store the invoices that suppliers list but the tables lack.
         inbox: Delivered invoices, as a table or a folder, for the pairs that have no lines yet.
         refresh_sims: Whether to rebuild the SIM lists even if there are saved ones.
+        refresh_snapshots: Saved months to rebuild, as after a change of registry or `rules`.
         redo: Finished pairs to report again, from their delivered invoice if there is one.
     """
     run = BillingRun(tables, folder, suppliers, Calendar(start, as_of), rules, redo)
@@ -228,7 +230,7 @@ def run_billing(
             run.receive(inbox)
         return run.outstanding()
 
-    prepare = partial(run.prepare, refresh_sims)
+    prepare = partial(run.prepare, refresh_sims, refresh_snapshots)
     pairs, costing = concurrently(tables.spark, [take_in_invoices, prepare])
     run.report(costing, pairs)
     return run.reports

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -99,10 +100,12 @@ def frame(spark: SparkSession, schema: str, records: Iterable[tuple | dict]) ->
 
 
 def write_tables(folder: Path, **records: Iterable[tuple | dict]) -> str:
-    """Write all input tables into `folder`; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """Write all input tables into `folder`, each dealt over three files; any not given is empty."""
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, records.get(name, [])), folder / f"{name}.parquet")
+        table, parts = list(records.get(name, [])), folder / f"{name}.parquet"
+        parts.mkdir(parents=True)
+        for part in range(3):
+            pq.write_table(arrow_table(schema, table[part::3]), parts / f"{part}.parquet")
     return str(folder)
 
 
@@ -110,6 +113,17 @@ def tables_of(spark: SparkSession, folder: Path, **records: Iterable[tuple | dic
     return Tables(spark, write_tables(folder, **records))
 
 
+def embedded_database(spark: SparkSession, *statements: str) -> str:
+    """The JDBC address of a new Derby database, held in the session's own JVM."""
+    url = f"jdbc:derby:memory:test{uuid4().hex}"
+    jvm = spark._jvm
+    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+    return url
+
+
 def _sorted(records: Iterable[tuple]) -> list[tuple]:
     def key(record: tuple) -> tuple:
         exact = [
@@ -129,7 +143,10 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        path = Path(folder, f"{name}.parquet")
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(name)
     return connection
 
 

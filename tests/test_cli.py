@@ -1,9 +1,24 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from simcost.cli import main
-from tests.support import data_dir, write_tables
+from simcost.schemas import REGISTRY
+from tests.support import data_dir, embedded_database, write_tables
+
+
+def bill_april(folder, *options):
+    outputs = ["--out", folder / "out", "--publish", folder / "summaries"]
+    main(
+        ["bill", "--start", "2018-04-01", "--as-of", "2018-05-02", *map(str, [*outputs, *options])]
+    )
+
+
+def published(folder, supplier):
+    report = folder / f"summaries/{supplier}/2018-04 (Apr) - {supplier} - Summary Report.csv"
+    return report.read_text().splitlines()[1:]
 
 
 def test_billing_from_a_folder_of_csv_files_to_named_summaries(spark, tmp_path):
@@ -17,20 +32,55 @@ def test_billing_from_a_folder_of_csv_files_to_named_summaries(spark, tmp_path):
     (tmp_path / "invoices/201804_invoice_Vodafone.csv").write_text(
         "IMSI,TARIFF NAME,PRODUCT,USAGE TYPE DESC,NET CHARGE\n001,T,P,SMS MO,1.5\n"
     )
-    options = {
-        "--data": tables,
-        "--invoices": tmp_path / "invoices",
-        "--out": tmp_path / "out",
-        "--publish": tmp_path / "summaries",
-        "--start": "2018-04-01",
-        "--as-of": "2018-05-02",
-        "--excluded-owners": "Group",
+    bill_april(
+        tmp_path,
+        "--data",
+        tables,
+        "--invoices",
+        tmp_path / "invoices",
+        "--excluded-owners",
+        "Group",
+    )
+    assert published(tmp_path, "Vodafone") == [
+        "North,Vodafone,<deleted>,<deleted>,T,1,0.000000,1.500000,0.000000,1.500000,04-2018,GBP"
+    ]
+
+
+def test_billing_from_a_database_and_saved_responses_alone(spark, tmp_path):
+    url = embedded_database(
+        spark,
+        *(
+            f"CREATE TABLE {name} ({ddl.replace('string', 'VARCHAR(99)').replace('_ntz', '')})"
+            for name, ddl in REGISTRY.items()
+        ),
+        "INSERT INTO registry_names VALUES ('entity', 1, 'North', NULL)",
+        "INSERT INTO registry_names VALUES ('part_type', 1, 'SIM', 32)",
+        "INSERT INTO products VALUES ('35', '001', '89', NULL)",
+        "INSERT INTO product_entity_linker VALUES ('35', 1, '2018-01-05 00:00:00', NULL)",
+        "INSERT INTO part_records VALUES (7, 1)",
+        "INSERT INTO part_product_linker VALUES (7, '35')",
+    )
+    card = {"iccid": "89", "imsi": "001", "msisdn": "07"}
+    details = {
+        "active_connection": {"customer_tariff": {"name": "T"}},
+        "mno_account": {"mno": {"name": "N"}},
     }
-    main(["bill", *(str(word) for option in options.items() for word in option)])
+    documents = {
+        "database.json": {"url": url},
+        "responses/WL/sim_list/1.json": {"sims": [card]},
+        "responses/WL/sim_details/2.json": [card | details],
+        "responses/WL/invoice_list/3.json": [{"invref": "A/1", "date": "2018-05-01"}],
+        "responses/WL/invoice_body/4_A-1.json": [{"ctn": "07", "rental": 2, "nettotal": 2}],
+    }
+    for name, document in documents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(json.dumps(document))
 
-    report = tmp_path / "summaries/Vodafone/2018-04 (Apr) - Vodafone - Summary Report.csv"
-    assert report.read_text().splitlines()[1:] == [
-        "North,Vodafone,<deleted>,<deleted>,T,1,0.000000,1.500000,0.000000,1.500000,04-2018,GBP"
+    bill_april(
+        tmp_path, "--database", tmp_path / "database.json", "--responses", tmp_path / "responses"
+    )
+    assert published(tmp_path, "WL") == [
+        "North,WL,<deleted>,<deleted>,T,1,2.000000,0.000000,0.000000,2.000000,04-2018,GBP"
     ]
 
 

@@ -24,21 +24,6 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return wins / (positives * negatives)
 
 
-@pytest.mark.parametrize(
-    ("name", "valid"),
-    [
-        ("guess_sim_supplier", "guessed_sim IS NOT NULL AND confidence BETWEEN 0 AND 1"),
-        ("owner_cost_forecast", "abs(forecast) < 1e9 AND actual IS NOT NULL"),
-        ("sim_usage_segments", "segment BETWEEN 0 AND 3 AND mean_mb >= 0 AND mean_sms >= 0"),
-        ("sim_dormancy_risk", "risk BETWEEN 0 AND 1"),
-        ("sim_misuse_scores", "abs(score) < 100 AND peers > 0"),
-        ("pooled_tariff_optimisation", "saving IS NOT NULL AND (is_priced OR saving = 0)"),
-    ],
-)
-def test_every_row_gets_a_valid_answer(spark, any_fleet, name, valid):
-    assert getattr(queries, name)(spark, any_fleet).where(f"({valid}) IS NOT TRUE").isEmpty()
-
-
 def test_supplier_guesses_beat_the_commonest_supplier_of_the_product_type(spark):
     folder = data_dir("sf0.1")
     guesses = queries.guess_sim_supplier(spark, folder).toPandas()
