@@ -31,8 +31,10 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
-    def count(self, pattern: str) -> int:
-        return len(self._fs.globStatus(self._child(pattern)) or [])
+    def last(self, pattern: str) -> str | None:
+        """The file name that sorts last among the matches of `pattern`, if there are any."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:

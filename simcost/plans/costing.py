@@ -22,7 +22,7 @@ from simcost.operators.skew import hot_values
 from simcost.operators.snapshot import device_snapshot, enrich_devices
 from simcost.operators.summary import cost_summary
 from simcost.operators.temporal import within
-from simcost.session import stage
+from simcost.session import concurrently, stage
 from simcost.sources.responses import sim_tariff_details, wl_sim_list
 from simcost.sources.tables import Tables
 from simcost.suppliers import (
@@ -148,13 +148,13 @@ class Costing:
 
     def itemise(self, supplier: Supplier) -> DataFrame:
         """One supplier's itemised report, with the columns that are particular to it."""
-        attributed = self.attribute(self.charges([supplier]), [supplier])
+        attributed = self._attributed([supplier])
         return attributed.selectExpr("month", "supplier", *ITEMISED_COLUMNS[supplier])
 
     @cached_property
     def itemised(self) -> DataFrame:
         """The itemised reports of all suppliers, reduced to their common columns."""
-        attributed = self.attribute(self.charges(), SUPPLIERS)
+        attributed = self._attributed(SUPPLIERS)
         return attributed.withColumn("currency", currency_of()).selectExpr(*COMMON_COLUMNS)
 
     @cached_property
@@ -168,6 +168,12 @@ class Costing:
         narrowed = None if saved is None else saved.where(within(calendar))
         return replace(self, calendar=calendar, saved_snapshot=narrowed)
 
+    def _attributed(self, suppliers: Sequence[Supplier]) -> DataFrame:
+        # Each side of the join first samples, and may stage, a table of its own.
+        sides = [lambda: self.charges(suppliers), lambda: self.devices]
+        charges, _ = concurrently(self.tables.spark, sides)
+        return self.attribute(charges, suppliers)
+
     def _charges(self, layout: Layout, suppliers: list[str]) -> DataFrame:
         lines = self.tables[layout.table].where(within(self.calendar, "invoice_month"))
         if layout == WL_LAYOUT:

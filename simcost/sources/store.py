@@ -4,7 +4,7 @@ Every write goes into a new folder, and a small manifest written afterwards says
 the current rows of each partition::
 
     <root>/version=2/attempt=<id>/supplier=WL/month=2014-03-01/part-...
-    <root>/_manifests/000002.json
+    <root>/_manifests/000000002.json
 
 A write that dies leaves the table as it was, a partition can be finished yet empty, and nothing is
 ever deleted: earlier versions stay as an audit trail until a retention policy clears them. A table
@@ -38,13 +38,12 @@ class Manifests:
 
     def latest(self) -> dict:
         """The current manifest; its `version` is 0 if nothing was ever saved."""
-        version = self._folder.count("_manifests/[0-9]*.json")
-        if not version:
-            return {"version": 0}
-        return json.loads(self._folder.read_text(self._name(version)))
+        name = self._folder.last("_manifests/[0-9]*.json")
+        return json.loads(self._folder.read_text(f"_manifests/{name}")) if name else {"version": 0}
 
     def commit(self, manifest: dict) -> None:
-        self._folder.create_text(self._name(manifest["version"]), json.dumps(manifest, indent=1))
+        name = f"_manifests/{manifest['version']:09d}.json"
+        self._folder.create_text(name, json.dumps(manifest, indent=1))
 
     def attempts_without(self, folders: Iterable[str]) -> list[str]:
         """The paths of the attempts that hold none of `folders`."""
@@ -57,10 +56,6 @@ class Manifests:
         """A folder name that no earlier, failed attempt at this version has used."""
         return f"version={version}/attempt={uuid4().hex[:12]}"
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"_manifests/{version:06d}.json"
-
 
 class SavedTable:
     """A table under `root`, partitioned by `keys`. Without keys it is replaced as a whole."""

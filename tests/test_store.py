@@ -74,6 +74,14 @@ def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     assert table.partitions() == {MARCH: None}
 
 
+def test_clearing_old_manifests_does_not_bring_old_rows_back(spark, tmp_path):
+    table = SavedTable(spark, str(tmp_path / "with space"), ["month"], "csv")
+    for value in ("oldest", "old", "new"):
+        table.replace(monthly(spark, (JANUARY, value)))
+    min(tmp_path.glob("*/_manifests/0*.json")).unlink()
+    assert rows(table.read(), "value") == [("new",)]
+
+
 def test_a_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("a/b.json", "é")
