@@ -4,6 +4,6 @@ WITH running AS (
     FROM billed_lines
     WHERE billed > 0
 )
-SELECT *, CAST(floor(running_total + 25) AS HUGEINT) // 50 - CAST(floor(running_total - billed + 25) AS HUGEINT) // 50 AS hits
+SELECT *, CAST(floor(running_total + 25) AS BIGINT) // 50 - CAST(floor(running_total - billed + 25) AS BIGINT) // 50 AS hits
 FROM running
 WHERE hits > 0

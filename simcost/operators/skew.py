@@ -106,7 +106,8 @@ def salted_left_join(
         *(F.expr(f"{a} = {b}") for a, b in theirs.items()),
     ]
     others = [c for c in (*left.columns, *right.columns) if c not in keys]
-    joined = left.join(right.withColumnsRenamed(theirs), same, "left")
+    # A saved snapshot compresses so well that Spark would broadcast millions of its rows.
+    joined = left.join(right.withColumnsRenamed(theirs).hint("merge"), same, "left")
     return joined.selectExpr(*keys, *others).drop("_salt", "_row")
 
 

@@ -19,8 +19,8 @@ SELECT invoice_month AS month, imsi,
        sms_mo + sms_mt AS sms,
        coalesce(sum(total_device_charges), 0) AS total,
        coalesce(sum(bill_pkt_kb), 0) AS bill_pkt_kb,
-       coalesce(sum(bill_sms_mo_msgs), 0) AS bill_sms_mo_msgs,
-       coalesce(sum(bill_sms_mt_msgs), 0) AS bill_sms_mt_msgs
+       CAST(coalesce(sum(bill_sms_mo_msgs), 0) AS BIGINT) AS bill_sms_mo_msgs,
+       CAST(coalesce(sum(bill_sms_mt_msgs), 0) AS BIGINT) AS bill_sms_mt_msgs
 FROM cleaned
 WHERE imsi IS NOT NULL
 GROUP BY invoice_month, imsi
