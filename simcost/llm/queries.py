@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from simcost.llm.bpe import ByteBpe, decode_documents, encode_documents
 from simcost.llm.corpus import whole_text
 from simcost.llm.exact_dedup import exact_duplicate_groups, without_whitespace
+from simcost.llm.line_dedup import remove_duplicate_lines
+from simcost.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from simcost.llm.packing import pack_documents
 from simcost.llm.quality import MEASURES, judge_quality
+from simcost.llm.repeats import remove_repeats
+from simcost.llm.substring_dedup import remove_repeated_windows
 from simcost.llm.token_files import read_token_files, write_token_files
 from simcost.llm.tokenizing import TOKEN, DocumentEncoder, vocabulary_path
+from simcost.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from simcost.session import shared_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -22,6 +27,53 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn from. A fixed third of the documents is held out for evaluation."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def packing_encoder() -> DocumentEncoder:
+    return DocumentEncoder.from_file(vocabulary_path(WORD_VOCABULARY), end_id=1)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, judged at 0.7 and at its language's own threshold."""
+    docs = read_table(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_toxicity(docs, training_labels(spark, data_dir)).select(
+        *("doc_id", _held_out().alias("held_out"), "score"),
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        *("lang", "threshold", "rejected"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cleaned = remove_repeats(read_table(spark, data_dir).select("doc_id", "text"), min_length=200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component among those that share 80% of their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir), NearDuplicates(shingle_words=4))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word windows that an earlier one has."""
+    cleaned = remove_repeated_windows(read_table(spark, data_dir).select("doc_id", "text"), width=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that equal or resemble an earlier line."""
+    return remove_duplicate_lines(read_table(spark, data_dir).select("doc_id", "text"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again."""
     vocabulary = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY))
@@ -44,8 +96,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, each ended by id 1, in sequences of 2,048 tokens."""
-    encoder = DocumentEncoder.from_file(vocabulary_path(WORD_VOCABULARY), end_id=1)
-    return pack_documents(read_table(spark, data_dir), encoder).select(
+    return pack_documents(read_table(spark, data_dir), packing_encoder()).select(
         *("doc_id", "start", "length", _token_crc()),
         *("doc_tokens", "sequence_id", "offset", "padded_length"),
     )
@@ -63,6 +114,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir)).select("doc_id", *MEASURES, "kept")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _token_count() -> Column:
     return (F.octet_length("token_ids") / TOKEN.itemsize).cast("long").alias("n_tokens")
 

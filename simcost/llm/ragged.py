@@ -127,10 +127,7 @@ class Ragged:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def to_text(self) -> pa.Array:
-        return self.to_binary().cast(pa.string())
-
-    def to_list(self) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
+        return self.to_binary().view(pa.string())
 
 
 def concatenate(parts: Iterable[Ragged], dtype: DTypeLike) -> Ragged:
@@ -141,15 +138,6 @@ def concatenate(parts: Iterable[Ragged], dtype: DTypeLike) -> Ragged:
     )
 
 
-def flatten(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The elements of a list column, one row after another."""
-    return pc.list_flatten(lists).to_numpy()
-
-
-def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy()
-
-
 def sized_batches(
     batches: Iterable[pa.RecordBatch], column: str, size: int
 ) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from simcost.llm.corpus import doc_id, map_batches, valid_text
 from simcost.llm.ragged import Ragged, sized_batches
-from simcost.llm.words import WHITESPACE, translate
+from simcost.llm.words import PLAIN_SPACES, WHITESPACE, translate
 
 TOKEN = np.dtype("<u4")
 TOKENS_SCHEMA = "doc_id long, token_ids binary"
@@ -47,7 +47,6 @@ _WORDWISE_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PLAIN_SPACES = bytes(0x20 if chr(byte) in WHITESPACE else byte for byte in range(256))
 _PUNCTUATION = ",.!?:;#$%&*"
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
@@ -155,7 +154,7 @@ def _wordwise_chunks(texts: Ragged) -> tuple[pa.DictionaryArray, np.ndarray]:
     A capital before another ASCII character is lowered here, as the tokenizer would do, unless it
     could be part of a special token's name. Both steps only make more chunks equal.
     """
-    data = translate(texts, _PLAIN_SPACES).values.copy()
+    data = translate(texts, PLAIN_SPACES).values.copy()
     letter = translate(texts, _IS_LETTER).values.view(bool)
     punctuation = translate(texts, _IS_PUNCTUATION).values.view(bool)
     opens = data == 0x20

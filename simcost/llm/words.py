@@ -15,6 +15,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Tables for `translate`, indexed by byte.
 NOT_WHITESPACE = bytes(chr(byte) not in WHITESPACE for byte in range(256))
+PLAIN_SPACES = bytes(0x20 if chr(byte) in WHITESPACE else byte for byte in range(256))
 ASCII_LOWER = bytes(range(256)).lower()
 
 
@@ -57,6 +58,16 @@ def hash_words(texts: Ragged, word_bytes: bytes = NOT_WHITESPACE) -> Ragged:
     return concatenate(map(hashed, texts.parts(2 * CACHE_VALUES)), np.uint64)
 
 
+def spaced_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """One row per word, ending in a space, and the row at which each text's words start."""
+    data = np.insert(translate(texts, PLAIN_SPACES).values, texts.ends, 0x20)
+    keep = data != 0x20
+    keep[1:] |= data[:-1] != 0x20
+    tidy = Ragged.from_lengths(data, texts.lengths + 1).select(keep)
+    bounds = np.append(0, np.flatnonzero(tidy.values == 0x20) + 1)
+    return Ragged(tidy.values, bounds), np.searchsorted(bounds, tidy.offsets)
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of `size` positions lie in any of the spans. Spans may overlap and be in any order."""
     order = np.argsort(starts, kind="stable")
