@@ -23,7 +23,7 @@ from simcost.llm.corpus import (
     columns_except,
     core_count,
     doc_id,
-    ship_library,
+    prepare_workers,
     text_bytes,
     whole_text,
 )
@@ -46,7 +46,7 @@ class Blocks:
     """The documents in blocks. Messages to a block are rows with its number in `block`."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        ship_library(docs.sparkSession.sparkContext)
+        prepare_workers(docs.sparkSession)
         self.text_bytes = text_bytes(docs)
         self._cores = core_count(docs.sparkSession)
         count = self.shard_count(self.text_bytes, block_bytes)

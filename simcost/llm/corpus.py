@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from simcost.llm.ragged import ROW_BYTES
 from simcost.session import stage, staging
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHECKPOINT_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     # Nothing reads the shuffles behind a checkpoint again, so their disk can be given back.
@@ -110,12 +112,23 @@ def checkpoint_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """`df.mapInArrow` for a function of this library."""
-    ship_library(df.sparkSession.sparkContext)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session has chosen a size.
+
+    Spark's default suits short rows. With whole documents it makes batches of tens of megabytes,
+    whose buffers cost more to allocate than to fill.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 1 << 20)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Send this library to the executors, so that it need not be installed on them."""
     package = Path(__file__).resolve().parents[1]
     archive = Path(_archive_folder().name, f"{package.name}-{context.applicationId}.zip")

@@ -59,7 +59,7 @@ def write_token_files(
     tokens = tokenize(ordered.sortWithinPartitions(*order), encoder)
     with staging(spark):
         tokens = checkpoint(tokens.withColumn("position", F.monotonically_increasing_id()))
-        _rank_tokens(tokens).write.parquet(f"{folder}/ranks")
+        checkpoint(_rank_tokens(tokens)).write.parquet(f"{folder}/ranks")
         written = checkpoint(_write_frames(tokens, _ids_by_rank(spark, folder), folder))
         _with_starts(written).write.parquet(f"{folder}/manifest")
 

@@ -17,7 +17,7 @@ from simcost.llm.corpus import (
     column,
     columns_except,
     doc_id,
-    ship_library,
+    prepare_workers,
     spread,
     valid_text,
 )
@@ -72,10 +72,9 @@ def fit_classifier(
 
 def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add `score`, from 0 to 1. It depends on the text alone; null and empty texts score alike."""
-    context = docs.sparkSession.sparkContext
-    ship_library(context)
+    prepare_workers(docs.sparkSession)
     # The model's size is fixed by `Training`, whatever the data.
-    shared = context.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
