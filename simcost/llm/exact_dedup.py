@@ -9,9 +9,10 @@ aggregation and are never gathered, so one text may make up any share of the cor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from simcost.llm.corpus import (
     checkpoint_result,
     columns_except,
     doc_id,
+    prepare_workers,
     row_key,
     whole_text,
     with_results,
@@ -31,28 +33,34 @@ _DIGIT_GROWTH = 32
 _MAX_DIGIT_BYTES = 1 << 20
 
 
-def without_whitespace(text: Column) -> Column:
-    return reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITESPACE, text)
-
-
-def exact_duplicate_groups(docs: DataFrame, first_digit_bytes: int = 128) -> DataFrame:
+def exact_duplicate_groups(
+    docs: DataFrame,
+    describe: Callable[[Column], Column] | None = None,
+    first_digit_bytes: int = 128,
+) -> DataFrame:
     """Every row without its text, with `keep_id`, `group_size` and `kept`.
 
     Texts are equal if they are identical without their ASCII whitespace; null, empty and blank
     texts are therefore one group. Of a group, the row with the most code points stays, and of
     those the one with the smallest id. `keep_id` is that id. Repeated rows each count towards
     `group_size`, and rows that tie in both length and id are all marked `kept`.
+
+    `describe` may derive one more column from the bytes of the normalised text.
     """
     if first_digit_bytes < 1:
         raise ValueError("first_digit_bytes must be positive")
     rank = F.struct(
         (-F.length(whole_text())).alias("brevity"), doc_id().isNull().alias("nameless"), doc_id()
     )
+    prepare_workers(docs.sparkSession)
+    normalised = F.arrow_udf(_without_whitespace, "binary")(whole_text())
+    described = [describe(normalised)] if describe else []
+    replaced = ["text", *_RESULTS, *docs.select(*described).columns]
     rows = docs.select(
-        F.struct(*columns_except(docs, ["text", *_RESULTS])).alias("doc"),
+        F.struct(*columns_except(docs, replaced), *described).alias("doc"),
         rank.alias("rank"),
         F.lit(0).cast("long").alias("group"),
-        without_whitespace(whole_text()).cast("binary").alias("rest"),
+        normalised.alias("rest"),
     )
     return checkpoint_result(
         docs.sparkSession, lambda: reduce(DataFrame.union, _settle(rows, first_digit_bytes))
@@ -67,6 +75,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return with_results(docs, kept, "semi").withColumn("copy", copy).where("copy = 1").select("doc.*")
 
 
+def _without_whitespace(texts: pa.Array) -> pa.Array:
+    """One pass over the bytes, where Spark's own functions would take one per kind of space."""
+    spaces = WHITESPACE.encode()
+    rows = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.array([text.translate(None, spaces) for text in rows], pa.binary())
+
+
 def _settle(rows: DataFrame, width: int) -> Iterator[DataFrame]:
     """The rows that each pass settles, until no group is left open."""
     while True:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simcost.llm.bpe import ByteBpe, decode_documents, encode_documents
-from simcost.llm.corpus import whole_text
-from simcost.llm.exact_dedup import exact_duplicate_groups, without_whitespace
+from simcost.llm.exact_dedup import exact_duplicate_groups
 from simcost.llm.line_dedup import remove_duplicate_lines
 from simcost.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from simcost.llm.packing import pack_documents
@@ -104,8 +103,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that equal it apart from whitespace."""
-    digest = F.sha2(without_whitespace(whole_text()), 256).alias("text_sha256")
-    groups = exact_duplicate_groups(read_table(spark, data_dir).select("doc_id", "text", digest))
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    groups = exact_duplicate_groups(docs, lambda text: F.sha2(text, 256).alias("text_sha256"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
