@@ -1,9 +1,10 @@
 """Packing tokenised documents into training sequences with little padding.
 
-A document is cut only where it is longer than a sequence: into full sequences and one remainder.
+A document that is longer than a sequence is cut into full sequences and one remainder.
 The remainders of some thousand neighbouring documents are then dealt into near-equal sequences by
-multiway differencing. Tokenising and packing share one task, so tokens are never shuffled, and a
-task that is run again replaces whole sequences only.
+multiway differencing. Only if their lengths fit together badly are the longest cut further.
+Tokenising and packing share one task, so tokens are never shuffled, and a task that is run again
+replaces whole sequences only.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 
 from simcost.llm.corpus import doc_id, map_batches, spread, valid_text
 from simcost.llm.differencing import fill_windows
-from simcost.llm.ragged import Ragged, offsets_of, ranges, sized_batches
+from simcost.llm.ragged import Ragged, distinct, offsets_of, ranges, sized_batches
 from simcost.llm.tokenizing import BATCH_BYTES, TOKEN, DocumentEncoder
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " padded_length long, token_ids binary"
 )
+# The longest piece that a remainder is cut into at each attempt, as a part of the capacity.
+_PARTS = (1, 2, 4, 8, 16)
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,15 @@ class _Packed:
     pieces_per_sequence: np.ndarray
 
 
-def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: DocumentEncoder, capacity: int = 2048, max_padding: float = 0.02
+) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `capacity` ids.
 
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`,
     `sequence_id` (unique, with gaps), `offset` (gapless from 0), `token_ids` and the sequence's
-    `padded_length`: its own length if that is a power of two, else `capacity`.
+    `padded_length`: its own length if that is a power of two, else `capacity`. Remainders stay
+    whole as long as that pads no more than the share `max_padding`.
 
     Every id lies in exactly one piece. A null or empty text is its end id alone. Every row is
     packed, repeated ones and those with a null id too; pieces of equal length go in row order.
@@ -55,7 +62,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 20
         numbered = 0
         for batch in sized_batches(batches, "text", BATCH_BYTES):
             ids = encoder.encode(batch["text"])
-            packed = _pack(ids, capacity)
+            packed = _pack(ids, capacity, max_padding)
             sequences = packed.ids.merge_rows(offsets_of(packed.pieces_per_sequence))
             sequence = np.repeat(np.arange(len(sequences)), packed.pieces_per_sequence)
             used = sequences.lengths
@@ -95,14 +102,27 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     )
 
 
-def _pack(ids: Ragged, capacity: int) -> _Packed:
-    counts = -(-ids.lengths // capacity)
-    rows = np.repeat(np.arange(len(ids)), counts)
-    starts = capacity * ranges(0, counts)
-    pieces = Ragged.from_lengths(ids.values, np.minimum(ids.lengths[rows] - starts, capacity))
+def _pack(ids: Ragged, capacity: int, max_padding: float) -> _Packed:
+    enough = ceil(len(ids.values) / (capacity * (1 - max_padding)))
+    for parts in _PARTS:
+        packed = _pack_pieces(ids, capacity, max(capacity // parts, 1))
+        if len(packed.pieces_per_sequence) <= enough:
+            break
+    return packed
+
+
+def _pack_pieces(ids: Ragged, capacity: int, longest: int) -> _Packed:
+    def cuts(starts: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
+        counts = lengths // step
+        return np.repeat(starts, counts) + step * ranges(1, counts)
+
+    left_over = ids.lengths % capacity
+    inner = [cuts(ids.starts, ids.lengths, capacity), cuts(ids.ends - left_over, left_over, longest)]
+    pieces = Ragged(ids.values, distinct(np.concatenate([ids.offsets, *inner])))
     full = np.flatnonzero(pieces.lengths == capacity)
     partial = np.flatnonzero(pieces.lengths < capacity)
     windows = fill_windows(pieces.lengths[partial].tolist(), capacity)
     order = np.concatenate([full, partial[list(chain.from_iterable(windows))]])
+    rows = ids.row_at(pieces.starts[order])
     per_sequence = np.array([1] * len(full) + [len(window) for window in windows])
-    return _Packed(pieces.take(order), rows[order], starts[order], per_sequence)
+    return _Packed(pieces.take(order), rows, pieces.starts[order] - ids.starts[rows], per_sequence)
