@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simcost.llm.ragged import ROW_BYTES
+from simcost.operators.skew import broadcast_if_small
 from simcost.session import stage, staging
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -56,13 +57,19 @@ def row_key() -> Column:
     return F.concat_ws(":", doc_id(), F.xxhash64(whole_text())).alias("row_key")
 
 
-def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join `results`, which has one row per `row_key`, to `docs`, which becomes the struct `doc`.
+def lookup(saved: DataFrame) -> DataFrame:
+    """Make a checkpoint the hashed side of a join, so that texts are streamed and never sorted.
 
-    The results are the hashed side, so texts are streamed and never sorted.
+    It is broadcast only if its size was checked to be small; otherwise both sides are shuffled.
     """
+    small = broadcast_if_small(saved)
+    return saved.hint("shuffle_hash") if small is saved else small
+
+
+def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join `results`, which has one row per `row_key`, to `docs` as the struct `doc`."""
     keyed = docs.select(row_key(), F.struct(*map(column, docs.columns)).alias("doc"))
-    return keyed.join(results.hint("shuffle_hash"), "row_key", how)
+    return keyed.join(lookup(results), "row_key", how)
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -30,7 +30,7 @@ from simcost.llm.blocks import (
 from simcost.llm.hashing import mix
 from simcost.llm.ragged import is_run_start
 
-KEYS_PER_SHARD = 1_500_000
+KEYS_PER_SHARD = 750_000
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Identical lines are collapsed first. Each distinct line gets a MinHash signature of its character
+Identical lines count as one, by a 128-bit hash. Each gets a MinHash signature of its character
 shingles, lines that agree in a band are verified by their exact Jaccard index, and distributed
 union-find joins the links into components. With the default 24 bands of 6 hashes, a pair at
 exactly 80% is found with a probability of 0.9993, and one at 90% all but always.
@@ -15,27 +15,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simcost.llm.components import with_component
 from simcost.llm.corpus import (
     checkpoint,
     checkpoint_result,
     doc_id,
+    lookup,
     row_key,
     spread,
-    whole_text,
+    valid_text,
     with_results,
 )
 from simcost.llm.hashing import CACHE_VALUES, GOLDEN, shingles
-from simcost.llm.linking import TILE_BYTES, link_similar, shared_buckets
+from simcost.llm.linking import TILE_BYTES, link_similar, shared_buckets, with_both
 from simcost.llm.minhash import band_keys, minima
 from simcost.llm.overlap import Similarity
 from simcost.llm.ragged import Ragged
-from simcost.llm.words import WORD_PATTERN
+from simcost.llm.words import WHITESPACE
 
 _RESULTS = ("text", "n_lines", "n_removed")
+# Two 64-bit hashes of a line. The first alone names it in the search for candidates.
+_IDENTITY = ["node", "check"]
 
 
 @dataclass(frozen=True)
@@ -98,28 +100,26 @@ def remove_duplicate_lines(docs: DataFrame, search: FuzzyLines = FuzzyLines()) -
 
 def _removals(docs: DataFrame, search: FuzzyLines) -> DataFrame:
     """The numbers of the lines to be removed from each `row_key`."""
-    lines = _lines(docs)
-    nodes = checkpoint(
-        lines.groupBy("digest", "text")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+    lines = checkpoint(_lines(docs))
+    members = shared_buckets(lines, "text", search.keys, search.bands)
+    wanted = lookup(checkpoint(members.select("node").distinct()))
+    texts = checkpoint(lines.drop("place").join(wanted, "node").dropDuplicates(["node"]))
+    components = link_similar(members, texts.drop("check"), search.similarity, None, search.tile_bytes)
+
+    # The lines of a component all go by the identity of its root, and any others by their own.
+    linked = with_both(components, texts.drop("text"))
+    roots = linked.selectExpr("other AS node", "other_check AS check")
+    repeated = lines.groupBy(*_IDENTITY).count().where("count > 1").drop("count")
+    families = checkpoint(
+        linked.unionByName(roots.union(repeated), allowMissingColumns=True)
+        .groupBy(*_IDENTITY)
+        .agg(F.max("other").alias("other"), F.max("other_check").alias("other_check"))
+        .selectExpr(*_IDENTITY, "coalesce(other, node) AS root", "coalesce(other_check, check) AS root_check")
     )
-    members = shared_buckets(nodes, "text", search.keys, search.bands)
-    wanted = checkpoint(members.select("node").distinct())
-    texts = checkpoint(nodes.select("node", "text").join(wanted.hint("shuffle_hash"), "node"))
-    components = link_similar(members, texts, search.similarity, tile_bytes=search.tile_bytes)
-
-    linked = components.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    contested = with_component(
-        nodes.drop("text")
-        .join(linked.withColumn("linked", F.lit(True)), "node", "left")
-        .where("linked OR copies > 1"),
-        components,
-    )
-    keepers = contested.groupBy("component").agg(F.min("first").alias("keeper"))
-    verdicts = contested.join(keepers, "component").select("digest", "keeper")
+    contested = lines.drop("text").join(lookup(families), _IDENTITY)
+    keepers = contested.groupBy("root", "root_check").agg(F.min("place").alias("keeper"))
     return (
-        lines.join(verdicts.hint("shuffle_hash"), "digest")
+        contested.join(keepers.hint("shuffle_hash"), ["root", "root_check"])
         .where("place != keeper")
         .groupBy("place.row_key")
         .agg(F.collect_set("place.number").alias("removed"))
@@ -127,17 +127,14 @@ def _removals(docs: DataFrame, search: FuzzyLines) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word, with a `place` that sorts in the order of the corpus."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    """Every line with a word, with its identity and a `place` that sorts in corpus order."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "text")
     place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "number")
+    identity = (F.xxhash64(F.lit(name), "text").alias(name) for name in _IDENTITY)
     return (
         spread(docs)
-        .select(doc_id(), row_key(), whole_text())
+        .select(doc_id(), row_key(), valid_text())
         .select("doc_id", "row_key", numbered)
-        .where(F.col("line").rlike(WORD_PATTERN))
-        .select(place.alias("place"), F.make_valid_utf8("line").alias("text"), _digest("line"))
+        .where(F.ltrim("text", F.lit(WHITESPACE)) != "")
+        .select(place.alias("place"), *identity, "text")
     )
-
-
-def _digest(line: str) -> Column:
-    return F.substring(F.unhex(F.sha2(line, 256)), 1, 16).alias("digest")

@@ -27,13 +27,13 @@ from simcost.llm.corpus import checkpoint, core_count, map_batches
 from simcost.llm.count_min import KEYS_PER_SHARD, is_first_or_second
 from simcost.llm.hashing import mix
 from simcost.llm.overlap import Similarity
-from simcost.llm.ragged import group_offsets, run_offsets, sized_batches, whole_groups
+from simcost.llm.ragged import group_offsets, is_run_start, run_offsets, sized_batches, whole_groups
 
 TILE_BYTES = 1 << 20
 
 _TEXTS_PER_SLICE = 768
 _MANY_SLICES = 4
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 64 << 10
 
 
 def shared_buckets(
@@ -41,14 +41,16 @@ def shared_buckets(
 ) -> DataFrame:
     """`bucket` and `node` for every bucket that several nodes share.
 
-    `keys_of` gives `bands` keys for each value of `column`. Nearly all keys are unique, so they
-    travel packed. A batch sends two members of a bucket to its shard, which is enough to show that
-    it is shared, and any further ones past it; a huge bucket therefore never meets in one task.
+    `keys_of` gives `bands` keys for each value of `column`, and a node may come any number of
+    times. Nearly all keys are unique, so they travel packed. A batch sends two members of a bucket
+    to its shard, which is enough to show that it is shared, and any further ones past it; a huge
+    bucket therefore never meets in one task.
     """
     shards = max(-(-nodes.count() * bands // KEYS_PER_SHARD), core_count(nodes.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, column, blocks.BLOCK_BYTES):
+            batch = batch.take(np.unique(batch["node"].to_numpy(), return_index=True)[1])
             buckets = blocks.addresses(keys_of(batch[column]).ravel(), shards)
             order = np.argsort(buckets)
             buckets, members = buckets[order], batch["node"].to_numpy()[order // bands]
@@ -67,17 +69,16 @@ def shared_buckets(
     def receive(messages: pa.Table) -> blocks.Columns:
         buckets = blocks.unpack_sorted(messages["buckets"])
         shared = np.repeat(messages["shared"].to_numpy(), buckets.lengths)
-        order = np.argsort(buckets.values)
-        sizes = np.diff(run_offsets(buckets.values[order]))
-        shared[order[np.repeat(sizes > 1, sizes)]] = True
-        return {
-            "bucket": buckets.values[shared].view(np.int64),
-            "node": blocks.unpack(messages["nodes"]).values[shared].view(np.int64),
-        }
+        members, order = blocks.unpack(messages["nodes"]).values, np.argsort(buckets.values)
+        opens = is_run_start(buckets.values[order])
+        runs = np.cumsum(opens)
+        mixed = runs[is_run_start(members[order]) & ~opens]
+        shared[order[np.isin(runs, mixed, kind="table")]] = True
+        return {"bucket": buckets.values[shared].view(np.int64), "node": members[shared].view(np.int64)}
 
     schema = "shard int, shared boolean, buckets binary, nodes binary"
     messages = map_batches(nodes.select("node", column), send, schema)
-    return checkpoint(blocks.per_shard(messages, receive, "bucket long, node long"))
+    return checkpoint(blocks.per_shard(messages, receive, "bucket long, node long").distinct())
 
 
 def link_similar(
@@ -119,7 +120,7 @@ def with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", _BATCH_BYTES // 2):
+        for batch in sized_batches(batches, "text", _BATCH_BYTES):
             similar = similarity.of_pairs(batch["text"], batch["other_text"])
             yield batch.select(["node", "other"]).filter(similar)
 
@@ -158,7 +159,7 @@ def _mostly_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that have enough shingles in common with the other texts to resemble one."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", _BATCH_BYTES):
+        for batch in sized_batches(batches, "text", TILE_BYTES):
             sets = similarity.sets(batch["text"])
             order = np.argsort(sets.values)
             bounds = run_offsets(sets.values[order])
@@ -189,7 +190,7 @@ def _compare_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """A tile is two slices of a bucket, of which at most one belongs to the core."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(sized_batches(batches, "text", _BATCH_BYTES // 2), *tile):
+        for batch in whole_groups(sized_batches(batches, "text", _BATCH_BYTES), *tile):
             sets, components = similarity.sets(batch["text"]), batch["component"].to_numpy()
             in_core, links = batch["in_core"].to_numpy(zero_copy_only=False), []
             for first, stop in pairwise(group_offsets(batch, *tile).tolist()):

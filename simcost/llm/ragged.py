@@ -14,6 +14,10 @@ from numpy.typing import DTypeLike
 # What a row is taken to weigh besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 
+# Once glibc has seen a block of this size freed, it reuses smaller ones instead of returning each
+# temporary array to the kernel and faulting it in again. The block itself is never touched.
+np.empty(31 << 20, np.uint8)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
