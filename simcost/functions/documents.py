@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from simcost.functions.text import as_column, identifier_to_string
+from simcost.functions.text import as_column
 
 _END_MARK = "end of document 5f0c1e7a"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The opening quote of an element whose text, once unquoted, would pass for an object.
+_STRING_LIKE_AN_OBJECT = r'[\[,]\s*+"(?=\{|\\u007[bB])'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*+:)'
@@ -17,49 +23,54 @@ _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 _CSV_RECORD = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 
 
-def wrap_document(body: Column | str) -> Column:
-    """Parse `body` as the first element of an array that closes with an end mark.
+def document_entries(body: Column | str, path: Sequence[str] = ()) -> Column:
+    """The elements of the array at `path` in a JSON document, each as text of its own.
 
-    Spark's parser stops after the first complete value and ignores what follows. Finding the mark
-    in second place proves that the body was one JSON document and nothing more.
+    It is null if there is no such array or `body` is not one valid document. Elements are only
+    delimited here, so a page may be of any size and a fault in one cannot affect the others.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    schema, mark = "array<string>", f'["{_END_MARK}"]'
+    for key in reversed(path):
+        schema, mark = f"struct<{key}: {schema}>", f'{{"{key}": {mark}}}'
+    both = _followed_by(F.regexp_replace(body, _STRING_LIKE_AN_OBJECT, "$0-"), mark, schema)
 
+    def checked(arrays: Column) -> Column:
+        return F.when(F.get(arrays, 1) == F.array(F.lit(_END_MARK)), F.get(arrays, 0))
 
-def is_whole_document(wrapped: Column | str) -> Column:
-    return F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(_END_MARK)
+    # The lambda makes its two references share one parse.
+    return F.transform(F.array(reduce(Column.getField, path, both)), checked)[0]
 
 
-def document_array(wrapped: Column | str, path: str = "") -> Column:
-    """The array at `path` (such as `.data.sims`) of a `wrap_document`; null if there is none."""
-    array = F.try_variant_get(wrapped, f"$[0]{path}", "array<variant>")
-    return F.when(is_whole_document(wrapped), array)
+def is_whole_document(body: Column | str) -> Column:
+    return F.get(_followed_by(body, f'"{_END_MARK}"', "string"), 1).eqNullSafe(_END_MARK)
 
 
-def quote_numbers(body: Column | str) -> Column:
-    """Turn every JSON number into a string, so that parsing keeps it exactly as written."""
-    return F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')
+def _followed_by(body: Column | str, mark: str, schema: str) -> Column:
+    """Parse `body` as the first element of an array that closes with `mark`.
 
+    Spark's parser stops after the first complete value and ignores what follows. Finding the mark
+    in second place proves that the body was one JSON document and nothing more.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f",{mark}]")), f"array<{schema}>", _STRICT)
 
-def is_object(value: Column | str) -> Column:
-    """Whether a variant is a JSON object: nothing else can be cast to a struct."""
-    return F.try_variant_get(value, "$", "struct<any: variant>").isNotNull()
 
+def quote_numbers(body: Column | str) -> Column:
+    """Turn every JSON number into a string, so that parsing keeps it exactly as written."""
+    return F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
-def member(value: Column | str, path: str) -> Column:
-    """The variant at a dotted path. It is SQL null only if absent: JSON null is a value."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
 
+def is_object(entry: Column | str) -> Column:
+    """Whether one of the `document_entries` is a JSON object."""
+    return as_column(entry).startswith("{")
 
-def text_member(value: Column | str, path: str) -> Column:
-    """A member as text; a JSON integer gives all its digits."""
-    return identifier_to_string(member(value, path))
 
+def members(entry: Column | str, schema: str) -> Column:
+    """The members of an object that `schema` names. Of a repeated key, the last counts.
 
-def integer_member(value: Column | str, path: str) -> Column:
-    """A member that is a JSON integer; null for any other kind of value."""
-    found = member(value, path)
-    return F.when(F.schema_of_variant(found) == "BIGINT", found.try_cast("bigint"))
+    A member of another type is null, except that any value can be read as text; an integer then
+    gives all its digits. A variant member is SQL null only if absent: JSON null is a value.
+    """
+    return F.from_json(entry, schema, _STRICT)
 
 
 def split_record(line: Column | str) -> Column:

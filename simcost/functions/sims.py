@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from simcost.functions.documents import member
-from simcost.functions.text import translate_value
+from simcost.functions.text import as_column, translate_value
 
 # Part type names in the registry, and the supplier each stands for.
 SIM_PART_SUPPLIERS = {
@@ -24,6 +23,12 @@ NETWORK_BILLED_BY_IMSI = "Vodafone Global"
 NO_TARIFF = "INACTIVE"
 NO_NETWORK = "N/A"
 
+# Where a card's detail record names its tariff and network.
+CONNECTION_MEMBERS = (
+    "active_connection struct<customer_tariff: struct<name: variant>>, "
+    "mno_account struct<mno: struct<name: variant>>"
+)
+
 
 def classify_sim_supplier(part_type_name: Column | str) -> Column:
     """The supplier of a SIM part; any unlisted or missing name is the default supplier's."""
@@ -38,12 +43,12 @@ def derive_ctn(network: str = "mno_account", imsi: str = "imsi", msisdn: str = "
 
 
 def extract_tariff(details: Column | str) -> dict[str, Column]:
-    """`tariff_name` and `mno_account` of a card's detail record, given as a variant.
+    """`tariff_name` and `mno_account` of a card's detail record, read as `CONNECTION_MEMBERS`.
 
     If either path breaks off, both fall back. A name that is present but null stays null.
     """
-    tariff = member(details, "active_connection.customer_tariff.name")
-    network = member(details, "mno_account.mno.name")
+    tariff = as_column(details)["active_connection"]["customer_tariff"]["name"]
+    network = as_column(details)["mno_account"]["mno"]["name"]
     connected = tariff.isNotNull() & network.isNotNull()
     return {
         "tariff_name": F.when(connected, tariff.cast("string")).otherwise(NO_TARIFF),

@@ -15,26 +15,25 @@ from pyspark.sql import functions as F
 
 from simcost.functions.dates import billing_month, parse_day
 from simcost.functions.documents import (
-    document_array,
-    integer_member,
+    document_entries,
     is_object,
     is_whole_document,
+    members,
     quote_numbers,
-    text_member,
-    wrap_document,
 )
 from simcost.functions.money import plain_number
-from simcost.functions.sims import extract_tariff
+from simcost.functions.sims import CONNECTION_MEMBERS, extract_tariff
+from simcost.functions.text import identifier_to_string
 from simcost.session import small_frame
 from simcost.suppliers import TEXT, WL_LAYOUT
 
 # Where each endpoint keeps its array within a body.
 ARRAY_PATHS = {
-    "sim_list": ".sims",
-    "sim_details": "",
-    "sim_page": ".data.sims",
-    "invoice_list": "",
-    "invoice_body": "",
+    "sim_list": ("sims",),
+    "sim_details": (),
+    "sim_page": ("data", "sims"),
+    "invoice_list": (),
+    "invoice_body": (),
 }
 
 _RESPONSE_FILE = r"/([^/]+)/([^/]+)/([0-9]+)(?:_([^/]*))?\.json\z"
@@ -63,67 +62,61 @@ def unreadable_responses(responses: DataFrame, endpoints: Iterable[str]) -> Data
     """The responses of `endpoints` that hold no array where one belongs, with the `reason`."""
     endpoints = list(endpoints)
     arrays = [
-        F.when(F.col("endpoint") == name, document_array("document", ARRAY_PATHS[name]))
+        F.when(F.col("endpoint") == name, document_entries("body", ARRAY_PATHS[name]))
         for name in endpoints
     ]
     reason = (
         F.when(F.col("body").isNull(), "no_body")
-        .when(is_whole_document("document"), "unexpected_shape")
+        .when(is_whole_document("body"), "unexpected_shape")
         .otherwise("invalid_json")
     )
-    return (
-        responses.where(F.col("endpoint").isin(endpoints))
-        # As a generator's output the parse is not copied into the filter below.
-        .withColumn("document", F.explode(F.array(wrap_document("body"))))
-        .where(F.coalesce(*arrays).isNull())
-        .withColumn("reason", reason)
-        .drop("document")
-    )
+    wanted = responses.where(F.col("endpoint").isin(endpoints))
+    return wanted.where(F.coalesce(*arrays).isNull()).withColumn("reason", reason)
 
 
-def _entries(responses: DataFrame, endpoint: str, *kept: str) -> DataFrame:
-    array = document_array("document", ARRAY_PATHS[endpoint])
+def _entries(responses: DataFrame, endpoint: str, schema: str, *kept: str) -> DataFrame:
+    """One row per object, with the members that `schema` names in the struct `entry`."""
+    array = document_entries("body", ARRAY_PATHS[endpoint])
     return (
         responses.where(F.col("endpoint") == endpoint)
-        .withColumn("document", wrap_document("body"))
         .select(*kept, "response_id", F.posexplode(array).alias("place", "entry"))
         .where(is_object("entry"))
+        .withColumn("entry", members("entry", schema))
         .selectExpr(*kept, "response_id", "place + 1 AS position", "entry")
     )
 
 
-def _texts(*names: str) -> dict[str, Column]:
-    return {name: text_member("entry", name) for name in names}
+def _text_entries(
+    responses: DataFrame, endpoint: str, names: Sequence[str], *kept: str, first: str | None = None
+) -> DataFrame:
+    """The members `names` as text columns, after the one that `first` declares, if any."""
+    schema = ", ".join([*filter(None, [first]), *(f"{name} string" for name in names)])
+    return _entries(responses, endpoint, schema, *kept).select("*", "entry.*").drop("entry")
 
 
 def wl_sim_list(responses: DataFrame) -> DataFrame:
     """The WL and Intelligent cards."""
-    fields = {
-        "id": integer_member("entry", "id"),
-        **_texts("iccid", "imsi", "msisdn", "status", "workflow_status"),
-    }
-    return _entries(responses, "sim_list").withColumns(fields).drop("entry")
+    names = ("iccid", "imsi", "msisdn", "status", "workflow_status")
+    return _text_entries(responses, "sim_list", names, first="id bigint")
 
 
 def sim_tariff_details(responses: DataFrame) -> DataFrame:
     """The tariff and network of WL and Intelligent cards."""
-    fields = {**_texts("iccid"), **extract_tariff("entry")}
-    return _entries(responses, "sim_details").withColumns(fields).drop("entry")
+    fields = {"iccid": identifier_to_string("entry.iccid"), **extract_tariff("entry")}
+    details = _entries(responses, "sim_details", f"iccid string, {CONNECTION_MEMBERS}")
+    return details.withColumns(fields).drop("entry")
 
 
 def eseye_sim_list(responses: DataFrame) -> DataFrame:
     """The provisioned Eseye cards, from all pages."""
-    fields = _texts("iccid", "imsi", "msisdn", "status", "package_id")
-    return _entries(responses, "sim_page").withColumns(fields).drop("entry")
+    return _text_entries(responses, "sim_page", ("iccid", "imsi", "msisdn", "status", "package_id"))
 
 
 def listed_invoices(responses: DataFrame) -> DataFrame:
     """The invoices on offer, with the `month` each covers; null for a draft without a real date."""
-    fields = {
-        "invref": F.translate(text_member("entry", "invref"), "/", "-"),
-        "invoice_date": parse_day(text_member("entry", "date")),
-    }
-    listed = _entries(responses, "invoice_list", "supplier").withColumns(fields).drop("entry")
+    fields = {"invref": F.translate("invref", "/", "-"), "invoice_date": parse_day(F.col("date"))}
+    entries = _text_entries(responses, "invoice_list", ("invref", "date"), "supplier")
+    listed = entries.withColumns(fields).drop("date")
     return listed.withColumn("month", billing_month("invoice_date"))
 
 
@@ -142,9 +135,6 @@ def invoice_body_lines(
         .withColumn("body", quote_numbers("body"))
     )
     numbers = {c.name: plain_number(c.name, c.type) for c in WL_LAYOUT.cells if c.type != TEXT}
-    return (
-        _entries(pages, "invoice_body", "supplier", "invoice_month", "invref")
-        .withColumns(_texts(*(cell.name for cell in WL_LAYOUT.cells)))
-        .withColumns(numbers)
-        .drop("entry")
-    )
+    cells = [cell.name for cell in WL_LAYOUT.cells]
+    lines = _text_entries(pages, "invoice_body", cells, "supplier", "invoice_month", "invref")
+    return lines.withColumns(numbers)

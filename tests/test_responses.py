@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from simcost.operators.catalog import invoice_catalog
 from simcost.plans.costing import build_catalog
+from simcost.session import stage
 from simcost.sources import responses
 from tests.support import day, frame, rows
 
@@ -52,6 +55,8 @@ def test_unreadable_bodies_give_no_rows_and_are_listed(spark):
         good[:-1]: "invalid_json",
         good + " trailing": "invalid_json",
         good + "]": "invalid_json",
+        good.replace("}]", "},]"): "invalid_json",
+        '{"note": [1 2], "sims": [{}]}': "invalid_json",
         f"{good},{good}": "invalid_json",
         good.replace('"', "'"): "invalid_json",
         '{"error": "denied"}': "unexpected_shape",
@@ -64,6 +69,24 @@ def test_unreadable_bodies_give_no_rows_and_are_listed(spark):
     assert dict(rows(unreadable, "body", "reason")) == reasons
 
 
+def test_a_repeated_key_spoils_nothing_and_its_last_value_counts(spark):
+    body = '{"sims":[{"id":1,"iccid":"1"},{"id":2,"iccid":"x","note":"a","note":"b","iccid":"2"}]}'
+    repeated = '[{"iccid": "0", "a": {"b": 1, "b": 2}, ' + json.dumps(
+        details("1", "T", "N")
+    )[1:] + "]"
+    table = saved(spark, sim_list=[body], sim_details=[repeated])
+    assert rows(responses.wl_sim_list(table), "id", "iccid") == [(1, "1"), (2, "2")]
+    assert rows(responses.sim_tariff_details(table), "iccid", "tariff_name") == [("1", "T")]
+    assert responses.unreadable_responses(table, responses.ARRAY_PATHS).isEmpty()
+
+
+def test_a_page_of_more_than_128_mib_gives_all_its_rows(spark):
+    card = """concat('{"iccid": "1", "note": "', repeat('x', 10000 + response_id), '"},')"""
+    body = f"""concat('{{"sims": [', repeat({card}, 13500), '{{}}]}}')"""
+    page = stage(saved(spark, sim_list=[None])).withColumn("body", F.expr(body))
+    assert rows(responses.wl_sim_list(page), "count(iccid)", "max(position)") == [(13_500, 13_501)]
+
+
 def test_a_broken_path_makes_a_card_inactive_but_a_null_name_does_not(spark):
     cards = [
         details("1", "T", "N"),
