@@ -1,4 +1,4 @@
-"""Approximate counts and quantiles from mergeable sketches: one scan, and no shuffle of rows."""
+"""Approximate counts and quantiles from mergeable sketches, without a shuffle of rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from simcost.config import Calendar
 from simcost.functions.dates import midnight, month_of
 from simcost.operators.relational import union_all
 from simcost.operators.snapshot import usable_changes
+from simcost.session import stage
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -44,15 +45,20 @@ def approx_billed_sims(billed: DataFrame) -> DataFrame:
 
 
 def approx_charge_quantiles(sim_charges: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of a SIM's total on each invoice."""
-    return (
-        sim_charges.groupBy("supplier", "month")
-        .agg(
-            F.expr("count(*) AS sims"),
-            F.percentile_approx("total", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q"),
-        )
-        .selectExpr("supplier", "month", "sims", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    """The median, 90th and 99th percentile of a SIM's total on each invoice.
+
+    The sketch works in doubles, so a second pass finds the exact total behind each estimate.
+    """
+    totals = stage(sim_charges.select("supplier", "month", "total"))
+    quantiles = F.percentile_approx(F.expr("double(total)"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    estimates = totals.groupBy("supplier", "month").agg(quantiles.alias("q"))
+    exact = (
+        F.expr(f"min(total) FILTER (WHERE double(total) = q[{place}]) AS {name}")
+        for place, name in enumerate(("p50", "p90", "p99"))
     )
+    # One row per supplier and month.
+    estimated = totals.join(F.broadcast(estimates), ["supplier", "month"])
+    return estimated.groupBy("supplier", "month").agg(F.expr("count(*) AS sims"), *exact)
 
 
 def approx_noisy_devices(states: DataFrame, share: float = 0.0015) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 from simcost.analytics import queries, sketches
 from simcost.definitions import definition
-from tests.support import duck, rows
+from tests.support import duck, frame, rows
 
 
 def is_close(estimate: int, exact: int) -> bool:
@@ -86,3 +87,11 @@ def test_noisy_devices_among_more_devices_than_the_sketch_can_track(spark):
         f"{device} AS product_imei", "TIMESTAMP_NTZ '2015-01-01' AS created_at"
     )
     assert len(check_noisy_devices(states)) == 31
+
+
+def test_a_quantile_keeps_all_digits_of_its_total(spark):
+    total = Decimal("123456789012.345678")
+    charges = frame(
+        spark, "supplier string, month date, total decimal(28,6)", [("WL", "2015-01", total)]
+    )
+    assert rows(sketches.approx_charge_quantiles(charges), "p50", "p90", "p99") == [(total,) * 3]
