@@ -22,7 +22,7 @@ class Devices(NamedTuple):
     """
 
     snapshot: DataFrame
-    hot_identifiers: Sequence[str] = ()
+    hot_identifiers: DataFrame | None = None
 
 
 def _may_bill(supplier: Supplier) -> Column:
@@ -57,7 +57,9 @@ def attribute_charges(
         "match_key", translate_value("supplier", {s.name: F.col(s.matched_by) for s in suppliers})
     )
     keys = ["month", "supplier", "match_key"]
-    joined = salted_left_join(keyed, matchable, keys, devices.hot_identifiers, "product_imei")
+    # Only charges that are still single lines can lack an identifier.
+    line = [name for name in charges.columns if name == "line_id"]
+    joined = salted_left_join(keyed, matchable, keys, devices.hot_identifiers, "product_imei", line)
     return joined.drop("match_key")
 
 

@@ -33,6 +33,17 @@ def catalog_by_supplier(cards: DataFrame, network: str = INTELLIGENT_NETWORK) ->
     return cards.select(F.explode(listed_under).alias("supplier"), "*")
 
 
+def billed_tariffs(sims: DataFrame, details: DataFrame) -> DataFrame:
+    """The distinct `supplier`, `ctn` and `tariff_name` of the catalog.
+
+    Both sides are made distinct first, so a card fetched k times costs one row and not k squared.
+    """
+    numbers = sims.select("iccid", "imsi", "msisdn").distinct()
+    tariffs = details.select("iccid", "tariff_name", "mno_account").distinct()
+    cards = numbers.join(tariffs, "iccid").withColumn("ctn", derive_ctn())
+    return catalog_by_supplier(cards).select("supplier", "ctn", "tariff_name").dropna().distinct()
+
+
 def attach_tariff(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair WL and Intelligent lines with every card billed under their number, if there is any.
 
@@ -41,7 +52,7 @@ def attach_tariff(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     cards = catalog.selectExpr(
         "supplier", "ctn", "imsi", "iccid", "tariff_name AS tariff", "status", "mno_account"
     )
-    if hot := hot_values(cards, "ctn"):
+    if (hot := hot_values(cards, "ctn")) is not None:
         return salted_left_join(lines, cards, ["supplier", "ctn"], hot)
     return lines.join(broadcast_if_small(cards), ["supplier", "ctn"], "left")
 

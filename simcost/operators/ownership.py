@@ -6,7 +6,7 @@ A *candidate* is an active ownership link paired with one of the device's SIM fi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ def links_active_at(links: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def link_candidates(
-    links: DataFrame, sim_parts: DataFrame, hot_devices: Sequence[str] = ()
+    links: DataFrame, sim_parts: DataFrame, hot_devices: DataFrame | None = None
 ) -> DataFrame:
     """Pair each link with every SIM fitting of its device; `sim` is null if there is none."""
     fittings = sim_parts.select("product_imei", "sim")

@@ -7,14 +7,11 @@ keys are found from a sample, which decides only how work is divided: results ar
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from simcost.session import stage
 
@@ -25,7 +22,6 @@ DEFAULT_SMALL_TABLE_BYTES = 8 << 20
 
 _SMALL_TABLE_ROWS = 500_000
 _SAMPLES_PER_SLICE = 20
-_MAX_HOT_GROUPS = 2_000
 _SALTS = 256
 _RANGE_CHUNK = 10_000
 
@@ -54,55 +50,61 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if size < limit and _row_count(df) <= _SMALL_TABLE_ROWS else df
 
 
-def hot_values(df: DataFrame, *columns: str, per: Sequence[str] = ()) -> list:
-    """The values of `columns` that fill more than `hot_key_rows` rows of some group of `per`.
+def hot_values(df: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame | None:
+    """Every `value` of `columns` that fills more than `hot_key_rows` rows of some group of `per`.
 
-    Only the commonest are named; the others are joined in the ordinary way.
+    The result is a saved table, or None if there is no such value.
     """
     rows = hot_key_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_SLICE / rows)
-    counts = (
+    hot = (
         df.sample(fraction, seed=0)
         .select(*per, F.explode(F.array(*columns)).alias("value"))
         .groupBy(*per, "value")
         .count()
         .where(f"value IS NOT NULL AND count >= {rows * fraction}")
     )
-    return sorted({row.value for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)})
+    return None if hot.isEmpty() else stage(hot.select("value").distinct())
 
 
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot: Sequence,
+    hot: DataFrame | None,
     spread_by: str | None = None,
+    keyless_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A left join in which `right` may have very many rows for the `hot` values of the last key.
+    """A left join in which `right` may have very many rows for the `hot_values` of the last key.
 
     Those rows are dealt into shards by `spread_by`, a column that tells them apart; without one
     they are staged with a row number. A left row is copied only to the shards that hold rows for
-    its key, so no copy comes back unmatched and the result is that of a plain left join.
+    its key, so no copy comes back unmatched and the result is that of a plain left join. Left rows
+    whose last key is null match nothing and are spread by `keyless_by`, or else by all columns.
     """
     keys = list(keys)
-    if hot:
+    is_keyless = F.col(keys[-1]).isNull()
+    if hot is not None:
         if spread_by is None:
             spread_by = "_row"
             right = stage(right.withColumn(spread_by, F.monotonically_increasing_id()))
-        is_hot = F.col(keys[-1]).isin(list(hot))
-        salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
-        right = right.withColumn("_salt", salt)
-        shards = right.where(is_hot).groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-        left = left.join(broadcast_if_small(stage(shards)), keys, "left").withColumn(
-            "_salt", F.expr("explode(coalesce(_salt, array(0)))")
-        )
+        hot = broadcast_if_small(hot).toDF("_hot")
+        marked = right.join(hot, F.col(keys[-1]) == F.col("_hot"), "left")
+        is_hot, salts = F.col("_hot").isNotNull(), max(_SALTS, task_count(left.sparkSession))
+        salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+        marked = marked.withColumn("_salt", salt)
+        shards = stage(marked.where(is_hot).select(*keys, "_salt").distinct())
+        left = left.join(broadcast_if_small(shards), keys, "left").fillna({"_salt": 0})
+        right = marked.drop("_hot")
         keys.append("_salt")
 
     # Spark sorts by the first eight bytes of the first key before it compares whole rows. Months
     # and identifiers hardly differ there, so leading with a hash makes both sorts much cheaper.
     theirs = {key: f"_right_{key}" for key in keys}
+    anywhere = F.hash(*(left.columns if keyless_by is None else [*keys, *keyless_by]))
+    own_hash = F.when(is_keyless, anywhere).otherwise(F.hash(*keys))
     same = [
-        F.hash(*keys) == F.hash(*theirs.values()),
+        own_hash == F.hash(*theirs.values()),
         *(F.expr(f"{a} = {b}") for a, b in theirs.items()),
     ]
     others = [c for c in (*left.columns, *right.columns) if c not in keys]
@@ -133,15 +135,14 @@ class SplitWindow:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        key_hash = F.xxhash64(*keys)
-        self._point = F.struct(key_hash.alias("_key"), *order)
+        self._point = F.struct(F.xxhash64(*keys).alias("_key"), *order)
         self._cuts = _split_points(like, self._point)
-        self._is_hot = key_hash.isin(sorted({cut["_key"] for cut in self._cuts}))
+        self._cut_count = 0 if self._cuts is None else self._cuts.count()
 
     @property
     def is_split(self) -> bool:
         """Whether any key is hot. If so, every method reads its input twice."""
-        return bool(self._cuts)
+        return self._cut_count > 0
 
     def running_sum(self, df: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add the sum of `value` over the key's rows up to and including this one."""
@@ -197,8 +198,9 @@ class SplitWindow:
         sliced = self._with_slice(df)
         # Joining on a struct lets null keys find their carry too.
         slice_id = F.struct(*keys, "_slice")
+        hot_keys = F.broadcast(self._cuts.selectExpr("cut._key AS _hot"))
         carries = (
-            sliced.where(self._is_hot)
+            self._with_slice(df.join(hot_keys, F.xxhash64(*keys) == F.col("_hot"), "semi"))
             .groupBy(*keys, "_slice")
             .agg(summary.alias("_summary"))
             .select(
@@ -216,27 +218,32 @@ class SplitWindow:
         )
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
-        """Number the slices by a binary search of the cuts, unrolled so that it is compiled."""
-        df = df.withColumns({"_point": F.when(self._is_hot, self._point), "_slice": F.lit(0)})
-        cuts_type = ArrayType(df.schema["_point"].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), cuts_type))
-        for bit in reversed(range(len(self._cuts).bit_length())):
+        """Number the slices of hot keys by a binary search of the cuts, unrolled to be compiled.
+
+        The cuts come from a subquery, so the plan does not grow with their number.
+        """
+        cuts = self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar()
+        df = df.withColumns({"_point": self._point, "_slice": F.lit(0)})
+        for bit in reversed(range(self._cut_count.bit_length())):
             reached = F.get(cuts, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_point")
             df = df.withColumn("_slice", F.col("_slice") + F.when(reached, 2**bit).otherwise(0))
         return df.drop("_point")
 
 
-def _split_points(df: DataFrame, point: Column) -> list[dict]:
+def _split_points(df: DataFrame, point: Column) -> DataFrame | None:
     """Evenly spaced values of `point`, kept for the keys that hold more than one of them."""
     spark = df.sparkSession
     total = df.count()
     slice_rows = max(hot_key_rows(spark), total // (4 * task_count(spark)))
     if total < 2 * slice_rows:
-        return []
+        return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = F.sort_array(F.collect_list(point))
-    spaced = F.filter(sample, lambda _, place: place % step == step - 1)
-    as_json = df.sample(step / slice_rows, seed=0).agg(F.to_json(spaced)).first()[0]
-    cuts = json.loads(as_json)
-    per_key = Counter(cut["_key"] for cut in cuts)
-    return [cut for cut in cuts if per_key[cut["_key"]] > 1]
+    sample = stage(df.sample(step / slice_rows, seed=0).select(point.alias("cut")))
+    return stage(
+        sample.orderBy("cut")
+        .withColumn("place", F.monotonically_increasing_id())
+        .where(F.col("place") % step == step - 1)
+        .withColumn("cuts_of_key", F.count("*").over(Window.partitionBy("cut._key")))
+        .where("cuts_of_key > 1")
+        .select("cut")
+    )

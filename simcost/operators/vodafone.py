@@ -73,6 +73,10 @@ def first_tariff() -> Column:
     return F.expr("min(struct(usage, tariff IS NULL, line_id, tariff)).tariff AS tariff")
 
 
+def with_component(items: DataFrame) -> DataFrame:
+    return items.withColumn("component", translate_value("usage", COMPONENTS))
+
+
 def pivot_usage_charges(items: DataFrame) -> DataFrame:
     """Put each SIM's components side by side. A SIM with only other usage stays, with nulls.
 
@@ -83,7 +87,7 @@ def pivot_usage_charges(items: DataFrame) -> DataFrame:
         for name in ("rental", "data", "sms")
     ]
     return (
-        items.withColumn("component", translate_value("usage", COMPONENTS))
+        with_component(items)
         .groupBy("month", "imsi")
         .agg(first_tariff(), *components)
         .withColumn("total", add_skip_null("rental", "data", "sms"))

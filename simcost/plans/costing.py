@@ -14,7 +14,12 @@ from simcost.config import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
 from simcost.functions.money import COSTS, currency_of
 from simcost.operators import aeris, eseye, vodafone, wl
 from simcost.operators.attribution import Devices, attribute_charges, label_unmatched
-from simcost.operators.catalog import attach_tariff, catalog_by_supplier, sim_tariff_catalog
+from simcost.operators.catalog import (
+    attach_tariff,
+    billed_tariffs,
+    catalog_by_supplier,
+    sim_tariff_catalog,
+)
 from simcost.operators.ownership import exclude_entities, links_active_at, resolve_owner
 from simcost.operators.registry import device_sim_parts, with_name
 from simcost.operators.relational import union_all
@@ -22,6 +27,7 @@ from simcost.operators.skew import hot_values
 from simcost.operators.snapshot import device_snapshot, enrich_devices
 from simcost.operators.summary import cost_summary
 from simcost.operators.temporal import within
+from simcost.operators.usage import sim_monthly_usage
 from simcost.session import concurrently, stage
 from simcost.sources.responses import sim_tariff_details, wl_sim_list
 from simcost.sources.tables import Tables
@@ -122,13 +128,23 @@ class Costing:
             return self.saved_catalog
         return stage(build_catalog(self.tables["api_responses"]))
 
+    @cached_property
+    def tariffs(self) -> DataFrame:
+        responses = self.tables["api_responses"]
+        return billed_tariffs(wl_sim_list(responses), sim_tariff_details(responses))
+
+    @cached_property
+    def usage(self) -> DataFrame:
+        volumes = self.tables["vodafone_volumes"]
+        return sim_monthly_usage(self.tables.all_lines(), self.tariffs, volumes)
+
     @cached_property
     def devices(self) -> Devices:
         """The snapshot made ready for attribution."""
         if self.saved_snapshot is not None:
             return Devices(self.snapshot, hot_values(self.snapshot, "imsi", "iccid", per=["month"]))
         hot = hot_values(self.tables["products"], "imsi", "iccid")
-        return Devices(stage(self.snapshot) if hot else self.snapshot, hot)
+        return Devices(self.snapshot if hot is None else stage(self.snapshot), hot)
 
     def charges(self, suppliers: Sequence[Supplier] = SUPPLIERS) -> DataFrame:
         """What `suppliers` billed in the calendar's months, with tariff and identifiers."""
@@ -146,10 +162,17 @@ class Costing:
             attributed = attributed.withColumn("iccid", card)
         return label_unmatched(attributed, suppliers)
 
-    def itemise(self, supplier: Supplier) -> DataFrame:
-        """One supplier's itemised report, with the columns that are particular to it."""
-        attributed = self._attributed([supplier])
-        return attributed.selectExpr("month", "supplier", *ITEMISED_COLUMNS[supplier])
+    def attributed(self, suppliers: Sequence[Supplier]) -> DataFrame:
+        """The charges of `suppliers` with the columns of all their itemised reports."""
+        columns = dict.fromkeys(name for s in suppliers for name in ITEMISED_COLUMNS[s])
+        return self._attributed(suppliers).selectExpr("month", "supplier", *columns)
+
+    def itemise(self, supplier: Supplier, attributed: DataFrame | None = None) -> DataFrame:
+        """One supplier's itemised report, worked out afresh or taken from `attributed` rows."""
+        if attributed is None:
+            return self.attributed([supplier])
+        own = attributed.where(F.col("supplier") == supplier.name)
+        return own.selectExpr("month", "supplier", *ITEMISED_COLUMNS[supplier])
 
     @cached_property
     def itemised(self) -> DataFrame:

@@ -27,4 +27,9 @@ TABLES = {
     "eseye_lines": f"line_id bigint, invoice_month date, {ESEYE_LAYOUT.ddl}",
     "vodafone_lines": f"line_id bigint, invoice_month date, {VODAFONE_LAYOUT.ddl}",
     "invoice_inbox": "file_path string, line_no bigint, line_text string",
+    "vodafone_volumes": "line_id bigint, data_mb decimal(18,6), messages bigint",
+    "tariff_offers": (
+        "offer_id bigint, supplier string, offer_month date, offer_name string, fee decimal(18,6), "
+        "allowance_mb decimal(18,6), per_mb decimal(18,6), per_sms decimal(18,6), pooled boolean"
+    ),
 }

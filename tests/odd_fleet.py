@@ -270,4 +270,12 @@ def odd_fleet(seed: int) -> dict[str, list]:
         "api_responses": fleet.responses(),
         "invoice_inbox": fleet.inbox(),
         **{layout.table: fleet.lines(layout) for layout in LAYOUTS},
+        "vodafone_volumes": [
+            (line_id, pick([0, "0.000001", 12.5, -3]), pick([0, 1, 40, -1]))
+            for line_id in fleet.random.sample(range(3000), 2000)
+        ],
+        "tariff_offers": [
+            (n, "Aeris", "2015-01", "Offer", *(pick([-1, 0, 2]) for _ in range(4)))
+            for n in range(40)
+        ],
     }

@@ -78,11 +78,35 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(
     with settings(spark, {HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}):
         hot = hot_values(right, "key")
         joined = salted_left_join(left, right, ["month", "key"], hot, spread_by)
-        assert hot == ["hot"]
+        assert rows(hot) == [("hot",)]
         assert rows(joined) == rows(left.join(right, ["month", "key"], "left"))
         assert largest_share(joined) < 0.3
 
 
+def test_every_hot_identifier_of_every_month_is_found(spark):
+    snapshot = spark.range(200 * 24 * 20).selectExpr("id % 200 AS imsi", "id DIV 4000 AS month")
+    with settings(spark, {HOT_KEY_ROWS: "20"}):
+        assert hot_values(snapshot, "imsi", per=["month"]).count() == 200
+
+
+def test_rows_without_a_key_are_spread_without_adaptive_execution(spark, skewed):
+    left = stage(skewed.selectExpr("1 AS month", "string(NULL) AS key", "id AS line_id"))
+    right = skewed.selectExpr("1 AS month", "key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(salted_left_join(left, right, ["month", "key"], None)) < 0.3
+
+
+def test_the_plan_of_a_split_window_does_not_grow_with_the_cluster(spark):
+    one_key = spark.range(200_000).selectExpr("'hot' AS key", "id")
+
+    def plan_size(slice_rows):
+        with settings(spark, {HOT_KEY_ROWS: slice_rows, "spark.sql.shuffle.partitions": "2000"}):
+            window = SplitWindow(one_key, ["key"], ["id"])
+            return len(physical_plan(window.running_sum(one_key, "total", "id")))
+
+    assert plan_size("20") < 4 * plan_size("6000")
+
+
 def test_only_small_tables_are_broadcast(spark):
     large = spark.range(10**8)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
