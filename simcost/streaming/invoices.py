@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simcost.config import DEFAULT_RULES, Calendar, Rules
-from simcost.functions.money import MONEY, money_sums, plain_number
+from simcost.functions.money import COSTS, MONEY, money_sums, plain_number
 from simcost.operators import vodafone
+from simcost.operators.attribution import attribute_charges, label_unmatched
 from simcost.operators.relational import union_all
-from simcost.operators.skew import SplitWindow
-from simcost.operators.summary import cost_summary
-from simcost.operators.temporal import among, distinct_dates, within
+from simcost.operators.skew import SplitWindow, broadcast_if_small
+from simcost.operators.summary import SUMMARY_KEYS, is_summarised
+from simcost.operators.temporal import among, within
 from simcost.plans.costing import Costing
 from simcost.plans.invoices import INVOICE_KEYS, by_invoice
 from simcost.plans.refresh import update_snapshots
@@ -99,37 +101,63 @@ class InvoiceIngest(StreamJob):
 class VodafoneSummary(StreamJob):
     """Keep the Vodafone summary reports current while invoice lines arrive in any order.
 
-    Lines are saved consolidated by SIM and usage type. The months that a batch touches are then
-    summarised afresh, which also moves a SIM whose tariff a late line has changed.
+    Lines are saved by month, consolidated by SIM and usage type. A batch takes the old charges of
+    the SIMs it touches out of the running totals and puts their new ones in, which also moves a SIM
+    whose tariff a late line has changed. Other SIMs are neither pivoted nor joined again.
     """
 
+    _GROUP = ("month", "supplier", *SUMMARY_KEYS)
+
     def __init__(
         self, tables: Tables, folder: str, calendar: Calendar, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(tables.spark, folder)
         snapshot = update_snapshots(tables, folder, calendar, rules).read()
-        self._costing = Costing(tables, calendar, rules, saved_snapshot=snapshot)
-        self._items = BatchTable(self.spark, f"{folder}/items", vodafone.consolidate_by_usage)
+        self._devices = Costing(tables, calendar, rules, saved_snapshot=snapshot).devices
+        self._calendar = calendar
+        self._rules = rules
+        by_month = partial(BatchTable, self.spark, period="month")
+        self.items = by_month(f"{folder}/items", vodafone.consolidate_by_usage)
+        self.totals = by_month(f"{folder}/totals", self._add_up)
         self.reports = Reports(self.spark, folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return vodafone.clean_lines(stream).where(within(self._costing.calendar))
+        return vodafone.clean_lines(stream).where(within(self._calendar))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self._items.write(vodafone.consolidate_by_usage(batch), batch_id)
-        months = distinct_dates(saved, "month")
-        charges = vodafone.pivot_usage_charges(self._items.read(among("month", months)))
-        itemised = self._costing.spanning(months).attribute(
-            charges.withColumn("supplier", F.lit(VODAFONE.name)), [VODAFONE]
-        )
-        self.reports.write_summaries(
-            cost_summary(itemised, self._costing.rules.keep_null_keys),
-            [(VODAFONE.name, month) for month in months],
+        arrived = self.items.write(vodafone.consolidate_by_usage(batch), batch_id)
+        months = self.items.periods_of(batch_id)
+        sims = broadcast_if_small(arrived.select("month", "imsi"))
+        earlier = self.items.before(batch_id, matching=sims, periods=months)
+        versions = {1: arrived}
+        if earlier is not None:
+            versions = {1: arrived.unionByName(earlier), -1: earlier}
+        charges = union_all(
+            vodafone.pivot_usage_charges(items).withColumn("count", F.lit(sign))
+            for sign, items in versions.items()
         )
+        self.totals.write(self._changes(charges, sims, months), batch_id)
+        summary = self.totals.read(periods=months).where("count > 0")
+        self.reports.write_summaries(summary, [(VODAFONE.name, month) for month in months])
 
     def result(self) -> DataFrame:
         return self.reports.summaries()
 
+    def _changes(self, charges: DataFrame, sims: DataFrame, months: Sequence[date]) -> DataFrame:
+        """What charges with a `count` of 1 or -1 add to each row of the summaries."""
+        snapshot = self._devices.snapshot.where(among("month", months))
+        devices = self._devices._replace(snapshot=snapshot.join(sims, sims.columns, "semi"))
+        billed = charges.withColumn("supplier", F.lit(VODAFONE.name))
+        rows = label_unmatched(attribute_charges(billed, devices, [VODAFONE]), [VODAFONE])
+        if not self._rules.keep_null_keys:
+            rows = rows.where(is_summarised())
+        return self._add_up(
+            rows.withColumns({c: F.expr(f"IF(count > 0, {c}, -{c})") for c in COSTS})
+        )
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._GROUP).agg(F.expr("sum(count) AS count"), *money_sums(*COSTS))
+
 
 class SpendAlerts(StreamJob):
     """Raise one alert at the first Vodafone line that takes a SIM's month past each limit.
@@ -144,8 +172,8 @@ class SpendAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._limits = list(limits)
-        self._balances = BatchTable(spark, f"{folder}/balances", self._subtotal)
-        self.alerts = BatchTable(spark, f"{folder}/alerts")
+        self._balances = BatchTable(spark, f"{folder}/balances", self._subtotal, period="month")
+        self.alerts = BatchTable(spark, f"{folder}/alerts", lambda rows: rows, period="month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -156,10 +184,10 @@ class SpendAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         subtotals = self._balances.write(self._subtotal(batch), batch_id)
-        touched = among("month", distinct_dates(subtotals, "month"))
+        months, sims = self._balances.periods_of(batch_id), subtotals.select(*self._SIM)
 
         # What a SIM had spent before enters as one line ahead of the batch's own.
-        opening = self._balances.before(batch_id, touched, subtotals.select(*self._SIM))
+        opening = self._balances.before(batch_id, matching=sims, periods=months)
         lines = batch if opening is None else batch.unionByName(opening)
         alerts = (
             SplitWindow(batch, self._SIM, ["line_id"])
@@ -172,7 +200,7 @@ class SpendAlerts(StreamJob):
                 F.expr(f"CAST(min_by(spent, line_id) AS {MONEY}) AS running_total"),
             )
         )
-        if (raised := self.alerts.before(batch_id, touched)) is not None:
+        if (raised := self.alerts.before(batch_id, periods=months)) is not None:
             alerts = alerts.join(raised, [*self._SIM, "spend_limit"], "left_anti")
         self.alerts.write(alerts, batch_id)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from simcost.files import Folder
 from simcost.operators.relational import latest_per_key
-from simcost.session import staging
+from simcost.session import small_frame, staging
 from simcost.sources.store import Manifests
 
 BATCH = "batch_id"
@@ -27,6 +29,9 @@ class BatchTable:
     Args:
         merge: Folds the rows of several batches, which have a `batch_id`, into the current rows.
             It is applied on reading, and to the files once there are `compact_after` folders.
+        period: A date column that divides the table in time. Readers can then open chosen periods
+            only, and a batch compacts no period but those it writes to. `merge` must not combine
+            rows of different periods.
     """
 
     def __init__(
@@ -36,13 +41,15 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
         compact_after: int = 24,
+        period: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, root)
         self._manifests = Manifests(self._folder)
         self._merge = merge
-        self._partition_by = partition_by
+        self._partition_by = [period, *partition_by] if period else list(partition_by)
         self._compact_after = compact_after
+        self._period = period
 
     @classmethod
     def keyed(cls, spark: SparkSession, root: str, keys: Sequence[str], **options) -> BatchTable:
@@ -53,46 +60,54 @@ class BatchTable:
         """Save a batch and return it as saved."""
         manifest = self._manifests.latest()
         version, parts = manifest["version"] + 1, manifest.get("parts", [])
-        if parts and batch_id < parts[-1][BATCH]:
+        if batch_id < manifest.get(BATCH, batch_id):
             raise ValueError(
                 f"{self._folder.path} is ahead of the stream; was its checkpoint lost?"
             )
 
-        def save(rows: DataFrame, number: int) -> dict:
-            folder = Manifests.new_attempt(version)
-            rows.withColumn(BATCH, F.lit(number).cast("bigint")).write.parquet(
-                f"{self._folder.path}/{folder}", partitionBy=list(self._partition_by)
-            )
-            return {BATCH: number, "folder": folder}
-
+        added = self._save(df, batch_id, version)
         parts = [part for part in parts if part[BATCH] < batch_id]
-        if self._merge and len(parts) >= self._compact_after:
-            parts = [save(self._merge(self._scan(manifest, parts)), parts[-1][BATCH])]
-        parts.append(save(df, batch_id))
+        folders = Counter(part.get("period") for part in parts)
+        full = {p["period"] for p in added if folders[p["period"]] >= self._compact_after}
+        if self._merge and full:
+            crowded = [part for part in parts if part.get("period") in full]
+            merged = self._save(self._merge(self._scan(manifest, crowded)), batch_id - 1, version)
+            parts = [*(part for part in parts if part.get("period") not in full), *merged]
         manifest = {
             "version": version,
+            BATCH: batch_id,
             "schema": df.schema.toNullable().jsonValue(),
-            "parts": parts,
+            "parts": [*parts, *added],
         }
         self._manifests.commit(manifest)
-        return self._scan(manifest, parts[-1:]).drop(BATCH)
+        return self._scan(manifest, added).drop(BATCH)
 
-    def read(self, where: Column | str = "true") -> DataFrame:
-        """The current rows among those that meet `where`, which is applied before merging."""
-        rows = self.before(None, where)
-        if rows is None:
+    def read(
+        self, where: Column | str = "true", periods: Iterable[date] | None = None
+    ) -> DataFrame:
+        """The current rows of `periods` that meet `where`, which is applied before merging."""
+        manifest = self._manifests.latest()
+        if not manifest["version"]:
             raise FileNotFoundError(f"No batch has been saved in {self._folder.path}")
-        return rows
+        rows = self.before(None, where, periods=periods)
+        return self._scan(manifest, []).drop(BATCH) if rows is None else rows
 
     def before(
-        self, batch_id: int | None, where: Column | str = "true", matching: DataFrame | None = None
+        self,
+        batch_id: int | None,
+        where: Column | str = "true",
+        matching: DataFrame | None = None,
+        periods: Iterable[date] | None = None,
     ) -> DataFrame | None:
-        """The rows as they were before a batch, or None before the first.
+        """The rows of `periods` as they were before a batch, or None if none had been saved.
 
         `where` and a semi-join with `matching` pick the rows of interest before they are merged.
         """
         manifest = self._manifests.latest()
         parts = [p for p in manifest.get("parts", []) if batch_id is None or p[BATCH] < batch_id]
+        if periods is not None:
+            wanted = set(map(str, periods))
+            parts = [part for part in parts if part["period"] in wanted]
         if not parts:
             return None
         rows = self._scan(manifest, parts).where(where)
@@ -100,13 +115,33 @@ class BatchTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._merge(rows) if self._merge else rows).drop(BATCH)
 
+    def periods_of(self, batch_id: int) -> list[date]:
+        """The periods that the batch just written had rows for."""
+        parts = self._manifests.latest()["parts"]
+        return sorted(date.fromisoformat(p["period"]) for p in parts if p[BATCH] == batch_id)
+
     def unused_folders(self) -> list[str]:
         """Compacted, replayed and abandoned writes, which may be cleared between runs."""
         parts = self._manifests.latest().get("parts", [])
         return self._manifests.attempts_without(part["folder"] for part in parts)
 
+    def _save(self, rows: DataFrame, batch_id: int, version: int) -> list[dict]:
+        attempt = Manifests.new_attempt(version)
+        arranged = rows.hint("rebalance", self._period) if self._period else rows
+        arranged.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.parquet(
+            f"{self._folder.path}/{attempt}", partitionBy=self._partition_by
+        )
+        if not self._period:
+            return [{BATCH: batch_id, "folder": attempt, "period": None}]
+        return [
+            {BATCH: batch_id, "folder": folder, "period": folder.rpartition("=")[2]}
+            for folder in self._folder.glob(f"{attempt}/{self._period}=*")
+        ]
+
     def _scan(self, manifest: dict, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"]).add(BATCH, "long")
+        if not parts:
+            return small_frame(self._spark, [], schema.toDDL())
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         rows = reader.parquet(*(f"{self._folder.path}/{part['folder']}" for part in parts))
         return rows.selectExpr(*schema.names)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simcost.config import DEFAULT_CALENDAR
+from simcost.config import DEFAULT_CALENDAR, Calendar
 from simcost.session import work_folder
 from simcost.sources.tables import Tables
 from simcost.streaming.backfill import backfill, in_order_of, keeping_together
@@ -26,13 +26,13 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct state changes of each day and state."""
-    job = DailyStateCounts(spark, work_folder(spark, "daily-counts"))
+    job = DailyStateCounts(spark, work_folder(spark, "daily-counts"), period="month")
     return backfill(job, in_order_of(Tables(spark, data_dir)["product_states"], "state_id"))
 
 
 def stream_state_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of state changes that give flapping devices away."""
-    job = StateBursts(spark, work_folder(spark, "bursts"))
+    job = StateBursts(spark, work_folder(spark, "bursts"), period="month")
     return backfill(job, in_order_of(Tables(spark, data_dir)["product_states"], "state_id"))
 
 
@@ -42,10 +42,12 @@ def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(job, keeping_together(Tables(spark, data_dir)["invoice_inbox"], "file_path"))
 
 
-def stream_vodafone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vodafone_summary(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The Vodafone summary reports."""
     tables = Tables(spark, data_dir)
-    job = VodafoneSummary(tables, work_folder(spark, "live-summary"), DEFAULT_CALENDAR)
+    job = VodafoneSummary(tables, work_folder(spark, "live-summary"), calendar)
     return backfill(job, in_order_of(tables["vodafone_lines"], "line_id"))
 
 

@@ -1,7 +1,8 @@
 """Jobs over the stream of device state changes.
 
 Changes can arrive weeks late and none may be lost, so nothing here uses a watermark. State that
-would grow without bound is kept in Parquet, of which a batch reads only the stretch it touches.
+would grow without bound is kept in Parquet by `period`, and a batch reads and rewrites only the
+periods it touches. A "day" suits a live stream; a "week" or "month" suits batches that span many.
 """
 
 from __future__ import annotations
@@ -12,12 +13,22 @@ from pyspark.sql import functions as F
 from simcost.operators.registry import with_name
 from simcost.operators.relational import without_keys
 from simcost.operators.snapshot import last_arrival, usable_changes
-from simcost.operators.temporal import among, distinct_dates
+from simcost.operators.temporal import distinct_dates
 from simcost.streaming.job import BatchTable, StreamJob
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def _period_of(moment: str, period: str) -> str:
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"Unknown period {period!r}. Choose from day, week, month.")
+    return f"date({moment})" if period == "day" else f"trunc(date({moment}), '{period}')"
+
+
+def _with_period(states: DataFrame, period: str) -> DataFrame:
+    return usable_changes(states).withColumn("period", F.expr(_period_of("created_at", period)))
+
+
 class CurrentState(StreamJob):
     """Each device's change with the highest `state_id`, whatever order changes arrive in."""
 
@@ -43,69 +54,74 @@ class CurrentState(StreamJob):
 class DailyStateCounts(StreamJob):
     """Distinct changes per day and state. A late change is credited to the day it happened."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._seen = BatchTable(spark, f"{folder}/seen")
-        self.counts = BatchTable.keyed(spark, f"{folder}/counts", ["day", "current_state_type"])
+    _KEYS = ("period", "day", "current_state_type")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_changes(stream).selectExpr(
-            "date(created_at) AS day", "current_state_type", "product_imei", "created_at"
-        )
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day") -> None:
+        super().__init__(spark, folder)
+        self._period = period
+        self.seen = BatchTable(spark, f"{folder}/seen", lambda rows: rows, period="period")
+        self.counts = BatchTable.keyed(spark, f"{folder}/counts", self._KEYS, period="period")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = among("day", distinct_dates(batch, "day"))
-
-        new = batch.distinct()
-        if (seen := self._seen.before(batch_id, touched)) is not None:
-            new = without_keys(new, seen)
-        # Sorted files let later batches skip the days they don't touch.
-        new = self._seen.write(new.sortWithinPartitions("day"), batch_id)
-
-        counts = new.selectExpr("day", "current_state_type", "1L AS changes")
-        if (earlier := self.counts.before(batch_id, touched)) is not None:
+        new = _with_period(batch, self._period).withColumn("day", F.to_date("created_at"))
+        new = new.select(*self._KEYS, "product_imei", "created_at")
+        touched = distinct_dates(new, "period")
+        if (seen := self.seen.before(batch_id, periods=touched)) is not None:
+            new = without_keys(new.distinct(), seen)
+        new = self.seen.write(new.distinct(), batch_id)
+
+        counts = new.selectExpr(*self._KEYS, "1L AS changes")
+        if (earlier := self.counts.before(batch_id, periods=touched)) is not None:
             counts = counts.unionByName(earlier)
-        totals = counts.groupBy("day", "current_state_type").agg(F.expr("sum(changes) AS changes"))
+        totals = counts.groupBy(*self._KEYS).agg(F.expr("sum(changes) AS changes"))
         self.counts.write(totals, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("period")
 
 
 class StateBursts(StreamJob):
     """Runs of at least `min_changes` changes of a device, each within `gap_minutes` of the last.
 
-    Runs of every size are saved, since a late change may extend one or unite two. A run only ever
-    grows, so a saved run is out of date exactly if another one covers it.
+    Runs of every size are saved, since a late change may extend one or unite two. They are saved
+    by period, so a change reopens only its own device's runs of its own period; the parts of a run
+    that crosses periods are joined on reading. A run only ever grows, so a saved run is out of
+    date exactly if another one covers it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap_minutes: int = 30, min_changes: int = 5
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_minutes: int = 30,
+        min_changes: int = 5,
+        period: str = "day",
     ) -> None:
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
         self._gap = f"INTERVAL {gap_minutes} MINUTES"
         self._min_changes = min_changes
-        self.runs = BatchTable(spark, f"{folder}/runs", self._drop_covered)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_changes(stream).select("product_imei", "created_at")
+        self._period = period
+        self.runs = BatchTable(spark, f"{folder}/runs", self._drop_covered, period="period")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = self._slots(batch)
-        first, last = batch.selectExpr("string(min(created_at))", "string(max(created_at))").first()
-        if first is not None:
-            in_reach = (
-                f"burst_end >= TIMESTAMP_NTZ '{first}' - {self._gap} "
-                f"AND burst_start <= TIMESTAMP_NTZ '{last}' + {self._gap}"
-            )
-            saved = self.runs.before(batch_id, in_reach, batch.select("product_imei").distinct())
-            if saved is not None:
-                pieces = pieces.unionByName(saved.withColumn("is_new", F.lit(False)))
-        self.runs.write(self._join_up(pieces).where("is_new").drop("is_new"), batch_id)
+        changes = _with_period(batch, self._period)
+        pieces, devices = self._slots(changes), changes.select("product_imei", "period").distinct()
+        periods = distinct_dates(changes, "period")
+        if (saved := self.runs.before(batch_id, matching=devices, periods=periods)) is not None:
+            pieces = pieces.unionByName(saved.withColumn("is_new", F.lit(False)))
+        runs = self._join_up(pieces, "product_imei", "period")
+        self.runs.write(runs.where("is_new").drop("is_new"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.runs.read(f"changes >= {self._min_changes}")
+        is_burst = f"changes >= {self._min_changes}"
+        before, after = (
+            _period_of(moment, self._period)
+            for moment in (f"burst_start - {self._gap}", f"burst_end + {self._gap}")
+        )
+        parts = self.runs.read(f"{is_burst} OR {before} != {after}")
+        runs = self._join_up(parts.withColumn("is_new", F.lit(False)), "product_imei")
+        return runs.where(is_burst).drop("is_new")
 
     def _slots(self, changes: DataFrame) -> DataFrame:
         """Reduce changes to one row per device and gap-long slot, which cannot hold two runs.
@@ -115,7 +131,7 @@ class StateBursts(StreamJob):
         slot = f"(hour(created_at) * 60 + minute(created_at)) DIV {self._gap_minutes} AS slot"
         return (
             changes.selectExpr("*", "date(created_at) AS day", slot)
-            .groupBy("product_imei", "day", "slot")
+            .groupBy("product_imei", "period", "day", "slot")
             .agg(
                 F.expr("min(created_at) AS burst_start"),
                 F.expr("max(created_at) AS burst_end"),
@@ -125,13 +141,13 @@ class StateBursts(StreamJob):
             .drop("day", "slot")
         )
 
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        in_time_order = "PARTITION BY product_imei ORDER BY burst_start"
+    def _join_up(self, pieces: DataFrame, *keys: str) -> DataFrame:
+        in_time_order = f"PARTITION BY {', '.join(keys)} ORDER BY burst_start"
         reach = f"max(burst_end) OVER ({in_time_order} {_EARLIER_ROWS}) + {self._gap}"
         return (
             pieces.withColumn("opens", F.expr(f"IF(burst_start <= {reach}, 0, 1)"))
             .withColumn("run", F.expr(f"sum(opens) OVER ({in_time_order})"))
-            .groupBy("product_imei", "run")
+            .groupBy(*keys, "run")
             .agg(
                 F.expr("min(burst_start) AS burst_start"),
                 F.expr("max(burst_end) AS burst_end"),

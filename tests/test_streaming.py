@@ -84,6 +84,37 @@ def test_a_late_change_unites_two_short_runs_across_midnight(spark, tmp_path):
     assert rows(job.result()) == [("d", start, start + timedelta(minutes=61), 5)]
 
 
+def test_a_batch_opens_and_compacts_only_the_periods_it_touches(spark, tmp_path):
+    table = BatchTable.keyed(spark, str(tmp_path), ["day", "key"], period="day", compact_after=10)
+    days = [day(f"2015-01-0{n}") for n in (1, 2, 3)]
+
+    def write(batch_id):
+        table.write(frame(spark, "day date, key int", [(days[batch_id % 3], batch_id)]), batch_id)
+
+    for batch_id in range(30):
+        write(batch_id)
+    before = files_under(tmp_path)
+    write(30)
+    written = [path for path in files_under(tmp_path).keys() - before if path.endswith(".parquet")]
+    opened = table.read(periods=days[:1]).inputFiles()
+    assert len(written) == len(opened) == 2
+    assert all("day=2015-01-01" in path for path in [*written, *opened])
+    assert rows(table.read(), "key") == [(n,) for n in range(31)]
+
+
+@pytest.mark.parametrize("job_type", [DailyStateCounts, StateBursts])
+def test_a_late_change_needs_no_file_of_another_day(spark, tmp_path, job_type):
+    def changes(*days):
+        return frame(spark, "product_states", [(n, "d", 1, f"2015-01-0{n} 12:00") for n in days])
+
+    job = job_type(spark, str(tmp_path))
+    job.process(changes(1, 2, 3), 0)
+    # The damage is made up for the test: opening these files would fail.
+    for path in tmp_path.rglob("period=2015-01-02/*.parquet"):
+        path.write_text("unreadable")
+    job.process(changes(1, 4), 1)
+
+
 def test_an_alert_is_raised_in_its_own_batch_and_never_again(spark, tmp_path):
     job = SpendAlerts(spark, str(tmp_path))
 
