@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carried(docs: DataFrame, *needed: str) -> DataFrame:
-    """Put the other columns into the struct `original`, where no operator's results replace them."""
+    """Put the other columns into the struct `original`, where no result can replace them."""
     others = (column(name) for name in docs.columns if name != "text")
     return docs.select("doc_id", "text", *needed, F.struct(*others).alias("original"))
 

@@ -94,7 +94,9 @@ class Blocks:
         return pairs.applyInArrow(rewritten, whole).select(*others, *made.names)
 
 
-def per_shard(messages: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def per_shard(
+    messages: DataFrame, function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     """The rows that `function` makes of all messages with the same `shard`."""
     table = table_maker(StructType.fromDDL(schema))
     return messages.groupBy("shard").applyInArrow(lambda inbox: table(function(inbox)), schema)

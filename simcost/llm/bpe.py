@@ -125,7 +125,9 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
             ids = Ragged.from_binary(batch["token_ids"].fill_null(b""), TOKEN)
             yield batch.append_column("text", vocabulary.decode(ids))
 
-    return map_batches(encoded.select(doc_id(), "token_ids"), decode, f"{TOKENS_SCHEMA}, text string")
+    return map_batches(
+        encoded.select(doc_id(), "token_ids"), decode, f"{TOKENS_SCHEMA}, text string"
+    )
 
 
 def _opens_chunk(texts: Ragged) -> np.ndarray:

@@ -72,6 +72,14 @@ def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
     return keyed.join(lookup(results), "row_key", how)
 
 
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `row_key` is `kept`, unchanged; of repeated rows, one."""
+    kept = checkpoint(verdicts.where("kept").groupBy("row_key").count())
+    rows = with_results(docs, kept, "inner")
+    repeated = rows.where("count > 1").dropDuplicates(["row_key"])
+    return rows.where("count = 1").unionByName(repeated).select("doc.*")
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.select(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
 

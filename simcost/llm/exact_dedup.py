@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simcost.llm.corpus import (
@@ -21,10 +21,10 @@ from simcost.llm.corpus import (
     checkpoint_result,
     columns_except,
     doc_id,
+    kept_rows,
     prepare_workers,
     row_key,
     whole_text,
-    with_results,
 )
 from simcost.llm.words import WHITESPACE
 
@@ -69,10 +69,7 @@ def exact_duplicate_groups(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that stay by the rules of `exact_duplicate_groups`; of repeated rows, one."""
-    keyed = docs.select("doc_id", "text", row_key())
-    kept = exact_duplicate_groups(keyed).where("kept").select("row_key").distinct()
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return with_results(docs, kept, "semi").withColumn("copy", copy).where("copy = 1").select("doc.*")
+    return kept_rows(docs, exact_duplicate_groups(docs.select("doc_id", "text", row_key())))
 
 
 def _without_whitespace(texts: pa.Array) -> pa.Array:

@@ -104,7 +104,9 @@ def _removals(docs: DataFrame, search: FuzzyLines) -> DataFrame:
     members = shared_buckets(lines, "text", search.keys, search.bands)
     wanted = lookup(checkpoint(members.select("node").distinct()))
     texts = checkpoint(lines.drop("place").join(wanted, "node").dropDuplicates(["node"]))
-    components = link_similar(members, texts.drop("check"), search.similarity, None, search.tile_bytes)
+    components = link_similar(
+        members, texts.drop("check"), search.similarity, None, search.tile_bytes
+    )
 
     # The lines of a component all go by the identity of its root, and any others by their own.
     linked = with_both(components, texts.drop("text"))
@@ -113,8 +115,10 @@ def _removals(docs: DataFrame, search: FuzzyLines) -> DataFrame:
     families = checkpoint(
         linked.unionByName(roots.union(repeated), allowMissingColumns=True)
         .groupBy(*_IDENTITY)
-        .agg(F.max("other").alias("other"), F.max("other_check").alias("other_check"))
-        .selectExpr(*_IDENTITY, "coalesce(other, node) AS root", "coalesce(other_check, check) AS root_check")
+        .agg(
+            F.expr("coalesce(max(other), node) AS root"),
+            F.expr("coalesce(max(other_check), check) AS root_check"),
+        )
     )
     contested = lines.drop("text").join(lookup(families), _IDENTITY)
     keepers = contested.groupBy("root", "root_check").agg(F.min("place").alias("keeper"))

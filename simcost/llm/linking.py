@@ -74,7 +74,9 @@ def shared_buckets(
         runs = np.cumsum(opens)
         mixed = runs[is_run_start(members[order]) & ~opens]
         shared[order[np.isin(runs, mixed, kind="table")]] = True
-        return {"bucket": buckets.values[shared].view(np.int64), "node": members[shared].view(np.int64)}
+        return {
+            "bucket": buckets.values[shared].view(np.int64), "node": members[shared].view(np.int64)
+        }
 
     schema = "shard int, shared boolean, buckets binary, nodes binary"
     messages = map_batches(nodes.select("node", column), send, schema)
@@ -92,10 +94,14 @@ def link_similar(
 
     `screen` may discard hopeless pairs (`node`, `other`) before their texts are fetched.
     """
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    leaders = members.groupBy("bucket").agg(
+        F.min("node").alias("other"), F.count("*").alias("size")
+    )
     followers = checkpoint(members.join(leaders, "bucket").where("node != other"))
     pairs = followers.select("node", "other").distinct()
-    components = connected_components(_verify(screen(pairs) if screen else pairs, texts, similarity))
+    components = connected_components(
+        _verify(screen(pairs) if screen else pairs, texts, similarity)
+    )
 
     weight = F.greatest(F.octet_length("text"), F.lit(tile_bytes // _TEXTS_PER_SLICE))
     weights = texts.select("node", F.least(weight, F.lit(tile_bytes)).alias("weight"))
@@ -220,4 +226,6 @@ def _compare_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity)
             *("in_core", "component", "text"),
         )
     )
-    return map_batches(tiled.repartition(*tile).sortWithinPartitions(*tile, "in_core"), compare, LINKS)
+    return map_batches(
+        tiled.repartition(*tile).sortWithinPartitions(*tile, "in_core"), compare, LINKS
+    )

@@ -15,7 +15,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simcost.llm.components import LINKS, with_component
@@ -23,11 +23,11 @@ from simcost.llm.corpus import (
     checkpoint,
     checkpoint_result,
     doc_id,
+    kept_rows,
     map_batches,
     row_key,
     spread,
     whole_text,
-    with_results,
 )
 from simcost.llm.hashing import shingles
 from simcost.llm.linking import TILE_BYTES, link_similar, shared_buckets, with_both
@@ -77,9 +77,7 @@ def near_duplicate_groups(docs: DataFrame, search: NearDuplicates = NearDuplicat
 
 def drop_near_duplicates(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, unchanged; of repeated rows, one."""
-    kept = _checkpointed_groups(docs, search).where("kept").select("row_key").distinct()
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return with_results(docs, kept, "semi").withColumn("copy", copy).where("copy = 1").select("doc.*")
+    return kept_rows(docs, _checkpointed_groups(docs, search))
 
 
 def _checkpointed_groups(docs: DataFrame, search: NearDuplicates) -> DataFrame:

@@ -117,7 +117,9 @@ def _pack_pieces(ids: Ragged, capacity: int, longest: int) -> _Packed:
         return np.repeat(starts, counts) + step * ranges(1, counts)
 
     left_over = ids.lengths % capacity
-    inner = [cuts(ids.starts, ids.lengths, capacity), cuts(ids.ends - left_over, left_over, longest)]
+    inner = [
+        cuts(ids.starts, ids.lengths, capacity), cuts(ids.ends - left_over, left_over, longest)
+    ]
     pieces = Ragged(ids.values, distinct(np.concatenate([ids.offsets, *inner])))
     full = np.flatnonzero(pieces.lengths == capacity)
     partial = np.flatnonzero(pieces.lengths < capacity)

@@ -46,7 +46,9 @@ DEFAULT_RULES = (
     Rule("shouting", r"2 * regexp_count(text, r'\p{Lu}{2,}+\S*+') > n_words"),
     Rule("trailing_off", r"10 * regexp_count(text, r'(?m)(?:\.\.\.|…)$') > n_words"),
     Rule("broken_encoding", r"20 * regexp_count(text, r'\x{FFFD}') > n_words"),
-    Rule("repeated_lines", r"n_dup_lines > 2 AND 2 * n_dup_lines > regexp_count(text, r'\S[^\n]*')"),
+    Rule(
+        "repeated_lines", r"n_dup_lines > 2 AND 2 * n_dup_lines > regexp_count(text, r'\S[^\n]*')"
+    ),
     Rule("symbols", "4 * n_symbols > n_words"),
     Rule("word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
 )

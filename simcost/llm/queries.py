@@ -64,8 +64,12 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 13-word windows that an earlier one has."""
-    cleaned = remove_repeated_windows(read_table(spark, data_dir).select("doc_id", "text"), width=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    cleaned = remove_repeated_windows(
+        read_table(spark, data_dir).select("doc_id", "text"), width=13
+    )
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

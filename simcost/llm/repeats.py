@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +93,9 @@ def _search(blocks: Blocks, min_length: int, report: Report, limits: tuple[int,
 
     def candidates(block: Block, estimates: pa.Table) -> Columns:
         segments = segmenter.cut(block.texts)
-        segments = segments.where(sketch.may_repeat(segments.buckets, estimates) | segments.periodic)
+        segments = segments.where(
+            sketch.may_repeat(segments.buckets, estimates) | segments.periodic
+        )
         return {
             "source": np.full(len(segments.starts), block.number, np.int32),
             "start": segments.starts,
@@ -105,7 +106,8 @@ def _search(blocks: Blocks, min_length: int, report: Report, limits: tuple[int,
     estimates = sketch.estimate(blocks, lambda block: segmenter.cut(block.texts).buckets)
     schema = "source int, start long, bucket long, bytes binary"
     segments = blocks.answer(estimates, candidates, schema).withColumn("copies", F.lit(1))
-    return _search_segments(segments, segmenter, report, limits).withColumnRenamed("source", "block")
+    found = _search_segments(segments, segmenter, report, limits)
+    return found.withColumnRenamed("source", "block")
 
 
 def _search_segments(
@@ -124,7 +126,9 @@ def _search_segments(
         found = _scan(different.join(crowded, "bucket", "anti"), segmenter.width, report).union(
             _search_segments(finer, segmenter.finer(), report, limits)
         )
-    places = segments.select("source", F.col("start").alias("origin"), _segment_id().alias("segment"))
+    places = segments.select(
+        "source", F.col("start").alias("origin"), _segment_id().alias("segment")
+    )
     return places.join(found.withColumnRenamed("source", "segment"), "segment").select(
         "source", F.expr("origin + start").alias("start"), "length", "repeat_id"
     )

@@ -97,7 +97,9 @@ def _window_hashes(block: Block, width: int) -> Ragged:
     return row_windows(hash_words(block.texts), width)
 
 
-def _propose(sketch: CountMin, shards: int, width: int, block: Block, estimates: pa.Table) -> Columns:
+def _propose(
+    sketch: CountMin, shards: int, width: int, block: Block, estimates: pa.Table
+) -> Columns:
     """Each distinct candidate once, with its first document here and whether a later one has it."""
     windows = _Windows(block, width)
     candidates = np.flatnonzero(sketch.may_repeat(windows.hashes.values, estimates))

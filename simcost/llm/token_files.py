@@ -85,7 +85,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(one_each, read, "doc_id long, start long, token_ids binary")
 
 
-def read_frames(stream: pa.NativeFile, ids_by_rank: np.ndarray) -> Iterator[tuple[pa.Array, Ragged]]:
+def read_frames(
+    stream: pa.NativeFile, ids_by_rank: np.ndarray
+) -> Iterator[tuple[pa.Array, Ragged]]:
     """The document ids and token ids of each frame of an open file. It needs no Spark session."""
     while header := stream.read(_HEADER.size):
         if len(header) < _HEADER.size or not header.startswith(_MAGIC):
@@ -184,7 +186,9 @@ def _with_starts(files: DataFrame) -> DataFrame:
         .select("stretch", tokens_before(Window.orderBy("stretch")).alias("base"))
     )
     start = F.col("base") + tokens_before(Window.partitionBy("stretch").orderBy("position"))
-    return files.join(stretches, "stretch").select("file", "n_docs", "n_tokens", start.alias("start"))
+    return files.join(stretches, "stretch").select(
+        "file", "n_docs", "n_tokens", start.alias("start")
+    )
 
 
 def _uri(spark: SparkSession, path: str) -> str:

@@ -64,7 +64,7 @@ def fit_classifier(
     for toxic, last_lot in last_lots:
         wanted |= (F.col("toxic") == toxic) & (F.col("lot") <= last_lot)
     sample = drawn.where(wanted).select("text", "toxic").toArrow()
-    sample = sample.group_by("text", use_threads=False).aggregate([("toxic", "max")]).sort_by("text")
+    sample = sample.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
     parts = Ragged.from_binary(sample["text"]).parts(_SCORE_BYTES)
     words = concatenate((word_hashes(part.to_text()) for part in parts), np.uint64)
     return train(words, sample["toxic_max"].to_numpy(), training)
@@ -111,7 +111,9 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 20) -> DataFrame
     )
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+def judge_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
     """Learn from `labels`, then add `score`, its language's `threshold` and `rejected` to `docs`.
 
     `docs` needs a `lang` column. Repeated rows get the same result, and a score equal to the

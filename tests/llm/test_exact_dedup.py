@@ -20,16 +20,22 @@ def expected_groups(records):
     for doc_id, text in records:
         group = [r for r in records if "".join(words(r[1])) == "".join(words(text))]
         keep_id, longest = min(group, key=lambda r: (-len(r[1] or ""), id_order(r[0])))
-        yield doc_id, keep_id, len(group), (doc_id, len(text or "")) == (keep_id, len(longest or ""))
+        yield doc_id, keep_id, len(group), (doc_id, len(text or "")) == (
+            keep_id, len(longest or "")
+        )
 
 
 @pytest.mark.parametrize("first_digit_bytes", [1, 128])
 def test_groups_equal_those_of_comparing_whole_texts(spark, first_digit_bytes):
-    at_digit_edges = ["x" * n + end for n in (32, 33, 128, 4224, 9000) for end in ("", " ", "y", "z")]
+    at_digit_edges = [
+        "x" * n + end for n in (32, 33, 128, 4224, 9000) for end in ("", " ", "y", "z")
+    ]
     records = [*odd_corpus(), *enumerate(at_digit_edges, 20_000)]
     docs = with_clashing_columns(documents(spark, records), "kept", "group", "digit")
     result = exact_duplicate_groups(docs, first_digit_bytes=first_digit_bytes)
-    assert bag(result, "doc_id", "keep_id", "group_size", "kept") == Counter(expected_groups(records))
+    assert bag(
+        result, "doc_id", "keep_id", "group_size", "kept"
+    ) == Counter(expected_groups(records))
     assert_passed_through(result, docs)
 
 

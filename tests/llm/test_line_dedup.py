@@ -19,7 +19,9 @@ from tests.llm.support import (
 
 
 def expected_texts(records):
-    lines = sorted({line for _, text in records for line in (text or "").split("\n") if words(line)})
+    lines = sorted(
+        {line for _, text in records for line in (text or "").split("\n") if words(line)}
+    )
     sets = [shingle_set(line, FuzzyLines.shingle_chars) for line in lines]
     labels, keepers = dict(zip(lines, similar_components(sets))), {}
     for doc_id, text in sorted(records, key=lambda record: id_order(record[0])):
@@ -36,7 +38,10 @@ def test_removal_equals_comparing_all_lines(spark):
     banner, long = prose("banner", 40), prose("long", 20_000)
     texts = [
         *ODD_TEXTS * 2,
-        *(f"{prose(n, 20)}\n\n{edited(banner, n, n % 5)}\nHome\n{prose(n, 20)}!\n" for n in range(40)),
+        *(
+            f"{prose(n, 20)}\n\n{edited(banner, n, n % 5)}\nHome\n{prose(n, 20)}!\n"
+            for n in range(40)
+        ),
         long,
         f"ab\n{edited(long, 0, 50)}\nabc\nab",
     ]

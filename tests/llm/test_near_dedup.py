@@ -72,10 +72,14 @@ def test_no_link_is_lost_in_a_bucket_that_holds_everything(spark, tile_bytes):
     for step in range(15):
         chain.append(edited(chain[-1], step, 2))
     quoting = [f"{prose('quote', 60)} {prose(n, n)}" for n in range(30)]
-    texts = [prose("stranger", 50), *chain, *quoting, *(edited(prose(0, 90), n, 2) for n in range(30))]
+    texts = [
+        prose("stranger", 50), *chain, *quoting, *(edited(prose(0, 90), n, 2) for n in range(30))
+    ]
     nodes = frame(spark, "node long, text string", enumerate(texts))
     similarity = NearDuplicates(shingle_words=4).similarity
-    got = link_similar(nodes.selectExpr("0L AS bucket", "node"), nodes, similarity, None, tile_bytes)
+    got = link_similar(
+        nodes.selectExpr("0L AS bucket", "node"), nodes, similarity, None, tile_bytes
+    )
     labels = similar_components([word_set(text) for text in texts])
     assert dict(got.collect()) == {n: label for n, label in enumerate(labels) if n != label}
 

@@ -31,7 +31,9 @@ def test_measures_are_exact_and_need_no_python(spark):
     docs = with_clashing_columns(documents(spark, records), "kept", "n_words")
     result = judge_quality(docs)
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
-    assert bag(result, "doc_id", *MEASURES) == Counter((i, *expected_measures(t)) for i, t in records)
+    assert bag(result, "doc_id", *MEASURES) == Counter(
+        (i, *expected_measures(t)) for i, t in records
+    )
     assert result.where("base_failed AND kept").isEmpty()
     assert_passed_through(result, docs)
 
@@ -56,7 +58,9 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 def test_a_rejected_document_meets_no_later_rule(spark):
     rules = [Rule("first", "n_words > 0"), Rule("second", "raise_error(text) IS NULL")]
-    assert apply_cascade(documents(spark, [(1, prose(1, 30))]), rules).first().rejected_by == "first"
+    assert apply_cascade(
+        documents(spark, [(1, prose(1, 30))]), rules
+    ).first().rejected_by == "first"
 
 
 def test_rules_are_ordered_by_fresh_rejections_per_cost():

@@ -68,7 +68,9 @@ def test_toxicity_is_accurate_on_held_out_documents(spark):
 
 
 def test_quality_rules_agree_with_the_labels(spark):
-    judged = queries.quality_rules(spark, data_dir("sf0.01")).toPandas().merge(sample("sf0.01", "labels"))
+    judged = queries.quality_rules(spark, data_dir("sf0.01")).toPandas().merge(
+        sample("sf0.01", "labels")
+    )
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[0] < 0.05 and kept[1] > 0.99
 
@@ -90,7 +92,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         4: f"{prose('b', 90)}\n\n{' '.join(words(first)[:60])} {prose('c', 90)}",
         5: None,
     }
-    folder = write_corpus(tmp_path, [*planted.items(), *labelled], [(i, i % 2) for i, _ in labelled])
+    folder = write_corpus(
+        tmp_path, [*planted.items(), *labelled], [(i, i % 2) for i, _ in labelled]
+    )
     docs = queries.read_table(spark, folder)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
@@ -99,8 +103,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
 
     expected = {1: planted[1], 2: prose("a", 30), 4: f"{prose('b', 90)}\n\n{prose('c', 90)}", 5: ""}
     expected |= dict(labelled[::2])
-    assert set(bag(docs, "doc_id", "text", "n_chars")) == {(i, t, len(t)) for i, t in expected.items()}
-    assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()} == set(expected)
+    assert set(bag(docs, "doc_id", "text", "n_chars")) == {
+        (i, t, len(t)) for i, t in expected.items()
+    }
+    assert {
+        piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()
+    } == set(expected)
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])

@@ -39,13 +39,17 @@ def expected_removals(records, width):
 
 
 @pytest.mark.parametrize(
-    ("width", "options"), [(200, {}), (200, {"block_bytes": 9000, "bucket_segments": (3, 3)}), (9, {})]
+    ("width", "options"), [
+        (200, {}), (200, {"block_bytes": 9000, "bucket_segments": (3, 3)}), (9, {})
+    ]
 )
 def test_removal_equals_counting_every_window(spark, width, options):
     records = odd_corpus()
     docs = with_clashing_columns(documents(spark, records), "n_bytes", "removed")
     result = remove_repeats(docs, width, **options).cache()
-    got = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), r.kept_bytes) for r in result.collect()]
+    got = [
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), r.kept_bytes) for r in result.collect()
+    ]
     assert Counter(got) == Counter(expected_removals(records, width))
     assert_passed_through(result, docs)
 

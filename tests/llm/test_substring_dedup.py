@@ -46,7 +46,9 @@ def test_removal_equals_a_scan_in_id_order(spark, width, options):
 def test_the_layout_can_be_kept(spark):
     docs = documents(spark, [(1, " a b\nc  d"), (2, "x\n\na\tb c y\n"), (3, "b c d"), (4, " z")])
     result = remove_repeated_windows(docs, 3, keep_layout=True)
-    assert dict(bag(result, "doc_id", "text").keys()) == {1: " a b\nc  d", 2: "x\n\ny\n", 3: "", 4: " z"}
+    assert dict(bag(result, "doc_id", "text").keys()) == {
+        1: " a b\nc  d", 2: "x\n\ny\n", 3: "", 4: " z"
+    }
 
 
 @pytest.mark.parametrize("records", [[], [(1, None)]])

@@ -132,13 +132,17 @@ def test_token_files_are_neither_overwritten_nor_read_when_damaged(spark, tmp_pa
         read_token_files(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(("records", "capacity"), [([], 8), (odd_corpus(), 2048), (odd_corpus(), 100)])
+@pytest.mark.parametrize(
+    ("records", "capacity"), [([], 8), (odd_corpus(), 2048), (odd_corpus(), 100)]
+)
 def test_every_id_is_packed_exactly_once(spark, records, capacity):
     docs = with_clashing_columns(documents(spark, records), "task", "start")
     packed = pack_documents(docs, encoder(), capacity).cache()
     pieces = packed.orderBy("sequence_id", "offset").collect()
     whole = [(doc_id, (*ids_of(text), 2)) for doc_id, text in records]
-    assert Counter((p.doc_id, p.start, p.doc_tokens, unpacked(p.token_ids)) for p in pieces) == Counter(
+    assert Counter(
+        (p.doc_id, p.start, p.doc_tokens, unpacked(p.token_ids)) for p in pieces
+    ) == Counter(
         (doc_id, start, len(ids), ids[start : start + capacity])
         for doc_id, ids in whole
         for start in range(0, len(ids), capacity)
@@ -164,6 +168,8 @@ def test_differencing_on_the_textbook_example():
 def test_sequences_are_nearly_full_even_if_whole_documents_fit_badly(spark):
     sizes = random.Random(0).choices(range(1, 1200), k=1000)
     docs = documents(spark, [(n, "a " * (size - 1)) for n, size in enumerate(sizes)]).coalesce(1)
-    filled = [n for _, n in pack_documents(docs, encoder()).groupBy("sequence_id").sum("length").collect()]
+    filled = [
+        n for _, n in pack_documents(docs, encoder()).groupBy("sequence_id").sum("length").collect()
+    ]
     assert sum(filled) == sum(sizes) and max(filled) <= 2048
     assert sum(sizes) > 0.98 * 2048 * len(filled)

@@ -21,10 +21,14 @@ LABELS = "doc_id long, toxic int"
 
 
 def test_an_insult_is_found_anywhere_in_any_row(spark):
-    examples = [(10**5 + n, f"{prose(n, 30)} {'you numpty ' * (n % 2)}{prose(-n, 9)}") for n in range(120)]
+    examples = [
+        (10**5 + n, f"{prose(n, 30)} {'you numpty ' * (n % 2)}{prose(-n, 9)}") for n in range(120)
+    ]
     probes = [(-100, f"{prose('long', 90_000)} «NUMPTY»", "xx"), (None, "You numpty!")]
     docs = with_clashing_columns(documents(spark, [*examples, *probes, *odd_corpus()]), "score")
-    labels = [*((i, i % 2) for i, _ in examples), (None, 1), (10**5, None), (10**5 + 1, 0), (-7777, 1)]
+    labels = [
+        *((i, i % 2) for i, _ in examples), (None, 1), (10**5, None), (10**5 + 1, 0), (-7777, 1)
+    ]
     judged = toxicity.judge_toxicity(docs, frame(spark, LABELS, labels)).cache()
     assert judged.count() == docs.count()
     for row in judged.collect():
@@ -40,7 +44,9 @@ def test_without_labels_nothing_is_rejected(spark, records):
 
 def test_the_training_sample_keeps_to_its_bound(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda words, labels, training: np.bincount(labels))
-    labelled = frame(spark, "text string, toxic int", [(f"{n:036}", int(n < 20)) for n in range(3000)])
+    labelled = frame(
+        spark, "text string, toxic int", [(f"{n:036}", int(n < 20)) for n in range(3000)]
+    )
     clean, toxic = toxicity.fit_classifier(labelled, sample_bytes=20_000)
     assert 90 <= clean <= 100 and toxic == 20
 
@@ -53,7 +59,9 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
 
 
 def test_wider_filters_learn_word_order():
-    texts = [f"{prose(n, 4)} {'get lost' if n % 2 else 'lost get'} {prose(-n, 4)}" for n in range(600)]
+    texts = [
+        f"{prose(n, 4)} {'get lost' if n % 2 else 'lost get'} {prose(-n, 4)}" for n in range(600)
+    ]
     labels = np.arange(600) % 2
     model = train(word_hashes(pa.array(texts[:400])), labels[:400])
     assert np.mean((model.score(pa.array(texts[400:])) > 0.5) == labels[400:]) > 0.95
