@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,8 @@ from simcost.session import stage
 _INVOICE = ("supplier", "month")
 _LABELS = ("product", "state", "tariff")
 
-# Whom a SIM is compared with on its invoice, from the most alike to the broadest.
-PEER_LEVELS = {
-    "product, state and tariff": _LABELS,
-    "product and state": ("product", "state"),
-    "whole invoice": (),
-}
+# Whom a SIM is compared with on its invoice, from the broadest group to the most alike.
+PEER_LEVELS = ((), ("product", "state"), _LABELS)
 
 # Charges are compared on a log scale, in bands 5% wide. The offset gives zero a place on it.
 _BANDS_PER_UNIT = 20
@@ -29,9 +27,9 @@ _LEVEL = f"{_BANDS_PER_UNIT} * ln(1 + double(greatest(traffic, 0)) / {_OFFSET})"
 _MIN_SPREAD = 0.75 * _BANDS_PER_UNIT
 
 
-def _norms(histogram: DataFrame, level: str, min_peers: int) -> DataFrame:
-    """The size, median band and spread of the large enough groups at one of the `PEER_LEVELS`."""
-    group = [*_INVOICE, *PEER_LEVELS[level]]
+def _norms(histogram: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The size, median band and spread of the groups at one of the `PEER_LEVELS`."""
+    group = [*_INVOICE, *labels]
     members = f"PARTITION BY {', '.join(group)}"
 
     def quartile(n: int) -> str:
@@ -45,50 +43,58 @@ def _norms(histogram: DataFrame, level: str, min_peers: int) -> DataFrame:
             f"sum(n) OVER ({members} ORDER BY band) AS place",
             f"sum(n) OVER ({members}) AS peers",
         )
-        .where(F.col("peers") >= (min_peers if PEER_LEVELS[level] else 1))
         .groupBy(*group)
         .agg(
+            F.expr("max(peers) AS peers"),
+            F.expr(f"{quartile(2)} AS own_median"),
             # A normal distribution's quartiles lie 1.349 deviations apart.
-            F.expr(
-                f"""struct('{level}' AS compared_by, max(peers) AS peers, {quartile(2)} AS median,
-                           ({quartile(3)} - {quartile(1)}) / 1.349D AS spread) AS `{level}`"""
-            )
+            F.expr(f"({quartile(3)} - {quartile(1)}) / 1.349D AS own_spread"),
         )
     )
 
 
 def sim_misuse_scores(
-    itemised: DataFrame, min_peers: int = 20, threshold: float = 3.5
+    itemised: DataFrame, trusted_peers: int = 10, threshold: float = 3.5
 ) -> DataFrame:
-    """Score each fitted SIM's monthly data and SMS charges against those of its peers.
+    """Score every SIM's monthly data and SMS charges against those of its peers.
 
     `score` is the distance above the peers' median in robust standard deviations, so a few stolen
-    cards cannot hide each other. Peers are the closest group that has `min_peers` members. Their
-    quartiles come from a histogram whose size does not grow with the fleet.
+    cards cannot hide each other. A group's figures are blended with those of the next broader one:
+    its `own_weight` is a half at `trusted_peers` members and rises smoothly with more. Quartiles
+    come from a histogram whose size does not grow with the fleet.
+
+    A SIM has a row for each device that holds it. One that is in no device is compared, under its
+    fallback labels, with the other cards that ought to be lying in a drawer.
     """
     group = [*_INVOICE, *_LABELS]
     shown = [*_INVOICE, "currency", "sim_key", "product_imei", "entity", *_LABELS]
     charges = stage(
-        itemised.where("product_imei IS NOT NULL")
-        .withColumn("traffic", F.expr("coalesce(data, 0) + coalesce(sms, 0)"))
-        .fillna({"tariff": "<unknown>"})
+        itemised.withColumn("traffic", F.expr("coalesce(data, 0) + coalesce(sms, 0)"))
+        .fillna("<unknown>", list(_LABELS))
         .groupBy(*shown)
         .agg(*money_sums("traffic"))
     )
     histogram = stage(charges.groupBy(*group, F.expr(f"int({_LEVEL} + 0.5) AS band")).count())
-    norms = histogram.select(*group).distinct()
-    for level, labels in PEER_LEVELS.items():
-        norms = norms.join(_norms(histogram, level, min_peers), [*_INVOICE, *labels], "left")
-    closest = stage(norms.select(*group, F.coalesce(*PEER_LEVELS).alias("norm")))
+    norms = histogram.selectExpr(
+        *group, "double(NULL) AS median", "double(NULL) AS spread"
+    ).distinct()
+    for labels in PEER_LEVELS:
+        blended = {
+            name: F.expr(f"coalesce({name} + own_weight * (own_{name} - {name}), own_{name})")
+            for name in ("median", "spread")
+        }
+        norms = (
+            norms.select(*group, *blended)
+            .join(_norms(histogram, labels), [*_INVOICE, *labels])
+            .withColumn("own_weight", F.expr(f"1 / (1 + pow({trusted_peers} / peers, 2))"))
+            .withColumns(blended)
+        )
     return (
-        charges.join(broadcast_if_small(closest), group)
+        charges.join(broadcast_if_small(stage(norms)), group)
         .selectExpr(
-            *shown,
-            "traffic",
-            "norm.compared_by",
-            "norm.peers",
-            f"{_OFFSET}D * expm1(norm.median / {_BANDS_PER_UNIT}) AS peer_median",
-            f"({_LEVEL} - norm.median) / greatest(norm.spread, {_MIN_SPREAD}) AS score",
+            *(*shown, "traffic", "peers", "own_weight"),
+            f"{_OFFSET}D * expm1(median / {_BANDS_PER_UNIT}) AS peer_median",
+            f"({_LEVEL} - median) / greatest(spread, {_MIN_SPREAD}) AS score",
         )
         .withColumn("is_suspect", F.col("score") > threshold)
     )

@@ -1,78 +1,130 @@
-"""Choosing tariffs for the usage classes of one invoice, inside a Spark task."""
+"""Sharing the usage classes of one invoice among tariffs, inside a Spark task."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 
-_PRICE_STEPS = 150
+_MAX_PIVOTS = 5_000
+_RELATIVE_GAP = 1e-5
+_MAX_MOVES = 2_000
 
 
-def pooled_bill(
-    fixed: np.ndarray, excess: np.ndarray, rates: np.ndarray, choice: np.ndarray
-) -> float:
-    """The bill if class `c` takes tariff `choice[c]`.
+@dataclass(frozen=True)
+class Pools:
+    """The costs of one SIM of class `c` on tariff `t`, and the number of `sims` in each class.
 
-    `fixed[c, t]` is the class's fees and SMS cost on tariff `t`, and `excess[c, t]` its megabytes
-    beyond the allowance it brings to that pool, negative if it brings more than it uses.
+    `fixed[c, t]` is its fee and whatever it pays alone. `excess[c, t]` is its megabytes beyond the
+    allowance it brings to that pool, negative if it brings more than it uses. A pool's overdraft
+    costs `rates[t]` per megabyte. A plan gives the number of SIMs for every class and tariff.
     """
-    classes = np.arange(len(choice))
-    pools = np.bincount(choice, excess[classes, choice], len(rates))
-    return fixed[classes, choice].sum() + rates @ np.maximum(pools, 0)
 
+    sims: np.ndarray
+    fixed: np.ndarray
+    excess: np.ndarray
+    rates: np.ndarray
 
-def cheapest_choice(
-    fixed: np.ndarray, excess: np.ndarray, rates: np.ndarray, current: np.ndarray
-) -> np.ndarray:
-    """A choice of tariffs that is never dearer than `current` and that no single move improves.
+    def overdrafts(self, plan: np.ndarray) -> np.ndarray:
+        return (plan * self.excess).sum(axis=0)
 
-    Classes interact only through their pools. Putting a shadow price on each pool's megabytes lets
-    every class choose alone; raising it on overdrawn pools and lowering it on slack ones approaches
-    the optimum. The best choice met on the way is then polished by moving one class at a time.
-    """
-    classes = np.arange(len(current))
-    candidates, shadow = [current], rates
-    for step in range(_PRICE_STEPS):
-        choice = (fixed + shadow * excess).argmin(axis=1)
-        candidates.append(choice)
-        pools = np.bincount(choice, excess[classes, choice], len(rates))
-        shadow = np.clip(shadow + np.sign(pools) * rates / (step + 2), 0, rates)
-    best = min(candidates, key=lambda choice: pooled_bill(fixed, excess, rates, choice)).copy()
-
-    negligible = 1e-9 * (1 + np.abs(fixed).max() + np.abs(rates * excess).max())
-    while True:
-        own = excess[classes, best]
-        pools = np.bincount(best, own, len(rates))
-        overdrawn = np.maximum(pools, 0)
-        leaving = rates[best] * (overdrawn[best] - np.maximum(pools[best] - own, 0))
-        joining = rates * (np.maximum(pools + excess, 0) - overdrawn)
-        gain = (fixed[classes, best] + leaving)[:, None] - fixed - joining
-        gain[classes, best] = 0
-        mover, tariff = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[mover, tariff] <= negligible:
-            return best
-        best[mover] = tariff
-
-
-def assign_classes(classes: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
-    """Add to each class its `best_tariff`, that tariff's prices, and its pool's cost per MB."""
-    classes = classes.sort_values(["tariff", "mb_band", "sms_band"], ignore_index=True)
-    prices = prices.sort_values("tariff", ignore_index=True)
+    def bill(self, plan: np.ndarray) -> float:
+        return (plan * self.fixed).sum() + self.rates @ np.maximum(self.overdrafts(plan), 0)
+
+    def whole_classes(self, choice: np.ndarray) -> np.ndarray:
+        return np.eye(len(self.rates), dtype=np.int64)[choice] * self.sims[:, None]
+
+    def cheapest_plan(self, current: np.ndarray) -> tuple[np.ndarray, float]:
+        """A plan no dearer than the `current` tariffs, and a bound that no plan can beat."""
+        choices, shares, bound = self._relax(current)
+        plans = [self.whole_classes(choice) for choice in choices]
+        running = np.rint(np.tensordot(shares, plans, 1).cumsum(axis=1)).astype(np.int64)
+        running[:, -1] = self.sims
+        starts = [self.whole_classes(current), np.diff(running, axis=1, prepend=0), *plans]
+        return min(map(self._polish, sorted(starts, key=self.bill)[:3]), key=self.bill), bound
+
+    def _relax(self, current: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, float]:
+        """The best plan if SIMs were divisible, as a mixture of choices for whole classes.
+
+        Classes interact only through the pools. At a shadow price for each pool's megabytes, every
+        class can choose alone, and the cost of that is a lower bound. Column generation adds such
+        choices to a simplex basis of one row per pool until the mixture reaches the bound.
+        """
+        count, scale = len(self.rates), self.sims.sum()
+        # The first columns pay for a pool's overdraft, or leave its allowance unused.
+        columns = [*-np.eye(count, count + 1), *np.eye(count, count + 1)]
+        costs, choices = [*self.rates, *np.zeros(count)], {}
+
+        def add(choice: np.ndarray) -> int:
+            plan = self.whole_classes(choice) / scale
+            choices[len(columns)] = choice
+            columns.append(np.append(self.overdrafts(plan), 1))
+            costs.append((plan * self.fixed).sum())
+            return len(columns) - 1
+
+        first = add(current)
+        basis = np.append(np.arange(count) + count * (columns[first][:-1] < 0), first)
+        bound = -np.inf
+        for _ in range(_MAX_PIVOTS):
+            table, prices = np.array(columns), np.array(costs)
+            inverse = np.linalg.inv(table[basis].T)
+            mixed, amounts = basis.copy(), np.maximum(inverse[:, -1], 0)
+            duals = prices[basis] @ inverse
+            reduced, tolerance = prices - table @ duals, _RELATIVE_GAP * abs(duals[-1]) + 1e-12
+            entering = reduced.argmin()
+            if reduced[entering] > -1e-4 * tolerance:
+                alone = self.fixed + np.clip(-duals[:-1], 0, self.rates) * self.excess
+                bound = max(bound, self.sims @ alone.min(axis=1) / scale)
+                if duals[-1] - bound <= tolerance:
+                    break
+                entering = add(alone.argmin(axis=1))
+            direction = inverse @ columns[entering]
+            limiting = np.flatnonzero(direction > 1e-9 * np.abs(direction).max())
+            if not len(limiting):
+                break
+            basis[limiting[(amounts[limiting] / direction[limiting]).argmin()]] = entering
+        used = np.flatnonzero(mixed >= first)
+        return [choices[c] for c in mixed[used]], amounts[used] / amounts[used].sum(), bound * scale
+
+    def _polish(self, plan: np.ndarray) -> np.ndarray:
+        """Move one SIM at a time while that lowers the bill, which mends the rounding."""
+        plan, negligible = plan.copy(), 1e-9 * (1 + np.abs(self.fixed).max())
+        for _ in range(_MAX_MOVES):
+            classes, tariffs = np.nonzero(plan)
+            pools = self.overdrafts(plan)
+            paid = np.maximum(pools, 0)
+            eased = paid[tariffs] - np.maximum(pools[tariffs] - self.excess[classes, tariffs], 0)
+            leaving = self.fixed[classes, tariffs] + self.rates[tariffs] * eased
+            joining = self.rates * (np.maximum(pools + self.excess[classes], 0) - paid)
+            gain = leaving[:, None] - self.fixed[classes] - joining
+            gain[np.arange(len(classes)), tariffs] = 0
+            mover, target = np.unravel_index(gain.argmax(), gain.shape)
+            if gain[mover, target] <= negligible:
+                break
+            plan[classes[mover], tariffs[mover]] -= 1
+            plan[classes[mover], target] += 1
+        return plan
+
+
+def share_classes(classes: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
+    """For each class and `best_tariff` that it uses, the places in the class that go there."""
     if classes.empty:
         return pd.DataFrame()
+    classes = classes.sort_values(["tariff", "mb_band", "sms_band"], ignore_index=True)
+    prices = prices.sort_values("tariff", ignore_index=True)
+    current = pd.Index(prices.tariff).get_indexer(classes.tariff)
 
-    fixed = np.outer(classes.sims, prices.fee) + np.outer(classes.messages, prices.per_sms)
-    excess = classes.mb.to_numpy()[:, None] - np.outer(classes.sims, prices.allowance)
-    rates = prices.per_mb.to_numpy()
-    best = cheapest_choice(
-        fixed, excess, rates, pd.Index(prices.tariff).get_indexer(classes.tariff)
-    )
+    rates, pooled = prices.per_mb.to_numpy(), prices.pooled.to_numpy()
+    excess = classes.mb.to_numpy()[:, None] - prices.allowance.to_numpy()
+    fixed = prices.fee.to_numpy() + np.outer(classes.messages, prices.per_sms)
+    fixed += ~pooled * rates * np.maximum(excess, 0)
+    plan, _ = Pools(classes.sims.to_numpy(), fixed, excess * pooled, rates).cheapest_plan(current)
 
-    overage = rates * np.maximum(np.bincount(best, excess[classes.index, best], len(rates)), 0)
-    used = np.bincount(best, classes.mb, len(rates))
-    return classes.drop(columns=["sims", "mb", "messages"]).assign(
-        best_tariff=prices.tariff.to_numpy()[best],
-        best_fee=prices.fee.to_numpy()[best],
-        best_per_sms=prices.per_sms.to_numpy()[best],
-        pool_per_mb=(overage / np.where(used > 0, used, 1))[best],
+    rows, tariffs = np.nonzero(plan)
+    last_places = plan.cumsum(axis=1)[rows, tariffs]
+    return classes.iloc[rows].drop(columns=["sims", "mb", "messages"]).assign(
+        best_tariff=prices.tariff.to_numpy()[tariffs],
+        first_place=last_places - plan[rows, tariffs] + 1,
+        last_place=last_places,
     )

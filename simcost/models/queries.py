@@ -7,30 +7,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from simcost.analytics.costs import owner_monthly_totals
-from simcost.config import DEFAULT_CALENDAR
+from simcost.config import DEFAULT_CALENDAR, Calendar
 from simcost.models import forecasts, misuse, supplier_guess, tariffs, usage
-from simcost.plans.costing import Costing, build_catalog
+from simcost.plans.costing import Costing
 from simcost.session import stage
 from simcost.sources.tables import Tables
 
 # The months that divide learning from predicting, early enough to compare with what happened.
-FORECAST_ORIGIN = date(2015, 7, 1)
+MONTHS_AFTER_FORECAST_ORIGIN = 5
 FIRST_DORMANCY_MONTH = date(2015, 5, 1)
 
 
-def fleet_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_state_projection(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The fleet's expected mix of states over the next two years."""
     return forecasts.fleet_state_projection(
-        Costing(Tables(spark, data_dir)).snapshot, DEFAULT_CALENDAR
+        Costing(Tables(spark, data_dir), calendar).snapshot, calendar
     )
 
 
-def owner_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_cost_forecast(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Three months of forecast cost per owner, beside what was then billed."""
-    itemised = Costing(Tables(spark, data_dir), with_states=False).itemised
-    return forecasts.owner_cost_forecast(
-        owner_monthly_totals(itemised, DEFAULT_CALENDAR), FORECAST_ORIGIN
-    )
+    itemised = Costing(Tables(spark, data_dir), calendar, with_states=False).itemised
+    origin = max(calendar.months[:-MONTHS_AFTER_FORECAST_ORIGIN], default=calendar.first)
+    return forecasts.owner_cost_forecast(owner_monthly_totals(itemised, calendar), origin)
 
 
 def guess_sim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +45,11 @@ def guess_sim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective base fee and unit prices of each WL and Intelligent tariff."""
     tables = Tables(spark, data_dir)
-    return tariffs.tariff_price_fit(tables["wl_lines"], build_catalog(tables["api_responses"]))
+    return tariffs.tariff_price_fit(tables["wl_lines"], Costing(tables).tariffs)
 
 
 def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return stage(tariffs.sim_usage(tables.all_lines(), build_catalog(tables["api_responses"])))
+    return tariffs.sim_usage(Costing(Tables(spark, data_dir)).usage)
 
 
 def tariff_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,15 @@ def tariff_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_tariff_optimisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff and pool for each SIM that would have made each month's bill lowest."""
-    sim_months = _usage(spark, data_dir)
-    return tariffs.pooled_tariff_optimisation(sim_months, stage(tariffs.price_list(sim_months)))
+    sim_months = stage(_usage(spark, data_dir))
+    return tariffs.pooled_tariff_optimisation(sim_months, tariffs.price_list(sim_months))
+
+
+def tariff_offer_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best tariff and pool for each SIM if the suppliers' quoted offers were taken up too."""
+    sim_months = stage(_usage(spark, data_dir))
+    offers = tariffs.offered_prices(Tables(spark, data_dir)["tariff_offers"])
+    return tariffs.pooled_tariff_optimisation(sim_months, tariffs.price_list(sim_months), offers)
 
 
 def sim_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +81,8 @@ def sim_dormancy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.where("went_idle IS NOT NULL")
 
 
-def sim_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sim_misuse_scores(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """How far each SIM's monthly traffic stands out among like devices."""
-    return misuse.sim_misuse_scores(Costing(Tables(spark, data_dir)).itemised)
+    return misuse.sim_misuse_scores(Costing(Tables(spark, data_dir), calendar).itemised)

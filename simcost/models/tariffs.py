@@ -6,21 +6,22 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simcost.functions.money import COSTS, MONEY, currency_of
+from simcost.functions.money import MONEY, add_strict, currency_of
 from simcost.functions.sims import NO_TARIFF
-from simcost.models import pool_solver
-from simcost.operators import aeris, eseye, vodafone, wl
-from simcost.operators.relational import union_all
-from simcost.operators.skew import broadcast_if_small
+from simcost.models import pool_solver, price_steps
+from simcost.operators.skew import SplitWindow, broadcast_if_small
 from simcost.session import stage
-from simcost.suppliers import AERIS, ESEYE, VODAFONE, WL_LAYOUT, InvoiceLines
 
-# The solver travels with its tasks, so executors need not have this package installed.
+# These travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pool_solver)
+cloudpickle.register_pickle_by_value(price_steps)
 
 # Data and SMS usage count as collinear if their squared correlation is this close to 1.
 _COLLINEAR = 1e-12
-_TARIFF = ["supplier", "month", "tariff"]
+_INVOICE = ["supplier", "month"]
+_TARIFF = [*_INVOICE, "tariff"]
+_TERMS = ["fee", "allowance", "per_mb", "per_sms"]
+_CLASS = [*_TARIFF, "mb_band", "sms_band"]
 
 # Logarithmic bands of usage, about 6% wide for data and coarser for SMS, which costs less.
 _MB_BAND = "int(16 * log1p(mb)) AS mb_band"
@@ -69,124 +70,164 @@ def tariff_price_fit(wl_lines: DataFrame, catalog: DataFrame, min_lines: int = 3
     )
 
 
-def sim_usage(lines: InvoiceLines, catalog: DataFrame) -> DataFrame:
-    """Each SIM's month: tariff, costs, and the `mb` and `messages` that Vodafone doesn't state."""
-    sole_tariffs = (
-        catalog.where(F.col("tariff_name") != NO_TARIFF)
-        .groupBy("supplier", "ctn")
-        .agg(F.expr("IF(min(tariff_name) = max(tariff_name), min(tariff_name), NULL) AS tariff"))
+def sim_usage(monthly_usage: DataFrame) -> DataFrame:
+    """`sim_monthly_usage` as the price models take it. `total` is what its three charges add to."""
+    total = add_strict("rental", "data_charge", "sms_charge")
+    return monthly_usage.withColumn("total", total).selectExpr(
+        *_INVOICE,
+        f"nullif(tariff, '{NO_TARIFF}') AS tariff",
+        *("sim_key", "rental", "data_charge AS data", "sms_charge AS sms", "total"),
+        *("greatest(data_mb, 0) AS mb", "greatest(sms_sent, 0) AS messages"),
     )
-    by_number = wl.sim_charges(lines[WL_LAYOUT]).join(sole_tariffs, ["supplier", "ctn"], "left")
-    others = {
-        AERIS: aeris.sim_charges(lines[AERIS.layout], clean_first=True).selectExpr(
-            "*", "bill_pkt_kb / 1024 AS mb", "bill_sms_mo_msgs + bill_sms_mt_msgs AS messages"
-        ),
-        ESEYE: eseye.sim_charges(lines[ESEYE.layout]).selectExpr(
-            "*", "coalesce(data_quantity, 0) AS mb", "coalesce(sms_quantity, 0) AS messages"
-        ),
-        VODAFONE: vodafone.sim_charges(lines[VODAFONE.layout]),
-    }
-    frames = [
-        by_number.withColumnRenamed("ctn", "sim_key"),
-        *(
-            df.selectExpr("*", f"'{s.name}' AS supplier", f"{s.billed_by} AS sim_key")
-            for s, df in others.items()
-        ),
-    ]
-    volumes = (f"CAST(IF({v} < 0, 0, {v}) AS {MONEY}) AS {v}" for v in ("mb", "messages"))
-    return union_all(frames).selectExpr(*_TARIFF, "sim_key", *COSTS, *volumes)
 
 
-def _allowances(metered: DataFrame) -> DataFrame:
-    """Per tariff, the usage that best separates SIMs with a data charge from those without."""
-    so_far = f"PARTITION BY {', '.join(_TARIFF)} ORDER BY mb_band"
-    return (
-        metered.where("mb > 0")
+def price_list(usage: DataFrame) -> DataFrame:
+    """Each tariff's `fee`, `allowance`, `per_mb` beyond it and `per_sms`, for every billed month.
+
+    The allowance is estimated from all months together. If nobody ever overran, it is the most that
+    anyone used, and `allowance_is_minimum`. Prices change only in the months where the SIMs show a
+    step, and are null where no SIM paid them. The fit runs per tariff on medians by band of usage,
+    whose number does not grow with the fleet.
+    """
+    free, charged = "mb > 0 AND data = 0", "mb > 0 AND data > 0"
+    counted = {
+        "sims": "true",
+        "free": free,
+        "charged": charged,
+        "renting": "rental >= 0",
+        "texting": "sms >= 0 AND messages > 0",
+    }
+    sampled = {
+        "mb": f"IF({charged}, double(mb), NULL)",
+        "data": f"IF({charged}, double(data), NULL)",
+        "fee": f"IF({counted['renting']}, double(rental), NULL)",
+        "per_sms": f"IF({counted['texting']}, double(sms) / messages, NULL)",
+    }
+    bands = (
+        usage.where("tariff IS NOT NULL")
         .groupBy(*_TARIFF, F.expr(_MB_BAND))
         .agg(
-            F.expr("count_if(data = 0) - count_if(data > 0) AS votes"),
-            F.expr("double(max(mb) FILTER (WHERE data = 0)) AS free_mb"),
+            *(F.expr(f"count_if({sql}) AS {name}") for name, sql in counted.items()),
+            *(F.expr(f"percentile_approx({sql}, 0.5, 100) AS {n}") for n, sql in sampled.items()),
+            F.expr(f"double(max(mb) FILTER (WHERE {free})) AS free_mb"),
         )
-        .withColumn("support", F.expr(f"sum(votes) OVER ({so_far})"))
-        .groupBy(*_TARIFF)
-        .agg(F.expr("max(struct(support, -mb_band, free_mb)) AS best"))
-        .selectExpr(*_TARIFF, "IF(best.support > 0, best.free_mb, 0) AS allowance")
+    )
+    return bands.groupBy("supplier", "tariff").applyInPandas(
+        price_steps.price_history,
+        "supplier string, month date, tariff string, fee double, allowance double, per_mb double, "
+        "per_sms double, allowance_is_minimum boolean, sims bigint",
     )
 
 
-def price_list(usage: DataFrame, min_sims: int = 5) -> DataFrame:
-    """Each tariff's monthly `fee`, data `allowance`, `per_mb` beyond it and `per_sms`.
-
-    Medians keep part months, credits and roaming from distorting the prices. A tariff is listed
-    for a month only if `min_sims` SIMs show its fee and some show both unit prices.
-    """
-    metered = usage.where("tariff IS NOT NULL AND mb IS NOT NULL")
-    samples = {
-        "fee": "IF(rental > 0, double(rental), NULL)",
-        "per_mb": "IF(data > 0 AND mb > allowance, data / (mb - allowance), NULL)",
-        "per_sms": "IF(sms >= 0 AND messages > 0, double(sms) / messages, NULL)",
-    }
-    medians = [F.expr(f"percentile_approx({sql}, 0.5) AS {name}") for name, sql in samples.items()]
+def offered_prices(offers: DataFrame) -> DataFrame:
+    """The suppliers' complete and plausible offers as tariffs; of repeated ones, the first."""
+    terms = ("fee", "allowance_mb", "per_mb", "per_sms")
     return (
-        metered.join(broadcast_if_small(stage(_allowances(metered))), _TARIFF)
-        .groupBy(*_TARIFF, "allowance")
-        .agg(F.expr("count_if(rental > 0) AS sims"), *medians)
-        .where(F.col("sims") >= min_sims)
-        .selectExpr(*_TARIFF, "fee", "allowance", "per_mb", "per_sms")
-        .dropna()
+        offers.where(" AND ".join(f"{term} >= 0" for term in terms))
+        .groupBy("supplier", "offer_month", "offer_name", "pooled", *terms)
+        .agg(F.min("offer_id").alias("offer_id"))
+        .selectExpr(
+            *("supplier", "offer_month AS month"),
+            "concat_ws(' ', offer_name, concat('(offer ', offer_id, ')')) AS tariff",
+            *(f"double({term}) AS {name}" for term, name in zip(terms, _TERMS, strict=True)),
+            "pooled IS TRUE AS pooled",
+        )
     )
 
 
-def pooled_tariff_optimisation(usage: DataFrame, prices: DataFrame) -> DataFrame:
+def pooled_tariff_optimisation(
+    usage: DataFrame, prices: DataFrame, offers: DataFrame | None = None
+) -> DataFrame:
     """Put each SIM on the tariff that makes its supplier's whole bill for the month lowest.
 
-    The SIMs of a tariff share their allowances as one pool, so light users are worth placing beside
-    heavy ones. SIMs are first grouped into classes of near-equal usage on a logarithmic grid; the
-    search runs on one invoice's classes, whose number does not grow with the fleet.
+    The choice is among the billed tariffs in `prices`, all of which are taken to allow pooling, and
+    the `offered_prices`. The SIMs of a pooled tariff share their allowances, so light users are
+    worth placing beside heavy ones. SIMs are grouped into classes of near-equal usage, whose number
+    does not grow with the fleet. A linear programme per invoice says how many of each class go to
+    each tariff, and a distributed ranking within the class says which.
 
     `current_cost` is the list price of the SIM's own tariff without pooling. `pooled_cost` is the
     fee and SMS of `best_tariff` plus a share of the pool's overage by megabytes. The total never
     rises, though a single SIM's cost may. A SIM without a priced tariff stays as it was billed.
-    Both inputs are read twice, so pass saved ones.
     """
-    bands = ["mb_band", "sms_band"]
-    priced = usage.join(broadcast_if_small(prices), _TARIFF, "left")
-    banded = priced.selectExpr("*", _MB_BAND, _SMS_BAND)
-    classes = (
-        banded.where("fee IS NOT NULL")
-        .groupBy(*_TARIFF, *bands)
-        .agg(
-            F.expr("count(*) AS sims"),
-            F.expr("double(sum(mb)) AS mb"),
-            F.expr("double(sum(messages)) AS messages"),
-        )
-    )
-    choices = stage(
-        classes.groupBy("supplier", "month")
-        .cogroup(prices.groupBy("supplier", "month"))
-        .applyInPandas(
-            pool_solver.assign_classes,
-            "supplier string, month date, tariff string, mb_band int, sms_band int, "
-            "best_tariff string, best_fee double, best_per_sms double, pool_per_mb double",
+    own = _with_all_prices(prices).withColumn("pooled", F.lit(True))
+    terms = stage(own if offers is None else own.unionByName(offers))
+    current = "fee + per_mb * greatest(mb - allowance, 0) + per_sms * messages"
+    sims = stage(
+        usage.join(broadcast_if_small(terms), _TARIFF, "left").selectExpr(
+            *(*_TARIFF, "sim_key", "mb", "messages", _MB_BAND, _SMS_BAND),
+            "fee IS NOT NULL AS is_priced",
+            f"CAST(coalesce({current}, total) AS {MONEY}) AS current_cost",
         )
     )
-    current = "fee + per_mb * greatest(mb - allowance, 0) + per_sms * messages"
-    pooled = "best_fee + pool_per_mb * mb + best_per_sms * messages"
+    planned = stage(_with_pooled_cost(stage(_assign(sims.where("is_priced"), terms)), terms))
+    # Classes are planned by their mean usage, so a plan that gains next to nothing might lose.
+    gains = planned.groupBy(*_INVOICE).agg(F.expr("sum(pooled_cost) < sum(current_cost) AS gains"))
     return (
-        banded.join(broadcast_if_small(choices), [*_TARIFF, *bands], "left")
+        planned.join(F.broadcast(gains), _INVOICE)
+        .unionByName(sims.where("NOT is_priced"), allowMissingColumns=True)
         .withColumn("currency", currency_of())
         .selectExpr(
-            "supplier",
-            "month",
-            "sim_key",
-            "currency",
-            "mb",
-            "messages",
-            "tariff",
-            "fee IS NOT NULL AS is_priced",
-            f"CAST(coalesce({current}, total) AS {MONEY}) AS current_cost",
-            "coalesce(best_tariff, tariff) AS best_tariff",
-            f"CAST(coalesce({pooled}, total) AS {MONEY}) AS pooled_cost",
+            *(*_INVOICE, "sim_key", "currency", "mb", "messages"),
+            *("tariff", "is_priced", "current_cost"),
+            "IF(gains, best_tariff, tariff) AS best_tariff",
+            "IF(gains, pooled_cost, current_cost) AS pooled_cost",
         )
         .withColumn("saving", F.expr(f"CAST(current_cost - pooled_cost AS {MONEY})"))
     )
+
+
+def _with_all_prices(prices: DataFrame) -> DataFrame:
+    """Take an unobserved price from the tariff's nearest month, or else assume a dear one."""
+    months = "PARTITION BY supplier, tariff ORDER BY month"
+
+    def nearest(price: str) -> str:
+        return f"last({price}, true) OVER ({months}), last({price}, true) OVER ({months} DESC)"
+
+    def dearest(price: str) -> str:
+        return f"max({price}) OVER (PARTITION BY supplier)"
+
+    return prices.selectExpr(
+        *(*_TARIFF, f"coalesce({nearest('fee')}) AS fee", "allowance"),
+        f"coalesce({nearest('per_mb')}, {dearest('per_mb')}, {dearest('fee')}) AS per_mb",
+        f"coalesce({nearest('per_sms')}, {dearest('per_sms')}, 0) AS per_sms",
+    ).where("fee IS NOT NULL")
+
+
+def _assign(sims: DataFrame, terms: DataFrame) -> DataFrame:
+    classes = sims.groupBy(*_CLASS).agg(
+        F.expr("count(*) AS sims"),
+        F.expr("avg(double(mb)) AS mb"),
+        F.expr("avg(double(messages)) AS messages"),
+    )
+    shares = stage(
+        classes.groupBy(*_INVOICE)
+        .cogroup(terms.groupBy(*_INVOICE))
+        .applyInPandas(
+            pool_solver.share_classes,
+            "supplier string, month date, tariff string, mb_band int, sms_band int, "
+            "best_tariff string, first_place bigint, last_place bigint",
+        )
+    )
+    drawn = sims.withColumn("lot", F.xxhash64("sim_key"))
+    return (
+        SplitWindow(drawn, _CLASS, ["lot", "sim_key"])
+        .running_sum(drawn, "place", F.lit(1))
+        .join(broadcast_if_small(shares), _CLASS)
+        .where("place BETWEEN first_place AND last_place")
+        .select(*sims.columns, "best_tariff")
+    )
+
+
+def _with_pooled_cost(assigned: DataFrame, terms: DataFrame) -> DataFrame:
+    pool = [*_INVOICE, "best_tariff"]
+    pools = stage(
+        assigned.groupBy(*pool)
+        .agg(F.expr("count(*) AS members"), F.expr("double(sum(mb)) AS used"))
+        .join(terms.withColumnRenamed("tariff", "best_tariff"), pool)
+    )
+    share = "coalesce(try_divide(greatest(used - members * allowance, 0), used), 0) * mb"
+    cost = f"fee + per_sms * messages + per_mb * IF(pooled, {share}, greatest(mb - allowance, 0))"
+    return assigned.join(broadcast_if_small(pools), pool).selectExpr(
+        *assigned.columns, f"CAST({cost} AS {MONEY}) AS pooled_cost"
+    )

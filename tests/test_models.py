@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from simcost.config import Calendar
 from simcost.definitions import definition
 from simcost.models import forecasts, misuse, queries, supplier_guess, tariffs, usage
-from simcost.models.pool_solver import cheapest_choice, pooled_bill
+from simcost.models.pool_solver import Pools
 from simcost.sources.tables import Tables
 from tests.support import data_dir, day, duck, frame, rows
 
@@ -181,54 +181,87 @@ def test_dormancy_risk_ranks_as_well_as_the_fall_in_usage_and_cannot_see_ahead(s
     assert set(rows(with_hindsight)) <= set(rows(predicted_then))
 
 
-def test_stolen_cards_stand_out_among_their_own_kind(spark):
-    fleet = [("Lamp", 1 + n % 3) for n in range(40)] + [("Camera", 200 + n) for n in range(40)]
-    unusual = [("Lamp", 220), ("Lamp", 230), ("Lamp", 240), ("Prototype", 2)]
+def misuse_scores(spark, charges):
     itemised = frame(
         spark,
         "sim_key string, product string, data decimal(28,6), sms decimal(28,6), tariff string",
-        [(str(n), *charge) for n, charge in enumerate(unusual + fleet)],
+        [(str(n), *charge) for n, charge in enumerate(charges)],
     ).selectExpr(
         "*",
-        "sim_key AS product_imei",
+        "IF(product = 'Spare', NULL, sim_key) AS product_imei",
         "DATE '2015-01-01' AS month",
         *(f"'same' AS {name}" for name in ("supplier", "currency", "entity", "state")),
     )
-    scores = misuse.sim_misuse_scores(itemised)
-    assert scores.count() == 84
-    assert rows(scores.where("is_suspect"), "sim_key", "peers") == [("0", 43), ("1", 43), ("2", 43)]
-    assert rows(scores.where("sim_key = '3'"), "compared_by", "peers") == [("whole invoice", 84)]
+    return misuse.sim_misuse_scores(itemised)
+
+
+def test_stolen_cards_stand_out_among_their_own_kind(spark):
+    fleet = [("Lamp", 1 + n % 3) for n in range(40)] + [("Camera", 200 + n) for n in range(40)]
+    unusual = [("Lamp", 220), ("Lamp", 230), ("Lamp", 240), ("Prototype", 2), ("Spare", 50)]
+    scores = misuse_scores(spark, unusual + fleet + [("Spare", 0)] * 30)
+    assert scores.count() == 115
+    suspects = rows(scores.where("is_suspect"), "sim_key", "peers")
+    assert suspects == [("0", 43), ("1", 43), ("2", 43), ("4", 31)]
+    assert rows(scores.where("sim_key = '3'"), "own_weight < 0.01") == [(True,)]
+
+
+def test_one_more_peer_hardly_moves_a_score(spark):
+    groups = [(f"Lamp {size}", 1 if n else 50) for size in (19, 20) for n in range(size)]
+    scores = misuse_scores(spark, groups + [("Camera", 200)] * 100)
+    (low,), (high,) = rows(scores.where("traffic = 50"), "score")
+    assert high - low < 0.3
+
+
+def test_confirmed_thefts_score_above_other_cards(spark):
+    folder = data_dir("sf0.1")
+    cases = spark.read.parquet(f"{folder}/misuse_reports.parquet").where("outcome = 'stolen'")
+    stolen = cases.selectExpr("supplier", "invoice_month AS month", "sim_key", "true AS stolen")
+    scores = queries.sim_misuse_scores(spark, folder).join(
+        stolen.distinct(), stolen.columns[:3], "left"
+    )
+    judged = scores.selectExpr("score", "stolen IS NOT NULL AS stolen").toArrow().to_pandas()
+    assert area_under_curve(judged.score, judged.stolen) > 0.75
+
+
+def random_pools(rng, sims, tariff_count):
+    mb = rng.lognormal(1, 1, len(sims))
+    fees, allowances, rates = (
+        np.sort(
+            rng.uniform(low, high, tariff_count)
+        ) for low, high in ((0.2, 2), (0, 8), (0.05, 0.5))
+    )
+    return Pools(sims, np.tile(fees, (len(sims), 1)), mb[:, None] - allowances, rates[::-1])
 
 
 def test_the_pool_search_comes_close_to_exhaustive_search():
     rng = np.random.default_rng(0)
     gaps = []
     for _ in range(60):
-        mb, current = rng.lognormal(1, 1, 7), rng.integers(0, 3, 7)
-        fees, allowances = np.sort(rng.uniform(0.2, 2, 3)), np.sort(rng.uniform(0, 8, 3))
-        problem = (
-            np.tile(fees, (7, 1)),
-            mb[:, None] - allowances,
-            np.sort(rng.uniform(0.05, 0.5, 3))[::-1],
-        )
-        found = pooled_bill(*problem, cheapest_choice(*problem, current))
-        assert found <= pooled_bill(*problem, current)
-        gaps.append(
-            found / min(pooled_bill(*problem, np.array(c)) for c in product(range(3), repeat=7)) - 1
-        )
+        pools, current = random_pools(rng, np.ones(7, int), 3), rng.integers(0, 3, 7)
+        found = pools.bill(pools.cheapest_plan(current)[0])
+        assert found <= pools.bill(pools.whole_classes(current))
+        every_plan = (pools.whole_classes(np.array(c)) for c in product(range(3), repeat=7))
+        gaps.append(found / min(map(pools.bill, every_plan)) - 1)
     assert np.mean(gaps) < 0.005 and max(gaps) < 0.05
 
 
-def test_prices_are_recovered_and_a_light_user_is_pooled_with_a_heavy_one(spark):
+def test_plans_for_large_classes_reach_their_lower_bound():
+    rng = np.random.default_rng(1)
+    for _ in range(20):
+        pools = random_pools(rng, rng.integers(1000, 9000, 200), 8)
+        plan, bound = pools.cheapest_plan(rng.integers(0, 8, 200))
+        assert plan.min() >= 0 and np.array_equal(plan.sum(axis=1), pools.sims)
+        assert bound * (1 - 1e-9) <= pools.bill(plan) <= bound * 1.0001
+
+
+def usage_of(spark, records, month="DATE '2015-01-01'"):
     schema = "sim_key string, tariff string, " + ", ".join(
         f"{name} decimal(28,6)" for name in ("mb", "messages", "rental", "data", "sms", "total")
     )
+    return frame(spark, schema, records).selectExpr("*", "'WL' AS supplier", f"{month} AS month")
 
-    def on_one_invoice(records):
-        return frame(spark, schema, records).selectExpr(
-            "*", "'WL' AS supplier", "DATE '2015-01-01' AS month"
-        )
 
+def test_prices_are_recovered_and_light_users_are_pooled_with_heavy_ones(spark):
     terms = {"small": (1, 0, 1), "large": (3, 10, 1)}
     billed = [
         (f"{name}{mb}", name, mb, 2, fee, per_mb * max(mb - allowance, 0), 1)
@@ -236,8 +269,8 @@ def test_prices_are_recovered_and_a_light_user_is_pooled_with_a_heavy_one(spark)
         for mb in (0, 5, 10, 15, 20, 25)
     ]
     charge_missing = ("stray", "small", 30, 0, 1, 0, 0)
-    prices = tariffs.price_list(on_one_invoice([*billed, charge_missing]))
-    assert {row[2]: row[3:] for row in rows(prices)} == {
+    prices = tariffs.price_list(usage_of(spark, [*billed, charge_missing]))
+    assert {row[2]: row[3:7] for row in rows(prices)} == {
         name: (*t, 0.5) for name, t in terms.items()
     }
 
@@ -246,16 +279,51 @@ def test_prices_are_recovered_and_a_light_user_is_pooled_with_a_heavy_one(spark)
         ("light", "small", 0, 0),
         ("unpriced", "other", 5, 0, 0, 0, 0, 7),
     ]
-    plan = tariffs.pooled_tariff_optimisation(on_one_invoice(sims), prices)
+    plan = tariffs.pooled_tariff_optimisation(usage_of(spark, sims), prices)
     assert rows(plan, "sim_key", "best_tariff", "current_cost", "pooled_cost") == [
         ("heavy", "large", 21, 3),
         ("light", "large", 1, 3),
         ("unpriced", "other", 7, 7),
     ]
 
+    fleet = usage_of(spark, [(str(n), "small", 100 * (n < 100), 0) for n in range(10_100)])
+    plan = tariffs.pooled_tariff_optimisation(fleet, prices)
+    assert rows(plan, "sum(pooled_cost)", "count_if(best_tariff = 'large')") == [(12_100, 1000)]
+
+
+def test_a_tariff_on_which_nobody_overran_is_listed_and_chosen(spark):
+    sims = usage_of(spark, [("a", "roomy", 50, 0, 2, 0, 0), ("b", "metered", 40, 0, 1, 40, 0)])
+    prices = tariffs.price_list(sims)
+    assert rows(prices.drop("supplier", "month", "sims")) == [
+        ("metered", 1, 0, 1, None, False),
+        ("roomy", 2, 50, None, None, True),
+    ]
+    plan = tariffs.pooled_tariff_optimisation(sims, prices)
+    assert rows(plan, "best_tariff", "pooled_cost") == [("roomy", 2)] * 2
+
+
+def test_noise_is_no_price_change_but_a_rise_shows_in_its_month(spark):
+    rng = np.random.default_rng(2)
+    billed = [
+        (str(month), name, mb, 0, 4, round(price * max(mb - 5, 0) * rng.normal(1, 0.01), 4), 0)
+        for month in range(24)
+        for name, price in {"constant": 0.1, "rising": 0.1 if month < 15 else 0.11}.items()
+        for mb in rng.lognormal(2.5, 1, 15).round(3).tolist()
+    ]
+    sims = usage_of(spark, billed, "add_months(DATE '2014-01-01', int(sim_key))")
+    steps = tariffs.price_list(sims).groupBy("tariff", "allowance", "per_mb").agg(F.min("month"))
+    assert rows(steps, "tariff", "round(allowance)", "round(per_mb, 2)", "`min(month)`") == [
+        ("constant", 5, 0.1, day("2014-01")),
+        ("rising", 5, 0.1, day("2014-01")),
+        ("rising", 5, 0.11, day("2015-04")),
+    ]
+
 
-def test_pooling_never_raises_an_invoice(spark):
-    plan = queries.pooled_tariff_optimisation(spark, data_dir("sf0.01")).toPandas()
+@pytest.mark.parametrize(
+    "query", [queries.pooled_tariff_optimisation, queries.tariff_offer_savings]
+)
+def test_pooling_never_raises_an_invoice(spark, query):
+    plan = query(spark, data_dir("sf0.01")).toPandas()
     assert not plan.duplicated(["supplier", "month", "sim_key"]).any()
     savings = plan.groupby(["supplier", "month"]).saving.sum()
     assert savings.min() > Decimal("-0.001") and savings.sum() > 0
