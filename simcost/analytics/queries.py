@@ -1,4 +1,4 @@
-"""The audits and analyses over the default calendar, straight from the input tables.
+"""The audits and analyses, straight from the input tables.
 
 Every function takes a session and the folder of the input tables. To run several, save the
 attributed charges once and call the underlying functions on them instead.
@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from simcost.analytics import (
+    closing,
     costs,
     identity,
     invoice_audits,
@@ -20,7 +21,7 @@ from simcost.analytics import (
     sketches,
     states,
 )
-from simcost.config import DEFAULT_CALENDAR, Rules
+from simcost.config import CLOSING_CALENDAR, DEFAULT_CALENDAR, Calendar, Rules
 from simcost.operators import aeris
 from simcost.operators.charges import billed_lines, consolidated_charges, sim_monthly_charges
 from simcost.operators.ownership import links_active_at
@@ -35,13 +36,15 @@ from simcost.suppliers import AERIS_LAYOUT, ESEYE_LAYOUT, VODAFONE_LAYOUT
 _CONSOLIDATED = (AERIS_LAYOUT, ESEYE_LAYOUT, VODAFONE_LAYOUT)
 
 
-def _stateless(spark: SparkSession, data_dir: str) -> Costing:
-    return Costing(Tables(spark, data_dir), with_states=False)
+def _stateless(spark: SparkSession, data_dir: str, calendar: Calendar) -> Costing:
+    return Costing(Tables(spark, data_dir), calendar, with_states=False)
 
 
-def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_reconciliation(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Why each invoice's summary differs from what the supplier billed."""
-    costing = _stateless(spark, data_dir)
+    costing = _stateless(spark, data_dir, calendar)
     billed = billed_lines(costing.tables.all_lines()).where(within(costing.calendar))
     return invoice_audits.invoice_reconciliation(billed, costing.itemised)
 
@@ -62,9 +65,11 @@ def billed_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_audits.billed_total_mismatches(lines)
 
 
-def double_charged_sims(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_charged_sims(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """SIMs whose charge the reports count once for each of several devices."""
-    costing = _stateless(spark, data_dir)
+    costing = _stateless(spark, data_dir, calendar)
     billed = sim_monthly_charges(costing.tables.all_lines())
     return invoice_audits.double_charged_sims(costing.itemised, billed)
 
@@ -76,9 +81,11 @@ def eseye_tariff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_audits.eseye_tariff_audit(listed, tables["eseye_lines"])
 
 
-def restated_owner_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_owner_costs(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """How each owner's cost would change with the three quirks of the default rules off."""
-    reported = _stateless(spark, data_dir)
+    reported = _stateless(spark, data_dir, calendar)
     rules = Rules(keep_last_resort=True, clean_first=True, keep_null_keys=True)
     restated = replace(reported, rules=rules, saved_catalog=reported.catalog)
     return invoice_audits.restated_owner_costs(reported.summary, restated.summary)
@@ -89,16 +96,20 @@ def audit_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_audits.audit_line_sample(Tables(spark, data_dir).all_lines())
 
 
-def unbilled_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbilled_devices(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Owned devices with a fitted SIM that no invoice charges for."""
     tables = Tables(spark, data_dir)
-    costing = Costing(tables, saved_snapshot=stage(Costing(tables).snapshot))
+    costing = Costing(tables, calendar, saved_snapshot=stage(Costing(tables, calendar).snapshot))
     return registry_audits.unbilled_devices(costing.snapshot, costing.itemised)
 
 
-def snapshot_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_dropouts(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Devices held at a month end but missing from its snapshot, and the rule responsible."""
-    costing = Costing(Tables(spark, data_dir))
+    costing = Costing(Tables(spark, data_dir), calendar)
     return registry_audits.snapshot_dropouts(
         links_active_at(costing.named_links, costing.calendar),
         costing.owners,
@@ -112,45 +123,67 @@ def registry_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_audits.registry_integrity_audit(Tables(spark, data_dir))
 
 
-def cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_rollup(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Yearly cost with every subtotal over supplier, owner and product."""
-    return costs.cost_rollup(_stateless(spark, data_dir).itemised)
+    return costs.cost_rollup(_stateless(spark, data_dir, calendar).itemised)
 
 
-def owner_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_cost_trend(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each owner's monthly cost, its change, its year to date and its share of the bill."""
-    return costs.owner_cost_trend(_stateless(spark, data_dir).itemised, DEFAULT_CALENDAR)
+    return costs.owner_cost_trend(_stateless(spark, data_dir, calendar).itemised, calendar)
 
 
-def device_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_cost_distribution(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """What a device typically costs per month, by product and state."""
-    return costs.device_cost_distribution(Costing(Tables(spark, data_dir)).itemised)
+    return costs.device_cost_distribution(Costing(Tables(spark, data_dir), calendar).itemised)
 
 
-def top_cost_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cost_devices(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each owner's ten most expensive devices of every month."""
-    return costs.top_cost_devices(_stateless(spark, data_dir).itemised)
+    return costs.top_cost_devices(_stateless(spark, data_dir, calendar).itemised)
 
 
-def device_lifetime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_lifetime_cost(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """What each device has cost over its life."""
-    return costs.device_lifetime_cost(Costing(Tables(spark, data_dir)).itemised)
+    return costs.device_lifetime_cost(Costing(Tables(spark, data_dir), calendar).itemised)
 
 
-def prorated_owner_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def prorated_owner_cost(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Monthly cost per owner if devices were charged by time held."""
-    costing = _stateless(spark, data_dir)
+    costing = _stateless(spark, data_dir, calendar)
     return costs.prorated_owner_cost(costing.itemised, costing.owner_links, costing.calendar)
 
 
+def missing_invoice_accruals(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CLOSING_CALENDAR
+) -> DataFrame:
+    """What each owner is likely to owe for the completed months that a supplier has not billed."""
+    costing = _stateless(spark, data_dir, calendar)
+    return closing.missing_invoice_accruals(costing)
+
+
 def cost_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each supplier's bill moved since its previous invoice."""
     return sims.cost_change_bridge(sim_monthly_charges(Tables(spark, data_dir).all_lines()))
 
 
-def unattributed_sim_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def unattributed_sim_spells(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """SIMs billed three months running, or longer, while in no known device."""
-    return sims.unattributed_sim_spells(_stateless(spark, data_dir).itemised)
+    return sims.unattributed_sim_spells(_stateless(spark, data_dir, calendar).itemised)
 
 
 def idle_sims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,24 +217,30 @@ def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return sims.trial_conversion(Tables(spark, data_dir)["aeris_lines"])
 
 
-def device_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_history_periods(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The snapshots compressed to one row per unchanged stretch of a device's life."""
     return ownership.device_history_periods(
-        Costing(Tables(spark, data_dir)).snapshot, DEFAULT_CALENDAR
+        Costing(Tables(spark, data_dir), calendar).snapshot, calendar
     )
 
 
-def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ownership_transfers(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """How many devices changed hands, entered or left the fleet each month."""
     return ownership.ownership_transfers(
-        Costing(Tables(spark, data_dir)).owned_devices, DEFAULT_CALENDAR
+        Costing(Tables(spark, data_dir), calendar).owned_devices, calendar
     )
 
 
-def ownership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def ownership_overlaps(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """When two owners held the same device."""
     links = Tables(spark, data_dir)["product_entity_linker"]
-    return ownership.ownership_overlaps(links, DEFAULT_CALENDAR.as_of)
+    return ownership.ownership_overlaps(links, calendar.as_of)
 
 
 def ownership_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,11 +248,13 @@ def ownership_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.ownership_gaps(Tables(spark, data_dir)["product_entity_linker"])
 
 
-def time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_in_state(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """How long the fleet spent in each state each month."""
     tables = Tables(spark, data_dir)
     return states.time_in_state(
-        tables["product_states"], tables["registry_names"], DEFAULT_CALENDAR
+        tables["product_states"], tables["registry_names"], calendar
     )
 
 
@@ -251,8 +292,10 @@ def approx_noisy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_noisy_devices(Tables(spark, data_dir)["product_states"])
 
 
-def approx_reporting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_devices(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """About how many devices reported on each day, and in the 30 days up to it."""
     return sketches.approx_reporting_devices(
-        Tables(spark, data_dir)["product_states"], DEFAULT_CALENDAR
+        Tables(spark, data_dir)["product_states"], calendar
     )

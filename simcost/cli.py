@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simcost.config import DEFAULT_CALENDAR, DEFAULT_RULES, Rules
+from simcost.config import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
 from simcost.plans.billing import run_billing
 from simcost.plans.refresh import pull_registry
 from simcost.queries import PACKAGES, all_queries, package_queries
@@ -53,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--start", type=date.fromisoformat, default=DEFAULT_CALENDAR.start)
     scope.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     scope.add_argument("--redo", nargs="+", type=pair, default=[], metavar="SUPPLIER:YYYY-MM")
+    scope.add_argument(
+        "--reissue", action="store_true", help="redo every month whose delivered invoice is new"
+    )
     scope.add_argument("--refresh-snapshots", nargs="+", type=month, default=[], metavar="YYYY-MM")
     scope.add_argument("--keep-sim-lists", action="store_true", help="reuse the saved SIM lists")
     rules = bill.add_argument_group("attribution rules")
@@ -64,12 +68,14 @@ def _parser() -> argparse.ArgumentParser:
         rules.add_argument(option, action="store_true")
     outputs = bill.add_argument_group("outputs")
     outputs.add_argument("--out", required=True, help="folder that is kept from run to run")
-    outputs.add_argument("--publish", help="folder to copy new summaries to, by name")
+    outputs.add_argument("--publish", help="folder to hand reports and snapshots over in, by name")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--start", type=date.fromisoformat, help="first day to report on")
+    query.add_argument("--as-of", type=date.fromisoformat, help="default is today")
     query.add_argument("--out", help="new folder for the result as Parquet; default is to show it")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
@@ -111,15 +117,20 @@ def _bill(args: argparse.Namespace) -> None:
         refresh_sims=not args.keep_sim_lists,
         refresh_snapshots=args.refresh_snapshots,
         redo=args.redo,
+        reissue=args.reissue,
+        publish=args.publish,
     )
-    if args.publish:
-        for name in reports.publish_summaries(args.publish):
-            print(f"Published {name}")
     print(f"{len(reports.done())} reports are finished in {args.out}")
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](get_session(), args.data)
+    query = all_queries()[args.name]
+    if "calendar" in inspect.signature(query).parameters:
+        calendar = Calendar(args.start or DEFAULT_CALENDAR.start, args.as_of or date.today())
+        query = partial(query, calendar=calendar)
+    elif args.start or args.as_of:
+        raise SystemExit(f"{args.name} takes no --start or --as-of.")
+    result = query(get_session(), args.data)
     if args.out:
         result.write.parquet(args.out)
     else:

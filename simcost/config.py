@@ -76,6 +76,8 @@ class Rules:
     keep_null_keys: bool = False
 
 
-# The period that the ready-made queries report on. Jobs take their own start and as-of date.
+# The period that the ready-made queries report on unless they are given another.
 DEFAULT_CALENDAR = Calendar(start=date(2014, 1, 1), as_of=date(2016, 1, 15))
+# The same for the queries that close the books, a few days after January 2016 ended.
+CLOSING_CALENDAR = Calendar(start=date(2014, 1, 1), as_of=date(2016, 2, 5))
 DEFAULT_RULES = Rules()

@@ -45,11 +45,12 @@ class Folder:
         with self._draft(name) as draft, closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
 
-    def create_copy(self, name: str, source: Folder, source_name: str) -> None:
-        """Like `create_text`, with the content of a file in another folder."""
-        with self._draft(name) as draft:
-            original = (source._fs, source._child(source_name))
-            self._hadoop.FileUtil.copy(*original, self._fs, draft, False, self._fs.getConf())
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; fail if the new name is taken."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
 
     @contextmanager
     def _draft(self, name: str) -> Iterator[JavaObject]:

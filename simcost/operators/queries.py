@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simcost.config import DEFAULT_CALENDAR
+from simcost.config import DEFAULT_CALENDAR, Calendar
 from simcost.functions.money import money_sum
 from simcost.functions.text import translate_value
 from simcost.operators import (
@@ -57,44 +57,60 @@ def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.link_candidates(costing.owner_links, costing.sim_parts, hot_devices)
 
 
-def links_active_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_active_at(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Every ownership link, once for each month end at which it was in force."""
     links = Tables(spark, data_dir)["product_entity_linker"]
-    return ownership.links_active_at(links, DEFAULT_CALENDAR)
+    return ownership.links_active_at(links, calendar)
 
 
-def active_owner_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_owner_links(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The candidates for owning each device at each month end."""
-    active = ownership.links_active_at(link_candidates(spark, data_dir), DEFAULT_CALENDAR)
+    active = ownership.links_active_at(link_candidates(spark, data_dir), calendar)
     return active.selectExpr("month", "product_imei", "entity_id", "entity", "sim", "date_added")
 
 
-def multi_owner_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_owner_devices(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Devices with conflicting ownership or SIM records at a month end, to be cleaned up."""
-    costing = Costing(Tables(spark, data_dir))
+    costing = Costing(Tables(spark, data_dir), calendar)
     return ownership.multi_owner_devices(costing.active_links, costing.sim_parts)
 
 
-def resolve_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_owner(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The one owner of each device at each month end."""
-    return Costing(Tables(spark, data_dir)).owners
+    return Costing(Tables(spark, data_dir), calendar).owners
 
 
-def enrich_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_devices(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each month's owned devices with their identifiers and product."""
-    return Costing(Tables(spark, data_dir)).owned_devices
+    return Costing(Tables(spark, data_dir), calendar).owned_devices
 
 
-def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each month's owned devices with the state change that counted at its end."""
     tables = Tables(spark, data_dir)
-    return snapshot.state_as_of(Costing(tables).owners, tables["product_states"], DEFAULT_CALENDAR)
+    return snapshot.state_as_of(
+        Costing(tables, calendar).owners, tables["product_states"], calendar
+    )
 
 
-def month_end_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_states(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The state of every reporting device, owned or not, at each month end."""
     tables = Tables(spark, data_dir)
-    states = snapshot.month_end_states(tables["product_states"], DEFAULT_CALENDAR)
+    states = snapshot.month_end_states(tables["product_states"], calendar)
     return registry.with_name(states, tables["registry_names"], "state_type").selectExpr(
         "month", "product_imei", "state_id", "current_state_type", "state", "created_at"
     )
@@ -106,9 +122,13 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.latest_per_key(states, ["product_imei"], ["state_id"])
 
 
-def supplier_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_slice(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The devices that each supplier's charges can match, and the identifier they match on."""
-    return attribution.supplier_slice(Costing(Tables(spark, data_dir)).snapshot, SUPPLIERS)
+    return attribution.supplier_slice(
+        Costing(Tables(spark, data_dir), calendar).snapshot, SUPPLIERS
+    )
 
 
 def sim_tariff_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +184,16 @@ def pivot_item_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_cost_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eseye's rental, data and SMS, each added up on its own and then put side by side."""
-    items = consolidate_by_item(spark, data_dir)
-    component = translate_value("item_ref", eseye.COMPONENTS)
+    lines = eseye.clean_lines(Tables(spark, data_dir)["eseye_lines"])
+    component = translate_value("item_ref", eseye.COMPONENTS).alias("component")
+    amounts = stage(
+        lines.where(F.col("iccid").isNotNull() & F.col("item_ref").isin(*eseye.COMPONENTS))
+        .groupBy("month", "iccid", component)
+        .agg(money_sum("amount").alias("amount")),
+        partition_by=["component"],
+    )
     tables = (
-        items.where(component == name).groupBy("month", "iccid").agg(
-            money_sum("amount").alias(name)
-        )
+        amounts.where(F.col("component") == name).selectExpr("month", "iccid", f"amount AS {name}")
         for name in ("rental", "data", "sms")
     )
     return relational.align_cost_components(tables, ["month", "iccid"])
@@ -222,12 +246,21 @@ def sim_monthly_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.sim_monthly_charges(Tables(spark, data_dir).all_lines())
 
 
-def attribute_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def sim_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SIM's monthly megabytes and sent messages, with their charges and its tariff."""
+    return Costing(Tables(spark, data_dir)).usage
+
+
+def attribute_charges(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Vodafone charges with their devices, before missing labels are filled in."""
-    costing = Costing(Tables(spark, data_dir))
+    costing = Costing(Tables(spark, data_dir), calendar)
     return attribution.attribute_charges(costing.charges([VODAFONE]), costing.devices, [VODAFONE])
 
 
-def cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_summary(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The figures of the summary reports, with the month still a date and nothing written."""
-    return Costing(Tables(spark, data_dir)).summary
+    return Costing(Tables(spark, data_dir), calendar).summary

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +26,18 @@ from simcost.plans.invoices import (
     list_unreadable_charges,
     pairs_frame,
 )
-from simcost.plans.refresh import eseye_sims, sim_catalog, update_snapshots
-from simcost.session import concurrently
+from simcost.plans.refresh import eseye_sims, saved_snapshots, sim_catalog, update_snapshots
+from simcost.session import concurrently, stage
 from simcost.sources.invoice_files import files_named, read_inbox
-from simcost.sources.reports import Pair, Reports
+from simcost.sources.publishing import Publications
+from simcost.sources.reports import Pair, Reports, report_figures
 from simcost.sources.tables import Tables
 from simcost.suppliers import (
     ESEYE,
     SUPPLIER_NAMES,
     VODAFONE,
     WL_LAYOUT,
+    InvoiceLines,
     Supplier,
     suppliers_named,
 )
@@ -79,22 +82,33 @@ def pending_reports(
 
 
 def write_itemised(
-    costing: Costing, folder: str, months: Mapping[Supplier, Sequence[date]]
-) -> dict[Supplier, DataFrame]:
-    """Write each supplier's itemised report for each of its `months`, and return them as written.
+    costing: Costing,
+    folder: str,
+    months: Mapping[Supplier, Sequence[date]],
+    attributed: DataFrame | None = None,
+) -> None:
+    """Write each supplier's itemised report for its `months`, from `attributed` rows if given.
 
     Vodafone lines whose charge is no number are listed beside the reports.
     """
     reports = Reports(costing.tables.spark, folder)
     writes = []
     for supplier, wanted in months.items():
-        rows = costing.itemise(supplier).where(among("month", wanted))
+        rows = costing.itemise(supplier, attributed).where(among("month", wanted))
         writes.append(partial(reports.write_itemised, supplier, rows, wanted))
         if supplier == VODAFONE:
             lines = costing.tables[supplier.layout.table].where(among("invoice_month", wanted))
             writes.append(partial(list_unreadable_charges, lines, folder, wanted))
     concurrently(costing.tables.spark, writes)
-    return {supplier: reports.itemised(supplier, wanted) for supplier, wanted in months.items()}
+
+
+def delivery_digests(delivered: InvoiceLines) -> dict[Pair, str]:
+    """For each delivered invoice, a value that changes with the content or order of its lines."""
+    line_hash = F.expr("xxhash64(to_json(struct(*))) AS hash")
+    hashes = (lines.select(*INVOICE_KEYS, line_hash) for lines in delivered.values())
+    digest = F.expr("concat(count(*), ':', bit_xor(hash))")
+    digests = union_all(hashes).groupBy(*INVOICE_KEYS).agg(digest).collect()
+    return {(supplier, month): digest for supplier, month, digest in digests}
 
 
 class BillingRun:
@@ -125,6 +139,8 @@ class BillingRun:
         self._redo = set(redo)
         self._names = [supplier.name for supplier in billed]
         self._lines = tables.all_lines(supplier.layout for supplier in billed)
+        self._deliveries: dict[Pair, str] = {}
+        self.number = self.reports.begin_run()
 
     def land(self) -> None:
         """Add the invoices that suppliers list but the line tables lack."""
@@ -133,13 +149,16 @@ class BillingRun:
             further = with_line_ids(landed, "response_id", "position")[WL_LAYOUT]
             self._lines[WL_LAYOUT] = self._lines[WL_LAYOUT].unionByName(further)
 
-    def receive(self, inbox: DataFrame | str) -> None:
+    def receive(self, inbox: DataFrame | str, reissue: bool = False) -> None:
         """Take the delivered invoices of pairs that have none yet or are to be redone.
 
         `inbox` is a table of text lines or a folder of files. Other invoices in it are not parsed.
+        With `reissue`, all are taken, and a finished pair is redone unless it was reported from
+        the very same lines.
         """
         held = without_keys(invoice_months(self._lines), pairs_frame(self._spark, self._redo))
-        worklist = report_worklist(held, self._done(), self._calendar, self._names)
+        settled = (held.limit(0), held.limit(0)) if reissue else (held, self._done())
+        worklist = report_worklist(*settled, self._calendar, self._names)
         wanted = [row.invoice_name for row in worklist.where("status = 'no_invoice'").collect()]
         if not wanted:
             return
@@ -148,8 +167,14 @@ class BillingRun:
         else:
             delivered = delivered_lines(files_named(inbox, wanted), self._folder)
 
-        pairs = pairs_frame(self._spark, map(tuple, invoice_months(delivered).collect()))
-        replaced = F.broadcast(pairs.toDF(*INVOICE_KEYS))
+        self._deliveries = delivery_digests(delivered)
+        reported = self.reports.summary_table.notes()
+        self._redo |= {
+            pair
+            for pair, digest in self._deliveries.items()
+            if digest != reported.get(pair, {}).get("delivery")
+        }
+        replaced = F.broadcast(pairs_frame(self._spark, self._deliveries).toDF(*INVOICE_KEYS))
         for layout, lines in self._lines.items():
             self._lines[layout] = replace_by_key(lines, replaced, delivered[layout])
 
@@ -175,33 +200,55 @@ class BillingRun:
         snapshot, catalog = concurrently(self._spark, [snapshots, sim_lists])
         return Costing(tables, self._calendar, self._rules, snapshot, catalog)
 
-    def itemise(self, costing: Costing, pairs: Sequence[Pair]) -> dict[Supplier, DataFrame]:
+    def itemise(self, costing: Costing, pairs: Sequence[Pair]) -> None:
         """Write the itemised reports of `pairs`, in place of any that a stopped run left."""
-        invoices = self._tables.with_lines(self._lines)
-        costing = replace(costing, tables=invoices).spanning([month for _, month in pairs])
-        months = {
-            supplier: [month for name, month in pairs if name == supplier.name]
-            for supplier in suppliers_named(name for name, _ in pairs)
-        }
-        return write_itemised(costing, self._folder, months)
+        write_itemised(self._narrowed(costing, pairs), self._folder, _months_by_supplier(pairs))
 
     def report(self, costing: Costing, pairs: Sequence[Pair]) -> None:
-        """Write both reports of `pairs`. Summaries are added up from the itemised files."""
+        """Write both reports of `pairs` from one saved copy of their attributed charges."""
         log.info("%d reports are outstanding", len(pairs))
-        if pairs:
-            itemised = union_all(self.itemise(costing, pairs).values())
-            self.reports.write_summaries(cost_summary(itemised, self._rules.keep_null_keys), pairs)
+        if not pairs:
+            return
+        costing, months = self._narrowed(costing, pairs), _months_by_supplier(pairs)
+        due = ((F.col("supplier") == s.name) & among("month", own) for s, own in months.items())
+        attributed = stage(costing.attributed(list(months)).where(reduce(or_, due)), ["supplier"])
+
+        def summarise() -> tuple[DataFrame, dict[Pair, dict]]:
+            summary = stage(cost_summary(attributed, self._rules.keep_null_keys))
+            return summary, report_figures(summary, "summary")
+
+        write = partial(write_itemised, costing, self._folder, months, attributed)
+        count = partial(report_figures, attributed, "itemised")
+        _, itemised, (summary, summarised) = concurrently(self._spark, [write, count, summarise])
+        notes = {
+            pair: {"run": self.number, "delivery": self._deliveries.get(pair)}
+            | itemised.get(pair, {})
+            | summarised.get(pair, {})
+            for pair in pairs
+        }
+        self.reports.write_summaries(summary, pairs, notes)
+
+    def _narrowed(self, costing: Costing, pairs: Sequence[Pair]) -> Costing:
+        invoices = self._tables.with_lines(self._lines)
+        return replace(costing, tables=invoices).spanning([month for _, month in pairs])
 
     def _done(self) -> DataFrame:
         return pairs_frame(self._spark, self.reports.done() - self._redo)
 
 
+def _months_by_supplier(pairs: Sequence[Pair]) -> dict[Supplier, list[date]]:
+    return {
+        supplier: [month for name, month in pairs if name == supplier.name]
+        for supplier in suppliers_named(name for name, _ in pairs)
+    }
+
+
 def run_billing(
     tables: Tables,
     folder: str,
     suppliers: Iterable[str],
     start: date,
-    as_of: date,
+    as_of: date | None = None,
     *,
     rules: Rules = DEFAULT_RULES,
     land: bool = True,
@@ -209,28 +256,37 @@ def run_billing(
     refresh_sims: bool = True,
     refresh_snapshots: Iterable[date] = (),
     redo: Iterable[Pair] = (),
+    reissue: bool = False,
+    publish: str | None = None,
 ) -> Reports:
     """Write every outstanding report for the months completed between `start` and `as_of`.
 
     Args:
         tables: The registry, the stored invoice lines and the suppliers' responses.
         folder: Where reports, snapshots and SIM lists are kept from run to run.
+        as_of: Today, unless given.
         land: Whether to first store the invoices that suppliers list but the tables lack.
         inbox: Delivered invoices, as a table or a folder, for the pairs that have no lines yet.
         refresh_sims: Whether to rebuild the SIM lists even if there are saved ones.
         refresh_snapshots: Saved months to rebuild, as after a change of registry or `rules`.
         redo: Finished pairs to report again, from their delivered invoice if there is one.
+        reissue: Whether every new or changed invoice in `inbox` replaces what was billed before.
+        publish: Where to hand over the reports and snapshots under their customary names.
     """
-    run = BillingRun(tables, folder, suppliers, Calendar(start, as_of), rules, redo)
+    run = BillingRun(tables, folder, suppliers, Calendar(start, as_of or date.today()), rules, redo)
 
     def take_in_invoices() -> list[Pair]:
         if land:
             run.land()
         if inbox is not None:
-            run.receive(inbox)
+            run.receive(inbox, reissue)
         return run.outstanding()
 
     prepare = partial(run.prepare, refresh_sims, refresh_snapshots)
     pairs, costing = concurrently(tables.spark, [take_in_invoices, prepare])
     run.report(costing, pairs)
+    if publish:
+        snapshots = saved_snapshots(tables.spark, folder)
+        for path in Publications(tables.spark, publish).publish(run.reports, snapshots):
+            log.info("Published %s", path)
     return run.reports

@@ -1,4 +1,4 @@
-"""The jobs run from start to finish over the default calendar.
+"""The jobs run from start to finish.
 
 Each takes a session and the folder of the input tables, writes into a new `work_folder`, and
 returns what it wrote.
@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simcost.config import DEFAULT_CALENDAR
+from simcost.analytics.closing import owner_adjustments
+from simcost.config import CLOSING_CALENDAR, DEFAULT_CALENDAR, Calendar
 from simcost.functions.dates import month_label
 from simcost.plans import invoices
 from simcost.plans.billing import run_billing, write_itemised
@@ -19,75 +21,123 @@ from simcost.plans.costing import Costing
 from simcost.plans.refresh import sim_catalog, update_snapshots
 from simcost.session import stage, work_folder
 from simcost.sources.extracts import export_table, scan_extract
+from simcost.sources.publishing import SUMMARY, Publications
 from simcost.sources.reports import Reports, export_snapshot, read_with_positions
 from simcost.sources.store import SavedTable
 from simcost.sources.tables import Tables
 from simcost.suppliers import AERIS, ESEYE, INTELLIGENT, SUPPLIER_NAMES, VODAFONE, WL, Supplier
 
-START, AS_OF = DEFAULT_CALENDAR.start, DEFAULT_CALENDAR.as_of
-
 # An invoice that was stored before its month was over, and that the supplier has taken back.
 WITHDRAWN = [(VODAFONE.name, date(2016, 1, 1))]
 
 
-def billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_run(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Land new invoices, write every report, and give each pair's row counts and totals."""
-    folder = work_folder(spark, "billing")
-    reports = run_billing(Tables(spark, data_dir), folder, SUPPLIER_NAMES, START, AS_OF)
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "billing")
+    reports = run_billing(tables, folder, SUPPLIER_NAMES, calendar.start, calendar.as_of)
     return reports.describe().drop("written_by")
 
 
-def billing_late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_late_invoices(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Bill the stored invoices, then the late ones in the inbox; `written_by` tells them apart."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "billing")
-    run = (tables, folder, SUPPLIER_NAMES, START, AS_OF)
+    run = (tables, folder, SUPPLIER_NAMES, calendar.start, calendar.as_of)
     run_billing(*run, land=False)
     reports = run_billing(*run, land=False, inbox=tables["invoice_inbox"], refresh_sims=False)
     return reports.summaries("written_by")
 
 
-def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_publish(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CLOSING_CALENDAR
+) -> DataFrame:
+    """Bill, hand every report and snapshot over by name, and describe what each name holds."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "billing")
+    target = f"{folder}/published"
+    run_billing(tables, folder, SUPPLIER_NAMES, calendar.start, calendar.as_of, publish=target)
+    return Publications(spark, target).describe()
+
+
+def billing_reissue(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Publish, reissue what the inbox corrects or adds, and give each owner's adjustment."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "billing")
+    target, period = f"{folder}/published", (calendar.start, calendar.as_of)
+    bill = partial(run_billing, tables, folder, SUPPLIER_NAMES, *period, land=False, publish=target)
+    published = Publications(spark, target)
+    bill()
+    before = stage(published.summaries())
+    # The delivery stays in the inbox, so the run after the reissue meets it again.
+    for _ in range(2):
+        bill(inbox=tables["invoice_inbox"], reissue=True, refresh_sims=False)
+    publishers = published.listing().where(f"kind = '{SUMMARY}'")
+    return owner_adjustments(before, published.summaries(), publishers)
+
+
+def summary_report(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each supplier's monthly charges by owner, product, device state and tariff."""
     reports = Reports(spark, work_folder(spark, "reports"))
-    reports.write_summaries(Costing(Tables(spark, data_dir)).summary)
+    reports.write_summaries(Costing(Tables(spark, data_dir), calendar).summary)
     return reports.summaries()
 
 
-def _itemise(spark: SparkSession, data_dir: str, supplier: Supplier) -> DataFrame:
-    costing, folder = Costing(Tables(spark, data_dir)), work_folder(spark, "reports")
-    return write_itemised(costing, folder, {supplier: DEFAULT_CALENDAR.months})[supplier]
+def _itemise(
+    spark: SparkSession, data_dir: str, supplier: Supplier, calendar: Calendar
+) -> DataFrame:
+    costing, folder = Costing(Tables(spark, data_dir), calendar), work_folder(spark, "reports")
+    write_itemised(costing, folder, {supplier: calendar.months})
+    return Reports(spark, folder).itemised(supplier)
 
 
-def itemise_wl(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemise_wl(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Every WL line with its tariff, and the device and owner found by its IMSI."""
-    return _itemise(spark, data_dir, WL)
+    return _itemise(spark, data_dir, WL, calendar)
 
 
-def itemise_intelligent(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemise_intelligent(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Every Intelligent line with its tariff, and the device and owner found by its card."""
-    return _itemise(spark, data_dir, INTELLIGENT)
+    return _itemise(spark, data_dir, INTELLIGENT, calendar)
 
 
-def itemise_aeris(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemise_aeris(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each Aeris SIM's month with its device and owner."""
-    return _itemise(spark, data_dir, AERIS)
+    return _itemise(spark, data_dir, AERIS, calendar)
 
 
-def itemise_eseye(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemise_eseye(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each Eseye card's month with its device and owner."""
-    return _itemise(spark, data_dir, ESEYE)
+    return _itemise(spark, data_dir, ESEYE, calendar)
 
 
-def itemise_vodafone(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemise_vodafone(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each Vodafone SIM's month with its device and owner, whichever SIM the registry records."""
-    return _itemise(spark, data_dir, VODAFONE)
+    return _itemise(spark, data_dir, VODAFONE, calendar)
 
 
-def itemised_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemised_charges(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The attributed charges of all suppliers, saved as one table by supplier and month."""
     keys = ["supplier", "month"]
     table = SavedTable(spark, work_folder(spark, "charges"), keys)
-    return table.replace(Costing(Tables(spark, data_dir)).itemised.hint("rebalance", *keys)).read()
+    itemised = Costing(Tables(spark, data_dir), calendar).itemised
+    return table.replace(itemised.hint("rebalance", *keys)).read()
 
 
 def device_sim_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +147,12 @@ def device_sim_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_extract(spark, files, "product_imei string, sim string")
 
 
-def device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_snapshot(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each device's owner, SIM supplier, product and state at every month end."""
     folder = work_folder(spark, "snapshots")
-    return update_snapshots(Tables(spark, data_dir), folder, DEFAULT_CALENDAR).read()
+    return update_snapshots(Tables(spark, data_dir), folder, calendar).read()
 
 
 def device_snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +164,12 @@ def device_snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.read("built_by")
 
 
-def ordered_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_snapshot_export(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Publish the snapshots as CSV in IMEI order, and give each row's position in its month."""
     # Sorting into ranges reads its input twice, once to sample it.
-    snapshot = stage(Costing(Tables(spark, data_dir)).snapshot)
+    snapshot = stage(Costing(Tables(spark, data_dir), calendar).snapshot)
     rows = read_with_positions(export_snapshot(snapshot, work_folder(spark, "export")))
     return rows.withColumn("month_label", month_label("month", "snapshot")).selectExpr(
         "month", "month_label", "position", "product_imei", "entity", "sim", "product", "state"

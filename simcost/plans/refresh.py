@@ -86,6 +86,10 @@ def eseye_sims(tables: Tables, folder: str, refresh: bool = False) -> DataFrame:
     return _sim_list(tables, folder, "eseye", eseye_sim_list, ["sim_page"], refresh)
 
 
+def saved_snapshots(spark: SparkSession, folder: str) -> SavedTable:
+    return SavedTable(spark, f"{folder}/snapshots", ["month"])
+
+
 def update_snapshots(
     tables: Tables,
     folder: str,
@@ -98,7 +102,7 @@ def update_snapshots(
     The registry holds only current identifiers, so a saved month is the sole record of how things
     stood and is never rebuilt unasked. With nothing to build the registry is not opened.
     """
-    table = SavedTable(tables.spark, f"{folder}/snapshots", ["month"])
+    table = saved_snapshots(tables.spark, folder)
     refresh = set(refresh)
     if outside := sorted(refresh - set(calendar.months)):
         raise ValueError(f"Cannot refresh {outside[0]}: it is not a completed month of this run.")

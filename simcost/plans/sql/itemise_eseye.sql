@@ -1,4 +1,4 @@
--- uses: eseye_sim_charges, device_snapshot
+-- uses: months, eseye_sim_charges, device_snapshot
 SELECT c.month, 'Eseye' AS supplier, c.iccid, CASE WHEN rental IS NOT NULL THEN 'Service' END AS item_ref,
        coalesce(tariff, 'SMS') AS tariff, product_imei,
        coalesce(entity, 'Unassigned spare part') AS entity,
@@ -6,4 +6,4 @@ SELECT c.month, 'Eseye' AS supplier, c.iccid, CASE WHEN rental IS NOT NULL THEN
        rental, data, sms, total
 FROM eseye_sim_charges c
 LEFT JOIN device_snapshot d ON d.month = c.month AND d.sim = 'Eseye' AND d.iccid = c.iccid
-WHERE c.month BETWEEN DATE '2014-01-01' AND DATE '2015-12-01'
+WHERE c.month IN (SELECT month FROM months)

@@ -60,7 +60,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark).new_child(purpose)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of it.
 
     This cuts lineage in a way that survives the loss of executors, and gives the optimiser the
@@ -69,7 +69,7 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     parent = _staging_folder.get() or shared_folder(spark).new_child("stage", temporary=True)
     path = f"{parent}/{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simcost.files import Folder
-from simcost.functions.dates import file_names
 from simcost.functions.money import MONEY, currency_of, money_sum
-from simcost.operators.relational import order_report, union_all
+from simcost.operators.relational import order_report
 from simcost.operators.skew import task_count
 from simcost.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS, tag_report
 from simcost.operators.temporal import among
 from simcost.session import small_frame
-from simcost.sources.store import SavedTable
-from simcost.suppliers import SUPPLIERS, Supplier
+from simcost.sources.store import Manifests, SavedTable
+from simcost.suppliers import Supplier
 
 # A supplier's name and a month: the unit in which invoices arrive and reports are written.
 Pair = tuple[str, date]
 
 # Folders are named by copies of the keys, so that supplier and month also stay inside the files.
-_SUPPLIER, _MONTH = "report_supplier", "report_month"
+REPORT_SUPPLIER, REPORT_MONTH = "report_supplier", "report_month"
+_PAIR = [REPORT_SUPPLIER, REPORT_MONTH]
 
 
 class Reports:
@@ -32,10 +33,18 @@ class Reports:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self.summary_table = SavedTable(spark, f"{folder}/summaries", [_SUPPLIER, _MONTH], "csv")
+        self.summary_table = SavedTable(spark, f"{folder}/summaries", _PAIR, "csv")
 
     def itemised_table(self, supplier: Supplier) -> SavedTable:
-        return SavedTable(self._spark, f"{self._folder}/itemised/{supplier.name}", [_MONTH], "csv")
+        folder = f"{self._folder}/itemised/{supplier.name}"
+        return SavedTable(self._spark, folder, [REPORT_MONTH], "csv")
+
+    def begin_run(self) -> int:
+        """Take the next run number of this folder. Runs that find nothing to do count too."""
+        runs = Manifests(Folder(self._spark, f"{self._folder}/runs"))
+        number = runs.latest()["version"] + 1
+        runs.commit({"version": number})
+        return number
 
     def done(self) -> set[Pair]:
         """The pairs that have a summary, be it an empty one."""
@@ -45,103 +54,88 @@ class Reports:
         self, supplier: Supplier, rows: DataFrame, months: Iterable[date] = ()
     ) -> None:
         """Write a report for each month of `rows`, and an empty one for any other of `months`."""
-        arranged = rows.withColumn(_MONTH, F.col("month")).hint("rebalance", _MONTH)
+        arranged = rows.withColumn(REPORT_MONTH, F.col("month")).hint("rebalance", REPORT_MONTH)
         self.itemised_table(supplier).replace(arranged, [(month,) for month in months])
 
-    def write_summaries(self, summary: DataFrame, pairs: Iterable[Pair] = ()) -> None:
-        """Publish a `cost_summary`, and an empty report for any other of `pairs`.
+    def write_summaries(
+        self,
+        summary: DataFrame,
+        pairs: Iterable[Pair] = (),
+        notes: Mapping[Pair, dict] | None = None,
+    ) -> None:
+        """Write a `cost_summary`, and an empty report for any other of `pairs`.
 
         Each report is one sorted file. It has a row per combination of labels, so its size does
         not follow the size of the fleet.
         """
-        folders = {_SUPPLIER: F.col("supplier"), _MONTH: F.col("month")}
+        folders = {REPORT_SUPPLIER: F.col("supplier"), REPORT_MONTH: F.col("month")}
         arranged = (
             tag_report(summary.withColumns(folders))
             .repartition(task_count(self._spark), *folders)
             .sortWithinPartitions(*folders, *SUMMARY_KEYS)
         )
-        self.summary_table.replace(arranged, pairs)
+        self.summary_table.replace(arranged, pairs, notes)
 
     def itemised(self, supplier: Supplier, months: Iterable[date] | None = None) -> DataFrame:
         """A supplier's itemised reports as written, for all months or only for `months`."""
         rows = self.itemised_table(supplier).read()
         if months is not None:
-            rows = rows.where(among(_MONTH, months))
-        return rows.drop(_MONTH)
+            rows = rows.where(among(REPORT_MONTH, months))
+        return rows.drop(REPORT_MONTH)
 
-    def summaries(self, version_column: str | None = None) -> DataFrame:
-        """All summaries as written. `version_column` numbers the run that wrote each."""
+    def summaries(self, run_column: str | None = None) -> DataFrame:
+        """All summaries as written. `run_column` numbers the billing run that wrote each."""
         if not self.summary_table.exists():
-            types = SUMMARY_COLUMNS | ({version_column: "int"} if version_column else {})
+            types = SUMMARY_COLUMNS | ({run_column: "int"} if run_column else {})
             return small_frame(self._spark, [], ", ".join(map(" ".join, types.items())))
-        return self.summary_table.read(version_column).drop(_SUPPLIER, _MONTH)
-
-    def publish_summaries(self, target: str) -> list[str]:
-        """Copy the summaries to `<target>/<supplier>/` under their customary names.
+        rows = self.summary_table.read()
+        if run_column:
+            runs = self.describe().select("supplier", "month", "written_by")
+            rows = rows.join(F.broadcast(runs.toDF(*_PAIR, run_column)), _PAIR)
+        return rows.drop(*_PAIR)
 
-        A file that is already there is left alone. Returns the names of those added.
-        """
-        folders = self.summary_table.partitions()
-        named = small_frame(self._spark, sorted(folders), "supplier string, month date").select(
-            "supplier", "month", file_names("month", "supplier")["summary_name"]
+    def describe(self) -> DataFrame:
+        """Per finished pair: the run that wrote it, and the rows and total of both its reports."""
+
+        def figures(note: dict) -> Iterator:
+            for report in ("itemised", "summary"):
+                yield note.get(f"{report}_rows", 0)
+                yield Decimal(note.get(f"{report}_total", 0))
+
+        notes = self.summary_table.notes()
+        described = small_frame(
+            self._spark,
+            [(*pair, note.get("run"), *figures(note)) for pair, note in notes.items()],
+            f"supplier string, month date, written_by int, itemised_rows bigint, "
+            f"itemised_total {MONEY}, summary_rows bigint, summary_total {MONEY}",
         )
-        destination, added = Folder(self._spark, target), []
-        for supplier, month, file_name in named.collect():
-            source = Folder(self._spark, folders[supplier, month])
-            for number, part in enumerate(source.glob("*.csv"), 1):
-                ending = f" (part {number}).csv" if number > 1 else ".csv"
-                name = f"{supplier}/{file_name.removesuffix('.csv')}{ending}"
-                if not destination.exists(name):
-                    destination.create_copy(name, source, part)
-                    added.append(name)
-        return added
+        currency = currency_of().alias("currency")
+        return described.select("supplier", "month", currency, *described.columns[2:])
 
-    def describe(self) -> DataFrame:
-        """Per finished pair: the rows and total of both reports, counted in the written files.
 
-        `written_by` numbers the runs that wrote summaries into this folder, from 1.
-        """
-        done = self.summary_table.versions()
-        parts = [
-            small_frame(
-                self._spark,
-                [(*pair, version, None, None) for pair, version in done.items()],
-                f"supplier string, month date, written_by int, report string, total {MONEY}",
-            )
-        ]
-        if done:
-            parts.append(
-                self.summary_table.read().selectExpr(
-                    f"{_SUPPLIER} AS supplier", f"{_MONTH} AS month", "'summary' AS report", "total"
-                )
-            )
-        for supplier in SUPPLIERS:
-            if self.itemised_table(supplier).exists():
-                rows = self.itemised(supplier)
-                parts.append(rows.selectExpr("supplier", "month", "'itemised' AS report", "total"))
-
-        figures = []
-        for report in ("itemised", "summary"):
-            figures.append(F.expr(f"count_if(report = '{report}') AS {report}_rows"))
-            total = F.expr(f"IF(report = '{report}', total, NULL)")
-            figures.append(money_sum(total).alias(f"{report}_total"))
-        return (
-            union_all(parts)
-            .groupBy("supplier", "month", currency_of().alias("currency"))
-            .agg(F.expr("max(written_by) AS written_by"), *figures)
-            .where("written_by IS NOT NULL")
-        )
+def report_figures(rows: DataFrame, report: str) -> dict[Pair, dict]:
+    """The row count and total of each pair's itemised or summary report, as a note."""
+    figures = rows.groupBy("supplier", "month").agg(F.count("*"), money_sum("total")).collect()
+    return {
+        (supplier, month): {f"{report}_rows": count, f"{report}_total": str(total)}
+        for supplier, month, count, total in figures
+    }
 
 
 def export_snapshot(snapshot: DataFrame, folder: str) -> SavedTable:
     """Publish each month as CSV files that, taken in name order, are sorted by IMEI."""
-    ordered = order_report(snapshot.withColumn(_MONTH, F.col("month")), [_MONTH], ["product_imei"])
-    return SavedTable(snapshot.sparkSession, folder, [_MONTH], "csv").replace(ordered)
+    export = SavedTable(snapshot.sparkSession, folder, [REPORT_MONTH], "csv")
+    return export.replace(in_imei_order(snapshot))
+
+
+def in_imei_order(snapshot: DataFrame) -> DataFrame:
+    by_month = snapshot.withColumn(REPORT_MONTH, F.col("month"))
+    return order_report(by_month, [REPORT_MONTH], ["product_imei"])
 
 
 def read_with_positions(export: SavedTable) -> DataFrame:
     """A snapshot export with each row's `position` in its month, found file by file."""
-    rows = export.read(file_column="file").drop(_MONTH)
+    rows = export.read(file_column="file").drop(REPORT_MONTH)
     in_name_order = Window.partitionBy("month").orderBy("file")
     earlier = F.sum("count").over(in_name_order) - F.col("count")
     offsets = rows.groupBy("month", "file").count().select(

@@ -14,7 +14,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
@@ -88,10 +88,21 @@ class SavedTable:
         manifest = self._manifests.latest()
         return {partition: entry["version"] for partition, entry in self._entries(manifest)}
 
-    def replace(self, df: DataFrame, partitions: Iterable[Partition] = ()) -> SavedTable:
+    def notes(self) -> dict[Partition, dict]:
+        """For every finished partition, what its last write noted about it."""
+        manifest = self._manifests.latest()
+        return {partition: entry.get("note", {}) for partition, entry in self._entries(manifest)}
+
+    def replace(
+        self,
+        df: DataFrame,
+        partitions: Iterable[Partition] = (),
+        notes: Mapping[Partition, dict] | None = None,
+    ) -> SavedTable:
         """Replace the partitions that `df` has rows for, and empty any others of `partitions`.
 
         Rows are written as they are distributed; arrange them first to get few or sorted files.
+        `notes` are committed together with the partitions they describe.
         """
         manifest = self._manifests.latest()
         version = manifest["version"] + 1
@@ -104,6 +115,8 @@ class SavedTable:
         for empty in {self._subfolder(p) for p in partitions} - set(folders):
             folders[empty] = self._write_empty(attempt + empty, df.columns)
         written = {name: {"version": version, "folder": path} for name, path in folders.items()}
+        for partition, note in (notes or {}).items():
+            written[self._subfolder(partition)]["note"] = note
         self._manifests.commit(
             {
                 "version": version,
@@ -123,10 +136,15 @@ class SavedTable:
                 {**manifest, "version": manifest["version"] + 1, "partitions": kept}
             )
 
-    def read(self, version_column: str | None = None, file_column: str | None = None) -> DataFrame:
-        """The current rows; later writes don't change the frame.
+    def read(
+        self,
+        version_column: str | None = None,
+        file_column: str | None = None,
+        only: Iterable[Partition] | None = None,
+    ) -> DataFrame:
+        """The current rows, of all partitions or `only` some; later writes don't change the frame.
 
-        The arguments name extra columns for the write, and the file, that each row came from.
+        The first two name extra columns for the write, and the file, that each row came from.
         """
         manifest = self._manifests.latest()
         if not manifest["version"]:
@@ -137,9 +155,9 @@ class SavedTable:
             columns.append(f"version AS {version_column}")
         schema = schema.add("version", "integer").add("attempt", "string")
 
-        folders = [
-            self._path(entry) for entry in manifest["partitions"].values() if entry["folder"]
-        ]
+        entries = manifest["partitions"]
+        wanted = entries if only is None else map(self._subfolder, only)
+        folders = [self._path(entries[name]) for name in wanted if entries[name]["folder"]]
         if file_column:
             file_name = "_metadata.file_name" if folders else "string(NULL)"
             columns.append(f"{file_name} AS {file_column}")

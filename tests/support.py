@@ -156,10 +156,20 @@ def _same(got, expected) -> bool:
     return got == expected
 
 
+def _type_family(name: str) -> str:
+    """A type's name as both engines know it. They widen integers and decimals differently."""
+    base = name.lower().partition("(")[0]
+    if base in ("decimal", "integer") or base.endswith("int"):
+        return "exact number"
+    return {"varchar": "string", "timestamp_ntz": "timestamp"}.get(base, base)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
-    """Check columns and rows, repeats included, against DuckDB; return the number of rows."""
+    """Check columns, types and rows, repeats included, against DuckDB; return the row count."""
     result = duck(folder).execute(sql)
     assert df.columns == [column[0] for column in result.description]
+    expected_types = [_type_family(str(column[1])) for column in result.description]
+    assert [_type_family(kind) for _, kind in df.dtypes] == expected_types, result.description
     got, expected = rows(df), _sorted(result.fetchall())
     for a, b in zip(got, expected, strict=False):
         assert all(map(_same, a, b)), f"got {a}, expected {b}"

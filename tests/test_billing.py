@@ -7,8 +7,10 @@ import json
 import pytest
 
 from simcost import SUPPLIER_NAMES, Calendar, Tables, run_billing
+from simcost.plans.billing import report_worklist
 from simcost.plans.invoices import InvoiceStore, land_new_invoices
 from simcost.plans.refresh import eseye_sims, update_snapshots
+from simcost.sources.publishing import Publications
 from simcost.sources.reports import Reports
 from simcost.sources.store import Manifests, SavedTable
 from simcost.suppliers import VODAFONE, VODAFONE_LAYOUT
@@ -97,7 +99,7 @@ def test_a_run_that_dies_before_its_summaries_is_finished_by_the_next(tables, ou
 
     without_registry = Tables(tables.spark, vodafone_lines=tables["vodafone_lines"])
     run_billing(without_registry, out, ["Vodafone"], START, JUNE)
-    assert totals(reports) == [("Vodafone", MARCH, 1, 1, 1), ("Vodafone", MAY, 2, 1, 2)]
+    assert totals(reports) == [("Vodafone", MARCH, 1, 1, 1), ("Vodafone", MAY, 3, 1, 2)]
     assert reports.itemised_table(VODAFONE).versions() == {(MARCH,): 1, (MAY,): 3}
 
 
@@ -112,6 +114,55 @@ def test_late_invoices_are_billed_and_corrections_only_on_request(spark, tables,
     assert SavedTable(spark, f"{out}/quarantine/charges", ["invoice_month"]).read().isEmpty()
 
 
+def test_a_run_with_nothing_to_report_still_has_a_number(tables, out):
+    run_billing(tables, out, ["Vodafone"], START, MARCH)
+    assert totals(run_billing(tables, out, ["Vodafone"], START, APRIL)) == [
+        ("Vodafone", MARCH, 2, 1, 1)
+    ]
+
+
+def test_a_reissue_replaces_the_published_reports_of_changed_invoices_only(spark, tables, tmp_path):
+    target = tmp_path / "finance"
+
+    def bill(charges):
+        options = {"inbox": delivery(spark, charges), "reissue": True, "publish": str(target)}
+        run_billing(tables, str(tmp_path / "out"), ["Vodafone"], START, JUNE, **options)
+        return files_under(target)
+
+    first = bill({})
+    published = Publications(spark, str(target))
+    assert rows(
+        published.describe().where("month <= '2018-03-01'"), "path", "row_count", "total"
+    ) == [
+        ("itemisations/Vodafone/2018-03 (Mar) Vodafone Itemised Report.csv", 1, 1),
+        ("product_entity_state/18-Feb_product_entity_state.csv", 0, None),
+        ("product_entity_state/18-Mar_product_entity_state.csv", 1, None),
+        ("summaries/Vodafone/2018-03 (Mar) - Vodafone - Summary Report.csv", 1, 1),
+    ]
+
+    second = bill({MARCH: 99})
+    assert rows(
+        published.summaries(), "month", "total", "published_by"
+    ) == [(MARCH, 99, 2), (MAY, 2, 1)]
+    assert rows(
+        published.describe().where("kind = 'itemised'"), "row_count", "total"
+    ) == [(1, 2), (1, 99)]
+    assert all("2018-03" in path for path in first if first[path] != second[path])
+    assert bill({MARCH: 99}) == second
+
+
+def test_the_worklist_names_every_month_and_its_files(spark):
+    invoiced = frame(
+        spark, "supplier string, month date", [("WL", START), ("WL", MARCH), ("WL", MAY)]
+    )
+    worklist = report_worklist(invoiced, invoiced.limit(1), Calendar(START, MAY), ["WL"])
+    assert rows(worklist, "month", "status", "invoice_name") == [
+        (START, "done", "201802_invoice_WL.csv"),
+        (MARCH, "pending", "201803_invoice_WL.csv"),
+        (APRIL, "no_invoice", "201804_invoice_WL.csv"),
+    ]
+
+
 def test_saved_snapshots_are_rebuilt_only_on_request(spark, tables, out, monkeypatch):
     update_snapshots(tables, out, Calendar(START, MAY))
     renamed = tables.replace(registry_names=tables["registry_names"].replace("A", "B"))

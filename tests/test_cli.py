@@ -6,19 +6,19 @@ import pytest
 
 from simcost.cli import main
 from simcost.schemas import REGISTRY
-from tests.support import data_dir, embedded_database, write_tables
+from tests.support import data_dir, embedded_database, rows, write_tables
 
 
 def bill_april(folder, *options):
-    outputs = ["--out", folder / "out", "--publish", folder / "summaries"]
+    outputs = ["--out", folder / "out", "--publish", folder / "finance"]
     main(
         ["bill", "--start", "2018-04-01", "--as-of", "2018-05-02", *map(str, [*outputs, *options])]
     )
 
 
 def published(folder, supplier):
-    report = folder / f"summaries/{supplier}/2018-04 (Apr) - {supplier} - Summary Report.csv"
-    return report.read_text().splitlines()[1:]
+    name = f"2018-04 (Apr) - {supplier} - Summary Report.csv"
+    return (folder / "finance/summaries" / supplier / name).read_text().splitlines()[1:]
 
 
 def test_billing_from_a_folder_of_csv_files_to_named_summaries(spark, tmp_path):
@@ -91,6 +91,15 @@ def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
 
 
+def test_an_analysis_takes_a_start_and_an_as_of_date(spark, tmp_path):
+    lines = [(n, f"2016-0{n}", "001", "T", "P", "SMS MO", str(n)) for n in (2, 3, 4, 5)]
+    query = ["query", "cost_summary", "--data", write_tables(tmp_path / "in", vodafone_lines=lines)]
+    main([*query, "--start", "2016-03-01", "--as-of", "2016-05-20", "--out", f"{tmp_path}/spring"])
+    assert rows(spark.read.parquet(f"{tmp_path}/spring"), "total") == [(3,), (4,)]
+    main([*query, "--out", f"{tmp_path}/to_date"])
+    assert spark.read.parquet(f"{tmp_path}/to_date").count() == 4
+
+
 @pytest.mark.parametrize(
     "wrong", [["--suppliers", "Nimbus"], ["--redo", "WL:2018"], ["--as-of", "soon"]]
 )

@@ -15,6 +15,7 @@ from simcost.functions.money import COSTS, MONEY
 from simcost.operators.summary import SUMMARY_KEYS
 from simcost.schemas import REGISTRY
 from simcost.sources.extracts import export_table, scan_extract
+from simcost.sources.publishing import Publications
 from simcost.sources.reports import Reports, export_snapshot, read_with_positions
 from simcost.sources.store import SavedTable
 from tests.support import AWKWARD_TEXTS, day, files_under, frame, rows
@@ -129,18 +130,19 @@ def test_a_summary_is_one_sorted_file_that_names_its_supplier_and_month(spark, t
     reports = Reports(spark, str(tmp_path))
     reports.write_summaries(summary, [("WL", *MARCH)])
 
-    assert reports.publish_summaries(f"{tmp_path}/shared") == [
-        "Eseye/2015-03 (Mar) - Eseye - Summary Report.csv",
-        "WL/2015-03 (Mar) - WL - Summary Report.csv",
+    shared = Publications(spark, f"{tmp_path}/shared")
+    assert shared.publish(reports) == [
+        "summaries/Eseye/2015-03 (Mar) - Eseye - Summary Report.csv",
+        "summaries/WL/2015-03 (Mar) - WL - Summary Report.csv",
     ]
     header = "entity,supplier,product,state,tariff,count,rental,sms,data,total,month,currency"
     lines = [
         f"{entity},Eseye,P,S,T,1,1.000000,3.000000,2.000000,6.000000,03-2015,USD"
         for entity in "Cab"
     ]
-    published = sorted(tmp_path.glob("shared/*/2015*.csv"))
+    published = sorted(tmp_path.glob("shared/summaries/*/2015*.csv"))
     assert [path.read_text().splitlines() for path in published] == [[header, *lines], [header]]
-    assert reports.publish_summaries(f"{tmp_path}/shared") == []
+    assert shared.publish(reports) == []
 
 
 def test_positions_are_those_of_the_exported_files(spark, tmp_path):
