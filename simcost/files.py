@@ -41,9 +41,12 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all; fail if it is already there."""
         with self._draft(name) as draft, closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder; fail if the new name is taken."""

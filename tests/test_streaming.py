@@ -22,7 +22,7 @@ from simcost.streaming.job import BatchTable
 from simcost.streaming.states import CurrentState, DailyStateCounts, StateBursts
 from simcost.suppliers import VODAFONE_LAYOUT
 from tests.odd_fleet import odd_fleet
-from tests.support import assert_matches_sql, day, frame, rows, write_tables
+from tests.support import assert_matches_sql, day, files_under, frame, rows, write_tables
 
 # For each definition: its job, its input, and how that is cut into deliveries. Only the alerts
 # need theirs in order.
