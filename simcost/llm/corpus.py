@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simcost.files import Folder
 from simcost.llm.ragged import ROW_BYTES
 from simcost.operators.skew import broadcast_if_small
-from simcost.session import stage, staging
+from simcost.session import shared_folder, stage, staging
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHECKPOINT_SETTINGS = {
@@ -60,7 +61,8 @@ def row_key() -> Column:
 def lookup(saved: DataFrame) -> DataFrame:
     """Make a checkpoint the hashed side of a join, so that texts are streamed and never sorted.
 
-    It is broadcast only if its size was checked to be small; otherwise both sides are shuffled.
+    It is broadcast only if its size was checked to be small; otherwise both sides are shuffled, and
+    Spark can split a hot key. It could not if this side came straight from an aggregation.
     """
     small = broadcast_if_small(saved)
     return saved.hint("shuffle_hash") if small is saved else small
@@ -137,23 +139,19 @@ def prepare_workers(spark: SparkSession) -> None:
     Spark's default suits short rows. With whole documents it makes batches of tens of megabytes,
     whose buffers cost more to allocate than to fill.
     """
-    _ship_library(spark.sparkContext)
+    _ship_library(spark)
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, 1 << 20)
 
 
 @cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, so that it need not be installed on them."""
-    package = Path(__file__).resolve().parents[1]
-    archive = Path(_archive_folder().name, f"{package.name}-{context.applicationId}.zip")
+    package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
         for module in sorted(package.rglob("*.py")):
             modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    context.addPyFile(archive.resolve().as_uri())
-
-
-@cache
-def _archive_folder() -> tempfile.TemporaryDirectory:
-    """Holds the archive that Spark hands to executors, until this process ends."""
-    return tempfile.TemporaryDirectory(prefix="simcost-")
+    folder = Folder(spark, shared_folder(spark).new_child("library", temporary=True))
+    name = f"{package.name}-{uuid4().hex}.zip"
+    folder.create_file(name, archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")

@@ -123,7 +123,7 @@ def _removals(docs: DataFrame, search: FuzzyLines) -> DataFrame:
     contested = lines.drop("text").join(lookup(families), _IDENTITY)
     keepers = contested.groupBy("root", "root_check").agg(F.min("place").alias("keeper"))
     return (
-        contested.join(keepers.hint("shuffle_hash"), ["root", "root_check"])
+        contested.join(lookup(checkpoint(keepers)), ["root", "root_check"])
         .where("place != keeper")
         .groupBy("place.row_key")
         .agg(F.collect_set("place.number").alias("removed"))

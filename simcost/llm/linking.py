@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from simcost.llm import blocks
 from simcost.llm.components import LINKS, connected_components, union_find, with_component
-from simcost.llm.corpus import checkpoint, core_count, map_batches
+from simcost.llm.corpus import checkpoint, core_count, lookup, map_batches
 from simcost.llm.count_min import KEYS_PER_SHARD, is_first_or_second
 from simcost.llm.hashing import mix
 from simcost.llm.overlap import Similarity
@@ -97,7 +97,9 @@ def link_similar(
     leaders = members.groupBy("bucket").agg(
         F.min("node").alias("other"), F.count("*").alias("size")
     )
-    followers = checkpoint(members.join(leaders, "bucket").where("node != other"))
+    followers = checkpoint(
+        members.join(lookup(checkpoint(leaders)), "bucket").where("node != other")
+    )
     pairs = followers.select("node", "other").distinct()
     components = connected_components(
         _verify(screen(pairs) if screen else pairs, texts, similarity)

@@ -24,6 +24,7 @@ from simcost.llm.corpus import (
     checkpoint_result,
     doc_id,
     kept_rows,
+    lookup,
     map_batches,
     row_key,
     spread,
@@ -98,7 +99,7 @@ def _groups(docs: DataFrame, search: NearDuplicates) -> DataFrame:
     wanted = nodes.select("row_key", "node").join(members.select("node").distinct(), "node")
     texts = checkpoint(
         docs.select(row_key(), whole_text())
-        .join(wanted.hint("shuffle_hash"), "row_key")
+        .join(lookup(checkpoint(wanted)), "row_key")
         .dropDuplicates(["row_key"])
         .select("node", "text")
     )
@@ -107,7 +108,7 @@ def _groups(docs: DataFrame, search: NearDuplicates) -> DataFrame:
 
     placed = with_component(nodes.select("node", "digest", "first_id"), components)
     firsts = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(firsts, "component").select("digest", "component_id")
+    named = placed.join(lookup(checkpoint(firsts)), "component").select("digest", "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(named, "digest", "left").select(
         *("row_key", "doc_id", "n_shingles", component_id.alias("component_id")),
