@@ -3,8 +3,8 @@
 The sketch has to grow with the corpus to stay selective, so it is never broadcast or gathered. It
 is cut into shards instead. A key's address names its shard and fixes its cell in every row there.
 Each block sends its own sketch in sparse form, as addresses with counts that saturate at two. A
-shard adds up the sketches of all blocks and returns the addresses whose least cell reaches two.
-Cells are only ever overcounted, so no repeated key is missed.
+shard adds up the sketches of all blocks and answers with a bit per address: whether its least cell
+reaches two. Cells are only ever overcounted, so no repeated key is missed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from simcost.llm.blocks import (
     unpack_sorted,
 )
 from simcost.llm.hashing import mix
-from simcost.llm.ragged import is_run_start
+from simcost.llm.ragged import Ragged, ranges
 
 KEYS_PER_SHARD = 750_000
 
@@ -47,15 +47,16 @@ class CountMin:
             lambda block: self.sketch(block.number, keys_of(block)),
             "shard int, block int, addresses binary",
         )
-        return per_shard(sketches, self.merge, "block int, addresses binary")
+        return per_shard(sketches, self.merge, "shard int, block int, repeated binary")
 
     def may_repeat(self, keys: np.ndarray, estimates: pa.Table) -> np.ndarray:
-        return is_among(addresses(keys, self.shards), unpack_sorted(estimates["addresses"]).values)
+        _, counted = self._counted(keys)
+        bitmaps = Ragged.from_binary(estimates.sort_by("shard")["repeated"])
+        flags = np.unpackbits(bitmaps.values)[ranges(8 * bitmaps.starts, counted.lengths)]
+        return is_among(addresses(keys, self.shards), counted.values[flags.view(bool)])
 
     def sketch(self, block: int, keys: np.ndarray) -> Columns:
-        """A block's sketch by shard. An address stands once or twice, which is its count."""
-        ordered = np.sort(addresses(keys, self.shards))
-        shards, counted = by_shard(ordered[is_first_or_second(ordered)])
+        shards, counted = self._counted(keys)
         return {"shard": shards, "block": [block] * len(shards), "addresses": pack_sorted(counted)}
 
     def merge(self, sketches: pa.Table) -> Columns:
@@ -72,10 +73,13 @@ class CountMin:
             counts.fill(0)
             np.add.at(counts, cells.view(np.int64), np.uint32(1))
             repeated &= counts[cells.view(np.int64)] > 1
-        answers = entries.select(repeated)
-        filled = np.flatnonzero(answers.lengths)
-        rows = (answers[row][is_run_start(answers[row])] for row in filled)
-        return {"block": sketches["block"].take(filled), "addresses": pack_sorted(rows)}
+        bitmaps = [np.packbits(flags).tobytes() for flags in entries.with_values(repeated)]
+        return {"shard": sketches["shard"], "block": sketches["block"], "repeated": bitmaps}
+
+    def _counted(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """A block's sketch by shard. An address stands once or twice, which is its count."""
+        ordered = np.sort(addresses(keys, self.shards))
+        return by_shard(ordered[is_first_or_second(ordered)])
 
 
 def is_first_or_second(ordered: np.ndarray) -> np.ndarray:

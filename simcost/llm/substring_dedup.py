@@ -27,6 +27,7 @@ from simcost.llm.blocks import (
     per_shard,
     unpack,
 )
+from simcost.llm.corpus import checkpoint
 from simcost.llm.count_min import KEYS_PER_SHARD, CountMin, is_among
 from simcost.llm.hashing import row_windows
 from simcost.llm.ragged import Ragged
@@ -62,7 +63,7 @@ def remove_repeated_windows(
     estimates = sketch.estimate(blocks, lambda block: _window_hashes(block, width).values)
     shards = blocks.shard_count(width * blocks.text_bytes, _GROUPING_BYTES)
     candidates = blocks.answer(
-        estimates,
+        checkpoint(estimates),
         partial(_propose, sketch, shards, width),
         "shard int, block int, spellings binary, windows binary, first_ids binary, recurs binary",
     )
@@ -115,7 +116,7 @@ def _propose(
     spellings = Ragged.from_binary(spelled.dictionary.take(order))
     lines = spellings.with_values(spellings.values.copy())
     lines.values[lines.ends - 1] = ord("\n")
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=5).compress
     return {
         "shard": shard,
         "block": [block.number] * len(shard),
