@@ -198,9 +198,8 @@ class SplitWindow:
         sliced = self._with_slice(df)
         # Joining on a struct lets null keys find their carry too.
         slice_id = F.struct(*keys, "_slice")
-        hot_keys = F.broadcast(self._cuts.selectExpr("cut._key AS _hot"))
         carries = (
-            self._with_slice(df.join(hot_keys, F.xxhash64(*keys) == F.col("_hot"), "semi"))
+            sliced.where("_slice IS NOT NULL")
             .groupBy(*keys, "_slice")
             .agg(summary.alias("_summary"))
             .select(
@@ -227,7 +226,12 @@ class SplitWindow:
         for bit in reversed(range(self._cut_count.bit_length())):
             reached = F.get(cuts, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_point")
             df = df.withColumn("_slice", F.col("_slice") + F.when(reached, 2**bit).otherwise(0))
-        return df.drop("_point")
+        is_hot = F.col("_point._key").isin(
+            [F.get(cuts, F.col("_slice") - n)["_key"] for n in (0, 1)]
+        )
+        # As a generator's output, the search is not copied into filters on the slice.
+        own_slice = F.explode_outer(F.array(F.when(is_hot, F.col("_slice"))))
+        return df.withColumn("_slice", own_slice).drop("_point")
 
 
 def _split_points(df: DataFrame, point: Column) -> DataFrame | None:

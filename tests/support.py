@@ -158,6 +158,8 @@ def _same(got, expected) -> bool:
 
 def _type_family(name: str) -> str:
     """A type's name as both engines know it. They widen integers and decimals differently."""
+    if name.endswith("[]"):
+        return f"array<{_type_family(name.removesuffix('[]'))}>"
     base = name.lower().partition("(")[0]
     if base in ("decimal", "integer") or base.endswith("int"):
         return "exact number"
