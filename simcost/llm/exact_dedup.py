@@ -30,7 +30,7 @@ from simcost.llm.words import WHITESPACE
 
 _RESULTS = ("keep_id", "group_size", "kept")
 _DIGIT_GROWTH = 32
-_MAX_DIGIT_BYTES = 1 << 20
+_MAX_DIGIT_BYTES = 16 << 20
 
 
 def exact_duplicate_groups(

@@ -6,10 +6,12 @@ import hashlib
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from simcost.definitions import definition
 from simcost.llm import queries
 from tests.llm.support import (
     assert_passed_through,
@@ -22,8 +24,8 @@ from tests.llm.support import (
     words,
 )
 from tests.llm.test_repeats import expected_removals
-from tests.llm.test_substring_dedup import expected_texts
-from tests.support import arrow_table, data_dir
+from tests.llm.test_tokens import ids_of
+from tests.support import arrow_table, assert_matches_sql, data_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,16 +50,34 @@ def test_suffix_array_dedup(spark, records):
     )
 
 
-def test_substring_dedup(spark, records):
-    assert bag(queries.substring_dedup(spark, data_dir("sf0.001")), "*") == Counter(
-        (doc_id, size, removed, sha256(text.encode()))
-        for doc_id, text, size, removed in expected_texts(records, 13)
-    )
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "substring_dedup"])
+def test_query_matches_its_definition(spark, name):
+    folder = data_dir("sf0.01")
+    sql = f"WITH documents AS (FROM '{folder}/documents.parquet') FROM ({definition(name)})"
+    assert assert_matches_sql(getattr(queries, name)(spark, folder), sql, folder) > 0
+
+
+def test_token_queries_give_the_digests_of_the_library_ids(spark, records):
+    def packed(*ids):
+        return np.array(ids, "<u4").tobytes()
+
+    folder, texts = data_dir("sf0.001"), dict(records)
+    for doc_id, *digests in queries.bpe_round_trip(spark, folder).collect():
+        ids = ids_of(texts[doc_id], queries.BYTE_VOCABULARY)
+        assert digests == [len(ids), sha256(packed(*ids)), sha256(texts[doc_id].encode())]
 
+    stored, start = [], 0
+    for doc_id, text in sorted(records):
+        ids = (*ids_of(text), 2)
+        stored.append((doc_id, start, len(ids), zlib.crc32(packed(*ids))))
+        start += len(ids)
+    assert bag(queries.token_file_round_trip(spark, folder), "*") == Counter(stored)
 
-def test_exact_dedup(spark, records):
-    got = bag(queries.exact_dedup(spark, data_dir("sf0.001")), "doc_id", "text_sha256")
-    assert got == Counter((i, sha256("".join(words(text)).encode())) for i, text in records)
+    pieces = queries.sequence_packing(spark, folder).collect()
+    assert sum(piece.length for piece in pieces) == start
+    for piece in pieces:
+        ids = (*ids_of(texts[piece.doc_id]), 1)[piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(packed(*ids))
 
 
 def test_toxicity_is_accurate_on_held_out_documents(spark):
