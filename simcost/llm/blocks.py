@@ -122,7 +122,7 @@ def by_shard(sorted_addresses: np.ndarray) -> tuple[np.ndarray, Ragged]:
 def pack(rows: Iterable[np.ndarray]) -> list[bytes]:
     """Compress 64-bit integers byte plane by byte plane, so that unused bits cost nothing."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    return [compress(row.view(np.uint8).reshape(-1, 8).T.tobytes()) for row in rows]
+    return [compress(row.view(np.uint8).reshape(-1, 8).T.copy().ravel()) for row in rows]
 
 
 def unpack(packed: pa.ChunkedArray) -> Ragged:

@@ -56,7 +56,7 @@ class FuzzyLines:
 
     def keys(self, lines: pa.Array) -> np.ndarray:
         """The band keys of each line's signature."""
-        parts = (part.to_text() for part in Ragged.from_binary(lines).parts(3 * CACHE_VALUES // 2))
+        parts = (part.to_text() for part in Ragged.from_binary(lines).parts(2 * CACHE_VALUES))
         sets = (character_shingles(part, self.shingle_chars, np.uint32) for part in parts)
         signatures = (minima(part, self.bands * self.band_hashes) for part in sets)
         return np.concatenate([band_keys(part, self.bands) for part in signatures])
@@ -82,19 +82,21 @@ def remove_duplicate_lines(docs: DataFrame, search: FuzzyLines = FuzzyLines()) -
     removals = checkpoint_result(docs.sparkSession, lambda: _removals(docs, search))
     lines = F.split(F.coalesce(F.col("doc.text").cast("string"), F.lit("")), "\n")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    others = [name for name in docs.columns if name.lower() not in _RESULTS]
+    others = [F.col("doc")[n].alias(n) for n in docs.columns if n.lower() not in _RESULTS]
+    # A generator is evaluated once per row; a projection would be copied into every later filter.
+    rewritten = F.expr(
+        """inline_outer(array(struct(
+               array_join(
+                   transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]),
+                   '\\n'
+               ) AS text,
+               bigint(size(lines)) AS n_lines,
+               bigint(size(removed)) AS n_removed)))"""
+    )
     return (
         with_results(docs, removals)
         .select("doc", lines.alias("lines"), removed.alias("removed"))
-        .select(
-            *(F.col("doc")[name].alias(name) for name in others),
-            F.expr(
-                "array_join(transform(array_except(sequence(0, size(lines) - 1), removed),"
-                " place -> lines[place]), '\\n') AS text"
-            ),
-            F.size("lines").cast("long").alias("n_lines"),
-            F.size("removed").cast("long").alias("n_removed"),
-        )
+        .select(*others, rewritten)
     )
 
 

@@ -22,9 +22,10 @@ def minima(sets: Ragged, count: int) -> np.ndarray:
     for part in sets.parts(2 * CACHE_VALUES):
         filled = np.flatnonzero(part.lengths)
         elements, starts = part.values.astype(np.uint32) | 1, part.starts[filled]
-        permuted, found = np.empty_like(elements), np.empty((count, len(filled)), np.uint32)
+        found = np.empty((count, len(filled)), np.uint32)
         for multiplier, row in zip(multipliers, found):
-            np.minimum.reduceat(np.multiply(elements, multiplier, out=permuted), starts, out=row)
+            elements *= multiplier
+            np.minimum.reduceat(elements, starts, out=row)
         least[first + filled] = found.T
         first += len(part)
     return least
