@@ -141,3 +141,111 @@ def test_usage_counts_only_priced_volumes_and_rounds_halves_up(fleet):
         ("Vodafone", APRIL, "2", "T", 0, 0, 0, 20, 2),
     ]
     assert [kind for _, kind in result.dtypes[4:]] == [MONEY] * 5
+
+
+def test_the_rollup_and_the_trend_of_each_owner(fleet):
+    by_supplier = queries.cost_rollup(*fleet).where("entity IS NULL AND product IS NULL")
+    assert rows(by_supplier, "supplier", "devices", "total") == [
+        ("Aeris", 0, 16),
+        ("Vodafone", 2, 13),
+        (None, 2, 29),
+    ]
+    north = queries.owner_cost_trend(*fleet, SPRING).where("entity = 'North'")
+    assert rows(north, "month", "total", "change", "year_to_date", "share") == [
+        (MARCH, 4, None, 4, 0.4),
+        (APRIL, 2, -2, 6, 0.25),
+        (MAY, 0, -2, 6, 0),
+    ]
+
+
+def test_the_cost_of_devices(fleet):
+    spread = queries.device_cost_distribution(*fleet)
+    assert rows(spread, "month", "state", "devices", "median_cost") == [
+        (MARCH, "On", 1, 4),
+        (APRIL, "<deleted>", 1, 2),
+        (APRIL, "On", 1, 6),
+    ]
+    assert rows(queries.device_lifetime_cost(*fleet).drop("currency", "last_state")) == [
+        ("a", MARCH, APRIL, 2, 1, 2, "South", 0, 6, 4, 10, 10),
+        ("b", APRIL, APRIL, 1, 1, 1, "North", 0, 0, 2, 2, 2),
+    ]
+
+
+def test_changes_of_tariff_and_owner(fleet):
+    changes = queries.tariff_changes(*fleet)
+    assert rows(changes) == [("Vodafone", "1", APRIL, "U", 6, MARCH, "T", 4, False)]
+    history = queries.device_history_periods(*fleet, SPRING).where("product_imei = 'a'")
+    assert rows(history, "version", "first_month", "last_month", "entity", "is_current") == [
+        (1, MARCH, MARCH, "North", False),
+        (2, APRIL, MAY, "South", True),
+    ]
+    assert rows(queries.ownership_transfers(*fleet, SPRING).where("movement != 'stayed'")) == [
+        (APRIL, "transferred", "North", "South", 1),
+        (MAY, "entered", None, "South", 1),
+    ]
+
+
+@pytest.fixture(scope="module")
+def faulty(spark, tmp_path_factory):
+    """A second fleet, with one of each fault that the audits look for."""
+    page = '{"data": {"sims": [{"iccid": "1", "package_id": "B"}, {"iccid": "3"}]}}'
+    prices = {"A": (5, 1, 1), "B": (2, 3, 1)}
+    roaming = {"home_zone": "UK", "zone_name": "EU", "bill_total_traffic_charges": 3}
+    folder = write_tables(
+        tmp_path_factory.mktemp("faulty"),
+        registry_names=[("entity", 1, "North"), ("entity", 2, "Consortium")],
+        products=[("a", "1"), ("b", "1"), ("c", "2")],
+        product_entity_linker=[(imei, 1 + (imei == "c"), "2015-01-01") for imei in "abcz"],
+        vodafone_lines=[(n, MARCH, "1", "T", "P", "SMS MO", "4") for n in (1, 2)],
+        wl_lines=[
+            *((n, "WL", f"2015-0{n}", "idle", 2, 0, 0, 0, 0, 0, 0, 2) for n in (3, 4, 5, 6)),
+            *((10 + n, "WL", f"2015-0{n}", "busy", 0, 1, 1, 0, 0, 0, 0, 1) for n in (3, 4, 5)),
+            (20, "WL", JUNE, "busy", None, 9, 9, 0, 0, 0, 0, 10),
+        ],
+        aeris_lines=[aeris_line(1, MARCH, "7", "Paid", 3) | roaming],
+        eseye_lines=[
+            (10 * card + n, MARCH, item, str(card), package, 1, "USD", rate, rate)
+            for card, package in enumerate(prices, 1)
+            for n, (item, rate) in enumerate(zip(("Service", "Data", "SMS"), prices[package]))
+        ],
+        api_responses=[(1, "Eseye", "sim_page", None, "2015-04-01", page)],
+    )
+    return spark, folder
+
+
+def test_repeated_miscounted_and_shared_charges(faulty):
+    assert rows(queries.duplicate_invoice_lines(*faulty)) == [("Vodafone", MARCH, 1, 2, 4)]
+    assert rows(queries.billed_total_mismatches(*faulty)) == [("WL", JUNE, 20, 10, 9, 1, 1)]
+    shared = queries.double_charged_sims(*faulty)
+    assert rows(shared) == [("Vodafone", MARCH, "1", 2, "a", "b", 1, 16, 8, 8)]
+
+
+def test_devices_that_the_registry_loses(faulty):
+    assert rows(queries.snapshot_dropouts(*faulty, Calendar(MARCH, APRIL))) == [
+        (MARCH, "c", "excluded_owner", 1),
+        (MARCH, "z", "unknown_device", 1),
+    ]
+    orphans = queries.registry_integrity_audit(*faulty).where("orphan_rows > 0")
+    assert rows(orphans) == [("product_entity_linker", "product_imei", 4, 0, 1, 1)]
+
+
+def test_idle_spiking_and_unfitted_cards(faulty):
+    assert rows(queries.idle_sims(*faulty)) == [("WL", "idle", None, 4, 8, 2)]
+    assert rows(queries.data_charge_spikes(*faulty)) == [("WL", "busy", JUNE, 9, 3, 1, 8)]
+    assert rows(queries.unattributed_sim_spells(*faulty)) == [
+        ("WL", "busy", MARCH, JUNE, 4, "GBP", 13, True),
+        ("WL", "idle", MARCH, JUNE, 4, "GBP", 8, True),
+    ]
+
+
+def test_packages_and_roaming(faulty):
+    assert rows(queries.eseye_tariff_audit(*faulty)) == [
+        ("1", "B", "A", 7, "mismatch"),
+        ("2", None, "B", 6, "not_listed"),
+        ("3", None, None, None, "not_billed"),
+    ]
+    assert rows(queries.cheapest_eseye_package(*faulty)) == [
+        (MARCH, "1", "A", 7, "B", 6, 1),
+        (MARCH, "2", "B", 6, "B", 6, 0),
+    ]
+    assert rows(queries.roaming_cost_by_zone(*faulty)) == [(MARCH, "UK", "EU", True, 1, 8, 3, 384)]
