@@ -39,10 +39,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Nodes meet only in aggregations and joins, so a huge component is never gathered.
     """
     unite = partial(_unite_batches, links_per_task)
-    while True:
-        forest = checkpoint(map_batches(links.select("node", "other"), unite, LINKS))
-        if forest.count() <= links_per_task:
-            return checkpoint(map_batches(forest.coalesce(1), unite, LINKS))
+    links = checkpoint(links.select("node", "other"))
+    while links.count() > links_per_task:
+        forest = checkpoint(map_batches(links, unite, LINKS))
         parents = checkpoint(forest.groupBy("node").agg(F.min("other").alias("parent")))
         above = parents.select(F.col("node").alias("other"), F.col("parent").alias("above"))
         ties = (
@@ -54,9 +53,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         if ties.isEmpty() and forest.join(above, "other").isEmpty():
             return parents.withColumnRenamed("parent", "other")
         hooked = parents.withColumnRenamed("parent", "other").union(ties)
-        links = hooked.join(above, "other", "left").select(
-            "node", F.coalesce("above", "other").alias("other")
-        )
+        jumped = F.coalesce("above", "other").alias("other")
+        links = checkpoint(hooked.join(above, "other", "left").select("node", jumped))
+    return checkpoint(map_batches(links.coalesce(1), unite, LINKS))
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

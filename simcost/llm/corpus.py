@@ -11,6 +11,7 @@ from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,9 +129,14 @@ def checkpoint_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`df.mapInArrow` for a function of this library."""
+    """`df.mapInArrow` for a function of this library. A task gives back the memory it has freed."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     prepare_workers(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(task, schema)
 
 
 def prepare_workers(spark: SparkSession) -> None:

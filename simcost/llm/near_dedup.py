@@ -145,7 +145,7 @@ def _plausible(sketches: DataFrame, search: NearDuplicates, pairs: DataFrame) ->
             )
             yield batch.select(["node", "other"]).filter(estimates >= floor)
 
-    return map_batches(with_both(pairs, sketches), estimate, LINKS)
+    return checkpoint(map_batches(with_both(pairs, sketches), estimate, LINKS))
 
 
 def _unpacked(registers: pa.Array) -> np.ndarray:

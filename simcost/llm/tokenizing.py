@@ -29,7 +29,7 @@ TOKEN = np.dtype("<u4")
 TOKENS_SCHEMA = "doc_id long, token_ids binary"
 BATCH_BYTES = 4 << 20
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 _CACHED_WORD_BYTES = 32
 
 # The steps of a tokenizer that lower-cases, drops whitespace and encodes each word on its own.
