@@ -11,6 +11,8 @@ import pyarrow as pa
 from simcost.llm.ragged import Ragged, is_run_start, run_offsets
 
 _MATRIX_CELLS = 1 << 21
+# Up to this many sets are searched one by one, which costs less than sorting all elements together.
+_FEW_SETS = 8
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,17 @@ class Similarity:
 def overlaps(sets: Ragged, leading: int) -> np.ndarray:
     """How many elements each of the `leading` first sets shares with each later set.
 
-    Widespread elements are counted by a matrix product and rare ones pair by pair.
+    The sets are sorted and not empty.
     """
+    if leading > _FEW_SETS:
+        return np.triu(_overlaps_by_element(sets, leading), 1)
+    firsts = sets.between(0, leading)
+    found = [own.take(own.searchsorted(sets.values), mode="clip") == sets.values for own in firsts]
+    return np.triu(np.add.reduceat(found, sets.starts, axis=1, dtype=np.int64), 1)
+
+
+def _overlaps_by_element(sets: Ragged, leading: int) -> np.ndarray:
+    """Widespread elements are counted by a matrix product and rare ones pair by pair."""
     order = np.argsort(sets.values)
     holders = Ragged(sets.owners()[order], run_offsets(sets.values[order]))
     spread = holders.lengths * (np.minimum.reduceat(holders.values, holders.starts) < leading)
@@ -77,4 +88,4 @@ def overlaps(sets: Ragged, leading: int) -> np.ndarray:
             pairs = np.sort([rare.values[places], rare.values[places + distance]], axis=0)
             pairs = pairs[:, pairs[0] < leading]
             np.add.at(counts.ravel(), pairs[0] * len(sets) + pairs[1], 1)
-    return np.triu(counts, 1)
+    return counts

@@ -97,6 +97,8 @@ def test_overlaps_are_exact(count):
     pick = random.Random(count)
     sets = [{*pick.sample(range(30), 10), *pick.sample(range(30, 2000), 20)} for _ in range(count)]
     packed = Ragged.from_lengths(mix(np.array([v for s in sets for v in s])), np.full(count, 30))
+    for row in packed:
+        row.sort()
     leading = count // 2
     expected = np.triu([[len(a & b) for b in sets] for a in sets[:leading]], 1)
     assert np.array_equal(overlaps(packed, leading), expected)
