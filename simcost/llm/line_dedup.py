@@ -102,36 +102,46 @@ def remove_duplicate_lines(docs: DataFrame, search: FuzzyLines = FuzzyLines()) -
 
 def _removals(docs: DataFrame, search: FuzzyLines) -> DataFrame:
     """The numbers of the lines to be removed from each `row_key`."""
-    lines = checkpoint(_lines(docs))
-    members = shared_buckets(lines, "text", search.keys, search.bands)
-    wanted = lookup(checkpoint(members.select("node").distinct()))
-    texts = checkpoint(lines.drop("place").join(wanted, "node").dropDuplicates(["node"]))
+    lines = _lines(docs)
+    counts = checkpoint(lines.groupBy("node").count())
+    total = counts.select(F.sum("count")).first()[0] or 0
+    members = shared_buckets(lines, total, "text", search.keys, search.bands)
+    suspects = checkpoint(_suspects(lines, counts.where("count > 1"), members))
+    texts = checkpoint(suspects.where("text IS NOT NULL").drop("place").dropDuplicates(["node"]))
     components = link_similar(
         members, texts.drop("check"), search.similarity, None, search.tile_bytes
     )
 
     # The lines of a component all go by the identity of its root, and any others by their own.
-    linked = with_both(components, texts.drop("text"))
-    roots = linked.selectExpr("other AS node", "other_check AS check")
-    repeated = lines.groupBy(*_IDENTITY).count().where("count > 1").drop("count")
-    families = checkpoint(
-        linked.unionByName(roots.union(repeated), allowMissingColumns=True)
-        .groupBy(*_IDENTITY)
-        .agg(
-            F.expr("coalesce(max(other), node) AS root"),
-            F.expr("coalesce(max(other_check), check) AS root_check"),
-        )
+    linked = checkpoint(with_both(components, texts.drop("text")))
+    rooted = suspects.join(lookup(linked), _IDENTITY, "left").selectExpr(
+        "place", "coalesce(other, node) AS root", "coalesce(other_check, check) AS root_check"
     )
-    contested = lines.drop("text").join(lookup(families), _IDENTITY)
-    keepers = contested.groupBy("root", "root_check").agg(F.min("place").alias("keeper"))
+    keepers = rooted.groupBy("root", "root_check").agg(F.min("place").alias("keeper"))
     return (
-        contested.join(lookup(checkpoint(keepers)), ["root", "root_check"])
+        rooted.join(lookup(checkpoint(keepers)), ["root", "root_check"])
         .where("place != keeper")
         .groupBy("place.row_key")
         .agg(F.collect_set("place.number").alias("removed"))
     )
 
 
+def _suspects(lines: DataFrame, repeated: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The lines whose node is `repeated` or among the `candidates`, with the text of the latter.
+
+    Only these are worth saving: splitting the corpus again costs less than writing all its lines.
+    """
+    wanted = (
+        candidates.selectExpr("node", "true AS compared")
+        .union(repeated.selectExpr("node", "false AS compared"))
+        .groupBy("node")
+        .agg(F.max("compared").alias("compared"))
+    )
+    return lines.join(lookup(checkpoint(wanted)), "node").selectExpr(
+        "place", *_IDENTITY, "IF(compared, text, NULL) AS text"
+    )
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a word, with its identity and a `place` that sorts in corpus order."""
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "text")

@@ -37,16 +37,16 @@ _BATCH_BYTES = 64 << 10
 
 
 def shared_buckets(
-    nodes: DataFrame, column: str, keys_of: Callable[[pa.Array], np.ndarray], bands: int
+    nodes: DataFrame, rows: int, column: str, keys_of: Callable[[pa.Array], np.ndarray], bands: int
 ) -> DataFrame:
     """`bucket` and `node` for every bucket that several nodes share.
 
     `keys_of` gives `bands` keys for each value of `column`, and a node may come any number of
     times. Nearly all keys are unique, so they travel packed. A batch sends two members of a bucket
     to its shard, which is enough to show that it is shared, and any further ones past it; a huge
-    bucket therefore never meets in one task.
+    bucket therefore never meets in one task. `rows`, the size of `nodes`, sets the shard count.
     """
-    shards = max(-(-nodes.count() * bands // KEYS_PER_SHARD), core_count(nodes.sparkSession))
+    shards = max(-(-rows * bands // KEYS_PER_SHARD), core_count(nodes.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, column, blocks.BLOCK_BYTES):

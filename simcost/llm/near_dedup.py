@@ -60,6 +60,10 @@ class NearDuplicates:
     def sketch(self) -> SetSketch:
         return SetSketch(self.bands * self.band_registers)
 
+    def keys(self, registers: pa.Array) -> np.ndarray:
+        """The band keys of each sketch."""
+        return band_keys(_unpacked(registers), self.bands)
+
 
 def word_shingles(texts: pa.Array, width: int) -> Ragged:
     """Hashes of `width` consecutive words with A-Z lowered; fewer words make a single shingle."""
@@ -93,9 +97,7 @@ def _groups(docs: DataFrame, search: NearDuplicates) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = shared_buckets(
-        nodes, "registers", lambda packed: band_keys(_unpacked(packed), search.bands), search.bands
-    )
+    members = shared_buckets(nodes, nodes.count(), "registers", search.keys, search.bands)
     wanted = nodes.select("row_key", "node").join(members.select("node").distinct(), "node")
     texts = checkpoint(
         docs.select(row_key(), whole_text())
