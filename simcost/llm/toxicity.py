@@ -43,17 +43,20 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(known), "doc_id").select(valid_text(), "lang", "toxic")
 
 
-def fit_classifier(
-    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, training: Training = Training()
-) -> TextCnn:
-    """Fit on distinct whole texts, drawn by their hash: at most `sample_bytes`, half per label."""
+def training_sample(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> pa.Table:
+    """Distinct whole texts, drawn by their hash: at most `sample_bytes`, half per label.
+
+    A text counts once however many copies it has, so that none can crowd out the others.
+    """
     size, budget = F.octet_length("text") + ROW_BYTES, sample_bytes // 2
     # Lots shrink geometrically, so some few thousand suffice to cut a corpus of any size finely.
     lot = F.floor(64 * F.log2(F.shiftrightunsigned(F.xxhash64("text"), 2) + 1))
     drawn = labelled.where(size <= budget).withColumn("lot", lot)
-    filled = F.sum(F.sum(size)).over(Window.partitionBy("toxic").orderBy("lot"))
+    filled = F.sum(F.sum("size")).over(Window.partitionBy("toxic").orderBy("lot"))
     last_lots = (
-        drawn.groupBy("toxic", "lot")
+        drawn.select("toxic", "lot", F.xxhash64("text"), size.alias("size"))
+        .distinct()
+        .groupBy("toxic", "lot")
         .agg(filled.alias("filled"))
         .where(F.col("filled") <= budget)
         .groupBy("toxic")
@@ -63,11 +66,18 @@ def fit_classifier(
     wanted = F.lit(False)
     for toxic, last_lot in last_lots:
         wanted |= (F.col("toxic") == toxic) & (F.col("lot") <= last_lot)
-    sample = drawn.where(wanted).select("text", "toxic").toArrow()
-    sample = sample.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
+    sample = drawn.where(wanted).groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow()
+    return sample.sort_by("text")
+
+
+def fit_classifier(
+    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, training: Training = Training()
+) -> TextCnn:
+    """Fit on the `training_sample` of the `labelled_documents`."""
+    sample = training_sample(labelled, sample_bytes)
     parts = Ragged.from_binary(sample["text"]).parts(_SCORE_BYTES)
     words = concatenate((word_hashes(part.to_text()) for part in parts), np.uint64)
-    return train(words, sample["toxic_max"].to_numpy(), training)
+    return train(words, sample["toxic"].to_numpy(), training)
 
 
 def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:

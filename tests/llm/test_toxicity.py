@@ -85,3 +85,12 @@ def test_gradients_equal_finite_differences():
     assert dense[2][1, 0, 3] == slope(model.filters[2], (1, 0, 3))
     assert dense[-2][0] == slope(model.weights, 0)
     assert by_row[touched == touched[0], 0].sum() == slope(model.embeddings, (touched[0], 0))
+
+
+def test_copies_of_one_text_do_not_crowd_others_out_of_the_sample(spark):
+    texts = [prose(n, 10) for n in range(40)]
+    records = [(text, 0) for text in (*texts, *[texts[0]] * 2000)]
+    labelled = frame(spark, "text string, toxic int", records)
+    assert toxicity.training_sample(labelled, 20_000)["text"].to_pylist() == sorted(texts)
+    drawn = toxicity.training_sample(labelled, 4_000)["text"].to_pylist()
+    assert 0 < len("".join(drawn).encode()) <= 2_000
