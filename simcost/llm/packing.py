@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simcost.llm.corpus import doc_id, map_batches, spread, valid_text
+from simcost.llm.corpus import checkpoint, doc_id, map_batches, spread, valid_text
 from simcost.llm.differencing import fill_windows
 from simcost.llm.ragged import Ragged, distinct, offsets_of, ranges, sized_batches
 from simcost.llm.tokenizing import BATCH_BYTES, TOKEN, DocumentEncoder
@@ -85,13 +85,18 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: padded `token_ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """One row per sequence: padded `token_ids`, and the `doc_ids` and `lengths` of its pieces.
+
+    The pieces are saved first. A packing task that is run again may get its rows in another order,
+    and a shuffle could then mix the sequences of its two attempts.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array(pad_id, TOKEN).tobytes())
     size = (F.col("padded_length") * TOKEN.itemsize).cast("int")
     return (
-        pieces.groupBy("sequence_id", "padded_length")
+        checkpoint(pieces)
+        .groupBy("sequence_id", "padded_length")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
