@@ -53,5 +53,12 @@ def test_removal_equals_comparing_all_lines(spark):
     assert_passed_through(result, docs)
 
 
+def test_a_line_of_every_document_stays_once_when_nothing_is_broadcast(spark, at_scale):
+    banner = prose("banner", 40)
+    records = [(n, f"Home\n{prose(n, 15)}\n{edited(banner, n, n % 2)}\nHome") for n in range(60)]
+    result = remove_duplicate_lines(documents(spark, records))
+    assert bag(result, "doc_id", "text", "n_lines", "n_removed") == Counter(expected_texts(records))
+
+
 def test_empty_table(spark):
     assert remove_duplicate_lines(documents(spark, [])).collect() == []
