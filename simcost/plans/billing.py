@@ -86,12 +86,13 @@ def write_itemised(
     folder: str,
     months: Mapping[Supplier, Sequence[date]],
     attributed: DataFrame | None = None,
+    compressed: bool = False,
 ) -> None:
     """Write each supplier's itemised report for its `months`, from `attributed` rows if given.
 
     Vodafone lines whose charge is no number are listed beside the reports.
     """
-    reports = Reports(costing.tables.spark, folder)
+    reports = Reports(costing.tables.spark, folder, compressed)
     writes = []
     for supplier, wanted in months.items():
         rows = costing.itemise(supplier, attributed).where(among("month", wanted))
@@ -126,17 +127,19 @@ class BillingRun:
         calendar: Calendar,
         rules: Rules = DEFAULT_RULES,
         redo: Iterable[Pair] = (),
+        compressed: bool = False,
     ) -> None:
         billed = suppliers_named(suppliers)
         if not billed:
             raise ValueError("Name at least one supplier.")
-        self.reports = Reports(tables.spark, folder)
+        self.reports = Reports(tables.spark, folder, compressed)
         self._spark = tables.spark
         self._tables = tables
         self._folder = folder
         self._calendar = calendar
         self._rules = rules
         self._redo = set(redo)
+        self._write_itemised = partial(write_itemised, compressed=compressed)
         self._names = [supplier.name for supplier in billed]
         self._lines = tables.all_lines(supplier.layout for supplier in billed)
         self._deliveries: dict[Pair, str] = {}
@@ -202,7 +205,8 @@ class BillingRun:
 
     def itemise(self, costing: Costing, pairs: Sequence[Pair]) -> None:
         """Write the itemised reports of `pairs`, in place of any that a stopped run left."""
-        write_itemised(self._narrowed(costing, pairs), self._folder, _months_by_supplier(pairs))
+        costing, months = self._narrowed(costing, pairs), _months_by_supplier(pairs)
+        self._write_itemised(costing, self._folder, months)
 
     def report(self, costing: Costing, pairs: Sequence[Pair]) -> None:
         """Write both reports of `pairs` from one saved copy of their attributed charges."""
@@ -217,7 +221,7 @@ class BillingRun:
             summary = stage(cost_summary(attributed, self._rules.keep_null_keys))
             return summary, report_figures(summary, "summary")
 
-        write = partial(write_itemised, costing, self._folder, months, attributed)
+        write = partial(self._write_itemised, costing, self._folder, months, attributed)
         count = partial(report_figures, attributed, "itemised")
         _, itemised, (summary, summarised) = concurrently(self._spark, [write, count, summarise])
         notes = {
@@ -272,8 +276,10 @@ def run_billing(
         redo: Finished pairs to report again, from their delivered invoice if there is one.
         reissue: Whether every new or changed invoice in `inbox` replaces what was billed before.
         publish: Where to hand over the reports and snapshots under their customary names.
+            These are plain CSV, and the reports' second copy, in `folder`, is then gzipped.
     """
-    run = BillingRun(tables, folder, suppliers, Calendar(start, as_of or date.today()), rules, redo)
+    calendar = Calendar(start, as_of or date.today())
+    run = BillingRun(tables, folder, suppliers, calendar, rules, redo, compressed=bool(publish))
 
     def take_in_invoices() -> list[Pair]:
         if land:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -34,6 +35,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task that meets more partitions than this sorts the rest of its rows.
+_OPEN_FILES = 64
+
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -73,6 +77,32 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def without_write_sort(df: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write whose tasks keep a file open for each partition.
+
+    Otherwise a task sorts its rows by partition first, which spills if it reads compressed input.
+    The setting lives in a session of its own, so the caller's other writes are not affected.
+    """
+    spark, name = df.sparkSession, f"rows_{uuid4().hex}"
+    writer = _writing_session(spark, frozenset(spark.conf.getAll.items()))
+    df.createGlobalTempView(name)
+    try:
+        return writer.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+@lru_cache(maxsize=4)
+def _writing_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    # Whatever the caller was allowed to set must be accepted here too.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    for key, value in settings - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    return session
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends, as a long-running job must."""

@@ -28,7 +28,7 @@ from simcost.functions.dates import file_names, month_label
 from simcost.functions.money import MONEY, money_sum
 from simcost.operators.relational import union_all
 from simcost.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS
-from simcost.session import concurrently, small_frame
+from simcost.session import concurrently, small_frame, without_write_sort
 from simcost.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from simcost.sources.reports import REPORT_MONTH, REPORT_SUPPLIER, Reports, in_imei_order
 from simcost.sources.store import Manifests, SavedTable
@@ -64,6 +64,9 @@ class _Series:
     def keys(self) -> list[str]:
         return [REPORT_SUPPLIER, REPORT_MONTH] if self.kind == SUMMARY else [REPORT_MONTH]
 
+    def rows(self, partitions: Sequence[tuple]) -> DataFrame:
+        return self.arrange(self.table.read(only=partitions, as_text=self.kind != SNAPSHOT))
+
     def reports(self) -> list[_Report]:
         versions, notes = self.table.versions(), self.table.notes()
         return [
@@ -89,7 +92,7 @@ class Publications:
     def publish(self, reports: Reports, snapshots: SavedTable | None = None) -> list[str]:
         """Publish whatever is new or was redone, summaries last. Returns the paths written."""
         details = [
-            _Series(ITEMISED, reports.itemised_table(supplier), lambda rows: rows, supplier.name)
+            _Series(ITEMISED, reports.itemised_table(supplier), without_write_sort, supplier.name)
             for supplier in SUPPLIERS
         ]
         if snapshots is not None:
@@ -163,8 +166,8 @@ class Publications:
         }
         if not due:
             return {}
-        rows = series.arrange(series.table.read(only=[r.partition for r in due.values()]))
-        schema = rows.drop(*series.keys).schema.toNullable()
+        rows = series.rows([report.partition for report in due.values()])
+        schema = StructType([f for f in series.table.schema() if f.name not in series.keys])
         with self._folder.temporary_child("_draft") as draft:
             writer = rows.write.options(**WRITE_OPTIONS["csv"]).partitionBy(*series.keys)
             writer.csv(f"{draft}/rows")

@@ -15,7 +15,7 @@ from simcost.operators.relational import order_report
 from simcost.operators.skew import task_count
 from simcost.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS, tag_report
 from simcost.operators.temporal import among
-from simcost.session import small_frame
+from simcost.session import small_frame, without_write_sort
 from simcost.sources.store import Manifests, SavedTable
 from simcost.suppliers import Supplier
 
@@ -28,16 +28,20 @@ _PAIR = [REPORT_SUPPLIER, REPORT_MONTH]
 
 
 class Reports:
-    """The reports under one output folder. Writing some leaves all others as they are."""
+    """The reports under one output folder. Writing some leaves all others as they are.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    New reports are gzipped if `compressed`, which suits a folder that is published elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compressed: bool = False) -> None:
         self._spark = spark
         self._folder = folder
-        self.summary_table = SavedTable(spark, f"{folder}/summaries", _PAIR, "csv")
+        self._codec = "gzip" if compressed else None
+        self.summary_table = SavedTable(spark, f"{folder}/summaries", _PAIR, "csv", self._codec)
 
     def itemised_table(self, supplier: Supplier) -> SavedTable:
         folder = f"{self._folder}/itemised/{supplier.name}"
-        return SavedTable(self._spark, folder, [REPORT_MONTH], "csv")
+        return SavedTable(self._spark, folder, [REPORT_MONTH], "csv", self._codec)
 
     def begin_run(self) -> int:
         """Take the next run number of this folder. Runs that find nothing to do count too."""
@@ -53,8 +57,11 @@ class Reports:
     def write_itemised(
         self, supplier: Supplier, rows: DataFrame, months: Iterable[date] = ()
     ) -> None:
-        """Write a report for each month of `rows`, and an empty one for any other of `months`."""
-        arranged = rows.withColumn(REPORT_MONTH, F.col("month")).hint("rebalance", REPORT_MONTH)
+        """Write a report for each month of `rows`, and an empty one for any other of `months`.
+
+        Rows are not shuffled: each task adds one part to every month that it holds rows of.
+        """
+        arranged = without_write_sort(rows.withColumn(REPORT_MONTH, F.col("month")))
         self.itemised_table(supplier).replace(arranged, [(month,) for month in months])
 
     def write_summaries(

@@ -21,7 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from simcost.files import Folder
 from simcost.sources.formats import READ_OPTIONS, WRITE_OPTIONS
@@ -58,10 +58,18 @@ class Manifests:
 
 
 class SavedTable:
-    """A table under `root`, partitioned by `keys`. Without keys it is replaced as a whole."""
+    """A table under `root`, partitioned by `keys`. Without keys it is replaced as a whole.
+
+    `compression` names the codec for new files. Files are read whichever codec wrote them.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str] = (), fmt: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        fmt: str = "parquet",
+        compression: str | None = None,
     ) -> None:
         if fmt not in WRITE_OPTIONS:
             raise ValueError(f"Unknown format {fmt!r}. Choose from {', '.join(WRITE_OPTIONS)}.")
@@ -70,6 +78,7 @@ class SavedTable:
         self._manifests = Manifests(self._folder)
         self._keys = list(keys)
         self._format = fmt
+        self._options = {"compression": compression} if compression else {}
 
     def version(self) -> int:
         """The number of changes made so far."""
@@ -78,6 +87,9 @@ class SavedTable:
     def exists(self) -> bool:
         return self.version() > 0
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._manifests.latest()["schema"])
+
     def partitions(self) -> dict[Partition, str | None]:
         """Every finished partition and the folder that holds it, or None if it has no files."""
         manifest = self._manifests.latest()
@@ -108,7 +120,7 @@ class SavedTable:
         version = manifest["version"] + 1
         attempt = Manifests.new_attempt(version)
         writer = df.write.format(self._format).options(**WRITE_OPTIONS[self._format])
-        writer.partitionBy(*self._keys).save(f"{self._folder.path}/{attempt}")
+        writer.partitionBy(*self._keys).save(f"{self._folder.path}/{attempt}", **self._options)
 
         found = self._folder.glob(attempt + "".join(f"/{key}=*" for key in self._keys))
         folders = {path.removeprefix(attempt): path for path in found}
@@ -141,15 +153,21 @@ class SavedTable:
         version_column: str | None = None,
         file_column: str | None = None,
         only: Iterable[Partition] | None = None,
+        as_text: bool = False,
     ) -> DataFrame:
         """The current rows, of all partitions or `only` some; later writes don't change the frame.
 
         The first two name extra columns for the write, and the file, that each row came from.
+        With `as_text`, the fields of a CSV table are left as they are spelled in its files.
         """
         manifest = self._manifests.latest()
         if not manifest["version"]:
             raise FileNotFoundError(f"Nothing has been saved in {self._folder.path}")
         schema = StructType.fromJson(manifest["schema"])
+        if as_text:
+            schema = StructType(
+                [f if f.name in self._keys else StructField(f.name, StringType()) for f in schema]
+            )
         columns = [f"`{name}`" for name in schema.names]
         if version_column:
             columns.append(f"version AS {version_column}")

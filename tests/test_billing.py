@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
@@ -231,3 +232,15 @@ def test_a_delivery_can_be_applied_again(spark, tables, out):
     store.apply_delivery(inbox, withdrawn)
     assert rows(store.lines()[VODAFONE_LAYOUT]) == once
     assert store.tables[VODAFONE_LAYOUT].versions()["Vodafone", MAY] == 1
+
+
+def test_a_run_that_publishes_keeps_its_own_copy_compressed(spark, tables, tmp_path):
+    out, target = tmp_path / "out", tmp_path / "finance"
+    run_billing(tables, str(out), ["Vodafone"], START, APRIL)
+    reports = run_billing(tables, str(out), ["Vodafone"], START, JUNE, publish=str(target))
+
+    for own, handed_over in (("itemised", "itemisations"), ("summaries", "summaries")):
+        (kept,) = out.glob(f"{own}/**/report_month={MAY}/*.csv.gz")
+        (published,) = target.glob(f"{handed_over}/Vodafone/2018-05*.csv")
+        assert gzip.decompress(kept.read_bytes()) == published.read_bytes()
+    assert rows(reports.itemised(VODAFONE), "month", "total") == [(MARCH, 1), (MAY, 2)]

@@ -8,9 +8,16 @@ import pytest
 
 from simcost import Costing, Tables
 from simcost.operators.charges import sim_monthly_charges
-from simcost.session import CHECKPOINT_DIR, concurrently, shared_folder, stage, staging
+from simcost.session import (
+    CHECKPOINT_DIR,
+    concurrently,
+    shared_folder,
+    stage,
+    staging,
+    without_write_sort,
+)
 from simcost.suppliers import AERIS
-from tests.support import data_dir, files_under, physical_plan, settings
+from tests.support import data_dir, files_under, physical_plan, rows, settings
 
 
 @pytest.fixture
@@ -83,3 +90,12 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(spark)
+
+
+def test_an_unsorted_write_follows_the_settings_of_its_session_and_leaves_them_alone(spark):
+    zone, writers = "spark.sql.session.timeZone", "spark.sql.maxConcurrentOutputFileWriters"
+    with settings(spark, {zone: "Asia/Tokyo"}):
+        unsorted = without_write_sort(spark.range(2))
+    assert rows(unsorted) == [(0,), (1,)]
+    assert unsorted.sparkSession.conf.get(zone) == "Asia/Tokyo"
+    assert int(unsorted.sparkSession.conf.get(writers)) > 0 and spark.conf.get(writers) == "0"
