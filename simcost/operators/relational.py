@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from simcost.operators.skew import task_count
 
+# The rows that one task sorts when it writes a report.
+_RANGE_ROWS = 500_000
+
 
 def conform_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep only the columns that `mapping` names, in its order and under their new names."""
@@ -62,10 +65,19 @@ def align_cost_components(
     return reduce(lambda a, b: a.join(b, list(keys), how), frames)
 
 
-def order_report(df: DataFrame, report: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def order_report(
+    df: DataFrame,
+    report: Sequence[str],
+    keys: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Arrange rows so that each report's files, read in name order, are sorted by `keys`.
 
-    Ranges rather than hashes divide the rows, so a large report is written by many tasks.
+    Ranges rather than hashes divide the rows, so a large report is written by many tasks. All
+    reports share the ranges, so `expand` can turn one row into those of several after the shuffle.
+    `df` is also counted and sampled, so pass a saved one.
     """
-    order = [*report, *keys]
-    return df.repartitionByRange(task_count(df.sparkSession), *order).sortWithinPartitions(*order)
+    spark = df.sparkSession
+    at_least = min(task_count(spark), spark.sparkContext.defaultParallelism)
+    ranges = df.repartitionByRange(max(at_least, expand(df).count() // _RANGE_ROWS), *keys)
+    return expand(ranges).sortWithinPartitions(*report, *keys)

@@ -52,6 +52,29 @@ def expand_months(df: DataFrame, first: Column, last: Column, calendar: Calendar
     )
 
 
+def pack_months(df: DataFrame) -> DataFrame:
+    """Unite the rows of a year that differ only in `month`, which becomes an array of first days.
+
+    No array holds a month twice; a repeated row goes into as many arrays as it has copies.
+    """
+    others = [name for name in df.columns if name != "month"]
+    counts = ", ".join(f"count(IF(_place = {n}, 1, NULL))" for n in range(12))
+    held = ", ".join(f"IF(_counts[{n}] >= _copy, add_months(_year, {n}), NULL)" for n in range(12))
+    return (
+        df.withColumn("_place", F.month("month") - 1)
+        .groupBy(*others, F.trunc("month", "year").alias("_year"))
+        .agg(F.expr(f"array({counts}) AS _counts"))
+        .withColumn("_copy", F.expr("explode(sequence(1, array_max(_counts)))"))
+        .withColumn("month", F.expr(f"array_compact(array({held}))"))
+        .select(*df.columns)
+    )
+
+
+def unpack_months(packed: DataFrame) -> DataFrame:
+    """Undo `pack_months`."""
+    return packed.withColumn("month", F.explode("month"))
+
+
 def split_by_month(spans: DataFrame, calendar: Calendar) -> DataFrame:
     """Cut spans (`start`, `end`; null is open) at month ends, giving `month` and `micros`."""
     pieces = expand_months(

@@ -16,6 +16,7 @@ from simcost.session import concurrently
 from simcost.sources.database import Database, scan_jdbc_table
 from simcost.sources.extracts import export_table, scan_extract
 from simcost.sources.responses import eseye_sim_list, unreadable_responses
+from simcost.sources.snapshots import Snapshots
 from simcost.sources.store import SavedTable
 from simcost.sources.tables import Tables
 
@@ -86,8 +87,8 @@ def eseye_sims(tables: Tables, folder: str, refresh: bool = False) -> DataFrame:
     return _sim_list(tables, folder, "eseye", eseye_sim_list, ["sim_page"], refresh)
 
 
-def saved_snapshots(spark: SparkSession, folder: str) -> SavedTable:
-    return SavedTable(spark, f"{folder}/snapshots", ["month"])
+def saved_snapshots(spark: SparkSession, folder: str) -> Snapshots:
+    return Snapshots(spark, f"{folder}/snapshots")
 
 
 def update_snapshots(
@@ -96,7 +97,7 @@ def update_snapshots(
     calendar: Calendar,
     rules: Rules = DEFAULT_RULES,
     refresh: Iterable[date] = (),
-) -> SavedTable:
+) -> Snapshots:
     """Build the calendar's months that are not saved yet, and again those named in `refresh`.
 
     The registry holds only current identifiers, so a saved month is the sole record of how things
@@ -109,7 +110,5 @@ def update_snapshots(
     saved = {month for (month,) in table.partitions()} - refresh
     if missing := [month for month in calendar.months if month not in saved]:
         snapshot = Costing(tables, Calendar.spanning(missing), rules).snapshot
-        wanted = snapshot.where(among("month", missing)).hint("rebalance", "month")
-        # In this order a supplier's report can skip the other suppliers' devices.
-        table.replace(wanted.sortWithinPartitions("month", "sim"), [(month,) for month in missing])
+        table.save(snapshot.where(among("month", missing)), missing)
     return table

@@ -31,6 +31,7 @@ from simcost.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS
 from simcost.session import concurrently, small_frame, without_write_sort
 from simcost.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from simcost.sources.reports import REPORT_MONTH, REPORT_SUPPLIER, Reports, in_imei_order
+from simcost.sources.snapshots import Snapshots
 from simcost.sources.store import Manifests, SavedTable
 from simcost.suppliers import SUPPLIERS
 
@@ -65,6 +66,8 @@ class _Series:
         return [REPORT_SUPPLIER, REPORT_MONTH] if self.kind == SUMMARY else [REPORT_MONTH]
 
     def rows(self, partitions: Sequence[tuple]) -> DataFrame:
+        if isinstance(self.table, Snapshots):
+            return in_imei_order(self.table.packed(month for (month,) in partitions), packed=True)
         return self.arrange(self.table.read(only=partitions, as_text=self.kind != SNAPSHOT))
 
     def reports(self) -> list[_Report]:
@@ -146,8 +149,13 @@ class Publications:
             return small_frame(self._spark, [], f"{schema.toDDL()}, path string")
         reader = self._spark.read.options(**READ_OPTIONS["csv"]).schema(schema)
         name = rf".*/((?:{'|'.join(_FOLDERS.values())})/.+?\.csv)"
-        path = F.regexp_extract(F.url_decode("_metadata.file_path"), name, 1)
-        return reader.csv([f"{self._folder.path}/{p}" for p in paths]).withColumn("path", path)
+        places, file = [f"{self._folder.path}/{p}" for p in paths], F.col("_metadata.file_path")
+        # Names are worked out on a listing, once per file and not once per row.
+        names = self._spark.read.load(places, format="binaryFile").select(
+            file.alias("_file"), F.regexp_extract(F.url_decode(file), name, 1).alias("path")
+        )
+        rows = reader.csv(places).withColumn("_file", file)
+        return rows.join(F.broadcast(names), "_file").drop("_file")
 
     def _publish_together(self, series: Sequence[_Series]) -> list[str]:
         done = concurrently(self._spark, [partial(self._publish_series, one) for one in series])

@@ -14,7 +14,7 @@ from simcost.functions.money import MONEY, currency_of, money_sum
 from simcost.operators.relational import order_report
 from simcost.operators.skew import task_count
 from simcost.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS, tag_report
-from simcost.operators.temporal import among
+from simcost.operators.temporal import among, unpack_months
 from simcost.session import small_frame, without_write_sort
 from simcost.sources.store import Manifests, SavedTable
 from simcost.suppliers import Supplier
@@ -135,9 +135,11 @@ def export_snapshot(snapshot: DataFrame, folder: str) -> SavedTable:
     return export.replace(in_imei_order(snapshot))
 
 
-def in_imei_order(snapshot: DataFrame) -> DataFrame:
-    by_month = snapshot.withColumn(REPORT_MONTH, F.col("month"))
-    return order_report(by_month, [REPORT_MONTH], ["product_imei"])
+def in_imei_order(snapshot: DataFrame, packed: bool = False) -> DataFrame:
+    def by_month(rows: DataFrame) -> DataFrame:
+        return (unpack_months(rows) if packed else rows).withColumn(REPORT_MONTH, F.col("month"))
+
+    return order_report(snapshot, [REPORT_MONTH], ["product_imei"], by_month)
 
 
 def read_with_positions(export: SavedTable) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from simcost.files import Folder
 from simcost.functions.money import COSTS, MONEY
 from simcost.operators.summary import SUMMARY_KEYS
+from simcost.operators.temporal import unpack_months
 from simcost.schemas import REGISTRY
 from simcost.sources.extracts import export_table, scan_extract
 from simcost.sources.publishing import Publications
 from simcost.sources.reports import Reports, export_snapshot, read_with_positions
+from simcost.sources.snapshots import Snapshots
 from simcost.sources.store import SavedTable
 from tests.support import AWKWARD_TEXTS, day, files_under, frame, rows
 
@@ -159,3 +161,29 @@ def test_positions_are_those_of_the_exported_files(spark, tmp_path):
         assert written == sorted(devices)
         expected += [(month, position, device) for position, device in enumerate(written, 1)]
     assert rows(read_with_positions(export), "month", "position", "product_imei") == expected
+
+
+def test_packed_snapshots_hold_exactly_the_current_rows_in_fewer(spark, tmp_path):
+    months = [day("2014-12"), *JANUARY, *FEBRUARY, *MARCH]
+    records = [((month,), value) for month in months for value in ("same", None)]
+    table = Snapshots(spark, str(tmp_path))
+    table.save(monthly(spark, *records, (JANUARY, "same")), months)
+    assert rows(table.read()) == rows(monthly(spark, *records, (JANUARY, "same")))
+    assert table.packed(months).count() == 5
+
+    table.save(monthly(spark, (FEBRUARY, "rebuilt")), FEBRUARY)
+    table.replace(monthly(spark, (MARCH, "unpacked")))
+    assert rows(unpack_months(table.packed(months))) == rows(table.read())
+
+
+def test_packed_snapshots_are_published_by_month_in_imei_order(spark, tmp_path):
+    devices = [f"{n * 7919 % 500:04d}" for n in range(500)]
+    records = [(month, device) for (month,) in (JANUARY, MARCH) for device in devices]
+    table = Snapshots(spark, f"{tmp_path}/snapshots")
+    table.save(frame(spark, "month date, product_imei string", records), [*JANUARY, *MARCH])
+
+    shared = Publications(spark, f"{tmp_path}/shared")
+    for path in shared.publish(Reports(spark, str(tmp_path)), table):
+        written = [record["product_imei"] for record in read_csv(f"{tmp_path}/shared/{path}")]
+        assert written == sorted(devices)
+    assert rows(shared.describe(), "month", "devices") == [(*JANUARY, 500), (*MARCH, 500)]
