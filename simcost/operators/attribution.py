@@ -18,11 +18,13 @@ from simcost.suppliers import Labels, Supplier
 class Devices(NamedTuple):
     """Month-end snapshots, and the identifiers, such as a row of zeros, that very many share.
 
-    With any such identifier the snapshot is read twice, so it should be a saved one.
+    With any such identifier the snapshot is read twice, so it should be a saved one. If `packed`,
+    it has the form of `pack_months`.
     """
 
     snapshot: DataFrame
     hot_identifiers: DataFrame | None = None
+    packed: bool = False
 
 
 def _may_bill(supplier: Supplier) -> Column:
@@ -59,7 +61,8 @@ def attribute_charges(
     keys = ["month", "supplier", "match_key"]
     # Only charges that are still single lines can lack an identifier.
     line = [name for name in charges.columns if name == "line_id"]
-    joined = salted_left_join(keyed, matchable, keys, devices.hot_identifiers, "product_imei", line)
+    hot, packed = devices.hot_identifiers, "month" if devices.packed else None
+    joined = salted_left_join(keyed, matchable, keys, hot, "product_imei", line, packed)
     return joined.drop("match_key")
 
 

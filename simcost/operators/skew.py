@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from operator import eq
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -74,6 +75,7 @@ def salted_left_join(
     hot: DataFrame | None,
     spread_by: str | None = None,
     keyless_by: Sequence[str] | None = None,
+    packed: str | None = None,
 ) -> DataFrame:
     """A left join in which `right` may have very many rows for the `hot_values` of the last key.
 
@@ -81,6 +83,9 @@ def salted_left_join(
     they are staged with a row number. A left row is copied only to the shards that hold rows for
     its key, so no copy comes back unmatched and the result is that of a plain left join. Left rows
     whose last key is null match nothing and are spread by `keyless_by`, or else by all columns.
+
+    `packed` names a key for which `right` holds arrays of months, each within one year. Such a row
+    is shuffled once and matches in each of its months.
     """
     keys = list(keys)
     is_keyless = F.col(keys[-1]).isNull()
@@ -93,7 +98,8 @@ def salted_left_join(
         is_hot, salts = F.col("_hot").isNotNull(), max(_SALTS, task_count(left.sparkSession))
         salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
         marked = marked.withColumn("_salt", salt)
-        shards = stage(marked.where(is_hot).select(*keys, "_salt").distinct())
+        held = [F.explode(key).alias(key) if key == packed else key for key in keys]
+        shards = stage(marked.where(is_hot).select(*held, "_salt").distinct())
         left = left.join(broadcast_if_small(shards), keys, "left").fillna({"_salt": 0})
         right = marked.drop("_hot")
         keys.append("_salt")
@@ -101,12 +107,13 @@ def salted_left_join(
     # Spark sorts by the first eight bytes of the first key before it compares whole rows. Months
     # and identifiers hardly differ there, so leading with a hash makes both sorts much cheaper.
     theirs = {key: f"_right_{key}" for key in keys}
+    own_keys = [F.year(key) if key == packed else F.col(key) for key in keys]
+    their_keys = [F.year(F.get(c, 0)) if key == packed else F.col(c) for key, c in theirs.items()]
     anywhere = F.hash(*(left.columns if keyless_by is None else [*keys, *keyless_by]))
-    own_hash = F.when(is_keyless, anywhere).otherwise(F.hash(*keys))
-    same = [
-        own_hash == F.hash(*theirs.values()),
-        *(F.expr(f"{a} = {b}") for a, b in theirs.items()),
-    ]
+    own_hash = F.when(is_keyless, anywhere).otherwise(F.hash(*own_keys))
+    same = [own_hash == F.hash(*their_keys), *map(eq, own_keys, their_keys)]
+    if packed:
+        same.append(F.array_contains(theirs[packed], F.col(packed)))
     others = [c for c in (*left.columns, *right.columns) if c not in keys]
     # A saved snapshot compresses so well that Spark would broadcast millions of its rows.
     joined = left.join(right.withColumnsRenamed(theirs).hint("merge"), same, "left")

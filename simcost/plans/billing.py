@@ -233,8 +233,9 @@ class BillingRun:
         self.reports.write_summaries(summary, pairs, notes)
 
     def _narrowed(self, costing: Costing, pairs: Sequence[Pair]) -> Costing:
-        invoices = self._tables.with_lines(self._lines)
-        return replace(costing, tables=invoices).spanning([month for _, month in pairs])
+        invoices, months = self._tables.with_lines(self._lines), [month for _, month in pairs]
+        packed = saved_snapshots(self._spark, self._folder).packed(months) if months else None
+        return replace(costing, tables=invoices, packed_snapshot=packed).spanning(months)
 
     def _done(self) -> DataFrame:
         return pairs_frame(self._spark, self.reports.done() - self._redo)

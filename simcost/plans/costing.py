@@ -75,6 +75,7 @@ class Costing:
         saved_catalog: A SIM catalog to use in place of building it from the responses.
         with_states: If false, no device gets a state, which spares reading the largest table
             for results that ignore states.
+        packed_snapshot: `saved_snapshot` in the form of `pack_months`, which is cheaper to join.
     """
 
     tables: Tables
@@ -83,6 +84,7 @@ class Costing:
     saved_snapshot: DataFrame | None = None
     saved_catalog: DataFrame | None = None
     with_states: bool = True
+    packed_snapshot: DataFrame | None = None
 
     @cached_property
     def sim_parts(self) -> DataFrame:
@@ -142,7 +144,10 @@ class Costing:
     def devices(self) -> Devices:
         """The snapshot made ready for attribution."""
         if self.saved_snapshot is not None:
-            return Devices(self.snapshot, hot_values(self.snapshot, "imsi", "iccid", per=["month"]))
+            hot = hot_values(self.snapshot, "imsi", "iccid", per=["month"])
+            if self.packed_snapshot is not None:
+                return Devices(self.packed_snapshot, hot, packed=True)
+            return Devices(self.snapshot, hot)
         hot = hot_values(self.tables["products"], "imsi", "iccid")
         return Devices(self.snapshot if hot is None else stage(self.snapshot), hot)
 

@@ -14,6 +14,7 @@ from simcost.operators.skew import (
     hot_values,
     salted_left_join,
 )
+from simcost.operators.temporal import pack_months
 from simcost.session import stage
 from tests.support import frame, physical_plan, rows, settings
 
@@ -150,3 +151,18 @@ def test_components_align_on_all_keys_or_on_the_first_table(spark):
     ]
     assert rows(align_cost_components(parts, ["key"])) == [("a", 1, None), ("b", None, 2)]
     assert rows(align_cost_components(parts, ["key"], "left")) == [("a", 1, None)]
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_join_on_packed_months_equals_a_plain_one(spark, at_scale, salted):
+    month = "add_months(DATE '2014-11-01', int(id % {})) AS month"
+    key = "CASE WHEN id < 120 THEN 'hot' WHEN id < 190 THEN string(id DIV 10) END AS key"
+    devices = spark.range(200).where("id % 7 > 0")
+    right = devices.selectExpr(month.format(4), key, "id DIV 6 AS device")
+    left = spark.range(110, 210).selectExpr(month.format(5), key, "id AS line")
+    hot = hot_values(right, "key", per=["month"]) if salted else None
+    assert (hot is not None) == salted
+
+    keys = ["month", "key"]
+    joined = salted_left_join(left, pack_months(right), keys, hot, "device", packed="month")
+    assert rows(joined) == rows(left.join(right, keys, "left"))
