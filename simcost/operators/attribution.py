@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from simcost.functions.text import translate_value
 from simcost.operators.skew import salted_left_join
+from simcost.operators.temporal import among
 from simcost.suppliers import Labels, Supplier
 
 
@@ -44,17 +46,32 @@ def supplier_slice(snapshot: DataFrame, suppliers: Sequence[Supplier]) -> DataFr
     return billable.select("*", F.inline(F.array(*routes))).where("match_key IS NOT NULL")
 
 
+def _is_due(due: Mapping[Supplier, Sequence[date]], packed: bool = False) -> Column:
+    def has_any(months: Sequence[date]) -> Column:
+        return F.arrays_overlap("month", F.lit(list(months))) if packed else among("month", months)
+
+    invoices = ((F.col("supplier") == s.name) & has_any(months) for s, months in due.items())
+    return reduce(or_, invoices, F.lit(False))
+
+
 def attribute_charges(
-    charges: DataFrame, devices: Devices, suppliers: Sequence[Supplier]
+    charges: DataFrame,
+    devices: Devices,
+    suppliers: Sequence[Supplier],
+    due: Mapping[Supplier, Sequence[date]] | None = None,
 ) -> DataFrame:
     """Pair each charge with every device that had its identifier that month, if there is any.
 
     One join serves all `suppliers`. Devices that share an identifier each carry the full charge.
-    The snapshot's own identifiers come back as `device_imsi` and `device_iccid`.
+    The snapshot's own identifiers come back as `device_imsi` and `device_iccid`. Given the months
+    that are `due` for each supplier, both sides are narrowed to those before they are shuffled.
     """
     matchable = supplier_slice(devices.snapshot, suppliers).withColumnsRenamed(
         {"imsi": "device_imsi", "iccid": "device_iccid"}
     )
+    if due is not None:
+        charges = charges.where(_is_due(due))
+        matchable = matchable.where(_is_due(due, devices.packed))
     keyed = charges.withColumn(
         "match_key", translate_value("supplier", {s.name: F.col(s.matched_by) for s in suppliers})
     )

@@ -6,8 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -214,8 +213,7 @@ class BillingRun:
         if not pairs:
             return
         costing, months = self._narrowed(costing, pairs), _months_by_supplier(pairs)
-        due = ((F.col("supplier") == s.name) & among("month", own) for s, own in months.items())
-        attributed = stage(costing.attributed(list(months)).where(reduce(or_, due)), ["supplier"])
+        attributed = stage(costing.attributed(list(months)), ["supplier"])
 
         def summarise() -> tuple[DataFrame, dict[Pair, dict]]:
             summary = stage(cost_summary(attributed, self._rules.keep_null_keys))
@@ -235,7 +233,8 @@ class BillingRun:
     def _narrowed(self, costing: Costing, pairs: Sequence[Pair]) -> Costing:
         invoices, months = self._tables.with_lines(self._lines), [month for _, month in pairs]
         packed = saved_snapshots(self._spark, self._folder).packed(months) if months else None
-        return replace(costing, tables=invoices, packed_snapshot=packed).spanning(months)
+        due = _months_by_supplier(pairs)
+        return replace(costing, tables=invoices, packed_snapshot=packed, due=due).spanning(months)
 
     def _done(self) -> DataFrame:
         return pairs_frame(self._spark, self.reports.done() - self._redo)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -76,6 +76,7 @@ class Costing:
         with_states: If false, no device gets a state, which spares reading the largest table
             for results that ignore states.
         packed_snapshot: `saved_snapshot` in the form of `pack_months`, which is cheaper to join.
+        due: The months to attribute for each supplier, if not all of the calendar.
     """
 
     tables: Tables
@@ -85,6 +86,7 @@ class Costing:
     saved_catalog: DataFrame | None = None
     with_states: bool = True
     packed_snapshot: DataFrame | None = None
+    due: Mapping[Supplier, Sequence[date]] | None = None
 
     @cached_property
     def sim_parts(self) -> DataFrame:
@@ -159,7 +161,7 @@ class Costing:
 
     def attribute(self, charges: DataFrame, suppliers: Sequence[Supplier]) -> DataFrame:
         """Add device, owner, product and state to the `charges` of `suppliers`."""
-        attributed = attribute_charges(charges, self.devices, suppliers)
+        attributed = attribute_charges(charges, self.devices, suppliers, self.due)
         if VODAFONE in suppliers:
             # Its invoices name no card, so its reports show the device's.
             invoiced = "iccid" if "iccid" in charges.columns else "NULL"

@@ -188,3 +188,15 @@ def files_under(folder: Path | str) -> dict[str, int]:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run `df`, planned without adaptive execution, and count the rows of all its shuffles."""
+
+    def below(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import gzip
 import json
+from dataclasses import replace
 
 import pytest
 
-from simcost import SUPPLIER_NAMES, Calendar, Tables, run_billing
+from simcost import SUPPLIER_NAMES, Calendar, Costing, Tables, run_billing
 from simcost.plans.billing import report_worklist
 from simcost.plans.invoices import InvoiceStore, land_new_invoices
 from simcost.plans.refresh import eseye_sims, update_snapshots
 from simcost.sources.publishing import Publications
 from simcost.sources.reports import Reports
 from simcost.sources.store import Manifests, SavedTable
-from simcost.suppliers import VODAFONE, VODAFONE_LAYOUT
-from tests.support import day, files_under, frame, rows, tables_of
+from simcost.suppliers import AERIS, VODAFONE, VODAFONE_LAYOUT
+from tests.support import day, files_under, frame, rows, settings, shuffled_rows, tables_of
 
 START, MARCH, APRIL, MAY, JUNE = (day(f"2018-0{n}") for n in (2, 3, 4, 5, 6))
 HEADER = "IMSI,TARIFF NAME,PRODUCT,USAGE TYPE DESC,NET CHARGE"
@@ -244,3 +245,14 @@ def test_a_run_that_publishes_keeps_its_own_copy_compressed(spark, tables, tmp_p
         (published,) = target.glob(f"{handed_over}/Vodafone/2018-05*.csv")
         assert gzip.decompress(kept.read_bytes()) == published.read_bytes()
     assert rows(reports.itemised(VODAFONE), "month", "total") == [(MARCH, 1), (MAY, 2)]
+
+
+def test_devices_are_shuffled_only_for_the_invoices_that_are_due(spark, tables, out):
+    calendar = Calendar(START, JUNE)
+    saved = update_snapshots(tables, out, calendar).read()
+    costing = Costing(tables, calendar, saved_snapshot=saved)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        late = replace(costing, due={AERIS: [MARCH], VODAFONE: [MAY]}).attributed([AERIS, VODAFONE])
+        alone = costing.spanning([MAY]).attributed([VODAFONE])
+        assert shuffled_rows(late) == shuffled_rows(alone) > 0
+    assert rows(late, "month", "product_imei", "total") == [(MAY, "d", 2)]
