@@ -213,7 +213,7 @@ class BillingRun:
         if not pairs:
             return
         costing, months = self._narrowed(costing, pairs), _months_by_supplier(pairs)
-        attributed = stage(costing.attributed(list(months)), ["supplier"])
+        attributed = stage(costing.attributed(list(months)), ["supplier"], compression="zstd")
 
         def summarise() -> tuple[DataFrame, dict[Pair, dict]]:
             summary = stage(cost_summary(attributed, self._rules.keep_null_keys))

@@ -64,7 +64,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark).new_child(purpose)
 
 
-def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of it.
 
     This cuts lineage in a way that survives the loss of executors, and gives the optimiser the
@@ -73,7 +75,8 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     parent = _staging_folder.get() or shared_folder(spark).new_child("stage", temporary=True)
     path = f"{parent}/{uuid4().hex}"
-    df.write.parquet(path, partitionBy=list(partition_by))
+    rows = without_write_sort(df) if partition_by else df
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

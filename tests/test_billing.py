@@ -6,12 +6,14 @@ import gzip
 import json
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from simcost import SUPPLIER_NAMES, Calendar, Costing, Tables, run_billing
 from simcost.plans.billing import report_worklist
 from simcost.plans.invoices import InvoiceStore, land_new_invoices
 from simcost.plans.refresh import eseye_sims, update_snapshots
+from simcost.session import CHECKPOINT_DIR
 from simcost.sources.publishing import Publications
 from simcost.sources.reports import Reports
 from simcost.sources.store import Manifests, SavedTable
@@ -256,3 +258,11 @@ def test_devices_are_shuffled_only_for_the_invoices_that_are_due(spark, tables,
         alone = costing.spanning([MAY]).attributed([VODAFONE])
         assert shuffled_rows(late) == shuffled_rows(alone) > 0
     assert rows(late, "month", "product_imei", "total") == [(MAY, "d", 2)]
+
+
+def test_attributed_charges_are_staged_once_and_tightly_compressed(spark, tables, out, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {CHECKPOINT_DIR: str(tmp_path / "shared")}):
+            run_billing(tables, out, ["Vodafone"], START, APRIL)
+    (staged,) = tmp_path.glob("shared/**/supplier=Vodafone/*.parquet")
+    assert pq.read_metadata(staged).row_group(0).column(0).compression == "ZSTD"
