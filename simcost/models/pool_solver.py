@@ -108,7 +108,10 @@ class Pools:
 
 
 def share_classes(classes: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
-    """For each class and `best_tariff` that it uses, the places in the class that go there."""
+    """For each class and `best_tariff` that it uses, the places in the class that go there.
+
+    A class is `divided` if it uses more than one.
+    """
     if classes.empty:
         return pd.DataFrame()
     classes = classes.sort_values(["tariff", "mb_band", "sms_band"], ignore_index=True)
@@ -127,4 +130,5 @@ def share_classes(classes: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
         best_tariff=prices.tariff.to_numpy()[tariffs],
         first_place=last_places - plan[rows, tariffs] + 1,
         last_place=last_places,
+        divided=np.count_nonzero(plan, axis=1)[rows] > 1,
     )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simcost.functions.money import MONEY, add_strict, currency_of
 from simcost.functions.sims import NO_TARIFF
 from simcost.models import pool_solver, price_steps
-from simcost.operators.skew import SplitWindow, broadcast_if_small
+from simcost.operators.relational import union_all
+from simcost.operators.skew import SplitWindow, broadcast_if_small, task_count
 from simcost.session import stage
 
 # These travel with their tasks, so executors need not have this package installed.
@@ -112,13 +113,20 @@ def price_list(usage: DataFrame) -> DataFrame:
             F.expr(f"double(max(mb) FILTER (WHERE {free})) AS free_mb"),
         )
     )
-    return bands.groupBy("supplier", "tariff").applyInPandas(
+    return _spread_groups(bands, "supplier", "tariff").applyInPandas(
         price_steps.price_history,
         "supplier string, month date, tariff string, fee double, allowance double, per_mb double, "
         "per_sms double, allowance_is_minimum boolean, sims bigint",
     )
 
 
+def _spread_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Groups of few bytes and much work, which Spark would otherwise gather into a few tasks."""
+    spark = df.sparkSession
+    tasks = min(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys).groupBy(*keys)
+
+
 def offered_prices(offers: DataFrame) -> DataFrame:
     """The suppliers' complete and plausible offers as tariffs; of repeated ones, the first."""
     terms = ("fee", "allowance_mb", "per_mb", "per_sms")
@@ -144,7 +152,7 @@ def pooled_tariff_optimisation(
     the `offered_prices`. The SIMs of a pooled tariff share their allowances, so light users are
     worth placing beside heavy ones. SIMs are grouped into classes of near-equal usage, whose number
     does not grow with the fleet. A linear programme per invoice says how many of each class go to
-    each tariff, and a distributed ranking within the class says which.
+    each tariff. Where it divides a class, a distributed ranking within the class says which.
 
     `current_cost` is the list price of the SIM's own tariff without pooling. `pooled_cost` is the
     fee and SMS of `best_tariff` plus a share of the pool's overage by megabytes. The total never
@@ -160,7 +168,7 @@ def pooled_tariff_optimisation(
             f"CAST(coalesce({current}, total) AS {MONEY}) AS current_cost",
         )
     )
-    planned = stage(_with_pooled_cost(stage(_assign(sims.where("is_priced"), terms)), terms))
+    planned = _with_pooled_cost(stage(_assign(sims.where("is_priced"), terms)), terms)
     # Classes are planned by their mean usage, so a plan that gains next to nothing might lose.
     gains = planned.groupBy(*_INVOICE).agg(F.expr("sum(pooled_cost) < sum(current_cost) AS gains"))
     return (
@@ -201,22 +209,24 @@ def _assign(sims: DataFrame, terms: DataFrame) -> DataFrame:
         F.expr("avg(double(messages)) AS messages"),
     )
     shares = stage(
-        classes.groupBy(*_INVOICE)
-        .cogroup(terms.groupBy(*_INVOICE))
+        _spread_groups(classes, *_INVOICE)
+        .cogroup(_spread_groups(terms, *_INVOICE))
         .applyInPandas(
             pool_solver.share_classes,
             "supplier string, month date, tariff string, mb_band int, sms_band int, "
-            "best_tariff string, first_place bigint, last_place bigint",
+            "best_tariff string, first_place bigint, last_place bigint, divided boolean",
         )
     )
-    drawn = sims.withColumn("lot", F.xxhash64("sim_key"))
-    return (
+    whole = sims.join(broadcast_if_small(shares).where("NOT divided"), _CLASS)
+    divided = broadcast_if_small(stage(shares.where("divided")))
+    drawn = stage(sims.join(divided, _CLASS, "semi")).withColumn("lot", F.xxhash64("sim_key"))
+    ranked = (
         SplitWindow(drawn, _CLASS, ["lot", "sim_key"])
         .running_sum(drawn, "place", F.lit(1))
-        .join(broadcast_if_small(shares), _CLASS)
+        .join(divided, _CLASS)
         .where("place BETWEEN first_place AND last_place")
-        .select(*sims.columns, "best_tariff")
     )
+    return union_all(part.select(*sims.columns, "best_tariff") for part in (whole, ranked))
 
 
 def _with_pooled_cost(assigned: DataFrame, terms: DataFrame) -> DataFrame:

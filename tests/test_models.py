@@ -327,3 +327,29 @@ def test_pooling_never_raises_an_invoice(spark, query):
     assert not plan.duplicated(["supplier", "month", "sim_key"]).any()
     savings = plan.groupby(["supplier", "month"]).saving.sum()
     assert savings.min() > Decimal("-0.001") and savings.sum() > 0
+
+
+def test_only_the_sims_of_divided_classes_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    class Recording(tariffs.SplitWindow):
+        def running_sum(self, df, name, value):
+            ranked.extend(key for (key,) in rows(df, "sim_key"))
+            return super().running_sum(df, name, value)
+
+    monkeypatch.setattr(tariffs, "SplitWindow", Recording)
+    invoice = "supplier string, month date, tariff string"
+    idle = [f"idle{n}" for n in range(10)]
+    sims = frame(
+        spark,
+        f"{invoice}, sim_key string, mb decimal(28,6), messages decimal(28,6), total decimal(28,6)",
+        [("WL", "2015-01", "large", key, 300 * (key == "heavy"), 0, 0) for key in ["heavy", *idle]],
+    )
+    prices = frame(
+        spark,
+        f"{invoice}, fee double, allowance double, per_mb double, per_sms double",
+        [("WL", "2015-01", "large", 2, 100, 1, 0), ("WL", "2015-01", "small", 1, 0, 1, 0)],
+    )
+    plan = tariffs.pooled_tariff_optimisation(sims, prices)
+    assert rows(plan.groupBy("best_tariff").count()) == [("large", 3), ("small", 8)]
+    assert ranked == idle
